@@ -66,8 +66,8 @@ def business_date() -> Column:
 
 
 def path_in_table(path: ColumnOrName) -> Column:
-    """A file's path from its `year=` folder on, whatever the folders above are called."""
-    return F.regexp_extract(path, r"(?s).*(year=\d{4}/month=\d\d/day=\d\d/.*)", 1)
+    """An absolute path from its `year=` folder on, whatever the folders above are called."""
+    return F.concat(F.lit("year="), F.substring_index(path, "/year=", -1))
 
 
 def day_parts_of_path(path: ColumnOrName) -> dict[str, Column]:
@@ -77,8 +77,3 @@ def day_parts_of_path(path: ColumnOrName) -> dict[str, Column]:
         part: F.substring_index(rooted, f"/{part}=", -1).substr(1, width)
         for part, width in (("year", 4), ("month", 2), ("day", 2))
     }
-
-
-def week_start(day: ColumnOrName) -> Column:
-    """The Monday on or before a date."""
-    return F.trunc(day, "week")

@@ -51,7 +51,7 @@ def forecast_volume(silver: DataFrame, cut_off: DateArgument) -> Forecast:
         features = F.array(*levels, *(level * after_pause for level in levels), *daily_cycle)
         return bars.withColumns({"baseline": last, "label": F.col("log_volume") - last, "features": features})
 
-    bars = number_bars(clean_bars(silver.where(F.col("volume") > 0), "volume"), "volume")
+    bars = number_bars(clean_bars(silver.where(F.col("volume") > 0), "volume"))
     cases = with_lookback(bars.withColumn("log_volume", F.ln("volume")), LOOKBACK_BARS, add_features)
     columns = ["asset", "timestamp", "log_volume", "baseline"]
     earlier, later = _split(cases.where(F.isnotnull("baseline")), columns, cut_off)

@@ -29,7 +29,7 @@ BETAS = (0.0, 0.2, 0.45, 0.7, 0.82, 0.9, 0.95, 0.98, 0.998)
 ALPHA_SHARES = (0.0, 0.02, 0.1, 0.3, 0.5, 2 / 3, 0.85, 0.96, 0.999)
 
 _FIT = "alpha double, beta double, log_likelihood double, next_volatility double"
-_GRID = "betas array<double>, shares array<double>"
+_GRID = "variance double, betas array<double>, shares array<double>"
 
 
 class _Grid(NamedTuple):
@@ -53,7 +53,7 @@ def fit_garch(
     )
     total = F.aggregate("squares", F.lit(0.0), lambda so_far, square: so_far + square)
     chunks = materialise(pack(returns, ["squares"], chunk_bars).withColumns({"length": F.array_size("squares"), "total": total}))
-    assets = (
+    assets = materialise(
         chunks.groupBy("asset")
         .agg(
             F.sum("length").alias("n_returns"),
@@ -62,10 +62,10 @@ def fit_garch(
         )
         .where((F.col("n_returns") >= min_returns) & (F.col("variance") > 0))
     )
-    chunks = chunks.join(assets, "asset")
 
-    fits = map_chunks(_spread(chunks.where(~F.col("is_long"))), _search_in_task, _FIT).drop("chunk")
-    long_assets = assets.where("is_long").select("asset")
+    short_series = _spread(chunks.join(assets.where(~F.col("is_long")), "asset"))
+    fits = map_chunks(short_series, _search_in_task, _FIT).drop("chunk")
+    long_assets = assets.where("is_long")
     if not long_assets.isEmpty():
         fits = fits.unionByName(_search_across_tasks(chunks, long_assets))
     return assets.drop("is_long").join(fits, "asset")
@@ -103,14 +103,14 @@ def _search_across_tasks(chunks: DataFrame, assets: DataFrame) -> DataFrame:
         grid = _Grid(last.betas, last.shares)
         scores = scored["scores"].sum().reshape(grid.alphas.shape)
         fit, grid = _close_in(grid, scores, last.leaving, last.variance)
-        return pd.DataFrame([(last.asset, *fit, *grid)])
+        return pd.DataFrame([(last.asset, *fit, last.variance, *grid)])
 
     grids = assets.withColumns({"betas": F.lit(list(BETAS)), "shares": F.lit(list(ALPHA_SHARES))})
     for _ in range(SEARCH_PASSES):
-        posed = _spread(chunks.join(grids.select("asset", "betas", "shares"), "asset"))
+        posed = _spread(chunks.join(grids.select("asset", *column_names(_GRID)), "asset"))
         summaries = map_chunks(posed, summarise, "gained array<double>, kept array<double>")
         entered = posed.join(relay(summaries, advance, "entering array<double>"), ["asset", "chunk"], "left")
-        scored = map_chunks(entered, score, f"scores array<double>, leaving array<double>, variance double, {_GRID}")
+        scored = map_chunks(entered, score, f"scores array<double>, leaving array<double>, {_GRID}")
         grids = materialise(scored.groupBy("asset").applyInPandas(close_in, f"asset string, {_FIT}, {_GRID}"))
     return grids.select("asset", *column_names(_FIT))
 

@@ -37,12 +37,6 @@ def latest_correction() -> Preference:
     return latest("snapshot_at") | lowest(*TIE_BREAKERS)
 
 
-def final_attempts(feed: DataFrame) -> DataFrame:
-    """The bars of each snapshot's highest `attempt`: a retry fetches the whole snapshot anew."""
-    last = feed.groupBy(*SNAPSHOT_KEY).agg(F.max("attempt").alias("attempt"))
-    return feed.join(last, [*SNAPSHOT_KEY, "attempt"], "left_semi")
-
-
 def format_records(feed: DataFrame) -> DataFrame:
     """Put fetched bars into bronze form: times cut to the minute, figures rounded half up."""
     return feed.select(

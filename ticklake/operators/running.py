@@ -7,6 +7,8 @@ parallel; only one total per block travels along the series, to be carried into
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,9 +57,9 @@ def running_min(value: ColumnOrName) -> Running:
     return Running(value, F.min, F.least)
 
 
-def running_count(value: ColumnOrName) -> Running:
-    """The number of non-null values so far."""
-    return running_sum(F.isnotnull(value).cast("bigint"))
+def running_count(*values: ColumnOrName) -> Running:
+    """The number of rows so far in which none of the values is null."""
+    return running_sum(reduce(and_, map(F.isnotnull, values)).cast("bigint"))
 
 
 def accumulate(
@@ -67,13 +69,17 @@ def accumulate(
     order: Sequence[ColumnOrName] = ("timestamp",),
     block: Column | None = None,
 ) -> DataFrame:
-    """Add the named running totals along each series of rows with the same non-null `keys`.
+    """Add the named running totals along each series of rows with the same `keys`.
 
-    `block` must never fall along `order`. The default is the UTC day of the first order column.
+    Keys must not be null. `block` must never fall along `order`; the default is the UTC day of
+    the first order column. If the totals use every column of `rows`, Spark computes and shuffles
+    the rows once for both the blocks' windows and the blocks' totals.
     """
     block_key = [*keys, "_block"]
     block = slot(order[0], DAY) if block is None else block
-    blocks = rows.withColumn("_block", block).repartition(*block_key)
+    # The join would imply this filter for one side only, and unequal sides cannot share a shuffle.
+    keyed = rows.where(reduce(and_, map(F.isnotnull, keys)))
+    blocks = keyed.withColumn("_block", block).repartition(*block_key)
 
     along_series = Window.partitionBy(*keys).orderBy("_block")
     carried = (
@@ -106,15 +112,15 @@ def accumulate(
     )
 
 
-def number_bars(bars: DataFrame, figure: str = "price") -> DataFrame:
-    """Add `bar_no`, which counts each asset's bars from 1 in time order."""
-    return accumulate(bars, {"bar_no": running_count(figure)})
+def number_bars(bars: DataFrame) -> DataFrame:
+    """Add `bar_no`, which counts each asset's clean bars from 1 in time order."""
+    return accumulate(bars, {"bar_no": running_count(*bars.columns)})
 
 
 def with_previous_price(bars: DataFrame) -> DataFrame:
     """Add `bar_no`, and as `previous` the `timestamp` and `price` of the asset's bar before."""
     previous = running_max(F.struct("timestamp", "price")).before()
-    return accumulate(bars, {"bar_no": running_count("price"), "previous": previous})
+    return accumulate(bars, {"bar_no": running_count(*bars.columns), "previous": previous})
 
 
 def with_next_time(bars: DataFrame, time: str = "timestamp") -> DataFrame:

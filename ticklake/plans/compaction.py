@@ -15,7 +15,7 @@ from ticklake.sources.lake import Lake
 from ticklake.sources.storage import materialise
 from ticklake.sources.tables import DayTable, Layout
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ def compact(
         if (needed := math.ceil(day.n_bytes / target_bytes)) < day.n_files
     }
     if files_needed:
-        table.rewrite(lambda: table.read(files_needed), layout=files_per_day(files_needed))
+        whole = table.as_stored(files_needed)
+        whole.rewrite(lambda: whole.read(files_needed), layout=files_per_day(files_needed))
     return Compaction(sorted(files_needed), before)
 
 

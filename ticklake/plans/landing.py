@@ -3,15 +3,24 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklake.operators.records import final_attempts, format_records, stamp_snapshot
+from ticklake.operators.records import SNAPSHOT_KEY, format_records, stamp_snapshot
 from ticklake.schemas import BRONZE_COLUMNS, DAY_COLUMNS
+from ticklake.sources.bronze import source_file, source_snapshot
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.lake import Lake
+from ticklake.sources.storage import materialise
 
 log = logging.getLogger(__name__)
 
 
+def final_attempts(feed: DataFrame) -> DataFrame:
+    """The bars of each snapshot's highest `attempt`: a retry fetches the whole snapshot anew."""
+    last = materialise(feed.groupBy(*SNAPSHOT_KEY).agg(F.max("attempt").alias("attempt")))
+    return feed.join(last, [*SNAPSHOT_KEY, "attempt"], "left_semi")
+
+
 def land_records(lake: Lake, records: DataFrame) -> int:
     """Land bronze records by `business_date` and `snapshot_at`, and return their number."""
     n_records = lake.bronze.land(stamp_snapshot(records))
@@ -54,10 +63,10 @@ def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed as named JSON snapshots, and return what bronze then holds."""
     lake = Lake.temporary(spark)
     land_feed(lake, read_dataset(spark, data_dir, "feed_bars"))
-    return lake.bronze.read().select(*BRONZE_COLUMNS, *DAY_COLUMNS, "snapshot")
+    return lake.bronze.read().withColumn("snapshot", source_snapshot())
 
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that a permissive read finds in the delivered files, with its file and date."""
     records = lake_of_files(spark, data_dir).bronze.read()
-    return records.select(*BRONZE_COLUMNS, "file_path", *DAY_COLUMNS)
+    return records.select(*BRONZE_COLUMNS, source_file().alias("file_path"), *DAY_COLUMNS)

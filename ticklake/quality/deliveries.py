@@ -29,7 +29,8 @@ def count_deliveries(ticks: DataFrame) -> DataFrame:
 def conflicting_copies(ticks: DataFrame) -> DataFrame:
     """The bars whose copies disagree, so that the choice of survivor changes silver and gold."""
     bar = ["business_date", *BAR_KEY]
-    variants = ticks.groupBy(*bar, *BRONZE_FIGURES).agg(
+    # Spark sorts by these keys, and a leading price settles most comparisons at once.
+    variants = ticks.groupBy(*BRONZE_FIGURES, *bar).agg(
         F.count("*").alias("copies"), F.collect_set("snapshot_at").alias("snapshots")
     )
     sightings = variants.select(*bar, "price_close", "copies", F.posexplode("snapshots").alias("nth", "snapshot_at"))

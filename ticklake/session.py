@@ -9,6 +9,8 @@ _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 # No result depends on these settings; the library also runs in a session made elsewhere.
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

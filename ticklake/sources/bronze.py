@@ -17,6 +17,7 @@ from ticklake.sources.day_folders import DayFolders, no_rows
 from ticklake.sources.storage import Location
 from ticklake.sources.tables import well_sized, write_counted
 
+_FILE_URI = "_metadata.file_path"
 _SNAPSHOT_FILE = r"year=\d{4}/month=\d\d/day=\d\d/snapshot_[^/]*"
 
 
@@ -40,13 +41,13 @@ class Bronze(DayFolders):
             if (self.root / day_folder(day)).holds("{*.json,snapshot=*}")
         ]
 
-    def land(self, records: DataFrame, extra_fields: Collection[str] = ()) -> int:
+    def land(self, records: DataFrame) -> int:
         """Store records under their `year`, `month`, `day` and `snapshot`; return their number.
 
         Landing a name again replaces that snapshot whole, and leaves the day's others alone.
         """
         folders = (*DAY_COLUMNS, "snapshot")
-        rows = well_sized(records.select(*BRONZE_COLUMNS, *extra_fields, *folders), folders)
+        rows = well_sized(records.select(*BRONZE_COLUMNS, *folders), folders)
         return write_counted(rows, self.root, "json", "overwrite", folders)
 
     def store_files(self, files: DataFrame) -> int:
@@ -61,39 +62,37 @@ class Bronze(DayFolders):
         )
         return stored.count()
 
-    def read(
-        self, days: Collection[date] | None = None, schema: str = BRONZE, **options: str
-    ) -> DataFrame:
-        """The records of all or the given dates, with file, snapshot and business date.
+    def read(self, days: Collection[date] | None = None, **options: str) -> DataFrame:
+        """The records in every snapshot of all or the given dates, with their business date.
 
         Damage never fails the read: a missing or mistyped field is null, unknown fields are
         ignored, and a line that is not JSON is one record of nulls. `options` go to Spark's JSON
-        reader.
+        reader. Select `source_file` or `source_snapshot` to see where a record came from.
         """
         folders = self._folders(days)
         if not folders:
-            return no_rows(self.root.spark, f"{schema}, file_path string, {DAY_PARTS}, snapshot string")
-        reader = self._data_file_reader().schema(schema).options(**{**JSON_OPTIONS, **options})
-        return reader.json(folders).withColumns(_origin())
+            return no_rows(self.root.spark, f"{BRONZE}, {DAY_PARTS}")
+        reader = self._data_file_reader().schema(BRONZE).options(**JSON_OPTIONS | options)
+        return reader.json(folders).withColumns(day_parts_of_path(_FILE_URI))
 
     def stream_lines(self, **options: str) -> DataFrame:
-        """Each `line` of each snapshot file as it lands, with file, snapshot and business date."""
+        """Each `line` of each snapshot file as it lands, with its `file_path` and business date."""
         self.root.make_folder()
-        # By default Spark would pass over files whose modification time is a week behind the newest.
-        reader = self.root.spark.readStream.options(**{"maxFileAge": "36500d", **options})
+        # By default Spark passes over a file that is dated a week before the newest one.
+        reader = self.root.spark.readStream.options(**{"maxFileAge": "36500d"} | options)
         lines = reader.text(self.root.uri, recursiveFileLookup=True, pathGlobFilter=self.data_files)
-        return lines.withColumns(_origin()).withColumnRenamed("value", "line")
+        origin = {"file_path": source_file(), **day_parts_of_path(_FILE_URI)}
+        return lines.withColumns(origin).withColumnRenamed("value", "line")
 
 
-def snapshot_of_path(file_path: Column) -> Column:
-    """The snapshot's name in the path of a delivered file or of a part of a landed snapshot."""
-    return F.regexp_extract(file_path, r"/day=\d\d/(?:snapshot[_=])?([^/]*?)(?:\.json|/[^/]*)\z", 1)
+def source_file() -> Column:
+    """The path, from its `year=` folder on, of the file that a bronze row was read from."""
+    return F.url_decode(F.replace(path_in_table(_FILE_URI), F.lit("+"), F.lit("%2B")))
 
 
-def _origin() -> dict[str, Column]:
-    uri = F.col("_metadata.file_path")
-    file_path = F.url_decode(F.replace(path_in_table(uri), F.lit("+"), F.lit("%2B")))
-    return {"file_path": file_path, **day_parts_of_path(uri), "snapshot": snapshot_of_path(file_path)}
+def source_snapshot() -> Column:
+    """The name of the snapshot, delivered or landed, that a bronze row was read from."""
+    return F.regexp_extract(source_file(), r"/snapshot[_=]([^/]*)(?:\.json\z|/)", 1)
 
 
 def _store_batches(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,7 +99,11 @@ def workspace(spark: SparkSession) -> Location:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder: cuts their lineage and outlives any executor."""
+    """Compute rows once into the shared folder, where they outlive any executor.
+
+    That cuts their lineage and tells Spark their true size. In a join they are then broadcast only
+    if they are small; otherwise Spark shuffles them, and can split the other side's busy keys.
+    """
     uri = (workspace(rows.sparkSession) / "rows").uri
     rows.write.parquet(uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(uri)

@@ -46,17 +46,17 @@ class ParquetTable:
 
     def create(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Write a new table, failing if its folder exists. Returns the number of rows written."""
-        return self._write(rows, "errorifexists", layout)
+        return self._write(rows.select(*self.columns), "errorifexists", layout)
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Add rows and return their number."""
         self.recover()
-        return self._write(rows, "append", layout)
+        return self._write(rows.select(*self.columns), "append", layout)
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Replace the partitions that occur in `rows`, keep all others, and count the rows."""
         self.recover()
-        return self._replace(rows, layout)
+        return self._write(rows.select(*self.columns), "overwrite", layout)
 
     def rewrite(
         self, build: Callable[[], DataFrame], label: str | None = None, layout: Layout | None = None
@@ -89,7 +89,7 @@ class ParquetTable:
         return self.root / "_applied" / label
 
     def _publish(self, staged: Location, label: str, layout: Layout | None = None) -> None:
-        self._replace(self.root.spark.read.schema(self.schema).parquet((staged / "rows").uri), layout)
+        self._write(self.root.spark.read.parquet((staged / "rows").uri), "overwrite", layout)
         self._applied(label).touch()
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -98,13 +98,9 @@ class ParquetTable:
         reader = self.root.spark.read.schema(self.schema).option("basePath", self.root.uri)
         return reader.parquet(*folders).select(*self.columns)
 
-    def _replace(self, rows: DataFrame, layout: Layout | None) -> int:
-        if not self.partition_by:
+    def _write(self, rows: DataFrame, mode: str, layout: Layout | None) -> int:
+        if mode == "overwrite" and not self.partition_by:
             raise ValueError(f"{self.root.uri} has no partitions to replace")
-        return self._write(rows, "overwrite", layout)
-
-    def _write(self, rows: DataFrame, mode: str, layout: Layout | None = None) -> int:
-        rows = rows.select(*self.columns)
         rows = layout(rows) if layout else well_sized(rows, self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
@@ -123,6 +119,13 @@ class DayTable(ParquetTable, DayFolders):
         """The rows of all dates or of the given ones. Other dates' files are not even listed."""
         return self._read(self._folders(days))
 
+    def as_stored(self, days: Collection[date]) -> "DayTable":
+        """This table with every column that these stored dates' files hold, in the schema or not."""
+        reader = self.root.spark.read.options(basePath=self.root.uri, mergeSchema=True)
+        stored = reader.parquet(*self._folders(days)).drop(*self.columns)
+        extra = "".join(f", {name} {kind}" for name, kind in stored.dtypes)
+        return DayTable(self.root, self.schema + extra, self.sort_by)
+
 
 def well_sized(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows; Spark splits large partitions over as many tasks as needed."""

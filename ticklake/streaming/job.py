@@ -26,9 +26,13 @@ class StreamJob(ABC):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the input stream."""
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Reduce a prepared batch to what `store` needs. The result is computed only once."""
+        return batch
+
     @abstractmethod
     def store(self, batch: DataFrame, label: str) -> None:
-        """Store a prepared batch. After a stop it comes again, with the same label, to no effect."""
+        """Store a condensed batch. After a stop it may come again, under the same label."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -41,10 +45,11 @@ class StreamJob(ABC):
         def on_batch(batch: DataFrame, number: int) -> None:
             # Batch numbers start anew with each checkpoint; its query id tells them apart.
             label = f"{context.getLocalProperty('sql.streaming.queryId')}-{number}"
+            condensed = self.condense(batch).persist()
             try:
-                self.store(batch.persist(), label)
+                self.store(condensed, label)
             finally:
-                batch.unpersist()
+                condensed.unpersist()
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

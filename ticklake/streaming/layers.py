@@ -64,12 +64,15 @@ class SilverAppender(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stamp_day(stream).select(*BRONZE_COLUMNS, *DAY_COLUMNS)
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def condense(self, batch: DataFrame) -> DataFrame:
         bars = as_silver(drop_copies(batch).withColumn("time_text", F.col("timestamp")))
-        bars = bars.withColumn("unreadable_time", F.when(F.isnull("timestamp"), F.col("time_text")))
+        junk = F.when(F.isnull("timestamp"), F.col("time_text"))
+        return bars.select(*SILVER_COLUMNS, junk.alias("unreadable_time"))
+
+    def store(self, batch: DataFrame, label: str) -> None:
         key = ["asset", "timestamp", "unreadable_time", *DAY_COLUMNS]
         self.silver.recover()
-        self.silver.append(without_keys(bars, self.silver.read(days_of(batch)), key))
+        self.silver.append(without_keys(batch, self.silver.read(days_of(batch)), key))
 
     def result(self) -> DataFrame:
         return self.silver.read().select(*SILVER_COLUMNS)

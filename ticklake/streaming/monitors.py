@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.dates import business_date
 from ticklake.functions.numbers import is_positive
-from ticklake.functions.times import DAY, MINUTE, shift_time, slot, utc_date
+from ticklake.functions.times import DAY, HOUR, MINUTE, shift_time, slot, slot_start, utc_date
 from ticklake.operators.bars import usable_rows
 from ticklake.operators.dedup import upsert
 from ticklake.operators.records import stamp_day
@@ -19,8 +19,9 @@ from ticklake.streaming.job import StreamJob, replay
 
 _LATEST = "asset string, bar_time timestamp, price double, snapshot_at timestamp, shard int"
 _SESSIONS = f"asset string, first_at timestamp, last_at timestamp, n_rows bigint, {DAY_PARTS}"
-_CLOSES = f"asset string, timestamp timestamp, price double, {DAY_PARTS}"
-_ALERTS = f"{_CLOSES}, prev_price double, ratio double"
+_CLOSE = "asset string, timestamp timestamp, price double"
+_CLOSES = f"{_CLOSE}, hour_no bigint, {DAY_PARTS}"
+_ALERTS = f"{_CLOSE}, prev_price double, ratio double, {DAY_PARTS}"
 
 
 class LatestPrices(StreamJob):
@@ -69,16 +70,18 @@ class FeedSessions(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _timed_bars(stream).select("asset", "bar_time")
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        # Bars within a slot as long as the pause always share a session, so they travel as one row.
-        slots = batch.groupBy("asset", slot("bar_time", DAY), slot("bar_time", self.max_pause_seconds)).agg(
+    def condense(self, batch: DataFrame) -> DataFrame:
+        # Bars within a slot as long as the pause always share a session, so they become one row.
+        slots = batch.groupBy("asset", slot("bar_time", DAY), slot("bar_time", self.max_pause_seconds))
+        stretches = slots.agg(
             F.min("bar_time").alias("first_at"), F.max("bar_time").alias("last_at"), F.count("*").alias("n_rows")
         )
+        return stamp_day(stretches, utc_date("first_at")).select(*self.pieces.columns)
 
+    def store(self, batch: DataFrame, label: str) -> None:
         def join_with_stored() -> DataFrame:
-            stored = self.pieces.read(days_of(stamp_day(batch, utc_date("bar_time")))).drop(*DAY_COLUMNS)
-            joined = join_within_days(stored.unionByName(slots.select(*stored.columns)), self._continues)
-            return stamp_day(joined, utc_date("first_at"))
+            stretches = self.pieces.read(days_of(batch)).unionByName(batch)
+            return stamp_day(join_within_days(stretches, self._continues), utc_date("first_at"))
 
         self.pieces.rewrite(join_with_stored, label)
 
@@ -104,11 +107,18 @@ class JumpAlerts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream, "price").select("asset", "timestamp", "price")
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        closes = batch.distinct().withColumn("hour_no", slot("timestamp", HOUR))
+        return stamp_day(closes, utc_date("timestamp"))
+
     def store(self, batch: DataFrame, label: str) -> None:
-        self.closes.append(stamp_day(batch.distinct(), utc_date("timestamp")))
-        nearby = batch.withColumn("step", F.explode(F.lit([-MINUTE, 0, MINUTE])))
-        days = days_of(stamp_day(nearby, utc_date(shift_time("timestamp", F.col("step")))))
-        found = price_jumps(self.closes.read(days).drop(*DAY_COLUMNS), self.jump)
+        self.closes.append(batch)
+        partner_hours = [slot(shift_time("timestamp", step), HOUR) for step in (-MINUTE, MINUTE)]
+        nearby = batch.select(F.explode(F.array(*partner_hours)).alias("hour_no")).distinct()
+        hours = nearby.withColumn("day", utc_date(slot_start("hour_no", HOUR))).collect()
+        days = {hour.day for hour in hours}
+        closes = self.closes.read(days).where(F.col("hour_no").isin([hour.hour_no for hour in hours]))
+        found = price_jumps(closes, self.jump)
         new = found.join(self.alerts.read(days), ["asset", "timestamp", "price", "prev_price"], "left_anti")
         self.alerts.append(stamp_day(new, utc_date("timestamp")))
 
@@ -123,8 +133,7 @@ def price_jumps(closes: DataFrame, jump: float) -> DataFrame:
     minute, and only those that jump against one of them are paired.
     """
     key = ["asset", "timestamp"]
-    later = closes.withColumn("is_later", F.explode(F.lit([True, False])))
-    sides = later.select(
+    sides = closes.withColumn("is_later", F.explode(F.lit([True, False]))).select(
         "asset",
         shift_time("timestamp", F.when(F.col("is_later"), 0).otherwise(MINUTE)).alias("timestamp"),
         F.when(F.col("is_later"), F.col("price")).alias("price"),

@@ -24,6 +24,9 @@ _CANDLES = f"""asset string, hour_start timestamp, first_price double, last_pric
 _SPANS = f"""asset string, window_start timestamp, n_rows bigint, volume double, vwap double,
     turnover double, {DAY_PARTS}"""
 
+# Of a bar's versions, the highest by these columns in turn is the one that counts.
+_PRECEDENCE = ("snapshot_at", "price", "volume")
+
 
 class HourlyCandles(StreamJob):
     """Hourly candles from bronze records, restated when a later snapshot corrects a bar.
@@ -37,20 +40,19 @@ class HourlyCandles(StreamJob):
         self.candles = DayTable(root / "candles", _CANDLES, sort_by=("asset", "hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        bars = usable_rows(as_silver(stream), "price", "volume").withColumn("hour_start", floor_time("timestamp", HOUR))
-        return stamp_day(bars, utc_date("timestamp")).select(*self.versions.columns)
+        bars = usable_rows(as_silver(stream), "price", "volume")
+        hour_start = floor_time("timestamp", HOUR).alias("hour_start")
+        return bars.select("asset", hour_start, "timestamp", *_PRECEDENCE)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return stamp_day(_winning_versions(batch), utc_date("timestamp"))
 
     def store(self, batch: DataFrame, label: str) -> None:
         # A repeated batch appends its versions twice, which changes no winner.
         self.versions.append(batch)
         days, key = days_of(batch), ["asset", "hour_start"]
-        bars = (
-            self.versions.read(days)
-            .groupBy(*key, "timestamp")
-            .agg(F.max(F.struct("snapshot_at", "price", "volume")).alias("winner"))
-            .join(batch.select(*key).distinct(), key)
-            .select(*key, "timestamp", "winner.price", "winner.volume")
-        )
+        touched = batch.select(*key).distinct()
+        bars = _winning_versions(self.versions.read(days).join(touched, key, "left_semi"))
         candles = bars.groupBy(*key).agg(
             F.min_by("price", "timestamp").alias("first_price"),
             F.max_by("price", "timestamp").alias("last_price"),
@@ -77,16 +79,14 @@ class SlidingVwap(StreamJob):
         traded = usable_rows(stream, "price", "volume").where(F.col("volume") > 0)
         return traded.select("asset", "timestamp", "volume", (F.col("price") * F.col("volume")).alias("turnover"))
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        start = F.window("timestamp", self.length, self.step)["start"].alias("window_start")
-        added = stamp_day(batch.select("asset", start, F.lit(1).alias("n_rows"), "volume", "turnover"), utc_date("window_start"))
+    def condense(self, batch: DataFrame) -> DataFrame:
+        start = F.window("timestamp", self.length, self.step)["start"]
+        return _span_sums(batch.withColumns({"window_start": start, "n_rows": F.lit(1)}))
 
+    def store(self, batch: DataFrame, label: str) -> None:
         def add_to_stored() -> DataFrame:
-            stored = self.spans.read(days_of(added)).drop("vwap")
-            sums = stored.unionByName(added).groupBy("asset", "window_start").agg(
-                *(F.sum(name).alias(name) for name in ("n_rows", "volume", "turnover"))
-            )
-            return stamp_day(sums, utc_date("window_start")).withColumn("vwap", F.col("turnover") / F.col("volume"))
+            sums = _span_sums(self.spans.read(days_of(batch)).drop("vwap").unionByName(batch))
+            return sums.withColumn("vwap", F.col("turnover") / F.col("volume"))
 
         self.spans.rewrite(add_to_stored, label)
 
@@ -94,6 +94,17 @@ class SlidingVwap(StreamJob):
         return self.spans.read().drop("turnover", *DAY_COLUMNS)
 
 
+def _winning_versions(versions: DataFrame) -> DataFrame:
+    bar = ["timestamp", "asset", "hour_start"]
+    winners = versions.groupBy(*bar).agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
+    return winners.select(*bar, "winner.*")
+
+
+def _span_sums(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "volume", "turnover"))
+    return stamp_day(rows.groupBy("asset", "window_start").agg(*sums), utc_date("window_start"))
+
+
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream `bronze_ticks` into hourly candles, and return the stored table."""
     ticks = read_dataset(spark, data_dir, "bronze_ticks")
