@@ -15,10 +15,12 @@ STATEMENTS = {
     plans.feed_to_gold: plans_sql.GOLD_OF_FEED,
     plans.format_ticks: plans_sql.FORMATTED_FEED,
     plans.gold_period_rollup: plans_sql.PERIOD_METRICS,
+    plans.gold_reload_preview: plans_sql.GOLD_CHANGES,
     plans.gold_restatements: plans_sql.RESTATEMENTS,
     plans.lake_backfill: plans_sql.GOLD_OF_TICKS,
     plans.late_snapshot_refresh: plans_sql.GOLD_OF_LATE_DATES,
     plans.object_store_refresh: plans_sql.GOLD_OF_TICKS,
+    plans.requested_runs: plans_sql.REQUEST_OUTCOMES,
     plans.resume_after_stop: plans_sql.LAYER_COUNTS,
     plans.silver_partition_overwrite: plans_sql.SILVER_AFTER_LOAD,
     plans.silver_refile_by_bar_date: plans_sql.SILVER_BY_BAR_DATE,
@@ -30,6 +32,7 @@ STATEMENTS = {
     quality.business_date_parts: quality_sql.CHECKED_REQUESTS,
     quality.delivery_lateness: quality_sql.LATENESS,
     quality.duplicate_conflicts: quality_sql.CONFLICTING_COPIES,
+    quality.feed_retry_changes: quality_sql.RETRY_CHANGES,
     quality.landed_row_count: quality_sql.DELIVERY_COUNTS,
     quality.layer_reconciliation: quality_sql.RECONCILIATION,
     quality.minute_coverage: quality_sql.DAILY_COVERAGE,
@@ -37,9 +40,11 @@ STATEMENTS = {
     quality.missing_business_days: quality_sql.CALENDAR,
     quality.missing_minute_gaps: quality_sql.GAPS,
     quality.ohlc_check: quality_sql.OHLC_FLAGS,
+    quality.price_continuity_breaks: quality_sql.BROKEN_PATHS,
     quality.price_outliers: quality_sql.SPIKES,
     quality.stale_price_runs: quality_sql.FROZEN_STRETCHES,
     quality.ticker_list_audit: quality_sql.TICKER_AUDIT,
+    quality.timestamp_defects: quality_sql.TIME_DEFECTS,
     market.comovement_groups: market_sql.LINKED_GROUPS,
     market.compound_returns: market_sql.PRICE_PATHS,
     market.correlated_asset_pairs: market_sql.LINKED_PAIRS,

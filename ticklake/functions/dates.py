@@ -42,6 +42,11 @@ def day_folder(day: date) -> str:
     return _DAY_FOLDER % (day.year, day.month, day.day)
 
 
+def month_folder(day: date) -> str:
+    """The folder that holds a business date's folder."""
+    return day_folder(day).rpartition("/")[0]
+
+
 def parse_date_column(argument: ColumnOrName) -> Column:
     """`parse_date` for a column: null where that would raise."""
     argument = as_column(argument)

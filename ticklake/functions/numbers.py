@@ -12,7 +12,6 @@ _EXACT = "decimal(37, 15)"
 _EXACT_BELOW = 1e11
 _UNITS_PER_ONE = 10_000
 _HALF_BITS = 25
-_BANDS_PER_DOUBLING = 32
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -40,11 +39,11 @@ def varies(value: ColumnOrName) -> Column:
     return F.min(value) < F.max(value)
 
 
-def magnitude_band(value: ColumnOrName) -> Column:
-    """A band number that never falls as the value rises; a band is about 2% wide."""
+def magnitude_band(value: ColumnOrName, bands_per_doubling: int = 32) -> Column:
+    """A band number that never falls as the value rises; by default a band is about 2% wide."""
     value = as_column(value)
     above_smallest = F.log2(F.abs(value)) - math.log2(math.ulp(0.0)) + 1
-    return F.coalesce(F.floor(F.signum(value) * above_smallest * _BANDS_PER_DOUBLING), F.lit(0))
+    return F.coalesce(F.floor(F.signum(value) * above_smallest * bands_per_doubling), F.lit(0))
 
 
 def exact_sum(value: ColumnOrName) -> Column:

@@ -31,8 +31,14 @@ def json_records(line: ColumnOrName, record_type: str) -> Column:
     fill the line, so that trailing junk makes it invalid.
     """
     line = as_column(line)
-    array = F.when(line.rlike(r"\A\s*\{"), F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
+    is_object = line.rlike(r"\A\s*\{")
+    array = F.when(is_object, F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
     wrapped = F.concat(F.lit('{"records":'), array, F.lit(',"closed":true}'))
     parsed = F.from_json(wrapped, f"records array<{record_type}>, closed boolean", JSON_OPTIONS)
-    valid = F.filter(F.array(parsed), lambda it: it["closed"] & F.forall(it["records"], F.isnotnull))
-    return F.get(valid, 0)["records"]
+
+    def is_valid(outer: Column) -> Column:
+        one_value = ~is_object | (F.array_size(outer["records"]) == 1)
+        return outer["closed"] & one_value & F.forall(outer["records"], F.isnotnull)
+
+    # Filtering an array of one lets the checks and the result share a single parse.
+    return F.get(F.filter(F.array(parsed), is_valid), 0)["records"]

@@ -1,6 +1,7 @@
 """A moving-average crossover rule, tried on each asset's stored history without fees."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,61 +11,86 @@ from ticklake.operators.lookback import with_lookback
 from ticklake.operators.running import number_bars
 from ticklake.sources.datasets import read_dataset
 
-# Lengths in bars of the fast and the slow average.
-RULES = ((5, 20), (10, 50), (20, 100))
-
 # Prices from here on do not fit the decimals, and are summed apart as doubles.
 _OUTSIZED = 1e15
 
 
-def try_crossovers(silver: DataFrame, rules: Sequence[tuple[int, int]] = RULES) -> DataFrame:
-    """Per asset and rule: the growth from holding while the fast average is above the slow one.
+class Crossover(NamedTuple):
+    """Hold an asset while the mean of its last `fast` closes is above that of its last `slow`."""
+
+    fast: int
+    slow: int
+
+    @property
+    def is_long(self) -> str:
+        return f"is_long_{self.fast}_{self.slow}"
+
+    @property
+    def was_long(self) -> str:
+        return f"was_long_{self.fast}_{self.slow}"
+
+
+RULES = (Crossover(5, 20), Crossover(10, 50), Crossover(20, 100))
+
+
+def try_crossovers(silver: DataFrame, rules: Sequence[Crossover] = RULES) -> DataFrame:
+    """Per asset and rule: how often and how long it held, and what that made of the stake.
 
     The averages are differences of one running decimal sum. That costs the same for any length,
     and rounding noise cannot open a position on a flat price.
     """
-    lengths = {length for rule in rules for length in rule}
-    price = F.col("price")
+    lengths = sorted({length for rule in rules for length in rule})
 
     def add_positions(bars: DataFrame, series: WindowSpec) -> DataFrame:
-        so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        exact = F.when(price < _OUTSIZED, price).otherwise(0).cast("decimal(27, 12)")
-        sums = F.struct(
-            F.sum(exact).over(so_far).cast("decimal(32, 12)").alias("exact"),
-            F.sum(F.when(price >= _OUTSIZED, price).otherwise(0)).over(so_far).alias("outsized"),
-        )
+        step = F.col("price") / F.lag("price").over(series)
+        earlier_sums = {f"sums_{n}_ago": F.lag("sums", n).over(series) for n in lengths}
+        positions = {rule.is_long: _fast_above_slow(rule) for rule in rules}
+        held = {rule.was_long: F.lag(rule.is_long, 1, False).over(series) for rule in rules}
         return (
-            bars.withColumns({"sums": sums, "step": price / F.lag(price).over(series)})
-            .withColumns({f"sums_{length}_ago": F.lag("sums", length).over(series) for length in lengths})
-            .withColumns({f"long_{n}": _is_long(*rule) for n, rule in enumerate(rules)})
-            .withColumns({f"held_{n}": F.lag(f"long_{n}", 1, False).over(series) for n in range(len(rules))})
+            bars.withColumns({"sums": _price_sums(series), "step": step})
+            .withColumns(earlier_sums)
+            .withColumns(positions)
+            .withColumns(held)
         )
 
     bars = with_lookback(number_bars(clean_bars(silver, "price")), max(lengths), add_positions)
     assets = bars.groupBy("asset").agg(
-        F.array(*(_outcome(n, *rule) for n, rule in enumerate(rules))).alias("outcomes"),
+        F.array(*map(_outcome, rules)).alias("outcomes"),
         (F.max_by("price", "bar_no") / F.min_by("price", "bar_no")).alias("hold_growth"),
     )
     return assets.select("asset", F.inline("outcomes"), "hold_growth")
 
 
-def _is_long(fast: int, slow: int) -> Column:
-    def lead_of_fast(part: str) -> Column:
+def _price_sums(series: WindowSpec) -> Column:
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    price = F.col("price")
+    exact = F.when(price < _OUTSIZED, price).otherwise(0).cast("decimal(27, 12)")
+    return F.struct(
+        F.sum(exact).over(so_far).cast("decimal(32, 12)").alias("exact"),
+        F.sum(F.when(price >= _OUTSIZED, price).otherwise(0)).over(so_far).alias("outsized"),
+    )
+
+
+def _fast_above_slow(rule: Crossover) -> Column:
+    def verdict(part: str) -> Column:
+        """Which mean is higher in one part of the sums; null if neither."""
         fast_sum, slow_sum = (
-            F.col("sums")[part] - F.zeroifnull(F.col(f"sums_{length}_ago")[part]) for length in (fast, slow)
+            F.col("sums")[part] - F.zeroifnull(F.col(f"sums_{n}_ago")[part]) for n in rule
         )
-        return F.when(fast_sum * slow > slow_sum * fast, True).when(fast_sum * slow < slow_sum * fast, False)
+        fast, slow = fast_sum * rule.slow, slow_sum * rule.fast
+        return F.when(fast != slow, fast > slow)
 
-    return (F.col("bar_no") >= slow) & F.coalesce(lead_of_fast("outsized"), lead_of_fast("exact"), F.lit(False))
+    is_above = F.coalesce(verdict("outsized"), verdict("exact"), F.lit(False))
+    return (F.col("bar_no") >= rule.slow) & is_above
 
 
-def _outcome(n: int, fast: int, slow: int) -> Column:
+def _outcome(rule: Crossover) -> Column:
     """Aggregate for one rule: a bar earns its `step` if the bar before it was long."""
-    held = F.col(f"held_{n}")
+    held = F.col(rule.was_long)
     return F.struct(
-        F.lit(fast).alias("fast"),
-        F.lit(slow).alias("slow"),
-        F.count_if(F.col(f"long_{n}") & ~held).alias("n_entries"),
+        F.lit(rule.fast).alias("fast"),
+        F.lit(rule.slow).alias("slow"),
+        F.count_if(F.col(rule.is_long) & ~held).alias("n_entries"),
         F.count_if(held).alias("bars_held"),
         F.product(F.when(held, F.col("step")).otherwise(1)).alias("growth"),
     )

@@ -5,34 +5,39 @@ from pyspark.sql import functions as F
 
 from ticklake.operators.bars import daily_returns
 from ticklake.operators.components import component_roots
-from ticklake.operators.correlation import correlated_pairs, return_series
+from ticklake.operators.correlation import CorrelationSearch, return_series
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.storage import materialise
 
-MIN_DAYS = 20
-MIN_CORRELATION = 0.8
+CLOSE_LINKS = CorrelationSearch(min_days=20, min_correlation=0.8)
 
 
-def linked_pairs(silver: DataFrame, min_days: int = MIN_DAYS, min_correlation: float = MIN_CORRELATION) -> DataFrame:
-    """All pairs of assets that are this correlated over at least `min_days` common dates."""
-    return correlated_pairs(return_series(daily_returns(silver), min_days), min_days, min_correlation)
+def linked_pairs(silver: DataFrame, search: CorrelationSearch = CLOSE_LINKS) -> DataFrame:
+    """All pairs of assets whose daily returns the search links; none is missed."""
+    return search.pairs(return_series(daily_returns(silver), search.min_days))
 
 
-def linked_groups(silver: DataFrame, min_days: int = MIN_DAYS, min_correlation: float = MIN_CORRELATION) -> DataFrame:
-    """Group assets that chains of `linked_pairs` connect; a group is named after its first asset."""
-    series = return_series(daily_returns(silver), min_days)
-    links = materialise(correlated_pairs(series, min_days, min_correlation))
-    ends = ("asset_a", "asset_b")
-    degrees = links.select(F.explode(F.array(*ends)).alias("asset")).groupBy("asset").count()
-    roots = component_roots(links, ends).withColumnRenamed("node", "asset")
-    # Stored, so that the join below reads plain shuffles, which Spark splits for a giant group.
-    sizes = materialise(roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("n_others")))
+def linked_groups(silver: DataFrame, search: CorrelationSearch = CLOSE_LINKS) -> DataFrame:
+    """Group assets that chains of `linked_pairs` connect; a group bears its first asset's name."""
+    series = return_series(daily_returns(silver), search.min_days)
+    local_groups = materialise(search.local_groups(series))
+    degrees = local_groups.groupBy("asset").agg(F.sum("n_links").alias("n_links"))
+    roots = component_roots(local_groups, ("asset", "root")).withColumnRenamed("node", "asset")
+    # Stored, so that the last join reads plain shuffles, which Spark splits for a giant group.
+    sizes = materialise(
+        roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("n_others"))
+    )
     return (
         series.join(roots, "asset", "left")
         .join(degrees, "asset", "left")
         .withColumn("group_id", F.coalesce("root", "asset"))
         .join(sizes, "group_id", "left")
-        .select("asset", "group_id", (F.zeroifnull("n_others") + 1).alias("group_size"), F.zeroifnull("count").alias("n_links"))
+        .select(
+            "asset",
+            "group_id",
+            (F.zeroifnull("n_others") + 1).alias("group_size"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
     )
 
 

@@ -15,7 +15,9 @@ def price_bands(silver: DataFrame, length: int = 20, deviations: float = 2.0) ->
 
     def add_moments(bars: DataFrame, series: WindowSpec) -> DataFrame:
         recent = series.rowsBetween(1 - length, 0)
-        return bars.withColumns({"mean": F.avg("price").over(recent), "spread": F.stddev_pop("price").over(recent)})
+        return bars.withColumns(
+            {"mean": F.avg("price").over(recent), "spread": F.stddev_pop("price").over(recent)}
+        )
 
     # Adding equal prices leaves rounding noise in their mean, though not in their deviation.
     mean = F.when(F.col("spread") == 0, F.col("price")).otherwise(F.col("mean"))
@@ -67,10 +69,16 @@ def relative_strength(silver: DataFrame, period: int = 14) -> DataFrame:
         return Smoothing(F.greatest(change, F.lit(0.0)) / period * head_start, decay)
 
     change = F.col("price") - F.col("previous.price")
-    bars = with_previous_price(clean_bars(silver, "price")).select("asset", "timestamp", "bar_no", change.alias("change"))
-    levels = smooth(bars, {"gain": average_rise(F.col("change")), "loss": average_rise(-F.col("change"))})
+    bars = with_previous_price(clean_bars(silver, "price")).select(
+        "asset", "timestamp", "bar_no", change.alias("change")
+    )
+    levels = {"gain": average_rise(F.col("change")), "loss": average_rise(-F.col("change"))}
     share = F.coalesce(F.try_divide("gain", F.col("gain") + F.col("loss")), F.lit(0.5))
-    return levels.where(F.col("bar_no") >= first_row).select("asset", "timestamp", (100 * share).alias("rsi"))
+    return (
+        smooth(bars, levels)
+        .where(F.col("bar_no") >= first_row)
+        .select("asset", "timestamp", (100 * share).alias("rsi"))
+    )
 
 
 def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:

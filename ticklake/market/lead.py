@@ -4,49 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import varies
-from ticklake.functions.times import MINUTE, shift_time, slot
+from ticklake.functions.times import MINUTE
+from ticklake.operators.asof import quotes_as_of
 from ticklake.operators.bars import clean_bars, daily_returns
-from ticklake.operators.running import with_next_time
 from ticklake.sources.datasets import read_dataset
 
 LEAD_ASSET = "XQOR"
 
 
 def cross_rates(silver: DataFrame, lead: str, max_age_seconds: int = 15 * MINUTE) -> DataFrame:
-    """Every other asset's close in units of the lead's latest close, if that is recent enough.
-
-    This as-of join is an equi-join on the minute. Each lead close is listed under the minutes in
-    which it is the current one; those periods never overlap, so a bar matches at most one.
-    """
-    replaced = F.timestamp_micros(F.unix_micros("next_at") - 1)
-    quotes = (
-        with_next_time(clean_bars(silver.where(F.col("asset") == lead), "price"))
-        .select(
-            F.col("timestamp").alias("lead_at"),
-            F.col("price").alias("lead_price"),
-            F.least(replaced, shift_time("timestamp", max_age_seconds)).alias("current_until"),
-        )
-        .withColumn("minute", F.explode(F.sequence(slot("lead_at", MINUTE), slot("current_until", MINUTE))))
-    )
-    bars = clean_bars(silver.where(F.col("asset") != lead), "price")
-    is_current = [
-        slot("timestamp", MINUTE) == F.col("minute"),
-        F.col("timestamp").between(F.col("lead_at"), F.col("current_until")),
-    ]
-    return bars.join(quotes, is_current, "left").select(
-        *bars.columns, "lead_at", "lead_price", (F.col("price") / F.col("lead_price")).alias("cross_rate")
+    """Every other asset's close in units of the lead's latest close, if that is recent enough."""
+    is_lead = F.col("asset") == lead
+    lead_bars = clean_bars(silver.where(is_lead), "price")
+    quotes = quotes_as_of(silver, lead_bars, max_age_seconds)
+    bars = clean_bars(silver.where(~is_lead), "price")
+    return bars.join(quotes, "timestamp", "left").select(
+        *bars.columns,
+        F.col("quote.timestamp").alias("lead_at"),
+        F.col("quote.price").alias("lead_price"),
+        (F.col("price") / F.col("quote.price")).alias("cross_rate"),
     )
 
 
 def betas(silver: DataFrame, lead: str, min_days: int = 10) -> DataFrame:
     """The least-squares line of each other asset's daily return on the lead's, on common dates."""
+    is_lead = F.col("asset") == lead
     own, led = F.col("daily_return"), F.col("lead_return")
     # One row per calendar day at most, so it is safe to broadcast.
-    lead_returns = daily_returns(silver.where(F.col("asset") == lead)).select("bar_date", own.alias("lead_return"))
+    lead_returns = daily_returns(silver.where(is_lead)).select("bar_date", own.alias("lead_return"))
     beta = F.when(varies(led), F.try_divide(F.covar_pop(own, led), F.var_pop(led)))
     correlation = F.try_divide(F.covar_pop(own, led), F.stddev_pop(own) * F.stddev_pop(led))
     return (
-        daily_returns(silver.where(F.col("asset") != lead))
+        daily_returns(silver.where(~is_lead))
         .join(F.broadcast(lead_returns), "bar_date")
         .groupBy("asset")
         .agg(

@@ -17,8 +17,10 @@ from ticklake.operators.chunks import map_chunks, pack, relay
 from ticklake.operators.lookback import CHUNK_BARS
 from ticklake.operators.running import number_bars
 from ticklake.sources.datasets import read_dataset
+from ticklake.sources.storage import materialise
 
 _OPENINGS = "price array<double>, last_anchor array<double>, n_events array<bigint>"
+_STATE = "anchor double, n_earlier bigint"
 _EVENTS = "n_earlier bigint, micros array<bigint>, price array<double>, anchor_price array<double>"
 
 
@@ -30,6 +32,7 @@ class _Band:
     upper: float
 
     def first_event(self, prices: np.ndarray, anchor: float, start: int = 0) -> int | None:
+        """The position of the first price from `start` on that leaves the anchor's band."""
         reach = 128
         while start < len(prices):
             ratios = prices[start : start + reach] / anchor
@@ -47,6 +50,7 @@ class _Band:
         is_record = (prices[1:] > high) | (prices[1:] < low)
         candidates = [0, *(np.flatnonzero(is_record & some_anchor_holds) + 1).tolist()]
 
+        # Trails of events from different candidates soon meet, so each bar is followed only once.
         outcomes = {}
         for at in candidates:
             trail = []
@@ -75,29 +79,33 @@ class _Band:
         return chunk.n_earlier, chunk.micros[found], chunk.price[found], np.array(anchors[:-1])
 
 
-def significant_moves(silver: DataFrame, move: float = 0.01, chunk_bars: int = CHUNK_BARS) -> DataFrame:
-    """An event whenever a close is `move` or more from the last event's, or at first the first bar's."""
+def significant_moves(
+    silver: DataFrame, move: float = 0.01, chunk_bars: int = CHUNK_BARS
+) -> DataFrame:
+    """An event whenever a close is `move` or more from the anchor, which starts as the first."""
     if not 0 < move < 1:
         raise ValueError("a move is a fraction strictly between 0 and 1")
     band = _Band(1 - move, 1 + move)
     bars = number_bars(clean_bars(silver, "price")).withColumn("micros", F.unix_micros("timestamp"))
-    chunks = pack(bars, ["micros", "price"], chunk_bars)
+    chunks = materialise(pack(bars, ["micros", "price"], chunk_bars))
 
     of_long_series = chunks.where((F.col("chunk") > 0) | (F.array_size("price") == chunk_bars))
-    states = relay(map_chunks(of_long_series, band.openings, _OPENINGS), band.advance, "anchor double, n_earlier bigint")
-    entered = chunks.join(states, ["asset", "chunk"], "left").withColumns(
-        {"anchor": F.coalesce("anchor", F.get("price", 0)), "n_earlier": F.zeroifnull("n_earlier")}
-    )
-    events = map_chunks(entered, band.events, _EVENTS).select(
-        "asset", "n_earlier", F.posexplode(F.arrays_zip("micros", "price", "anchor_price")).alias("nth", "event")
+    openings = map_chunks(of_long_series, band.openings, _OPENINGS)
+    entered = (
+        chunks.join(relay(openings, band.advance, _STATE), ["asset", "chunk"], "left")
+        .withColumn("anchor", F.coalesce("anchor", F.get("price", 0)))
+        .fillna({"n_earlier": 0})
     )
+    each_event = F.posexplode(F.arrays_zip("micros", "price", "anchor_price")).alias("nth", "event")
+    events = map_chunks(entered, band.events, _EVENTS).select("asset", "n_earlier", each_event)
+    rose = F.col("event.price") > F.col("event.anchor_price")
     return events.select(
         "asset",
         (F.col("n_earlier") + F.col("nth") + 1).alias("event_no"),
         F.timestamp_micros("event.micros").alias("timestamp"),
         "event.price",
         "event.anchor_price",
-        F.when(F.col("event.price") > F.col("event.anchor_price"), "up").otherwise("down").alias("direction"),
+        F.when(rose, "up").otherwise("down").alias("direction"),
     )
 
 

@@ -51,7 +51,8 @@ def fill_minutes(silver: DataFrame, max_age: int = 15) -> DataFrame:
     return (
         with_next_time(closes, "minute")
         .withColumn("age_minutes", F.explode(ages))
-        .select("asset", shift_time("minute", F.col("age_minutes") * MINUTE).alias("minute"), "price", "age_minutes")
+        .withColumn("minute", shift_time("minute", F.col("age_minutes") * MINUTE))
+        .select("asset", "minute", "price", "age_minutes")
     )
 
 

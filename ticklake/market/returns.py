@@ -21,16 +21,22 @@ def price_paths(steps: DataFrame, base: float = BASE_LEVEL) -> DataFrame:
     instants = (
         steps.where(F.isnotnull("asset") & F.isnotnull("step_at"))
         .groupBy("asset", "step_at")
-        .agg(F.count("*").alias("n_steps"), F.product(factor).alias("factor"), F.bool_or(factor == 0).alias("wipes_out"))
+        .agg(
+            F.count("*").alias("n_steps"),
+            F.product(factor).alias("factor"),
+            F.bool_or(factor == 0).alias("wipes_out"),
+        )
     )
     totals = {"growth": running_product("factor"), "wiped_out": running_max("wipes_out")}
     price = F.when(F.col("wiped_out"), 0.0).otherwise(base * F.col("growth"))
-    return accumulate(instants, totals, order=["step_at"]).select("asset", "step_at", "n_steps", price.alias("price"))
+    paths = accumulate(instants, totals, order=["step_at"])
+    return paths.select("asset", "step_at", "n_steps", price.alias("price"))
 
 
 def equal_weight_index(silver: DataFrame, base: float = BASE_LEVEL) -> DataFrame:
     """The mean daily return of all assets, compounded from `base`, with risers and fallers."""
-    days = daily_returns(silver).groupBy("bar_date").agg(
+    returns = daily_returns(silver)
+    days = returns.groupBy("bar_date").agg(
         F.count("*").alias("n_assets"),
         F.count_if(F.col("daily_return") > 0).alias("n_up"),
         F.count_if(F.col("daily_return") < 0).alias("n_down"),
@@ -44,7 +50,8 @@ def equal_weight_index(silver: DataFrame, base: float = BASE_LEVEL) -> DataFrame
 def top_movers(silver: DataFrame, places: int = 5) -> DataFrame:
     """Each day's biggest gainers and losers. Every task sends on only its own best `places`."""
     side = F.when(F.col("daily_return") > 0, "gainer").otherwise("loser")
-    strongest = Window.partitionBy("bar_date", "side").orderBy(F.abs("daily_return").desc(), "asset")
+    strength = F.abs("daily_return")
+    strongest = Window.partitionBy("bar_date", "side").orderBy(strength.desc(), "asset")
     return (
         daily_returns(silver)
         .where(F.col("daily_return") != 0)

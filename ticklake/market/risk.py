@@ -41,7 +41,11 @@ def deepest_falls(silver: DataFrame) -> DataFrame:
     depth = 1 - F.col("price") / F.col("last_peak.price")
     episodes = (
         accumulate(clean_bars(silver, "price"), peaks)
-        .groupBy("asset", F.timestamp_micros(-F.col("first_peak.earliness")).alias("peak_at"), F.col("last_peak.timestamp").alias("left_at"))
+        .groupBy(
+            "asset",
+            F.timestamp_micros(-F.col("first_peak.earliness")).alias("peak_at"),
+            F.col("last_peak.timestamp").alias("left_at"),
+        )
         .agg(
             F.max(F.when(depth > 0, F.struct(depth.alias("depth"), earliness))).alias("trough"),
             F.min(F.when(depth <= 0, F.col("timestamp"))).alias("recovered_at"),
@@ -63,7 +67,8 @@ def tail_losses(silver: DataFrame, confidence: int = 95, min_returns: int = 20)
     least_loss = -F.max("daily_return")
     return (
         daily_returns(silver)
-        .withColumns({"n_returns": F.count("*").over(history), "place": F.row_number().over(history.orderBy("daily_return"))})
+        .withColumn("n_returns", F.count("*").over(history))
+        .withColumn("place", F.row_number().over(history.orderBy("daily_return")))
         .where((F.col("n_returns") >= min_returns) & (F.col("place") <= n_worst))
         .groupBy("asset", "n_returns")
         .agg(

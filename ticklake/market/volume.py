@@ -14,7 +14,8 @@ from ticklake.sources.datasets import read_dataset
 def weighted_prices(silver: DataFrame) -> DataFrame:
     """Each asset's daily close averaged by volume, and by how long it stood before midnight."""
     day = Window.partitionBy("asset", "bar_date").orderBy("timestamp")
-    stood_until = F.coalesce(F.lead("timestamp").over(day), shift_time(floor_time("timestamp", DAY), DAY))
+    midnight = shift_time(floor_time("timestamp", DAY), DAY)
+    stood_until = F.coalesce(F.lead("timestamp").over(day), midnight)
 
     def price_by(weight: str) -> Column:
         return F.try_divide(F.sum(F.col("price") * F.col(weight)), F.sum(weight))
@@ -24,7 +25,11 @@ def weighted_prices(silver: DataFrame) -> DataFrame:
         .withColumn("bar_date", utc_date("timestamp"))
         .withColumn("stood_for", F.unix_micros(stood_until) - F.unix_micros("timestamp"))
         .groupBy("asset", "bar_date")
-        .agg(F.count("*").alias("n_bars"), price_by("volume").alias("vwap"), price_by("stood_for").alias("twap"))
+        .agg(
+            F.count("*").alias("n_bars"),
+            price_by("volume").alias("vwap"),
+            price_by("stood_for").alias("twap"),
+        )
     )
 
 
@@ -44,9 +49,8 @@ def turnover_shares(silver: DataFrame) -> DataFrame:
         "so_far": running_sum("turnover"),
         "market": running_sum("turnover").overall(),
     }
-    ranked = accumulate(
-        turnovers, totals, ["bar_date"], order=[F.desc("turnover"), "asset"], block=-magnitude_band("turnover")
-    )
+    order = [F.desc("turnover"), "asset"]
+    ranked = accumulate(turnovers, totals, ["bar_date"], order, block=-magnitude_band("turnover"))
     return ranked.select(
         *turnovers.columns,
         F.col("rank").cast("int").alias("turnover_rank"),
@@ -69,7 +73,7 @@ def trailing(silver: DataFrame, seconds: int = DAY) -> DataFrame:
         .withColumn("at", shift_time("timestamp", F.col("is_echo").cast("int") * seconds))
         .withColumn("slot", slot("at", seconds))
     )
-    within = Window.partitionBy("asset", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("asset", "slot").rowsBetween(Window.unboundedPreceding, 0)
     forwards, backwards = within.orderBy("at"), within.orderBy(F.desc("at"), "is_echo")
 
     def over_span(aggregate, figure: str, combine) -> Column:
@@ -93,7 +97,8 @@ def hourly_profile(silver: DataFrame) -> DataFrame:
     """Per asset and UTC hour of the day: its bars, their total and median volume, and its share."""
     keys = ["asset", "hour_of_day"]
     bars = clean_bars(silver, "price", "volume").withColumn("hour_of_day", utc_hour("timestamp"))
-    hours = ranked_values(bars, keys, "volume").groupBy(*keys).agg(
+    volumes = ranked_values(bars, keys, "volume")
+    hours = volumes.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_bars"),
         F.sum(F.col("volume") * F.col("n_rows")).alias("total_volume"),
         median_of_ranked("volume").alias("median_volume"),

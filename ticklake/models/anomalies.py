@@ -21,13 +21,16 @@ _SPREAD_FLOORS = {"return": 1e-4, "range": 1e-4, "volume": 0.05}
 def bar_traits(silver: DataFrame) -> DataFrame:
     """The log return per root of a minute, log range and log volume of each consistent bar."""
     body = ("price_open", "price")
-    consistent = (F.col("price_high") >= F.greatest(*body)) & (F.col("price_low") <= F.least(*body))
-    bars = clean_bars(silver.where(consistent), "price", "volume", "price_open", "price_high", "price_low")
+    consistent = silver.where(
+        (F.col("price_high") >= F.greatest(*body)) & (F.col("price_low") <= F.least(*body))
+    )
+    bars = clean_bars(consistent, "price", "volume", "price_open", "price_high", "price_low")
+    log_return = F.ln("price") - F.ln("previous.price")
     minutes = (F.unix_seconds("timestamp") - F.unix_seconds("previous.timestamp")) / MINUTE
     return with_previous_price(bars).select(
         "asset",
         "timestamp",
-        ((F.ln("price") - F.ln("previous.price")) / F.sqrt(F.greatest(minutes, F.lit(1)))).alias("return"),
+        (log_return / F.sqrt(F.greatest(minutes, F.lit(1)))).alias("return"),
         (F.ln("price_high") - F.ln("price_low")).alias("range"),
         F.log1p("volume").alias("volume"),
     )
@@ -47,12 +50,17 @@ def learn_profiles(traits: DataFrame, min_bars: int = 30) -> DataFrame:
 
 def score_bars(traits: DataFrame, profiles: DataFrame, threshold: float = 8.0) -> DataFrame:
     """Each bar's distance from its asset's profile in spreads; null for an asset without one."""
-    deviations = {
-        f"{trait}_z": (F.col(trait) - F.col(f"usual_{trait}.centre")) / F.col(f"usual_{trait}.spread")
-        for trait in TRAITS
-    }
+
+    def deviation(trait: str) -> Column:
+        usual = F.col(f"usual_{trait}")
+        return (F.col(trait) - usual["centre"]) / usual["spread"]
+
+    def oddness(trait: str) -> Column:
+        return F.struct(F.abs(f"{trait}_z").alias("size"), F.lit(trait).alias("trait"))
+
+    deviations = {f"{trait}_z": deviation(trait) for trait in TRAITS}
     distance = F.hypot(F.zeroifnull("return_z"), F.hypot("range_z", "volume_z"))
-    oddest = F.greatest(*(F.struct(F.abs(f"{trait}_z").alias("size"), F.lit(trait).alias("trait")) for trait in TRAITS))
+    oddest = F.greatest(*map(oddness, TRAITS))
     return (
         traits.join(profiles, "asset", "left")
         .withColumns(deviations)

@@ -37,12 +37,20 @@ def behaviours(silver: DataFrame, min_rows: int = 20) -> DataFrame:
 def cluster_assets(silver: DataFrame, n_clusters: int = 4) -> DataFrame:
     """K-means on the standardised `behaviours`; clusters are numbered from calm to wild."""
     assets = materialise(behaviours(silver))
-    moments = assets.agg(F.count("*").alias("n_assets"), F.count_distinct(*TRAITS).alias("n_points"), *map(_moments, TRAITS)).first()
+    moments = assets.agg(
+        F.count("*").alias("n_assets"),
+        F.count_distinct(*TRAITS).alias("n_points"),
+        *map(_moments, TRAITS),
+    ).first()
     k = min(n_clusters, moments.n_points)
     if k < 2:
         return assets.withColumn("cluster", F.lit(0))
 
-    scores = [(F.col(trait) - moments[trait].mean) / moments[trait].spread for trait in TRAITS if moments[trait].spread]
+    scores = [
+        (F.col(trait) - moments[trait].mean) / moments[trait].spread
+        for trait in TRAITS
+        if moments[trait].spread
+    ]
     points = assets.withColumn("features", array_to_vector(F.array(*scores)))
     model = _best_fit(points, k, total_variance=moments.n_assets * len(scores))
     centres = model.clusterCenters()

@@ -43,7 +43,9 @@ def factor_loadings(silver: DataFrame, n_factors: int = 3, min_days: int = 20) -
         for batch in batches:
             loadings = _standardised(batch, calendar) @ weights
             for index, share in enumerate(shares):
-                yield batch[["asset"]].assign(factor=index + 1, loading=loadings[:, index], explained_share=share)
+                yield batch[["asset"]].assign(
+                    factor=index + 1, loading=loadings[:, index], explained_share=share
+                )
 
     return series.mapInPandas(project, LOADINGS)
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import DateArgument, parse_date
+from ticklake.functions.numbers import varies
 from ticklake.functions.times import DAY, HOUR, MINUTE, shift_time, utc_date
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.lookback import with_lookback
@@ -42,91 +43,102 @@ class Forecast:
 
 def forecast_volume(silver: DataFrame, cut_off: DateArgument) -> Forecast:
     """Regress the change in log volume on recent levels; the baseline expects no change."""
-
-    def add_features(bars: DataFrame, series: WindowSpec) -> DataFrame:
-        last, last_at = F.lag("log_volume").over(series), F.lag("timestamp").over(series)
-        levels = [F.avg("log_volume").over(series.rowsBetween(-n, -1)) - last for n in (2, 6, LOOKBACK_BARS)]
-        after_pause = (F.col("timestamp") > shift_time(last_at, HOUR)).cast("double")
-        daily_cycle = [wave(_phase(F.col("timestamp"))) - wave(_phase(last_at)) for wave in (F.sin, F.cos)]
-        features = F.array(*levels, *(level * after_pause for level in levels), *daily_cycle)
-        return bars.withColumns({"baseline": last, "label": F.col("log_volume") - last, "features": features})
-
     bars = number_bars(clean_bars(silver.where(F.col("volume") > 0), "volume"))
-    cases = with_lookback(bars.withColumn("log_volume", F.ln("volume")), LOOKBACK_BARS, add_features)
+    cases = with_lookback(bars, LOOKBACK_BARS, _volume_features).where(F.isnotnull("baseline"))
     columns = ["asset", "timestamp", "log_volume", "baseline"]
-    earlier, later = _split(cases.where(F.isnotnull("baseline")), columns, cut_off)
+    earlier, later = _split(cases, columns, cut_off)
 
-    change = F.lit(0.0)
-    if _can_learn_from(earlier):
-        change = _fit_linear_term(LinearRegression(regParam=_RIDGE, solver="normal"), earlier)
+    change = _fit_linear_term(LinearRegression(regParam=_RIDGE, solver="normal"), earlier)
     predictions = later.select(*columns, (F.col("baseline") + change).alias("predicted"))
-    errors = predictions.agg(
-        *(F.sqrt(F.avg((F.col(name) - F.col("log_volume")) ** 2)).alias(f"{name}_rmse") for name in ("predicted", "baseline"))
-    )
-    return _reported("volume", Forecast(predictions, errors.first().asDict()))
+    errors = [
+        F.sqrt(F.avg((F.col(forecast) - F.col("log_volume")) ** 2)).alias(f"{forecast}_rmse")
+        for forecast in ("predicted", "baseline")
+    ]
+    scores = predictions.agg(*errors).first().asDict()
+    log.info("volume forecast on the later period: %s", scores)
+    return Forecast(predictions, scores)
 
 
 def forecast_direction(silver: DataFrame, cut_off: DateArgument) -> Forecast:
     """The chance that a close which differs from one at most a minute older is the higher one."""
-
-    def add_features(bars: DataFrame, series: WindowSpec) -> DataFrame:
-        last, second, third = (F.lag("log_price", n).over(series) for n in (1, 2, 3))
-        recent = series.rowsBetween(-LOOKBACK_BARS, -1)
-        spread = F.stddev_pop("log_price").over(recent)
-        features = [
-            F.signum(last - second),
-            F.signum(second - third),
-            F.tanh(F.try_divide(last - second, spread)),
-            F.tanh(F.try_divide(last - F.avg("log_price").over(recent), spread)),
-        ]
-        follows_closely = F.col("timestamp") <= shift_time(F.lag("timestamp").over(series), MINUTE)
-        change = F.col("price") - F.lag("price").over(series)
-        went_up = F.when(follows_closely & (change != 0), change > 0)
-        return bars.withColumns(
-            {"went_up": went_up, "label": went_up.cast("double"), "features": F.array(*map(F.zeroifnull, features))}
-        )
-
     bars = number_bars(clean_bars(silver, "price"))
-    cases = with_lookback(bars.withColumn("log_price", F.ln("price")), LOOKBACK_BARS, add_features)
+    cases = with_lookback(bars, LOOKBACK_BARS, _direction_features).where(F.isnotnull("went_up"))
     columns = ["asset", "timestamp", "went_up"]
-    earlier, later = _split(cases.where(F.isnotnull("went_up")), columns, cut_off)
+    earlier, later = _split(cases, columns, cut_off)
 
-    log_odds = F.lit(0.0)
-    if _can_learn_from(earlier):
-        log_odds = _fit_linear_term(LogisticRegression(regParam=_RIDGE), earlier)
+    log_odds = _fit_linear_term(LogisticRegression(regParam=_RIDGE), earlier)
     scored = later.withColumn("prob_up", 1 / (1 + F.exp(-log_odds)))
-    area = None if scored.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="prob_up").evaluate(scored)
-    return _reported("direction", Forecast(scored.select(*columns, "prob_up"), {"area_under_roc": area}))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prob_up")
+    scores = {"area_under_roc": None if scored.isEmpty() else evaluator.evaluate(scored)}
+    log.info("direction forecast on the later period: %s", scores)
+    return Forecast(scored.select(*columns, "prob_up"), scores)
+
+
+def _volume_features(bars: DataFrame, series: WindowSpec) -> DataFrame:
+    """How far recent mean volumes are from the last one, and the move of the time of day."""
+    last, last_at = F.lag("log_volume").over(series), F.lag("timestamp").over(series)
+    levels = [
+        F.avg("log_volume").over(series.rowsBetween(-n_bars, -1)) - last
+        for n_bars in (2, 6, LOOKBACK_BARS)
+    ]
+    after_pause = (F.col("timestamp") > shift_time(last_at, HOUR)).cast("double")
+    phase, last_phase = _phase_of_day(F.col("timestamp")), _phase_of_day(last_at)
+    daily_cycle = [F.sin(phase) - F.sin(last_phase), F.cos(phase) - F.cos(last_phase)]
+    features = F.array(*levels, *(level * after_pause for level in levels), *daily_cycle)
+    return bars.withColumn("log_volume", F.ln("volume")).withColumns(
+        {"baseline": last, "label": F.col("log_volume") - last, "features": features}
+    )
 
 
-def _phase(time: Column) -> Column:
+def _direction_features(bars: DataFrame, series: WindowSpec) -> DataFrame:
+    """The last two moves, and how far the last close is from its recent mean."""
+    last, second, third = (F.lag("log_price", n).over(series) for n in (1, 2, 3))
+    recent = series.rowsBetween(-LOOKBACK_BARS, -1)
+    spread = F.stddev_pop("log_price").over(recent)
+    signals = [
+        F.signum(last - second),
+        F.signum(second - third),
+        F.tanh(F.try_divide(last - second, spread)),
+        F.tanh(F.try_divide(last - F.avg("log_price").over(recent), spread)),
+    ]
+    features = F.array(*map(F.zeroifnull, signals))
+    follows_closely = F.col("timestamp") <= shift_time(F.lag("timestamp").over(series), MINUTE)
+    change = F.col("price") - F.lag("price").over(series)
+    went_up = F.when(follows_closely & (change != 0), change > 0)
+    return bars.withColumn("log_price", F.ln("price")).withColumns(
+        {"went_up": went_up, "label": went_up.cast("double"), "features": features}
+    )
+
+
+def _phase_of_day(time: Column) -> Column:
     return F.pmod(F.unix_seconds(time), F.lit(DAY)) * (math.tau / DAY)
 
 
-def _split(cases: DataFrame, columns: list[str], cut_off: DateArgument) -> tuple[DataFrame, DataFrame]:
+def _split(
+    cases: DataFrame, columns: list[str], cut_off: DateArgument
+) -> tuple[DataFrame, DataFrame]:
     """The cases before the cut-off and from it on, stored because fitting reads them repeatedly."""
     is_earlier = utc_date("timestamp") < parse_date(cut_off)
     stored = materialise(cases.select(*columns, "label", "features"))
     return stored.where(is_earlier), stored.where(~is_earlier)
 
 
-def _can_learn_from(cases: DataFrame) -> bool:
-    return bool(cases.agg(F.min("label") < F.max("label")).first()[0])
-
-
 def _fit_linear_term(estimator: LinearRegression | LogisticRegression, cases: DataFrame) -> Column:
-    """Fit a model and return its weighted sum of features as a plain, compiled expression."""
-    model = estimator.fit(cases.select("label", array_to_vector(F.col("features")).alias("features")))
-    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
+    """Fit a model and return its weighted sum of features as a plain, compiled expression.
+
+    Without two different labels there is nothing to learn, and the sum is zero.
+    """
+    if not cases.agg(varies("label")).first()[0]:
+        return F.lit(0.0)
+    features = F.col("features")
+    model = estimator.fit(cases.select("label", array_to_vector(features).alias("features")))
+    terms = (features[n] * float(weight) for n, weight in enumerate(model.coefficients))
     return sum(terms, F.lit(model.intercept))
 
 
-def _reported(subject: str, forecast: Forecast) -> Forecast:
-    log.info("%s forecast on the later period: %s", subject, forecast.scores)
-    return forecast
-
-
-def next_bar_volume_forecast(spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF) -> DataFrame:
+def next_bar_volume_forecast(
+    spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF
+) -> DataFrame:
     """Each later bar's log volume in `silver_bars`, beside its forecast and the naive baseline."""
     return forecast_volume(read_dataset(spark, data_dir, "silver_bars"), cut_off).predictions
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.times import MINUTE, shift_time
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.chunks import map_chunks, pack, relay
+from ticklake.operators.partitioning import spread
 from ticklake.operators.running import with_previous_price
 from ticklake.schemas import column_names
 from ticklake.sources.datasets import read_dataset
@@ -42,7 +43,10 @@ class _Grid(NamedTuple):
 
 
 def fit_garch(
-    silver: DataFrame, min_returns: int = 50, max_gap_seconds: int = 5 * MINUTE, chunk_bars: int = CHUNK_BARS
+    silver: DataFrame,
+    min_returns: int = 50,
+    max_gap_seconds: int = 5 * MINUTE,
+    chunk_bars: int = CHUNK_BARS,
 ) -> DataFrame:
     """Each asset's parameters and next volatility, from the log returns of closely spaced bars."""
     move = F.ln(F.col("price") / F.col("previous.price"))
@@ -52,7 +56,8 @@ def fit_garch(
         .withColumn("squares", move * move)
     )
     total = F.aggregate("squares", F.lit(0.0), lambda so_far, square: so_far + square)
-    chunks = materialise(pack(returns, ["squares"], chunk_bars).withColumns({"length": F.array_size("squares"), "total": total}))
+    sums = {"length": F.array_size("squares"), "total": total}
+    chunks = materialise(pack(returns, ["squares"], chunk_bars).withColumns(sums))
     assets = materialise(
         chunks.groupBy("asset")
         .agg(
@@ -63,22 +68,16 @@ def fit_garch(
         .where((F.col("n_returns") >= min_returns) & (F.col("variance") > 0))
     )
 
-    short_series = _spread(chunks.join(assets.where(~F.col("is_long")), "asset"))
-    fits = map_chunks(short_series, _search_in_task, _FIT).drop("chunk")
+    short_series = chunks.join(assets.where(~F.col("is_long")), "asset")
+    fits = map_chunks(spread(short_series, "asset"), _search_in_task, _FIT).drop("chunk")
     long_assets = assets.where("is_long")
     if not long_assets.isEmpty():
         fits = fits.unionByName(_search_across_tasks(chunks, long_assets))
     return assets.drop("is_long").join(fits, "asset")
 
 
-def _spread(chunks: DataFrame) -> DataFrame:
-    """Use every core: Spark sizes tasks by bytes, and these are few for the work they cause."""
-    spark = chunks.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return chunks.repartition(n_tasks, "asset", "chunk")
-
-
 def _search_in_task(chunk) -> tuple:
+    """The best fit to a series that is a single chunk."""
     grid = _Grid(np.array(BETAS), np.array(ALPHA_SHARES))
     for _ in range(SEARCH_PASSES):
         scores, leaving = _score(chunk, grid, np.zeros(len(grid.betas)))
@@ -87,6 +86,8 @@ def _search_in_task(chunk) -> tuple:
 
 
 def _search_across_tasks(chunks: DataFrame, assets: DataFrame) -> DataFrame:
+    """The same search for series of several chunks, with a pass over them for each grid."""
+
     def summarise(chunk) -> tuple:
         return _excess(chunk, chunk.betas, 0.0)[:, -1], chunk.betas ** len(chunk.squares)
 
@@ -107,11 +108,15 @@ def _search_across_tasks(chunks: DataFrame, assets: DataFrame) -> DataFrame:
 
     grids = assets.withColumns({"betas": F.lit(list(BETAS)), "shares": F.lit(list(ALPHA_SHARES))})
     for _ in range(SEARCH_PASSES):
-        posed = _spread(chunks.join(grids.select("asset", *column_names(_GRID)), "asset"))
+        posed = chunks.join(grids.select("asset", *column_names(_GRID)), "asset")
+        posed = spread(posed, "asset", "chunk")
         summaries = map_chunks(posed, summarise, "gained array<double>, kept array<double>")
-        entered = posed.join(relay(summaries, advance, "entering array<double>"), ["asset", "chunk"], "left")
+        states = relay(summaries, advance, "entering array<double>")
+        entered = posed.join(states, ["asset", "chunk"], "left")
         scored = map_chunks(entered, score, f"scores array<double>, leaving array<double>, {_GRID}")
-        grids = materialise(scored.groupBy("asset").applyInPandas(close_in, f"asset string, {_FIT}, {_GRID}"))
+        grids = materialise(
+            scored.groupBy("asset").applyInPandas(close_in, f"asset string, {_FIT}, {_GRID}")
+        )
     return grids.select("asset", *column_names(_FIT))
 
 
@@ -129,11 +134,16 @@ def _excess(chunk, betas: np.ndarray, entering: np.ndarray | float) -> np.ndarra
 def _score(chunk, grid: _Grid, entering: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
     """A chunk's log likelihood at every point of the grid, and the `z` that it leaves per beta."""
     excess = _excess(chunk, grid.betas, entering)
-    variances = (chunk.variance + np.outer(alphas, z[:-1]) for alphas, z in zip(grid.alphas, excess))
-    return np.array([-0.5 * (np.log(h) + chunk.squares / h).sum(axis=1) for h in variances]), excess[:, -1]
+    scores = []
+    for alphas, z in zip(grid.alphas, excess):
+        variances = chunk.variance + np.outer(alphas, z[:-1])
+        scores.append(-0.5 * (np.log(variances) + chunk.squares / variances).sum(axis=1))
+    return np.array(scores), excess[:, -1]
 
 
-def _close_in(grid: _Grid, scores: np.ndarray, leaving: np.ndarray, variance: float) -> tuple[tuple, _Grid]:
+def _close_in(
+    grid: _Grid, scores: np.ndarray, leaving: np.ndarray, variance: float
+) -> tuple[tuple, _Grid]:
     """The best fit on a grid, and a finer grid that reaches from it to its neighbours."""
 
     def around(axis: np.ndarray, best: int) -> np.ndarray:

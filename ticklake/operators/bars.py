@@ -40,9 +40,9 @@ def daily_returns(silver: DataFrame) -> DataFrame:
     From here on an asset has one row per UTC `bar_date`, so the calendar bounds its share.
     """
     closes = closes_per(silver, utc_date("timestamp").alias("bar_date"))
-    before = F.lag(F.struct("bar_date", "price")).over(Window.partitionBy("asset").orderBy("bar_date"))
+    history = Window.partitionBy("asset").orderBy("bar_date")
     return (
-        closes.withColumn("before", before)
+        closes.withColumn("before", F.lag(F.struct("bar_date", "price")).over(history))
         .where(F.datediff("bar_date", "before.bar_date") == 1)
         .select(
             "asset",

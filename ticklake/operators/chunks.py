@@ -30,13 +30,16 @@ def map_chunks(chunks: DataFrame, compute: Callable[[Any], tuple], schema: str)
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield pd.DataFrame((row.asset, row.chunk, *compute(row)) for row in batch.itertuples())
+            results = [(row.asset, row.chunk, *compute(row)) for row in batch.itertuples()]
+            if results:
+                yield pd.DataFrame(results)
 
     return chunks.mapInPandas(apply, f"asset string, chunk bigint, {schema}")
 
 
-def relay(summaries: DataFrame, advance: Callable[[tuple | None, Any], tuple], schema: str) -> DataFrame:
+def relay(
+    summaries: DataFrame, advance: Callable[[tuple | None, Any], tuple], schema: str
+) -> DataFrame:
     """The state with which each chunk but an asset's first is entered.
 
     `advance` gives the state after a chunk from its summary and the state before it, which is

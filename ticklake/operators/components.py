@@ -15,28 +15,39 @@ def component_roots(links: DataFrame, ends: tuple[str, str]) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = edges.where(F.col("node") != F.col("root"))
     while not _are_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)))
+        edges = materialise(_small_star(materialise(_large_star(edges))))
     return edges
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    # Stored, so that Spark can split the centre of a giant star in the joins below.
+    return materialise(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its least one."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    return (
+        edges.join(onward, "root", "left")
+        .select("node", F.coalesce("least", "root").alias("root"))
+        .distinct()
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return (
+        edges.join(_least_neighbours(edges), "node")
+        .select(moved.alias("node"), F.col("least").alias("root"))
+        .distinct()
+    )
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a root has no other link."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    degrees = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n_links"))
+    degrees = ends.groupBy("end").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("n_links")
+    )
     return degrees.where((F.col("has_root") == 1) & (F.col("n_links") > 1)).isEmpty()

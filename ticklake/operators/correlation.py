@@ -1,33 +1,42 @@
 """An exact search for strongly correlated series.
 
 Each pair is judged on the dates that both series have, so no index over single series can rule a
-pair out. The series are dealt into tiles of bounded size instead. A task screens one tile against
-another with a few matrix products, and only the pairs that qualify ever become rows.
+pair out. The series are dealt into tiles of bounded size instead, and a task compares one tile
+with another in a few matrix products. Pairs that do not qualify never become rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.operators.partitioning import spread
 from ticklake.sources.storage import materialise
 
-TILE_ASSETS = 1_024
+# Series compared with a tile at once, which keeps a task's working matrices to a few megabytes.
+_STRIP_SERIES = 256
 
-PAIRS = "asset_a string, asset_b string, n_days bigint, correlation double"
-
-# More than the rounding error of the screen's sums, relative to their size.
-_SLACK = 1e-9
+# A variance that is less than this share of its sum of squares has lost too many digits.
+_CANCELLATION = 1e-4
 
 
 def return_series(returns: DataFrame, min_days: int) -> DataFrame:
-    """One stored row per asset with enough daily returns: its `days` since 1970 and `returns`."""
-    entries = F.collect_list(F.struct(F.unix_date("bar_date").alias("days"), F.col("daily_return").alias("returns")))
-    series = returns.groupBy("asset").agg(entries.alias("entries")).where(F.array_size("entries") >= min_days)
-    return materialise(series.select("asset", "entries.days", "entries.returns"))
+    """One stored row per asset with enough daily returns: its `days` since 1970 and `returns`.
+
+    The calendar bounds the length of both arrays.
+    """
+    entry = F.struct(F.unix_date("bar_date").alias("days"), F.col("daily_return").alias("returns"))
+    return materialise(
+        returns.groupBy("asset")
+        .agg(F.collect_list(entry).alias("entries"))
+        .where(F.array_size("entries") >= min_days)
+        .select("asset", "entries.days", "entries.returns")
+    )
 
 
 def varying(series: DataFrame) -> DataFrame:
@@ -36,65 +45,131 @@ def varying(series: DataFrame) -> DataFrame:
 
 
 def as_matrix(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
-    """Series as the rows of a matrix with a column per calendar day, NaN where one has no return."""
+    """Series as the rows of a matrix with a column per day, NaN where one has no return."""
     matrix = np.full((len(series), len(calendar)), np.nan)
     for row, days, returns in zip(matrix, series["days"], series["returns"]):
         row[np.searchsorted(calendar, days)] = returns
     return matrix
 
 
-def correlated_pairs(
-    series: DataFrame, min_days: int, min_correlation: float, tile_assets: int = TILE_ASSETS
-) -> DataFrame:
-    """Every pair of `return_series` whose Pearson correlation reaches a positive threshold."""
-    if min_correlation <= 0:
-        raise ValueError("the least correlation must be above zero")
-    n_tiles = max(1, math.ceil(series.count() / tile_assets))
-    dealt = varying(series).withColumn("tile", F.pmod(F.xxhash64("asset"), F.lit(n_tiles)))
-    meetings = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))).withColumns(
-        {"left": F.least("tile", "other"), "right": F.greatest("tile", "other")}
+class _Links(NamedTuple):
+    """Qualifying pairs, as positions among the series of one task."""
+
+    first: np.ndarray
+    second: np.ndarray
+    n_days: np.ndarray
+    correlation: np.ndarray
+
+
+@dataclass(frozen=True)
+class CorrelationSearch:
+    """Links two `return_series` whose Pearson correlation over enough common days is this high."""
+
+    min_days: int
+    min_correlation: float
+    tile_series: int = 2_048
+
+    def pairs(self, series: DataFrame) -> DataFrame:
+        """Every linked pair once, `asset_a` before `asset_b`."""
+        schema = "asset_a string, asset_b string, n_days bigint, correlation double"
+        return self._compare_tiles(series, _as_pairs, schema)
+
+    def local_groups(self, series: DataFrame) -> DataFrame:
+        """Per two tiles and asset linked within them: its `n_links` there, and its group's `root`.
+
+        These rows connect the same assets as `pairs`. But where a third of the market moves as
+        one, they number in the thousands per task while the pairs would number in the millions.
+        """
+        return self._compare_tiles(series, _as_groups, "asset string, root string, n_links bigint")
+
+    def _compare_tiles(
+        self, series: DataFrame, report: Callable[[np.ndarray, _Links], pd.DataFrame], schema: str
+    ) -> DataFrame:
+        def compare(tiles: tuple, members: pd.DataFrame) -> pd.DataFrame:
+            members = members.sort_values("asset")
+            calendar = np.unique(np.concatenate(members["days"].to_numpy()))
+            left, right = (np.flatnonzero(members["tile"] == tile) for tile in tiles)
+            links = self._links(as_matrix(members, calendar), left, right)
+            return report(members["asset"].to_numpy(), links)
+
+        n_tiles = max(1, math.ceil(series.count() / self.tile_series))
+        meetings = (
+            spread(varying(series), "asset")
+            .withColumn("tile", F.pmod(F.xxhash64("asset"), F.lit(n_tiles)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+            .withColumns({"left": F.least("tile", "other"), "right": F.greatest("tile", "other")})
+        )
+        tiles = ("left", "right")
+        return spread(meetings, *tiles).groupBy(*tiles).applyInPandas(compare, schema)
+
+    def _links(self, returns: np.ndarray, left: np.ndarray, right: np.ndarray) -> _Links:
+        one_tile = np.array_equal(left, right)
+        found = []
+        for strip in np.array_split(left, len(left) // _STRIP_SERIES + 1):
+            n_days, correlation = _correlate(returns[strip], returns[right], self.min_days)
+            linked = correlation >= self.min_correlation
+            if one_tile:
+                linked &= strip[:, None] < right
+            rows, columns = np.nonzero(linked)
+            ends = np.sort([strip[rows], right[columns]], axis=0)
+            found.append((*ends, n_days[linked].astype(int), correlation[linked]))
+        return _Links(*map(np.concatenate, zip(*found)))
+
+
+def _correlate(x: np.ndarray, y: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The common days and the correlation of each row of `x` with each row of `y`.
+
+    The correlation is NaN if those days are too few, or if either side is flat on them.
+    """
+    has_x, has_y = (~np.isnan(x)).astype(float), (~np.isnan(y)).astype(float).T
+    filled_x, filled_y = np.nan_to_num(x), np.nan_to_num(y).T
+    n_days = has_x @ has_y
+    sum_x, sum_y = filled_x @ has_y, has_x @ filled_y
+    squares_x, squares_y = filled_x**2 @ has_y, has_x @ filled_y**2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        n = np.where(n_days >= min_days, n_days, np.nan)
+        scatter_x, scatter_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
+        correlation = (filled_x @ filled_y - sum_x * sum_y / n) / np.sqrt(scatter_x * scatter_y)
+
+    inexact = (scatter_x < _CANCELLATION * squares_x) | (scatter_y < _CANCELLATION * squares_y)
+    for row in np.flatnonzero(inexact.any(axis=1)):
+        correlation[row, inexact[row]] = _correlate_centred(x[row], y[inexact[row]])
+    return n_days, np.minimum(correlation, 1)
+
+
+def _correlate_centred(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The slower way that subtracts each pair's means first, and so loses no digits."""
+    sides = np.stack(np.broadcast_arrays(one, others))
+    sides[:, np.isnan(sides).any(axis=0)] = np.nan
+    is_flat = (np.nanmin(sides, axis=2) == np.nanmax(sides, axis=2)).any(axis=0)
+    centred = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
+    lengths = np.where(is_flat, np.nan, np.linalg.norm(centred, axis=2).prod(axis=0))
+    return centred.prod(axis=0).sum(axis=1) / lengths
+
+
+def _as_pairs(assets: np.ndarray, links: _Links) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "asset_a": assets[links.first],
+            "asset_b": assets[links.second],
+            "n_days": links.n_days,
+            "correlation": links.correlation,
+        }
     )
 
-    def compare(tiles: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        left, right = (members[members["tile"] == tile] for tile in tiles)
-        calendar = np.unique(np.concatenate(members["days"].to_numpy()))
-        x, y = as_matrix(left, calendar), as_matrix(right, calendar)
-        promising = _screen(x, y, min_days, min_correlation)
-        rows, columns = np.nonzero(np.triu(promising, 1) if tiles[0] == tiles[1] else promising)
-        if not len(rows):
-            return pd.DataFrame()
-        n_days, correlation = map(np.concatenate, zip(*_measure(x, y, rows, columns)))
-        names = left["asset"].to_numpy()[rows], right["asset"].to_numpy()[columns]
-        pairs = pd.DataFrame(dict(enumerate((np.minimum(*names), np.maximum(*names), n_days, correlation))))
-        return pairs[correlation >= min_correlation]
-
-    return meetings.groupBy("left", "right").applyInPandas(compare, PAIRS)
-
-
-def _screen(x: np.ndarray, y: np.ndarray, min_days: int, min_correlation: float) -> np.ndarray:
-    """Which pairs of rows may qualify. Rounding can let a pair through, but never keep one out."""
-    has_x, has_y = (~np.isnan(x)).astype(float), (~np.isnan(y)).astype(float)
-    x, y = np.nan_to_num(x), np.nan_to_num(y)
-    n = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = x**2 @ has_y.T, has_x @ y.T**2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        most_shared = x @ y.T - sum_x * sum_y / n + _SLACK * np.sqrt(squares_x * squares_y)
-        least_x = np.maximum(squares_x * (1 - _SLACK) - sum_x**2 / n, 0)
-        least_y = np.maximum(squares_y * (1 - _SLACK) - sum_y**2 / n, 0)
-    return (n >= min_days) & (most_shared >= min_correlation * np.sqrt(least_x * least_y))
-
-
-def _measure(
-    x: np.ndarray, y: np.ndarray, rows: np.ndarray, columns: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The common days and correlation of pairs, a tile's worth at a time; NaN if a side is flat."""
-    for start in range(0, len(rows), TILE_ASSETS):
-        part = slice(start, start + TILE_ASSETS)
-        sides = np.stack([x[rows[part]], y[columns[part]]])
-        common = ~np.isnan(sides).any(axis=0)
-        sides[:, ~common] = np.nan
-        flat = (np.nanmin(sides, axis=2) == np.nanmax(sides, axis=2)).any(axis=0)
-        centred = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
-        lengths = np.where(flat, np.nan, np.linalg.norm(centred, axis=2).prod(axis=0))
-        yield common.sum(axis=1), np.minimum(centred.prod(axis=0).sum(axis=1) / lengths, 1)
+
+def _as_groups(assets: np.ndarray, links: _Links) -> pd.DataFrame:
+    """Label the connected assets by a breadth-first search from each group's first one."""
+    adjacent = np.zeros((len(assets), len(assets)), bool)
+    adjacent[links.first, links.second] = adjacent[links.second, links.first] = True
+    n_links = adjacent.sum(axis=1)
+    linked = np.flatnonzero(n_links)
+    roots = np.full(len(assets), -1)
+    for root in linked:
+        frontier = [root] if roots[root] < 0 else []
+        while len(frontier):
+            roots[frontier] = root
+            frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & (roots < 0))
+    return pd.DataFrame(
+        {"asset": assets[linked], "root": assets[roots[linked]], "n_links": n_links[linked]}
+    )

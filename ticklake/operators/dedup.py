@@ -38,8 +38,7 @@ def keep_one(
     survivors = rows.groupBy(*keys).agg(
         F.min(ranked).alias("_survivor"), *(F.count("*").alias(name) for name in counts)
     )
-    columns = [name if name in keys else F.col("_survivor")[name].alias(name) for name in rows.columns]
-    return survivors.select(*columns, *counts)
+    return survivors.select("_survivor.*", *keys, *counts).select(*rows.columns, *counts)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

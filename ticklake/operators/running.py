@@ -42,18 +42,22 @@ class Running:
 
 
 def running_sum(value: ColumnOrName) -> Running:
+    """The sum of the values so far."""
     return Running(value, F.sum, add_present)
 
 
 def running_product(value: ColumnOrName) -> Running:
+    """The product of the values so far."""
     return Running(value, F.product, lambda carried, own: F.coalesce(carried * own, carried, own))
 
 
 def running_max(value: ColumnOrName) -> Running:
+    """The highest value so far; of a struct that starts with the time, the latest one."""
     return Running(value, F.max, F.greatest)
 
 
 def running_min(value: ColumnOrName) -> Running:
+    """The lowest value so far."""
     return Running(value, F.min, F.least)
 
 
@@ -78,7 +82,7 @@ def accumulate(
     block_key = [*keys, "_block"]
     block = slot(order[0], DAY) if block is None else block
     # The join would imply this filter for one side only, and unequal sides cannot share a shuffle.
-    keyed = rows.where(reduce(and_, map(F.isnotnull, keys)))
+    keyed = rows.where(reduce(and_, map(F.isnotnull, keys), F.lit(True)))
     blocks = keyed.withColumn("_block", block).repartition(*block_key)
 
     along_series = Window.partitionBy(*keys).orderBy("_block")
@@ -97,11 +101,14 @@ def accumulate(
     )
 
     along_block = Window.partitionBy(*block_key).orderBy(*order)
-    own = blocks.withColumns(
-        {
-            f"_own_{name}": total.aggregate(total.value).over(along_block.rowsBetween(*total.own_rows))
+    own = blocks.select(
+        "*",
+        *(
+            total.aggregate(total.value)
+            .over(along_block.rowsBetween(*total.own_rows))
+            .alias(f"_own_{name}")
             for name, total in totals.items()
-        }
+        ),
     )
     return own.join(carried, block_key, "left").select(
         *rows.columns,

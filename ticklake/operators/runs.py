@@ -16,7 +16,9 @@ from ticklake.functions.times import DAY, slot
 Continues = Callable[[Column], Column]
 
 
-def join_within_days(stretches: DataFrame, continues: Continues, shared: Sequence[str] = ()) -> DataFrame:
+def join_within_days(
+    stretches: DataFrame, continues: Continues, shared: Sequence[str] = ()
+) -> DataFrame:
     """Join stretches into runs that end at midnight. A run's `shared` columns are constant."""
     return _join(stretches, slot("first_at", DAY), continues, shared).drop("_part")
 
@@ -37,17 +39,22 @@ def join_runs(
     def continues_overnight(before: Column) -> Column:
         return (slot(before["last_at"], DAY) < slot("first_at", DAY)) & continues(before)
 
+    # Inner runs stay in their day's part; the runs at the edges of all days share the part null.
     edges_together = F.when(~F.col("_at_edge"), F.col("_part"))
-    return _join(day_runs, edges_together, continues_overnight, shared).where(long_enough).drop("_part")
+    runs = _join(day_runs, edges_together, continues_overnight, shared)
+    return runs.where(long_enough).drop("_part")
 
 
-def _join(stretches: DataFrame, part: Column, continues: Continues, shared: Sequence[str]) -> DataFrame:
+def _join(
+    stretches: DataFrame, part: Column, continues: Continues, shared: Sequence[str]
+) -> DataFrame:
     ordered = Window.partitionBy("asset", "_part").orderBy("first_at")
-    so_far = F.max(F.struct("last_at", *shared)).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    starts_run = F.when(continues(F.col("_before")), 0).otherwise(1)
     return (
         stretches.withColumn("_part", part)
-        .withColumn("_before", so_far)
-        .withColumn("_run", F.sum(F.when(continues(F.col("_before")), 0).otherwise(1)).over(ordered))
+        .withColumn("_before", F.max(F.struct("last_at", *shared)).over(earlier))
+        .withColumn("_run", F.sum(starts_run).over(ordered))
         .groupBy("asset", "_part", "_run", *shared)
         .agg(
             F.min("first_at").alias("first_at"),

@@ -27,7 +27,7 @@ class Smoothing(NamedTuple):
 
 
 def moving_average(value: str, span: int) -> Smoothing:
-    """The average that starts at the first value, then moves 2 / (span + 1) towards each new one."""
+    """The average that starts at the first value and moves 2 / (span + 1) towards each new one."""
     pull = 2 / (span + 1)
     return Smoothing(F.col(value) * F.when(F.col("bar_no") == 1, 1.0).otherwise(pull), 1 - pull)
 
@@ -56,9 +56,8 @@ def smooth(numbered: DataFrame, levels: dict[str, Smoothing]) -> DataFrame:
         ),
     )
 
-    earlier = (
-        Window.partitionBy("asset", "_chunk").orderBy("bar_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_chunk = Window.partitionBy("asset", "_chunk").orderBy("bar_no")
+    earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
 
     def level_at_bar(name: str, level: Smoothing) -> Column:
         weight = F.col(f"_weight_{name}")
@@ -75,6 +74,5 @@ def _level_before_chunk(handed_on: str, chunk_decay: float) -> Column:
     """Fold what the earlier chunks hand on, as far back as any double could leave a trace."""
     reach = math.ceil(_LOG_VANISHED / math.log(chunk_decay)) + 1
     earlier = Window.partitionBy("asset").orderBy("_chunk").rowsBetween(-reach, -1)
-    return F.aggregate(
-        F.collect_list(handed_on).over(earlier), F.lit(0.0), lambda level, new: level * chunk_decay + new
-    )
+    sums = F.collect_list(handed_on).over(earlier)
+    return F.aggregate(sums, F.lit(0.0), lambda level, new: level * chunk_decay + new)

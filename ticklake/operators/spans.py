@@ -21,22 +21,25 @@ def merge_current(
     """
     numbered = _number_moments(spans.repartition(*keys), keys, start, end)
 
+    first, stop, width = F.col("_first"), F.col("_stop"), F.col("_width")
     widths = F.transform(
-        F.sequence(F.lit(0), F.ceil(F.log2(F.col("_stop") - F.col("_first")))),
+        F.sequence(F.lit(0), F.ceil(F.log2(stop - first))),
         lambda level: F.pow(2, level).cast("bigint"),
     )
-    left, right = F.ceil(F.col("_first") / F.col("_width")), F.floor(F.col("_stop") / F.col("_width"))
-    unpaired = F.array_compact(F.array(F.when(left % 2 == 1, left), F.when(right % 2 == 1, right - 1)))
-    block_start = F.col("_block") * F.col("_width")
+    # Of the blocks of one width within a span, only one at each end can lack the neighbour with
+    # which it would form a block of twice that width.
+    left, right = F.ceil(first / width), F.floor(stop / width)
+    unpaired = F.array(F.when(left % 2 == 1, left), F.when(right % 2 == 1, right - 1))
+    block_start = F.col("_block") * width
     blocks = (
         numbered.withColumn("_width", F.explode(widths))
         .where(left < right)
-        .withColumn("_block", F.explode(unpaired))
+        .withColumn("_block", F.explode(F.array_compact(unpaired)))
         .groupBy(*keys, "_width", "_block")
         .agg(F.max(F.when(block_start == F.col("_first"), F.col(start))).alias(start), *merges)
     )
     return (
-        blocks.withColumn("_moment", F.explode(F.sequence(block_start, block_start + F.col("_width") - 1)))
+        blocks.withColumn("_moment", F.explode(F.sequence(block_start, block_start + width - 1)))
         .groupBy(*keys, "_moment")
         .agg(F.max(F.when(block_start == F.col("_moment"), F.col(start))).alias(start), *merges)
         .drop("_moment")

@@ -6,6 +6,7 @@ Spark jobs to them. Times are zoneless UTC throughout.
 
 
 def utc(instant: str) -> str:
+    """An instant as a zoneless time in UTC."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
@@ -16,15 +17,18 @@ def bar_time(text: str) -> str:
 
 
 def day_parts(day: str) -> str:
+    """A date as the three zero-padded partition columns."""
     return f"""strftime({day}, '%Y') AS "year", strftime({day}, '%m') AS "month",
         strftime({day}, '%d') AS "day\""""
 
 
 def positive(*figures: str) -> str:
+    """Whether all the figures are finite and above zero."""
     return " AND ".join(f"isfinite({figure}) AND {figure} > 0" for figure in figures)
 
 
 def as_decimal(figure: str) -> str:
+    """A double as the decimal that it prints as."""
     return f"TRY_CAST({figure}::VARCHAR AS DECIMAL(38, 15))"
 
 
@@ -47,7 +51,8 @@ BUSINESS_DATE = 'make_date("year"::INT, "month"::INT, "day"::INT)'
 
 METRICS = f"""{rounded_sum("price", 4, "count(price)")} AS avg_daily_price,
     max(price) AS max_daily_price, min(price) AS min_daily_price,
-    {rounded_sum("volume", 2)} AS total_daily_volume, count("timestamp") AS total_ticks_processed"""
+    {rounded_sum("volume", 2)} AS total_daily_volume,
+    count("timestamp") AS total_ticks_processed"""
 
 LOWEST_FIGURES = "engine_metadata_load_id, price, volume, price_open, price_high, price_low"
 
@@ -59,6 +64,11 @@ TICKS = f"""(
            business_date, {utc("snapshot_at")} AS snapshot_at
     FROM bronze_ticks b)"""
 
+REQUESTS = """(
+    SELECT run_id, CASE WHEN regexp_full_match(date_arg, '[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2}')
+                        THEN try_strptime(date_arg, '%Y-%m-%d')::DATE END AS requested_date
+    FROM run_requests)"""
+
 STORED_SILVER = f"""(SELECT * REPLACE ({utc('"timestamp"')} AS "timestamp") FROM silver_bars)"""
 
 
@@ -78,6 +88,7 @@ TRADED_BARS = clean_bars(f"{positive('price')} AND {SOUND_VOLUME}", "price", "vo
 
 DAILY_RETURNS = f"""(
     WITH closes AS (
-        SELECT asset, bar_date, arg_max(price, "timestamp") AS price FROM {PRICED_BARS} GROUP BY ALL)
+        SELECT asset, bar_date, arg_max(price, "timestamp") AS price
+        FROM {PRICED_BARS} GROUP BY ALL)
     SELECT a.asset, a.bar_date, a.price AS daily_close, a.price / b.price - 1 AS daily_return
     FROM closes a JOIN closes b ON a.asset = b.asset AND a.bar_date = b.bar_date + 1)"""

@@ -1,9 +1,11 @@
 """Jobs that build and maintain the lake. The names below are queries of (spark, data_dir)."""
 
+from ticklake.plans.backlog import requested_runs
 from ticklake.plans.compaction import silver_compaction
 from ticklake.plans.corrections import silver_refile_by_bar_date, silver_upsert
 from ticklake.plans.history import bar_revision_history, dedup_latest_snapshot, gold_restatements
-from ticklake.plans.landing import bronze_json_scan, bronze_land, format_ticks
+from ticklake.plans.landing import bronze_day_snapshots, bronze_json_scan, bronze_land, format_ticks
+from ticklake.plans.preview import gold_reload_preview
 from ticklake.plans.recovery import late_snapshot_refresh, resume_after_stop
 from ticklake.plans.refresh import (
     bronze_to_silver,
@@ -20,6 +22,7 @@ from ticklake.plans.summaries import daily_metrics, dedup_ticks, gold_period_rol
 
 __all__ = [
     "bar_revision_history",
+    "bronze_day_snapshots",
     "bronze_json_scan",
     "bronze_land",
     "bronze_to_silver",
@@ -29,10 +32,12 @@ __all__ = [
     "feed_to_gold",
     "format_ticks",
     "gold_period_rollup",
+    "gold_reload_preview",
     "gold_restatements",
     "lake_backfill",
     "late_snapshot_refresh",
     "object_store_refresh",
+    "requested_runs",
     "resume_after_stop",
     "silver_compaction",
     "silver_partition_overwrite",

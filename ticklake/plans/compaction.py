@@ -1,55 +1,67 @@
 """Merging a date's many small files into few, changing no row."""
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import business_date
+from ticklake.plans.stages import gold_stage, silver_stage
 from ticklake.schemas import DAY_COLUMNS
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.lake import Lake
 from ticklake.sources.storage import materialise
-from ticklake.sources.tables import DayTable, Layout
+from ticklake.sources.tables import DayTable, Layout, unshuffled
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class Compaction:
-    """The dates that were rewritten, and each date's `n_files` and `n_bytes` beforehand."""
+    """The dates that were rewritten, and listings of the files of all dates considered."""
 
     days: list[date]
-    before: DataFrame
-
-
-def file_counts(table: DayTable, days: list[date] | None = None) -> DataFrame:
-    """The number and total size of each date's data files."""
-    return (
-        table.files(days)
-        .groupBy("business_date")
-        .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
-    )
+    files_before: DataFrame
+    files_after: DataFrame
 
 
 def compact(
-    table: DayTable, days: list[date] | None = None, target_bytes: int = TARGET_FILE_BYTES
+    table: DayTable, days: Collection[date] | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> Compaction:
     """Rewrite, in one plan and safe against a stop, the dates with more files than they need."""
     table.recover()
-    before = materialise(file_counts(table, days))
-    files_needed = {
-        day.business_date: needed
-        for day in before.collect()
-        if (needed := math.ceil(day.n_bytes / target_bytes)) < day.n_files
-    }
+    files_before = materialise(table.files(days))
+    files_needed = {}
+    for day in count_files(files_before).collect():
+        needed = max(1, math.ceil(day.n_bytes / target_bytes))
+        if needed < day.n_files:
+            files_needed[day.business_date] = needed
     if files_needed:
         whole = table.as_stored(files_needed)
         whole.rewrite(lambda: whole.read(files_needed), layout=files_per_day(files_needed))
-    return Compaction(sorted(files_needed), before)
+    return Compaction(sorted(files_needed), files_before, table.files(days))
+
+
+def compact_silver(
+    lake: Lake, days: Collection[date] | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> Compaction:
+    """Compact a lake's silver. Dates that were up to date stay so, and are not built again."""
+    done = compact(lake.silver, days, target_bytes)
+    for stage in (silver_stage(lake), gold_stage(lake)):
+        stage.exchange_files(done.files_before, done.files_after)
+    return done
+
+
+def count_files(files: DataFrame) -> DataFrame:
+    """The number and total size of each date's files in a listing."""
+    return files.groupBy("business_date").agg(
+        F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
+    )
 
 
 def files_per_day(n_files: dict[date, int]) -> Layout:
@@ -58,36 +70,45 @@ def files_per_day(n_files: dict[date, int]) -> Layout:
     Rows are dealt out by their place in the Parquet files they come from. That is even however
     many rows are equal, and the same when a lost task is run again.
     """
-    first_tasks = accumulate(n_files.values(), initial=0)
-    shares = [(day, first, n) for (day, n), first in zip(n_files.items(), first_tasks)]
+    *first_tasks, n_tasks = accumulate(n_files.values(), initial=0)
+    shares = pa.table(
+        {"task_date": list(n_files), "first_task": first_tasks, "n_tasks": list(n_files.values())}
+    )
 
     def layout(rows: DataFrame) -> DataFrame:
-        tasks = rows.sparkSession.createDataFrame(shares, "task_date date, first_task int, n_tasks int")
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        # One row per date, so it is safe to broadcast.
+        tasks = F.broadcast(rows.sparkSession.createDataFrame(shares))
+        task = F.col("first_task") + F.pmod("place", "n_tasks")
         return (
-            rows.withColumn("place", place)
-            .join(F.broadcast(tasks), business_date() == F.col("task_date"))
-            .repartitionById(sum(n_files.values()), (F.col("first_task") + F.pmod("place", "n_tasks")).cast("int"))
+            rows.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+            .join(tasks, business_date() == F.col("task_date"))
+            .repartitionById(n_tasks, task.cast("int"))
             .select(*rows.columns)
         )
 
     return layout
 
 
-def silver_compaction(spark: SparkSession, data_dir: str, small_files: int = 3) -> DataFrame:
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store `silver_bars` in several files per date, compact it, and describe each date after."""
-    table = Lake.temporary(spark).silver
-    table.overwrite(
-        read_dataset(spark, data_dir, "silver_bars"),
-        lambda rows: rows.repartition(max(small_files, spark.sparkContext.defaultParallelism // 2)),
+    lake, bars = Lake.temporary(spark), read_dataset(spark, data_dir, "silver_bars")
+    n_writers = max(3, spark.sparkContext.defaultParallelism // 2)
+    lake.silver.overwrite(bars.repartition(n_writers), unshuffled)
+
+    done = compact_silver(lake)
+    before, after = count_files(done.files_before), count_files(done.files_after)
+    files = before.select("business_date", F.col("n_files").alias("files_before")).join(
+        after.select("business_date", F.col("n_files").alias("files_after")), "business_date"
     )
-    before = compact(table).before.select("business_date", F.col("n_files").alias("files_before"))
-    after = file_counts(table).select("business_date", F.col("n_files").alias("files_after"))
-    contents = table.read().groupBy(*DAY_COLUMNS).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("asset").alias("n_assets"),
-        F.min("timestamp").alias("first_at"),
-        F.max("timestamp").alias("last_at"),
+    return (
+        lake.silver.read()
+        .groupBy(*DAY_COLUMNS)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("asset").alias("n_assets"),
+            F.min("timestamp").alias("first_at"),
+            F.max("timestamp").alias("last_at"),
+        )
+        .join(files, business_date() == F.col("business_date"))
+        .drop("business_date")
     )
-    files = before.join(after, "business_date")
-    return contents.join(files, business_date() == F.col("business_date")).drop("business_date")

@@ -18,14 +18,14 @@ from ticklake.schemas import DAY_COLUMNS, SILVER, SILVER_COLUMNS
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.day_folders import days_of
 from ticklake.sources.lake import SILVER_ORDER, Lake
-from ticklake.sources.storage import Location, workspace
+from ticklake.sources.storage import Location, materialise, workspace
 from ticklake.sources.tables import DayTable
 
 MERGE_KEY = ["asset", "timestamp", *DAY_COLUMNS]
 
 
 def merge_bars(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Let each delivered bar replace all stored rows of its key; `merge_action` says what it did."""
+    """Let each delivered bar replace all stored rows of its key, and add the `merge_action`."""
     known = stored.select(*MERGE_KEY).distinct().withColumn("merge_action", F.lit("updated"))
     changed = delivered.join(known, MERGE_KEY, "left").fillna({"merge_action": "inserted"})
     kept = stored.join(delivered, MERGE_KEY, "left_anti").withColumn("merge_action", F.lit("kept"))
@@ -39,10 +39,11 @@ def upsert_silver(lake: Lake, ticks: DataFrame) -> DayTable:
     ordinary readers of silver do not see; the table that is returned does.
     """
     table = DayTable(lake.silver.root, f"{SILVER}, merge_action string", SILVER_ORDER)
-    keyed = stamp_day(ticks).where(F.isnotnull("asset_ticker") & F.isnotnull(parse_bar_time("timestamp")))
+    has_key = F.isnotnull("asset_ticker") & F.isnotnull(parse_bar_time("timestamp"))
+    keyed = stamp_day(ticks).where(has_key)
     records = keep_one(keyed.drop("business_date"), [*BAR_KEY, *DAY_COLUMNS], latest_correction())
-    delivered = as_silver(records).select(*SILVER_COLUMNS)
-    table.rewrite(lambda: merge_bars(lake.silver.read(days_of(keyed)), delivered))
+    delivered = materialise(as_silver(records).select(*SILVER_COLUMNS))
+    table.rewrite(lambda: merge_bars(lake.silver.read(days_of(delivered)), delivered))
     return table
 
 
@@ -67,10 +68,12 @@ def write_refiled(silver: DataFrame, target: Location) -> DayTable:
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge `bronze_ticks` into `silver_bars`, and return the stored table."""
-    merged = upsert_silver(lake_of_bars(spark, data_dir), read_dataset(spark, data_dir, "bronze_ticks"))
+    lake = lake_of_bars(spark, data_dir)
+    merged = upsert_silver(lake, read_dataset(spark, data_dir, "bronze_ticks"))
     return merged.read().fillna({"merge_action": "kept"})
 
 
 def silver_refile_by_bar_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refile `silver_bars` by the bars' own dates, and return the new table."""
-    return write_refiled(read_dataset(spark, data_dir, "silver_bars"), workspace(spark) / "refiled").read()
+    silver = read_dataset(spark, data_dir, "silver_bars")
+    return write_refiled(silver, workspace(spark) / "refiled").read()

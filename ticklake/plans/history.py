@@ -10,7 +10,7 @@ from ticklake.operators.spans import merge_current
 from ticklake.schemas import LOAD_ID
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.storage import Location, workspace
-from ticklake.sources.tables import ParquetTable, as_they_lie
+from ticklake.sources.tables import ParquetTable, unshuffled
 
 REVISIONS = """asset string, timestamp timestamp, version int, price double, volume double,
     valid_from timestamp, valid_to timestamp"""
@@ -46,7 +46,7 @@ def revisions(ticks: DataFrame) -> DataFrame:
 def write_revisions(ticks: DataFrame, target: Location) -> ParquetTable:
     """Store the `revisions` as a new table, sorted for lookups by asset and time."""
     table = ParquetTable(target, REVISIONS, sort_by=("asset", "timestamp"))
-    table.create(revisions(ticks), as_they_lie)
+    table.create(revisions(ticks), unshuffled)
     return table
 
 
@@ -72,7 +72,7 @@ def _states(ticks: DataFrame, *bar: str) -> DataFrame:
 
 
 def dedup_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`bronze_ticks` without copies, a later snapshot's correction winning over what it corrects."""
+    """`bronze_ticks` without copies, where a later snapshot's correction wins."""
     return latest_versions(read_dataset(spark, data_dir, "bronze_ticks"))
 
 

@@ -1,13 +1,15 @@
 """Getting bars into bronze: from the feed, from a table of records, or as delivered files."""
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.dates import business_date
 from ticklake.operators.records import SNAPSHOT_KEY, format_records, stamp_snapshot
-from ticklake.schemas import BRONZE_COLUMNS, DAY_COLUMNS
-from ticklake.sources.bronze import source_file, source_snapshot
+from ticklake.schemas import BRONZE_COLUMNS
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.lake import Lake
 from ticklake.sources.storage import materialise
@@ -33,6 +35,14 @@ def land_feed(lake: Lake, feed: DataFrame) -> int:
     return land_records(lake, format_records(final_attempts(feed)))
 
 
+def count_snapshots(records: DataFrame) -> DataFrame:
+    """The records read from each stored snapshot, and how many of them had no readable field."""
+    is_blank = reduce(and_, map(F.isnull, BRONZE_COLUMNS))
+    return records.groupBy(business_date().alias("business_date"), "snapshot").agg(
+        F.count("*").alias("n_records"), F.count_if(is_blank).alias("n_blank")
+    )
+
+
 def lake_of_ticks(spark: SparkSession, data_dir: str) -> Lake:
     """A temporary lake whose bronze holds the snapshots of `bronze_ticks`."""
     lake = Lake.temporary(spark)
@@ -63,10 +73,16 @@ def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed as named JSON snapshots, and return what bronze then holds."""
     lake = Lake.temporary(spark)
     land_feed(lake, read_dataset(spark, data_dir, "feed_bars"))
-    return lake.bronze.read().withColumn("snapshot", source_snapshot())
+    return lake.bronze.read().drop("file_path")
+
+
+def bronze_day_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each snapshot holds in a bronze where landed folders and delivered files lie mixed."""
+    lake = lake_of_files(spark, data_dir)
+    land_feed(lake, read_dataset(spark, data_dir, "feed_bars"))
+    return count_snapshots(lake.bronze.read())
 
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that a permissive read finds in the delivered files, with its file and date."""
-    records = lake_of_files(spark, data_dir).bronze.read()
-    return records.select(*BRONZE_COLUMNS, source_file().alias("file_path"), *DAY_COLUMNS)
+    return lake_of_files(spark, data_dir).bronze.read().drop("snapshot")

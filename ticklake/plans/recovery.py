@@ -1,6 +1,8 @@
 """Bringing a lake up to date after late snapshots or a stopped run, without redoing good dates."""
 
+from collections.abc import Collection
 from dataclasses import replace
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.dates import DateArgument, business_date, date_range, parse_date
 from ticklake.functions.times import utc_date
 from ticklake.plans.landing import lake_of_ticks, land_records
-from ticklake.plans.refresh import RunReport, days_with_input, rebuild, report_run, run_over
+from ticklake.plans.refresh import RunReport, days_with_input, days_without_input, rebuild, run_over
 from ticklake.plans.stages import gold_stage, silver_stage
 from ticklake.schemas import DAY_COLUMNS
 from ticklake.sources.datasets import read_dataset
@@ -20,34 +22,39 @@ from ticklake.sources.storage import materialise
 DAYS_TO_DELIVER = 1
 
 
-def catch_up(
-    lake: Lake, first: DateArgument, last: DateArgument | None = None, days_per_step: int = 31
-) -> RunReport:
+def catch_up(lake: Lake, first: DateArgument, last: DateArgument | None = None) -> RunReport:
     """Rebuild just the silver and gold of the range that storage shows to be missing or stale.
 
-    The outcome is that of a full `rebuild`. Work is committed every `days_per_step` dates, so a
-    stop costs at most one step: run the same call again.
+    The outcome is that of a full `rebuild`, and a second call finds nothing to do.
     """
-    silver, gold = silver_stage(lake), gold_stage(lake)
     requested = date_range(first, last)
-    delivered = days_with_input(silver, requested)
-    stale_silver = set(silver.outdated(delivered))
-    stale = sorted(stale_silver.union(gold.outdated(set(delivered) - stale_silver)))
+    delivered = days_with_input(silver_stage(lake), requested)
+    report = bring_up_to_date(lake, delivered)
+    return replace(report, missing_days=days_without_input(requested, delivered))
+
+
+def bring_up_to_date(lake: Lake, days: Collection[date], days_per_step: int = 31) -> RunReport:
+    """Build whichever layers of these delivered dates no receipt vouches for.
+
+    Work is committed every `days_per_step` dates, so a stop costs at most one step.
+    """
+    silver, gold = silver_stage(lake), gold_stage(lake)
+    good_silver = silver.up_to_date(days)
+    stale = sorted(set(days) - gold.up_to_date(good_silver))
 
     rows_written = {silver.name: 0, gold.name: 0}
     for step in batched(stale, days_per_step):
-        rows_written[silver.name] += silver.build(stale_silver.intersection(step))
+        rows_written[silver.name] += silver.build(set(step) - good_silver)
         rows_written[gold.name] += gold.build(step)
-    return replace(report_run(requested, delivered, rows_written), days=stale)
+    return RunReport(stale, [], rows_written)
 
 
-def layer_counts(lake: Lake) -> DataFrame:
+def layer_counts(lake: Lake, days: Collection[date] | None = None) -> DataFrame:
     """Per business date: the rows stored in silver and in gold, and the ticks that gold counts."""
     day = business_date().alias("business_date")
-    silver = lake.silver.read().groupBy(day).agg(F.count("*").alias("silver_rows"))
-    gold = lake.gold.read().groupBy(day).agg(
-        F.count("*").alias("gold_rows"), F.sum("total_ticks_processed").alias("total_ticks")
-    )
+    n_ticks = F.sum("total_ticks_processed").alias("total_ticks")
+    silver = lake.silver.read(days).groupBy(day).agg(F.count("*").alias("silver_rows"))
+    gold = lake.gold.read(days).groupBy(day).agg(F.count("*").alias("gold_rows"), n_ticks)
     return silver.join(gold, "business_date", "full").fillna(0)
 
 
@@ -65,7 +72,8 @@ def late_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     land_records(lake, ticks.where(is_late))
     after = lake.gold.read(run_over(lake.bronze.days(), catch_up, lake))
-    return after.join(before, [after[name].eqNullSafe(before[name]) for name in key], "left").select(
+    same_row = [after[name].eqNullSafe(before[name]) for name in key]
+    return after.join(before, same_row, "left").select(
         after["*"], before["total_ticks_processed"].alias("ticks_before")
     )
 

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.dates import DateArgument, date_range
+from ticklake.functions.dates import DateArgument, date_range, parse_date
 from ticklake.operators.records import refine, stamp_day
 from ticklake.plans.landing import (
     lake_of_bars,
@@ -79,11 +79,12 @@ def days_with_input(stage: Stage, requested: list[date]) -> list[date]:
     return days
 
 
-def report_run(requested: list[date], days: list[date], rows_written: dict[str, int]) -> RunReport:
-    missing = sorted(set(requested).difference(days))
+def days_without_input(requested: list[date], found: list[date]) -> list[date]:
+    """The requested dates that were not found, which are also logged as a warning."""
+    missing = sorted(set(requested).difference(found))
     if missing:
         log.warning("no input for %s", ", ".join(map(str, missing)))
-    return RunReport(days, missing, rows_written)
+    return missing
 
 
 def _run(stages: list[Stage], requested: list[date]) -> RunReport:
@@ -91,7 +92,7 @@ def _run(stages: list[Stage], requested: list[date]) -> RunReport:
     for stage in stages:
         days = days_with_input(stage, days)
         rows_written[stage.name] = stage.build(days)
-    return report_run(requested, days, rows_written)
+    return RunReport(days, days_without_input(requested, days), rows_written)
 
 
 def run_over(days: list[date], job: Callable[..., RunReport], lake: Lake, **options) -> list[date]:
@@ -138,11 +139,11 @@ def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_day_rerun(spark: SparkSession, data_dir: str, day: str = "2026-02-14") -> DataFrame:
     """Rerun one date from bronze in a lake that holds `silver_bars`, and return all of gold."""
-    date_range(day)
+    rerun_day = parse_date(day)
     lake = lake_of_bars(spark, data_dir)
     run_over(lake.silver.days(), refresh_gold, lake)
     land_records(lake, read_dataset(spark, data_dir, "bronze_ticks"))
-    rebuild(lake, day)
+    rebuild(lake, rerun_day)
     return lake.gold.read()
 
 

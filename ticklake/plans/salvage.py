@@ -17,7 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticklake.functions.dates import day_parts_of_path
-from ticklake.schemas import BRONZE, BRONZE_COLUMNS, BRONZE_FIGURES, BRONZE_TEXT_FIELDS, DAY_COLUMNS, LOAD_ID
+from ticklake.schemas import (
+    BRONZE,
+    BRONZE_COLUMNS,
+    BRONZE_FIGURES,
+    BRONZE_TEXT_FIELDS,
+    DAY_COLUMNS,
+    LOAD_ID,
+)
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.storage import Location, materialise, workspace
 from ticklake.sources.tables import ParquetTable, well_sized, write_counted
@@ -25,6 +32,7 @@ from ticklake.sources.tables import ParquetTable, well_sized, write_counted
 log = logging.getLogger(__name__)
 
 _RECORD = f"record_no int, {BRONZE}"
+_PARSED_FILE = f"file_path string, cut_off boolean, records array<struct<{_RECORD}>>"
 _DAMAGE = "file_path string, cut_off boolean, n_records int"
 _WHITE_SPACE = re.compile(r"[ \t\r\n]*")
 _LINE_BREAK = re.compile(r"[\r\n]")
@@ -45,19 +53,19 @@ def salvage(files: DataFrame, target: Location) -> Salvage:
     `target/records` has bronze's day folders, so the silver job can run from it. Each record also
     says which `file_path` it came from, and its `record_no` there.
     """
-    layout = StructType.fromDDL(f"file_path string, cut_off boolean, records array<struct<{_RECORD}>>")
-    arrow_layout = to_arrow_schema(layout)
+    layout = to_arrow_schema(StructType.fromDDL(_PARSED_FILE))
     bodies = files.where(F.col("file_path").endswith(".json")).select("file_path", "body")
-    parsed = materialise(bodies.mapInArrow(lambda batches: _parse(batches, arrow_layout), layout))
+    parsed = materialise(bodies.mapInArrow(lambda batches: _parse(batches, layout), _PARSED_FILE))
 
-    records = parsed.select("file_path", F.inline("records")).withColumns(day_parts_of_path("file_path"))
+    dated = parsed.withColumns(day_parts_of_path("file_path"))
+    records = well_sized(dated.select("file_path", F.inline("records"), *DAY_COLUMNS), DAY_COLUMNS)
     folder = target / "records"
-    n_records = write_counted(well_sized(records, DAY_COLUMNS), folder, "json", "errorifexists", DAY_COLUMNS)
+    n_records = write_counted(records, folder, "json", "errorifexists", DAY_COLUMNS)
 
     report = ParquetTable(target / "damaged_files", _DAMAGE)
     counted = parsed.withColumn("n_records", F.array_size("records"))
     n_damaged = report.create(counted.where(F.col("cut_off") | (F.col("n_records") == 0)))
-    log.info("salvaged %d records; %d damaged files are listed in %s", n_records, n_damaged, report.root.uri)
+    log.info("salvaged %d records; %s lists %d files", n_records, report.root.uri, n_damaged)
 
     reader = files.sparkSession.read.schema(f"file_path string, {_RECORD}")
     return Salvage(reader.json(folder.uri, recursiveFileLookup=True), report.read())
@@ -65,7 +73,9 @@ def salvage(files: DataFrame, target: Location) -> Salvage:
 
 def _parse(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     # Numbers come out as the bytes they were written with, which tells them from quoted digits.
-    decoder = json.JSONDecoder(parse_float=str.encode, parse_int=str.encode, parse_constant=str.encode)
+    decoder = json.JSONDecoder(
+        parse_float=str.encode, parse_int=str.encode, parse_constant=str.encode
+    )
     for batch in batches:
         for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
             values, cut_off = _values(body.as_py().lstrip(" \t\r\n"), decoder)

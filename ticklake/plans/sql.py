@@ -4,6 +4,7 @@ from ticklake.operators.sql import (
     BUSINESS_DATE,
     LOWEST_FIGURES,
     METRICS,
+    REQUESTS,
     STORED_SILVER,
     TICKS,
     day_parts,
@@ -17,6 +18,14 @@ _SILVER_COLUMNS = f'"timestamp", asset, {_FIGURES}, {_DAY}'
 _BRONZE_COLUMNS = """time_text AS "timestamp", asset AS asset_ticker, price_open, price_high,
     price_low, price AS price_close, volume AS volume_24h, engine_metadata_load_id"""
 
+_METRIC_NAMES = (
+    "avg_daily_price",
+    "max_daily_price",
+    "min_daily_price",
+    "total_daily_volume",
+    "total_ticks_processed",
+)
+
 
 def _survivors(ticks: str) -> str:
     return f"""(SELECT * FROM {ticks} QUALIFY row_number() OVER (
@@ -149,4 +158,28 @@ SELECT * FROM (
     SELECT asset, period, date_trunc(period, {BUSINESS_DATE})::DATE AS period_start, {METRICS}
     FROM (SELECT *, unnest(['week', 'month', 'year']) AS period FROM silver_bars)
     GROUP BY asset, period, period_start
-) periods (asset, period, period_start, avg_price, max_price, min_price, total_volume, total_ticks)"""
+) periods (asset, period, period_start, avg_price, max_price, min_price, total_volume, total_ticks)
+"""
+
+REQUEST_OUTCOMES = f"""
+SELECT run_id, requested_date AS business_date,
+       CASE WHEN requested_date IS NULL THEN 'rejected' WHEN silver_rows IS NULL THEN 'no_input'
+            ELSE 'done' END AS outcome, silver_rows, gold_rows
+FROM {REQUESTS} LEFT JOIN ({LAYER_COUNTS}) built ON requested_date = built.business_date"""
+
+_OLD_AND_NEW = ", ".join(
+    f"any_value({metric}) FILTER (version = '{version}') AS {version}_{metric}"
+    for metric in _METRIC_NAMES
+    for version in ("old", "new")
+)
+
+GOLD_CHANGES = f"""
+SELECT asset, {_DAY},
+       CASE WHEN count(*) = 2 THEN 'restated' WHEN min(version) = 'new' THEN 'added'
+            ELSE 'removed' END AS change, {_OLD_AND_NEW}
+FROM (SELECT *, 'new' AS version FROM ({GOLD_OF_TICKS})
+      UNION ALL
+      SELECT *, 'old' FROM ({GOLD_OF_SILVER})
+      WHERE {BUSINESS_DATE} IN (SELECT business_date FROM bronze_ticks))
+GROUP BY asset, {_DAY}
+HAVING count(*) = count(DISTINCT [{", ".join(_METRIC_NAMES)}])"""

@@ -13,10 +13,12 @@ from ticklake.operators.metrics import summarise_days
 from ticklake.operators.records import refine
 from ticklake.sources.bronze import Bronze
 from ticklake.sources.lake import Lake
-from ticklake.sources.tables import DayTable, ParquetTable, as_they_lie
+from ticklake.sources.tables import DayTable, ParquetTable, unshuffled
 
 log = logging.getLogger(__name__)
 
+_RECEIPT = "business_date date, fingerprint bigint"
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -39,30 +41,44 @@ class Stage:
         # Listed before the read: a file that lands meanwhile leaves the date outdated.
         files_read = self.source.files(days)
         rows = self.transform(self.source.read(days))
-        n_rows = self.target.overwrite(rows, as_they_lie if len(days) == 1 else None)
-        self._receipts.append(_fingerprints(files_read, self.target.files(days)), as_they_lie)
+        n_rows = self.target.overwrite(rows, unshuffled if len(days) == 1 else None)
+        self._receipts.append(_fingerprints(files_read, self.target.files(days)), unshuffled)
         log.info("%s: wrote %d rows for %d date(s)", self.name, n_rows, len(days))
         return n_rows
 
-    def outdated(self, days: Collection[date]) -> list[date]:
-        """Those of the dates that the source holds and no receipt vouches for."""
-        days = self.source.days(days)
+    def up_to_date(self, days: Collection[date]) -> set[date]:
+        """Those of the dates whose files, if they have any, are as a receipt recorded them."""
+        if not (days and self._receipts.root.exists()):
+            return set()
         current = _fingerprints(self.source.files(days), self.target.files(days))
         unmatched = current.join(self._receipts.read(), current.columns, "left_anti")
-        return sorted(row.business_date for row in unmatched.collect())
+        return set(days) - {row.business_date for row in unmatched.collect()}
+
+    def exchange_files(self, old_files: DataFrame, new_files: DataFrame) -> None:
+        """Let receipts for the old files hold for new ones with the same rows.
+
+        A fingerprint is the exclusive or of its files' hashes, so files can be swapped in it
+        without knowing the others. A receipt that did not match before does not match after.
+        """
+        if not self._receipts.root.exists():
+            return
+        changes = _fingerprints(old_files, new_files).withColumnRenamed("fingerprint", "change")
+        affected = self._receipts.read().join(changes.where(F.col("change") != 0), "business_date")
+        renewed = F.col("fingerprint").bitwiseXOR(F.col("change"))
+        self._receipts.append(affected.withColumn("fingerprint", renewed))
 
     @property
     def _receipts(self) -> ParquetTable:
-        return ParquetTable(
-            self.target.root / "_receipts" / self.name, "business_date date, fingerprint bigint"
-        )
+        return ParquetTable(self.target.root / "_receipts" / self.name, _RECEIPT)
 
 
 def silver_stage(lake: Lake, reproducible: bool = True) -> Stage:
+    """Bronze to silver: drop copies, parse the time and rename the fields."""
     return Stage("silver", lake.bronze, lake.silver, partial(refine, reproducible=reproducible))
 
 
 def gold_stage(lake: Lake) -> Stage:
+    """Silver to gold: five metrics per asset and business date."""
     return Stage("gold", lake.silver, lake.gold, summarise_days)
 
 

@@ -41,7 +41,8 @@ def write_periods(silver: DataFrame, target: Location) -> ParquetTable:
 
 
 def _period(kind: str) -> Column:
-    return F.struct(F.lit(kind).alias("period"), F.trunc(business_date(), kind).alias("period_start"))
+    start = F.trunc(business_date(), kind)
+    return F.struct(F.lit(kind).alias("period"), start.alias("period_start"))
 
 
 def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +57,5 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the weekly, monthly and yearly metrics of `silver_bars`, and return the table."""
-    return write_periods(read_dataset(spark, data_dir, "silver_bars"), workspace(spark) / "periods").read()
+    silver = read_dataset(spark, data_dir, "silver_bars")
+    return write_periods(silver, workspace(spark) / "periods").read()

@@ -4,6 +4,7 @@ from ticklake.quality.coverage import minute_coverage, minute_grid, missing_minu
 from ticklake.quality.deliveries import (
     delivery_lateness,
     duplicate_conflicts,
+    feed_retry_changes,
     landed_row_count,
     ticker_list_audit,
 )
@@ -13,13 +14,18 @@ from ticklake.quality.inventory import (
     layer_reconciliation,
     missing_business_days,
 )
-from ticklake.quality.prices import price_outliers, stale_price_runs
+from ticklake.quality.prices import price_continuity_breaks, price_outliers, stale_price_runs
 from ticklake.quality.sketches import (
     approx_distinct_bars,
     approx_price_volume_quantiles,
     frequent_tickers,
 )
-from ticklake.quality.validation import bronze_column_profile, bronze_quarantine, ohlc_check
+from ticklake.quality.validation import (
+    bronze_column_profile,
+    bronze_quarantine,
+    ohlc_check,
+    timestamp_defects,
+)
 
 __all__ = [
     "approx_distinct_bars",
@@ -29,6 +35,7 @@ __all__ = [
     "business_date_parts",
     "delivery_lateness",
     "duplicate_conflicts",
+    "feed_retry_changes",
     "frequent_tickers",
     "landed_row_count",
     "layer_reconciliation",
@@ -37,8 +44,10 @@ __all__ = [
     "missing_business_days",
     "missing_minute_gaps",
     "ohlc_check",
+    "price_continuity_breaks",
     "price_outliers",
     "schema_drift_report",
     "stale_price_runs",
     "ticker_list_audit",
+    "timestamp_defects",
 ]

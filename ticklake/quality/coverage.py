@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import DateArgument, business_date, parse_date
-from ticklake.functions.times import HOUR, MINUTE, MINUTES_PER_DAY, floor_time, slot, slot_start, utc_date
+from ticklake.functions.times import HOUR, MINUTE, MINUTES_PER_DAY, slot, slot_start, utc_date
 from ticklake.operators.bars import usable_rows
+from ticklake.operators.partitioning import spread
 from ticklake.operators.running import accumulate, running_max
 from ticklake.schemas import DAY_COLUMNS
 from ticklake.sources.datasets import read_dataset
@@ -15,11 +16,11 @@ def expected_minutes(ticker_list: DataFrame, day: DateArgument) -> DataFrame:
     """One row per list entry and minute of a UTC day: the bars of a complete snapshot."""
     midnight = F.unix_date(F.lit(parse_date(day))).cast("bigint") * MINUTES_PER_DAY
     minutes = F.explode(F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY - 1)))
-    # Spread first: Spark sizes tasks by the small list, not by what it grows into.
-    entries = ticker_list.repartition(ticker_list.sparkSession.sparkContext.defaultParallelism, "entry_id")
-    return entries.select(
-        "entry_id", F.col("ticker").alias("asset"), minutes.alias("minute_of_day")
-    ).withColumn("minute", slot_start(midnight + F.col("minute_of_day"), MINUTE))
+    return (
+        spread(ticker_list, "entry_id")
+        .select("entry_id", F.col("ticker").alias("asset"), minutes.alias("minute_of_day"))
+        .withColumn("minute", slot_start(midnight + F.col("minute_of_day"), MINUTE))
+    )
 
 
 def daily_coverage(silver: DataFrame) -> DataFrame:
@@ -27,20 +28,10 @@ def daily_coverage(silver: DataFrame) -> DataFrame:
 
     Days without a bar count as empty. Days outside the table's business dates are left out.
     """
-    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(slot("timestamp", MINUTE), F.lit(60)).cast("int"))
-    hours = (
-        usable_rows(silver)
-        .groupBy("asset", floor_time("timestamp", HOUR).alias("hour"))
-        .agg(F.bit_or(minute_bit).alias("minute_bits"))
-    )
-    traded = hours.groupBy("asset", utc_date("hour").alias("traded_on")).agg(
-        F.sum(F.bit_count("minute_bits")).cast("int").alias("minutes")
-    )
-
-    stored = silver.select(*DAY_COLUMNS).distinct()
-    span = stored.agg(F.struct(F.min(business_date()).alias("first"), F.max(business_date()).alias("last"))).scalar()
+    ends = F.struct(F.min(business_date()).alias("first"), F.max(business_date()).alias("last"))
+    span = silver.select(*DAY_COLUMNS).distinct().agg(ends).scalar()
     next_traded = F.lead("traded_on").over(Window.partitionBy("asset").orderBy("traded_on"))
-    stretches = traded.withColumns(
+    stretches = _minutes_traded(silver).withColumns(
         {
             "start": F.greatest("traded_on", span["first"]),
             "end": F.least(F.coalesce(F.date_sub(next_traded, 1), "traded_on"), span["last"]),
@@ -57,12 +48,28 @@ def daily_coverage(silver: DataFrame) -> DataFrame:
     )
 
 
+def _minutes_traded(silver: DataFrame) -> DataFrame:
+    """Each asset's distinct minutes per day. An hour's minutes travel as one number's bits."""
+    minute_of_hour = F.pmod(slot("timestamp", MINUTE), F.lit(60)).cast("int")
+    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), minute_of_hour)
+    return (
+        usable_rows(silver)
+        .groupBy("asset", slot("timestamp", HOUR).alias("hour_no"))
+        .agg(F.bit_or(minute_bit).alias("minute_bits"))
+        .groupBy("asset", utc_date(slot_start("hour_no", HOUR)).alias("traded_on"))
+        .agg(F.sum(F.bit_count("minute_bits")).cast("int").alias("minutes"))
+    )
+
+
 def gaps(silver: DataFrame) -> DataFrame:
     """Each run of absent minutes between two bars of an asset, over midnight too."""
-    minutes = usable_rows(silver).select("asset", slot("timestamp", MINUTE).alias("minute")).distinct()
+    minutes = usable_rows(silver).select("asset", slot("timestamp", MINUTE).alias("minute"))
     minute, before = F.col("minute"), F.col("before")
     linked = accumulate(
-        minutes, {"before": running_max("minute").before()}, order=["minute"], block=F.floor(minute / MINUTES_PER_DAY)
+        minutes.distinct(),
+        {"before": running_max("minute").before()},
+        order=["minute"],
+        block=F.floor(minute / MINUTES_PER_DAY),
     )
     n_missing = F.coalesce(minute - before - 1, F.lit(0))
     return linked.where(n_missing > 0).select(

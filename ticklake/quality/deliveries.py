@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.numbers import is_finite
+from ticklake.functions.numbers import is_finite, varies
 from ticklake.functions.text import normalise_ticker
-from ticklake.functions.times import utc_date
+from ticklake.functions.times import MINUTE, slot, utc_date
 from ticklake.operators.medians import median_of_ranked, ranked_values
 from ticklake.operators.records import BAR_KEY, SNAPSHOT_KEY, with_parsed_time
 from ticklake.schemas import BRONZE_FIGURES
@@ -17,7 +17,9 @@ def count_deliveries(ticks: DataFrame) -> DataFrame:
     sizes = ticks.groupBy(*SNAPSHOT_KEY).agg(
         F.count("*").alias("n_rows"), F.count_distinct("asset_ticker").alias("n_assets")
     )
-    first_seen = ticks.groupBy("business_date", *BAR_KEY).agg(F.min("snapshot_at").alias("snapshot_at"))
+    first_seen = ticks.groupBy("business_date", *BAR_KEY).agg(
+        F.min("snapshot_at").alias("snapshot_at")
+    )
     news = first_seen.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("n_new"))
     return (
         sizes.join(news, list(SNAPSHOT_KEY), "left")
@@ -33,7 +35,8 @@ def conflicting_copies(ticks: DataFrame) -> DataFrame:
     variants = ticks.groupBy(*BRONZE_FIGURES, *bar).agg(
         F.count("*").alias("copies"), F.collect_set("snapshot_at").alias("snapshots")
     )
-    sightings = variants.select(*bar, "price_close", "copies", F.posexplode("snapshots").alias("nth", "snapshot_at"))
+    sightings = variants.select("*", F.posexplode("snapshots").alias("nth", "snapshot_at"))
+    # A variant that several snapshots hold is counted in just one of them.
     counts_here = F.col("nth") == 0
     close = F.when(is_finite("price_close"), F.col("price_close"))
     snapshots = sightings.groupBy(*bar, "snapshot_at").agg(
@@ -72,7 +75,8 @@ def lateness(ticks: DataFrame) -> DataFrame:
     counts = delays.groupBy(*keys).agg(
         F.count("*").alias("n_rows"), F.count_distinct("asset_ticker").alias("n_assets")
     )
-    waits = ranked_values(delays, keys, "delay").groupBy(*keys).agg(
+    ranked = ranked_values(delays, keys, "delay")
+    waits = ranked.groupBy(*keys).agg(
         median_of_ranked("delay").alias("median_delay_s"), F.max("delay").alias("max_delay_s")
     )
     return counts.join(waits, keys, "left")
@@ -86,7 +90,8 @@ def audit_tickers(ticker_list: DataFrame, ticks: DataFrame) -> DataFrame:
     spellings = ticks.groupBy("asset_ticker").agg(
         F.count("*").alias("n_rows"), F.max("business_date").alias("last_delivered")
     )
-    delivered = spellings.groupBy(F.nullif(normalise_ticker("asset_ticker"), F.lit("")).alias("ticker")).agg(
+    ticker = F.nullif(normalise_ticker("asset_ticker"), F.lit(""))
+    delivered = spellings.groupBy(ticker.alias("ticker")).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_spellings"),
         F.max("last_delivered").alias("last_delivered"),
@@ -101,6 +106,36 @@ def audit_tickers(ticker_list: DataFrame, ticks: DataFrame) -> DataFrame:
     return tickers.fillna(0).withColumn("status", status)
 
 
+def compare_attempts(feed: DataFrame) -> DataFrame:
+    """Per snapshot that was fetched again: how its final attempt differs from the earlier ones.
+
+    A bar is a ticker and minute. It is gained if only the final attempt has it, revised if
+    earlier ones have it too but its closes are not all equal, and lost if only they have it.
+    """
+    bars = feed.groupBy(*SNAPSHOT_KEY, "ticker", slot("bar_time", MINUTE)).agg(
+        F.max("attempt").alias("last_attempt"),
+        varies("attempt").alias("fetched_again"),
+        varies("close_px").alias("closes_differ"),
+    )
+    attempts = bars.groupBy(*SNAPSHOT_KEY, "last_attempt").agg(
+        F.count("*").alias("n_bars"),
+        F.count_if(~F.col("fetched_again")).alias("n_gained"),
+        F.count_if(F.col("fetched_again") & F.col("closes_differ")).alias("n_revised"),
+    )
+    counts = ("n_bars", "n_gained", "n_revised")
+    snapshots = attempts.groupBy(*SNAPSHOT_KEY).agg(
+        F.max("last_attempt").alias("final_attempt"),
+        *(F.max_by(count, "last_attempt").alias(count) for count in counts),
+        (F.sum("n_bars") - F.max_by("n_bars", "last_attempt")).alias("n_lost"),
+    )
+    return snapshots.where(F.col("final_attempt") > 1)
+
+
+def feed_retry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that retries in `feed_bars` gained, revised and lost by replacing their snapshot."""
+    return compare_attempts(read_dataset(spark, data_dir, "feed_bars"))
+
+
 def landed_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each snapshot and each business date of `bronze_ticks` held."""
     return count_deliveries(read_dataset(spark, data_dir, "bronze_ticks"))

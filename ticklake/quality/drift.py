@@ -9,7 +9,13 @@ from ticklake.schemas import BRONZE_COLUMNS, BRONZE_TEXT_FIELDS
 from ticklake.sources.datasets import read_dataset
 
 # Spark's names for the kinds of JSON value; all its other names stand for numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
 
 
 def field_census(files: DataFrame) -> DataFrame:
@@ -17,14 +23,13 @@ def field_census(files: DataFrame) -> DataFrame:
     lines = files.where(F.col("file_path").endswith(".json")).select(
         "file_path", F.explode(F.split("body", r"[\r\n]+")).alias("line")
     )
-    records = lines.select("file_path", F.explode(json_records("line", "map<string, variant>")).alias("record"))
-    present = F.map_entries(F.transform_values("record", lambda _, value: F.coalesce(F.schema_of_variant(value), F.lit("VOID"))))
-    absent = F.transform(
-        F.array_except(F.lit(list(BRONZE_COLUMNS)), F.map_keys("record")),
-        lambda name: F.struct(name.alias("key"), F.lit(None).cast("string").alias("value")),
+    record = F.explode(json_records("line", "map<string, variant>"))
+    per_file = (
+        lines.select("file_path", record.alias("record"))
+        .select("file_path", F.inline(_fields(F.col("record"))))
+        .groupBy("file_path", "field", _json_type().alias("json_type"))
+        .count()
     )
-    fields = records.select("file_path", F.inline(F.concat(present, absent)).alias("field", "spark_type"))
-    per_file = fields.groupBy("file_path", "field", _json_type(F.col("spark_type")).alias("json_type")).count()
     return (
         per_file.withColumns(day_parts_of_path("file_path"))
         .groupBy(business_date().alias("business_date"), "field", "json_type")
@@ -33,7 +38,24 @@ def field_census(files: DataFrame) -> DataFrame:
     )
 
 
-def _json_type(spark_type: Column) -> Column:
+def _fields(record: Column) -> Column:
+    """Each `field` of a record with its `spark_type`, which is null for an absent bronze field."""
+
+    def entry(name: Column, spark_type: Column) -> Column:
+        return F.struct(name.alias("field"), spark_type.alias("spark_type"))
+
+    def present(field: Column) -> Column:
+        return entry(field["key"], F.coalesce(F.schema_of_variant(field["value"]), F.lit("VOID")))
+
+    def absent(name: Column) -> Column:
+        return entry(name, F.lit(None).cast("string"))
+
+    missing = F.array_except(F.lit(list(BRONZE_COLUMNS)), F.map_keys(record))
+    return F.concat(F.transform(F.map_entries(record), present), F.transform(missing, absent))
+
+
+def _json_type() -> Column:
+    spark_type = F.col("spark_type")
     json_type = F.when(spark_type.isNull(), "absent")
     for prefix, name in _JSON_TYPES.items():
         json_type = json_type.when(spark_type.startswith(prefix), name)

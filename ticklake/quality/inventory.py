@@ -25,7 +25,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def calendar(ticks: DataFrame, silver: DataFrame, requests: DataFrame) -> DataFrame:
     """Every date from the lake's first to its last: 'loaded', 'pending' in bronze or 'missing'."""
-    snapshots = ticks.groupBy("business_date").agg(F.count_distinct("snapshot_at").alias("n_snapshots"))
+    snapshots = ticks.groupBy("business_date").agg(
+        F.count_distinct("snapshot_at").alias("n_snapshots")
+    )
     loaded = (
         silver.groupBy(*DAY_COLUMNS)
         .count()
@@ -37,7 +39,9 @@ def calendar(ticks: DataFrame, silver: DataFrame, requests: DataFrame) -> DataFr
     held = snapshots.join(loaded, "business_date", "full")
     span = held.agg(F.sequence(F.min("business_date"), F.max("business_date")).alias("dates"))
     status = (
-        F.when(F.col("silver_rows") > 0, "loaded").when(F.col("n_snapshots") > 0, "pending").otherwise("missing")
+        F.when(F.col("silver_rows") > 0, "loaded")
+        .when(F.col("n_snapshots") > 0, "pending")
+        .otherwise("missing")
     )
     return (
         span.select(F.explode("dates").alias("business_date"))
@@ -70,7 +74,10 @@ def reconcile(ticks: DataFrame, silver: DataFrame) -> DataFrame:
     bars = (
         delivered.unionByName(stored, allowMissingColumns=True)
         .groupBy("business_date", "asset", "time", "junk")
-        .agg(F.count_if("is_bronze").alias("in_bronze"), F.count_if(~F.col("is_bronze")).alias("in_silver"))
+        .agg(
+            F.count_if("is_bronze").alias("in_bronze"),
+            F.count_if(~F.col("is_bronze")).alias("in_silver"),
+        )
     )
     counts = bars.groupBy("business_date", "asset").agg(
         F.sum("in_bronze").alias("bronze_rows"),

@@ -1,10 +1,11 @@
-"""Closes that look wrong beside their neighbours: frozen stretches and spikes."""
+"""Closes that look wrong beside their neighbours: frozen stretches, spikes and broken paths."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.times import DAY, slot
+from ticklake.functions.times import DAY, MINUTE, shift_time, slot
 from ticklake.operators.bars import clean_bars
+from ticklake.operators.running import with_previous_price
 from ticklake.operators.runs import join_runs
 from ticklake.sources.datasets import read_dataset
 
@@ -38,7 +39,8 @@ def spikes(silver: DataFrame, threshold: float = 5.0, min_bars: int = 10) -> Dat
     return (
         clean_bars(silver, "price")
         .withColumn("day_no", slot("timestamp", DAY))
-        .withColumns({"median_price": F.percentile("price", 0.5).over(day), "n_bars": F.count("*").over(day)})
+        .withColumn("median_price", F.percentile("price", 0.5).over(day))
+        .withColumn("n_bars", F.count("*").over(day))
         .where(F.col("n_bars") >= min_bars)
         .withColumn("mad", F.percentile(F.abs(distance), 0.5).over(day))
         .withColumn("robust_z", F.try_divide(distance, MAD_TO_DEVIATION * F.col("mad")))
@@ -47,6 +49,32 @@ def spikes(silver: DataFrame, threshold: float = 5.0, min_bars: int = 10) -> Dat
     )
 
 
+def broken_paths(silver: DataFrame, tolerance: float = 0.002) -> DataFrame:
+    """Bars that open more than `tolerance` away from a close at most a minute older.
+
+    One source's bars join up. They stop doing so where deduplication has mixed two sources, as
+    with a ticker that is listed twice, or next to a wrong figure.
+    """
+    previous_close = F.col("previous.price")
+    return (
+        with_previous_price(clean_bars(silver, "price", "price_open"))
+        .where(F.col("timestamp") <= shift_time("previous.timestamp", MINUTE))
+        .select(
+            "asset",
+            "timestamp",
+            previous_close.alias("previous_close"),
+            "price_open",
+            (F.col("price_open") / previous_close - 1).alias("opening_gap"),
+        )
+        .where(F.abs("opening_gap") > tolerance)
+    )
+
+
+def price_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of `silver_bars` that do not open where the bar before them closed."""
+    return broken_paths(read_dataset(spark, data_dir, "silver_bars"))
+
+
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of `silver_bars` in which a close does not move, a sign of a frozen source."""
     return frozen_stretches(read_dataset(spark, data_dir, "silver_bars"))

@@ -40,7 +40,7 @@ def typical_figures(ticks: DataFrame) -> DataFrame:
 
 
 def write_day_sketches(ticks: DataFrame, target: Location) -> ParquetTable:
-    """Store HyperLogLog sketches of each date's bars and assets, replacing those dates' old ones."""
+    """Store HyperLogLog sketches of each date's bars and assets, replacing its old ones."""
     table = ParquetTable(target, DAY_SKETCHES, partition_by=["business_date"])
     table.overwrite(
         ticks.dropna(subset=list(BAR_KEY))
@@ -83,8 +83,10 @@ def heavy_hitters(ticks: DataFrame, min_share: float = 0.0175) -> DataFrame:
 
     The default catches every ticker with 2% of the records, and none with under 1.5%.
     """
+    # Twice as many as could each hold that share, so that none is cut off.
+    n_candidates = math.ceil(2 / min_share)
     candidates = F.call_function(
-        "approx_top_k", F.col("asset_ticker"), F.lit(math.ceil(2 / min_share)), F.lit(TRACKED_TICKERS)
+        "approx_top_k", F.col("asset_ticker"), F.lit(n_candidates), F.lit(TRACKED_TICKERS)
     )
     days = (
         ticks.where(F.isnotnull("asset_ticker"))

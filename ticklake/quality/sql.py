@@ -3,9 +3,11 @@
 from ticklake.operators.sql import (
     BUSINESS_DATE,
     PRICED_BARS,
+    REQUESTS,
     STORED_SILVER,
     TICKS,
     bar_time,
+    clean_bars,
     day_parts,
     positive,
     utc,
@@ -16,11 +18,6 @@ _RECORDS = f"(SELECT * REPLACE ({utc('snapshot_at')} AS snapshot_at) FROM bronze
 _ENCLOSED = """price_high >= price_open AND price_high >= price_close
     AND price_low <= price_open AND price_low <= price_close"""
 
-_REQUESTS = """(
-    SELECT run_id, CASE WHEN regexp_full_match(date_arg, '[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2}')
-                        THEN try_strptime(date_arg, '%Y-%m-%d')::DATE END AS requested_date
-    FROM run_requests)"""
-
 _MINUTES = f"""(
     SELECT DISTINCT asset, date_trunc('minute', "timestamp") AS bar_minute FROM {STORED_SILVER}
     WHERE asset IS NOT NULL AND "timestamp" IS NOT NULL)"""
@@ -104,7 +101,7 @@ SELECT run_id, requested_date IS NOT NULL AS is_valid, {day_parts("requested_dat
        strftime(requested_date, '%Y-%m-%d') AS date_dashed,
        strftime(requested_date, '%Y%m%d') AS date_compact,
        strftime(requested_date, 'year=%Y/month=%m/day=%d') AS folder
-FROM {_REQUESTS}"""
+FROM {REQUESTS}"""
 
 CALENDAR = f"""
 WITH loaded AS (SELECT {BUSINESS_DATE} AS business_date FROM silver_bars),
@@ -119,7 +116,7 @@ WITH loaded AS (SELECT {BUSINESS_DATE} AS business_date FROM silver_bars),
              WHERE b.business_date = dates.business_date) AS n_snapshots,
             (SELECT count(*) FROM loaded WHERE loaded.business_date = dates.business_date)
                 AS silver_rows,
-            (SELECT count(*) FROM {_REQUESTS} WHERE requested_date = business_date) AS n_requests
+            (SELECT count(*) FROM {REQUESTS} WHERE requested_date = business_date) AS n_requests
         FROM dates)
 SELECT *, CASE WHEN silver_rows > 0 THEN 'loaded' WHEN n_snapshots > 0 THEN 'pending'
                ELSE 'missing' END AS status
@@ -188,3 +185,41 @@ WITH centred AS (
 SELECT asset, "timestamp", price, median_price, mad,
        (price - median_price) / (1.4826::DOUBLE * mad) AS robust_z
 FROM scaled WHERE mad > 0 AND abs(robust_z) > 5"""
+
+TIME_DEFECTS = rf"""
+SELECT business_date, CASE
+    WHEN coalesce(trim(time_text, ' '), '') = '' THEN 'missing'
+    WHEN "timestamp" IS NOT NULL THEN 'off_minute'
+    WHEN {bar_time("trim(time_text, ' ')")} IS NOT NULL THEN 'padded'
+    WHEN regexp_full_match(time_text, '\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d') THEN 'impossible'
+    WHEN regexp_full_match(time_text, '\d\d\d\d-\d\d?-\d\d? \d\d?:\d\d?:\d\d?') THEN 'unpadded'
+    WHEN regexp_matches(time_text, '\d:\d\d') THEN 'other_layout'
+    ELSE 'junk' END AS defect,
+    count(*) AS n_rows, count(DISTINCT asset) AS n_assets, min(time_text) AS example
+FROM {TICKS} WHERE second("timestamp") IS DISTINCT FROM 0 GROUP BY ALL"""
+
+RETRY_CHANGES = f"""
+WITH fetched AS (
+        SELECT *, max(attempt) OVER (PARTITION BY business_date, snapshot_at) AS final_attempt
+        FROM feed_bars),
+     bars AS (
+        SELECT business_date, snapshot_at, final_attempt,
+               bool_or(attempt = final_attempt) AS in_final,
+               bool_or(attempt < final_attempt) AS in_earlier,
+               count(DISTINCT close_px) > 1 AS closes_differ
+        FROM fetched
+        GROUP BY business_date, snapshot_at, final_attempt, ticker,
+                 date_trunc('minute', {utc("bar_time")}))
+SELECT business_date, {utc("snapshot_at")} AS snapshot_at, final_attempt,
+       count(*) FILTER (in_final) AS n_bars, count(*) FILTER (NOT in_earlier) AS n_gained,
+       count(*) FILTER (in_final AND in_earlier AND closes_differ) AS n_revised,
+       count(*) FILTER (NOT in_final) AS n_lost
+FROM bars WHERE final_attempt > 1 GROUP BY ALL"""
+
+BROKEN_PATHS = f"""
+SELECT asset, "timestamp", lag(price) OVER series AS previous_close, price_open,
+       price_open / previous_close - 1 AS opening_gap
+FROM {clean_bars(positive("price", "price_open"), "price", "price_open")}
+WINDOW series AS (PARTITION BY asset ORDER BY "timestamp")
+QUALIFY abs(opening_gap) > 0.002::DOUBLE
+    AND "timestamp" <= lag("timestamp") OVER series + INTERVAL 1 MINUTE"""

@@ -57,7 +57,7 @@ def screen(ticks: DataFrame, target: Location) -> Screening:
 
 
 def profile_figures(ticks: DataFrame) -> DataFrame:
-    """Per business date and price or volume field: its unusable values and the range of the rest."""
+    """Per business date and price or volume field: its unusable values, and the rest's range."""
     values = ticks.unpivot("business_date", list(BRONZE_FIGURES), "column_name", "value")
     counts = values.groupBy("business_date", "column_name", "value").count()
     finite = F.when(is_finite("value"), F.col("value"))
@@ -65,6 +65,7 @@ def profile_figures(ticks: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
+    mean = F.try_divide(F.sum(finite * F.col("count")), rows_where(is_finite("value")))
     return counts.groupBy("business_date", "column_name").agg(
         F.sum("count").alias("n_rows"),
         rows_where(F.isnull("value")).alias("n_null"),
@@ -73,7 +74,35 @@ def profile_figures(ticks: DataFrame) -> DataFrame:
         F.count(finite).alias("n_distinct"),
         F.min(finite).alias("min_value"),
         F.max(finite).alias("max_value"),
-        F.try_divide(F.sum(finite * F.col("count")), rows_where(is_finite("value"))).alias("mean_value"),
+        mean.alias("mean_value"),
+    )
+
+
+def classify_times(ticks: DataFrame) -> DataFrame:
+    """Per business date and kind of `defect`: the records whose time is not a plain full minute.
+
+    Silver keeps an 'off_minute' time. Every other kind becomes null there, and is missing from
+    gold's tick count.
+    """
+    text, time = F.col("timestamp"), F.col("time")
+    defect = (
+        F.when(~_all(F.trim(text) != ""), "missing")
+        .when(time.isNotNull(), "off_minute")
+        .when(parse_bar_time(F.trim(text)).isNotNull(), "padded")
+        .when(text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), "impossible")
+        .when(text.rlike(r"\A\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"), "unpadded")
+        .when(text.rlike(r"\d:\d\d"), "other_layout")
+        .otherwise("junk")
+    )
+    return (
+        ticks.withColumn("time", parse_bar_time(text))
+        .where(time.isNull() | ~text.endswith(":00"))
+        .groupBy("business_date", defect.alias("defect"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("asset_ticker").alias("n_assets"),
+            F.min(text).alias("example"),
+        )
     )
 
 
@@ -97,6 +126,11 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen(read_dataset(spark, data_dir, "bronze_ticks"), workspace(spark)).quarantine.read()
 
 
+def timestamp_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which ways the times of `bronze_ticks` are malformed, to take up with their source."""
+    return classify_times(read_dataset(spark, data_dir, "bronze_ticks"))
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile of the figures in `bronze_ticks`, to notice a broken delivery early."""
     return profile_figures(read_dataset(spark, data_dir, "bronze_ticks"))

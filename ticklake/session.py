@@ -6,14 +6,16 @@ from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
-# No result depends on these settings; the library also runs in a session made elsewhere.
-DEFAULTS = {
+# Settings that have to be known before the session starts.
+AT_START = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every expression makes building a plan several times slower.
+    # Recording a Python call site for every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# No result depends on these settings; the library also runs in a session made elsewhere.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, these carry the statistics that let a time filter skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
@@ -21,6 +23,14 @@ DEFAULTS = {
 }
 
 
-def build_session(name: str = "ticklake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults, overridden by `settings`."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+def build_session(
+    name: str = "ticklake", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session. `settings` and the cluster's own configuration win over `SQL_DEFAULTS`."""
+    builder = SparkSession.builder.appName(name).config(map={**AT_START, **(settings or {})})
+    spark = builder.getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

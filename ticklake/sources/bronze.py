@@ -3,21 +3,24 @@
 import re
 from collections.abc import Collection, Iterator
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import day_folder, day_parts_of_path, path_in_table
 from ticklake.functions.text import JSON_OPTIONS
 from ticklake.schemas import BRONZE, BRONZE_COLUMNS, DAY_COLUMNS, DAY_PARTS
-from ticklake.sources.day_folders import DayFolders, no_rows
+from ticklake.sources.day_folders import FILE_URI, DayFolders, no_rows
 from ticklake.sources.storage import Location
 from ticklake.sources.tables import well_sized, write_counted
 
-_FILE_URI = "_metadata.file_path"
+# Where a record came from: its file from the `year=` folder on, business date and snapshot name.
+ORIGIN = f"file_path string, {DAY_PARTS}, snapshot string"
+
 _SNAPSHOT_FILE = r"year=\d{4}/month=\d\d/day=\d\d/snapshot_[^/]*"
 
 
@@ -57,42 +60,39 @@ class Bronze(DayFolders):
         systems. Those take their credentials from the executors' environment.
         """
         root = re.sub("^s3[an]:", "s3:", self.root.qualified_uri())
-        stored = files.select("file_path", F.col("body").cast("binary")).mapInArrow(
-            lambda batches: _store_batches(root, batches), "file_path string"
-        )
-        return stored.count()
+        bodies = files.select("file_path", F.col("body").cast("binary"))
+        return bodies.mapInArrow(partial(_store_batches, root), "file_path string").count()
 
     def read(self, days: Collection[date] | None = None, **options: str) -> DataFrame:
-        """The records in every snapshot of all or the given dates, with their business date.
+        """The records in every snapshot of all or the given dates, and where each came from.
 
         Damage never fails the read: a missing or mistyped field is null, unknown fields are
         ignored, and a line that is not JSON is one record of nulls. `options` go to Spark's JSON
-        reader. Select `source_file` or `source_snapshot` to see where a record came from.
+        reader. The `ORIGIN` columns cost nothing unless they are selected.
         """
         folders = self._folders(days)
         if not folders:
-            return no_rows(self.root.spark, f"{BRONZE}, {DAY_PARTS}")
-        reader = self._data_file_reader().schema(BRONZE).options(**JSON_OPTIONS | options)
-        return reader.json(folders).withColumns(day_parts_of_path(_FILE_URI))
-
-    def stream_lines(self, **options: str) -> DataFrame:
-        """Each `line` of each snapshot file as it lands, with its `file_path` and business date."""
-        self.root.make_folder()
-        # By default Spark passes over a file that is dated a week before the newest one.
-        reader = self.root.spark.readStream.options(**{"maxFileAge": "36500d"} | options)
-        lines = reader.text(self.root.uri, recursiveFileLookup=True, pathGlobFilter=self.data_files)
-        origin = {"file_path": source_file(), **day_parts_of_path(_FILE_URI)}
-        return lines.withColumns(origin).withColumnRenamed("value", "line")
+            return no_rows(self.root.spark, f"{BRONZE}, {ORIGIN}")
+        reader = self._file_reader().schema(BRONZE).options(**JSON_OPTIONS | options)
+        return _with_origin(reader.json(folders))
 
+    def stream(self, **options: str) -> DataFrame:
+        """The records of each snapshot as it lands, in the form that `read` gives them."""
+        reader = self._stream_reader().schema(BRONZE).options(**JSON_OPTIONS | options)
+        return _with_origin(reader.json(self.root.uri))
 
-def source_file() -> Column:
-    """The path, from its `year=` folder on, of the file that a bronze row was read from."""
-    return F.url_decode(F.replace(path_in_table(_FILE_URI), F.lit("+"), F.lit("%2B")))
+    def stream_lines(self, **options: str) -> DataFrame:
+        """Each `line` of each snapshot file as it lands, with the `ORIGIN` columns."""
+        lines = self._stream_reader().options(**options).text(self.root.uri)
+        return _with_origin(lines).withColumnRenamed("value", "line")
 
 
-def source_snapshot() -> Column:
-    """The name of the snapshot, delivered or landed, that a bronze row was read from."""
-    return F.regexp_extract(source_file(), r"/snapshot[_=]([^/]*)(?:\.json\z|/)", 1)
+def _with_origin(rows: DataFrame) -> DataFrame:
+    # In a URI a plus sign stands for itself, whereas `url_decode` would make it a space.
+    file_path = F.url_decode(F.replace(path_in_table(FILE_URI), F.lit("+"), F.lit("%2B")))
+    snapshot = F.regexp_extract(file_path, r"/snapshot[_=]([^/]*)(?:\.json\z|/)", 1)
+    origin = {"file_path": file_path, **day_parts_of_path(FILE_URI), "snapshot": snapshot}
+    return rows.withColumns(origin)
 
 
 def _store_batches(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,13 +6,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from ticklake.functions.dates import business_date, day_folder, day_parts_of_path, path_in_table
+from ticklake.functions.dates import (
+    business_date,
+    day_folder,
+    day_parts_of_path,
+    month_folder,
+    path_in_table,
+)
 from ticklake.schemas import DAY_COLUMNS
 from ticklake.sources.storage import Location
 
-_ANY_DAY = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
+# Spark's hidden column with the file that a row was read from.
+FILE_URI = "_metadata.file_path"
+
+_ANY_MONTH = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]"
+_ANY_DAY = "day=[0-9][0-9]"
 _FILE_LISTING = "business_date date, file_path string, n_bytes bigint, modified_at timestamp"
 
 
@@ -29,25 +40,21 @@ def days_of(rows: DataFrame) -> list[date]:
 
 
 class DayFolders:
-    """A table with a folder for each date."""
+    """A table with a folder for each date, whose data lies in files matching `data_files`."""
 
     root: Location
     data_files: str
 
     def days(self, among: Collection[date] | None = None) -> list[date]:
-        """The dates that have a folder, in order: all of them, or those `among` the given."""
-        stored = [
-            date(*map(int, re.findall(r"=(\d+)", folder.uri)[-3:]))
-            for folder in self.root.glob(_ANY_DAY)
-        ]
-        return stored if among is None else sorted(set(stored).intersection(among))
+        """The dates that the table holds, in order: all of them, or those `among` the given."""
+        return [day for day in self._list_months(among) if among is None or day in among]
 
     def files(self, days: Collection[date] | None = None) -> DataFrame:
         """One row per data file of the dates, as listed at this call. No file is opened."""
         spark, folders = self.root.spark, self._folders(days)
         if not folders:
             return no_rows(spark, _FILE_LISTING)
-        listing = self._data_file_reader().format("binaryFile").load(folders)
+        listing = self._file_reader().format("binaryFile").load(folders)
         return (
             listing.coalesce(spark.sparkContext.defaultParallelism)
             .withColumns(day_parts_of_path("path"))
@@ -59,16 +66,34 @@ class DayFolders:
             )
         )
 
+    def _list_months(self, days: Collection[date] | None) -> list[date]:
+        """The dates with a folder, in every month or in just the months of these days."""
+        months = [_ANY_MONTH] if days is None else sorted(set(map(month_folder, days)))
+        return [
+            date(*map(int, re.findall(r"=(\d+)", folder.uri)[-3:]))
+            for month in months
+            for folder in self.root.glob(f"{month}/{_ANY_DAY}")
+        ]
+
     def _folders(self, days: Collection[date] | None) -> list[str]:
-        """The fewest folders that hold just these dates: a whole month is named only once."""
-        stored = DayFolders.days(self)
+        """The folders that hold just these dates; a month that is wanted whole is named once."""
+        stored = self._list_months(days)
         wanted = set(stored if days is None else days).intersection(stored)
-        split_months = {day.replace(day=1) for day in stored if day not in wanted}
+        partly_wanted = {month_folder(day) for day in stored if day not in wanted}
+        # The newest month may gain a date at any moment, which must not slip into the read.
+        partly_wanted.update(map(month_folder, stored[-1:]))
         folders = {
-            day_folder(day) if day.replace(day=1) in split_months else day_folder(day).rpartition("/")[0]
+            day_folder(day) if month_folder(day) in partly_wanted else month_folder(day)
             for day in wanted
         }
         return [(self.root / folder).uri for folder in sorted(folders)]
 
-    def _data_file_reader(self) -> DataFrameReader:
-        return self.root.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.data_files)
+    def _file_reader(self) -> DataFrameReader:
+        reader = self.root.spark.read
+        return reader.options(recursiveFileLookup=True, pathGlobFilter=self.data_files)
+
+    def _stream_reader(self) -> DataStreamReader:
+        self.root.make_folder()
+        # By default Spark passes over a file that is dated a week before the newest one.
+        reader = self.root.spark.readStream.option("maxFileAge", "36500d")
+        return reader.options(recursiveFileLookup=True, pathGlobFilter=self.data_files)

@@ -9,6 +9,7 @@ from ticklake.sources.bronze import Bronze
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import DayTable
 
+LAYERS = ("bronze", "silver", "gold")
 SILVER_ORDER = ("asset", "timestamp")
 
 
@@ -23,8 +24,7 @@ class Lake:
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Lake:
         """The lake whose layers are the folders `bronze`, `silver` and `gold` of `root`."""
-        folder = Location(spark, root)
-        return cls(spark, (folder / "bronze").uri, (folder / "silver").uri, (folder / "gold").uri)
+        return cls(spark, *((Location(spark, root) / layer).uri for layer in LAYERS))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:

@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
-from ticklake.sources.lake import Lake
+from ticklake.sources.lake import LAYERS, Lake
 
 _SCHEMES = ("s3a", "s3", "s3n")
 _STATIC_KEYS = "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider"
@@ -35,10 +35,14 @@ class ObjectStore:
             raise ValueError("an object store needs an access key and a secret key")
 
     @classmethod
-    def from_environment(cls, endpoint: str, variables: Mapping[str, str] = os.environ) -> ObjectStore:
+    def from_environment(
+        cls, endpoint: str, variables: Mapping[str, str] = os.environ
+    ) -> ObjectStore:
         """Take the keys from `AWS_ACCESS_KEY_ID` and `AWS_SECRET_ACCESS_KEY`."""
         return cls(
-            endpoint, variables.get("AWS_ACCESS_KEY_ID", ""), variables.get("AWS_SECRET_ACCESS_KEY", "")
+            endpoint,
+            access_key=variables.get("AWS_ACCESS_KEY_ID", ""),
+            secret_key=variables.get("AWS_SECRET_ACCESS_KEY", ""),
         )
 
     def settings(self, bucket: str) -> dict[str, str]:
@@ -81,5 +85,5 @@ def configured_lake(spark: SparkSession) -> Lake | None:
     endpoint = spark.conf.get("spark.ticklake.endpoint", None)
     if not endpoint:
         return None
-    layers = [spark.conf.get(f"spark.ticklake.{layer}") for layer in ("bronze", "silver", "gold")]
+    layers = [spark.conf.get(f"spark.ticklake.{layer}") for layer in LAYERS]
     return ObjectStore.from_environment(endpoint).lake(spark, *layers)

@@ -41,15 +41,15 @@ class Location:
 
     def glob(self, pattern: str) -> list[Location]:
         """Whatever matches the pattern below this folder, in order of name."""
-        uris = sorted(status.getPath().toString() for status in self._matches(pattern))
+        uris = sorted(status.getPath().toString() for status in self._matches(pattern) or [])
         return [Location(self.spark, uri) for uri in uris]
 
     def holds(self, pattern: str) -> bool:
         """Whether anything below this folder matches the pattern."""
-        return len(self._matches(pattern)) > 0
+        return bool(self._matches(pattern))
 
     def _matches(self, pattern: str):
-        return self._files.globStatus((self / pattern)._path) or []
+        return self._files.globStatus((self / pattern)._path)
 
     def touch(self) -> None:
         """Create an empty marker file."""
@@ -58,10 +58,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def move_to(self, target: Location) -> None:
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self.uri} to {target.uri}")
-
     def new_folder(self, prefix: str) -> WorkFolder:
         """Make a folder below this one, under a name that nothing else has."""
         folder = WorkFolder(self.spark, (self / f"{prefix}.{uuid4().hex}").uri)

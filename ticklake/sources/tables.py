@@ -7,19 +7,43 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ticklake.functions.dates import day_parts_of_path
 from ticklake.schemas import DAY_COLUMNS, column_names
-from ticklake.sources.day_folders import DayFolders, no_rows
+from ticklake.sources.day_folders import FILE_URI, DayFolders, no_rows
 from ticklake.sources.storage import Location
 
 # Spreads rows over the tasks of a write, and so decides how many files each partition gets.
 Layout = Callable[[DataFrame], DataFrame]
 
 
-def as_they_lie(rows: DataFrame) -> DataFrame:
+def unshuffled(rows: DataFrame) -> DataFrame:
     """The layout that spares a shuffle, for rows that all belong to one partition."""
     return rows
 
 
+def well_sized(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition's rows; Spark splits large partitions over as many tasks as needed."""
+    return rows.hint("rebalance", *partition_by)
+
+
+def write_counted(
+    rows: DataFrame,
+    root: Location,
+    file_format: str,
+    mode: str,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str] = (),
+) -> int:
+    """Write rows and count them in the same pass. Overwriting spares partitions without rows."""
+    written = Observation()
+    rows = rows.observe(written, F.count("*").alias("n_rows"))
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.save(root.uri, file_format, mode, list(partition_by))
+    return written.get["n_rows"]
+
+
 class ParquetTable:
     """A folder of Parquet files with a fixed schema, sorted within each file by `sort_by`.
 
@@ -64,8 +88,8 @@ class ParquetTable:
         """Replace partitions with rows that `build` derives from this same table.
 
         Spark drops a partition before it moves the new one in, and a stop between the two would
-        lose the only copy. So the new rows are first stored beside the table, from where
-        `recover` can finish the work. Of the rewrites with one `label`, only the first applies.
+        lose the only copy. So the new rows are first stored in `_staged`, from where `recover`
+        can finish the work. Of the rewrites with one `label`, only the first applies.
         """
         self.recover()
         label = label or uuid4().hex
@@ -75,7 +99,8 @@ class ParquetTable:
         staged = (self.root / "_staged").new_folder(label)
         rows.write.parquet((staged / "rows").uri)
         (staged / "complete").touch()
-        self._publish(staged, label, layout)
+        reader = self.root.spark.read.schema(rows.schema)
+        self._publish(reader.parquet((staged / "rows").uri), label, layout)
         staged.discard()
 
     def recover(self) -> None:
@@ -83,13 +108,13 @@ class ParquetTable:
         for staged in self.root.glob("_staged/*"):
             label = staged.name.rpartition(".")[0]
             if (staged / "complete").exists() and not self._applied(label).exists():
-                self._publish(staged, label)
+                self._publish(self.root.spark.read.parquet((staged / "rows").uri), label)
 
     def _applied(self, label: str) -> Location:
         return self.root / "_applied" / label
 
-    def _publish(self, staged: Location, label: str, layout: Layout | None = None) -> None:
-        self._write(self.root.spark.read.parquet((staged / "rows").uri), "overwrite", layout)
+    def _publish(self, staged_rows: DataFrame, label: str, layout: Layout | None = None) -> None:
+        self._write(staged_rows, "overwrite", layout)
         self._applied(label).touch()
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -102,9 +127,7 @@ class ParquetTable:
         if mode == "overwrite" and not self.partition_by:
             raise ValueError(f"{self.root.uri} has no partitions to replace")
         rows = layout(rows) if layout else well_sized(rows, self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return write_counted(rows, self.root, "parquet", mode, self.partition_by)
+        return write_counted(rows, self.root, "parquet", mode, self.partition_by, self.sort_by)
 
 
 class DayTable(ParquetTable, DayFolders):
@@ -117,27 +140,16 @@ class DayTable(ParquetTable, DayFolders):
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all dates or of the given ones. Other dates' files are not even listed."""
-        return self._read(self._folders(days))
+        return super().read() if days is None else self._read(self._folders(days))
+
+    def stream(self, **options: str) -> DataFrame:
+        """The rows of each file as it appears. Only for a table that is never rewritten."""
+        rows = self._stream_reader().options(**options).schema(self.schema).parquet(self.root.uri)
+        return rows.withColumns(day_parts_of_path(FILE_URI))
 
     def as_stored(self, days: Collection[date]) -> "DayTable":
-        """This table with every column that these stored dates' files hold, in the schema or not."""
+        """This table with every column that these dates' files hold, in its schema or not."""
         reader = self.root.spark.read.options(basePath=self.root.uri, mergeSchema=True)
         stored = reader.parquet(*self._folders(days)).drop(*self.columns)
         extra = "".join(f", {name} {kind}" for name, kind in stored.dtypes)
         return DayTable(self.root, self.schema + extra, self.sort_by)
-
-
-def well_sized(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows; Spark splits large partitions over as many tasks as needed."""
-    return rows.hint("rebalance", *partition_by)
-
-
-def write_counted(
-    rows: DataFrame, root: Location, file_format: str, mode: str, partition_by: Sequence[str]
-) -> int:
-    """Write rows and count them in the same pass. Overwriting spares partitions without rows."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("n_rows")).write.save(
-        root.uri, file_format, mode, list(partition_by), partitionOverwriteMode="dynamic"
-    )
-    return written.get["n_rows"]

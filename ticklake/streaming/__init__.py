@@ -1,15 +1,12 @@
 """Jobs that keep tables current from a stream. The names below are queries of (spark, data_dir)."""
 
+from ticklake.streaming.alerts import stream_price_jump_alerts
 from ticklake.streaming.layers import (
     stream_bronze_to_silver,
     stream_gold_metrics,
     stream_snapshot_ingest,
 )
-from ticklake.streaming.monitors import (
-    stream_feed_sessions,
-    stream_latest_price,
-    stream_price_jump_alerts,
-)
+from ticklake.streaming.monitors import stream_feed_sessions, stream_latest_price
 from ticklake.streaming.windows import stream_hourly_candles, stream_sliding_vwap
 
 __all__ = [

@@ -1,4 +1,4 @@
-"""What all streaming jobs have in common, and the replay of a stored table through one.
+"""What all streaming jobs have in common.
 
 No job has a watermark, because no bar may be lost for being late. Spark's state store therefore
 holds only what stays small: a row per asset, or per asset and day. State that grows with the bars
@@ -8,13 +8,9 @@ lies in day-partitioned tables, of which a batch reads just the dates that it to
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions import ColumnOrName, as_column
-from ticklake.sources.storage import Location, workspace
-
-DELIVERIES = 3
+from ticklake.sources.storage import Location
 
 
 class StreamJob(ABC):
@@ -38,43 +34,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, checkpoint: Location, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, checkpoint: Location, every: str | None = None
+    ) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as '1 minute', or until input runs out."""
-        context = stream.sparkSession.sparkContext
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            # Batch numbers start anew with each checkpoint; its query id tells them apart.
-            label = f"{context.getLocalProperty('sql.streaming.queryId')}-{number}"
-            condensed = self.condense(batch).persist()
-            try:
-                self.store(condensed, label)
-            finally:
-                condensed.unpersist()
-
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = writer.trigger(**trigger).foreachBatch(self._on_batch)
         return writer.start(checkpointLocation=checkpoint.uri)
 
-
-def in_deliveries(rows: DataFrame, arrival: ColumnOrName, deliveries: int = DELIVERIES) -> DataFrame:
-    """Add `delivery`, from 0: in which of that many equal periods a row's `arrival` time falls."""
-    second = F.unix_seconds(as_column(arrival).cast("timestamp"))
-    first, last = rows.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
-    return rows.withColumn("delivery", F.floor((second - first) * deliveries / (last - first + 1)))
-
-
-def replay(job: StreamJob, rows: DataFrame, arrival: ColumnOrName, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream a stored table through a job in order of arrival, and return the job's result.
-
-    As under a scheduler, the job stops after each delivery and goes on from its checkpoint.
-    """
-    folder = workspace(rows.sparkSession)
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    in_deliveries(rows, arrival, deliveries).write.partitionBy("delivery").parquet(waiting.uri)
-    inbox.make_folder()
-    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
-    for number in range(deliveries):
-        if (delivery := waiting / f"delivery={number}").exists():
-            delivery.move_to(inbox / str(number))
-            job.start(stream, folder / "checkpoint").awaitTermination()
-    return job.result()
+    def drain(self, stream: DataFrame, checkpoint: Location) -> None:
+        """Process whatever has arrived since the checkpoint, and stop."""
+        self.start(stream, checkpoint).awaitTermination()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        # Batch numbers start anew with each checkpoint; its query id tells them apart.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        condensed = self.condense(batch).persist()
+        try:
+            self.store(condensed, f"{query_id}-{number}")
+        finally:
+            condensed.unpersist()

@@ -7,16 +7,20 @@ from ticklake.functions.dates import business_date
 from ticklake.functions.text import is_blank, json_records
 from ticklake.operators.dedup import upsert, without_keys
 from ticklake.operators.metrics import summarise_days
-from ticklake.operators.records import as_silver, drop_copies, stamp_day
+from ticklake.operators.records import as_silver, drop_copies
+from ticklake.plans.landing import land_records
 from ticklake.schemas import BRONZE, BRONZE_COLUMNS, DAY_COLUMNS, DAY_PARTS, SILVER, SILVER_COLUMNS
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.day_folders import days_of
 from ticklake.sources.lake import SILVER_ORDER, Lake
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import DayTable, ParquetTable
-from ticklake.streaming.job import DELIVERIES, StreamJob, in_deliveries, replay
+from ticklake.streaming.job import StreamJob
+from ticklake.streaming.replay import deliveries, replay
 
-_LEDGER = "file_path string, business_date date, n_records bigint, n_bad_lines bigint"
+_RECORDS = f"{BRONZE}, file_path string, {DAY_PARTS}, batch string"
+_BAD_LINES = "file_path string, line string, batch string"
+_LEDGER = "file_path string, business_date date, n_records bigint, n_bad_lines bigint, batch string"
 
 
 class SnapshotLoader(StreamJob):
@@ -26,16 +30,17 @@ class SnapshotLoader(StreamJob):
     """
 
     def __init__(self, root: Location) -> None:
-        self.records = ParquetTable(
-            root / "records", f"{BRONZE}, file_path string, {DAY_PARTS}, batch string", [*DAY_COLUMNS, "batch"]
-        )
-        self.bad_lines = ParquetTable(root / "bad_lines", "file_path string, line string, batch string", ["batch"])
-        self.ledger = ParquetTable(root / "ledger", f"{_LEDGER}, batch string", ["batch"])
+        self.records = ParquetTable(root / "records", _RECORDS, [*DAY_COLUMNS, "batch"])
+        self.bad_lines = ParquetTable(root / "bad_lines", _BAD_LINES, ["batch"])
+        self.ledger = ParquetTable(root / "ledger", _LEDGER, ["batch"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = stream.where(~is_blank("line")).withColumn("records", json_records("line", f"struct<{BRONZE}>"))
         bad_line = F.when(F.isnull("records"), F.col("line"))
-        return lines.select("file_path", *DAY_COLUMNS, "records", bad_line.alias("line"))
+        return (
+            stream.where(~is_blank("line"))
+            .withColumn("records", json_records("line", f"struct<{BRONZE}>"))
+            .select("file_path", *DAY_COLUMNS, "records", bad_line.alias("line"))
+        )
 
     def store(self, batch: DataFrame, label: str) -> None:
         batch = batch.withColumn("batch", F.lit(label))
@@ -43,7 +48,8 @@ class SnapshotLoader(StreamJob):
         self.bad_lines.overwrite(batch.where(F.isnotnull("line")))
         self.ledger.overwrite(
             batch.groupBy("file_path", business_date().alias("business_date"), "batch").agg(
-                F.zeroifnull(F.sum(F.array_size("records"))).alias("n_records"), F.count("line").alias("n_bad_lines")
+                F.zeroifnull(F.sum(F.array_size("records"))).alias("n_records"),
+                F.count("line").alias("n_bad_lines"),
             )
         )
 
@@ -52,7 +58,7 @@ class SnapshotLoader(StreamJob):
 
 
 class SilverAppender(StreamJob):
-    """Appends to a lake's silver those bronze records that it does not hold yet.
+    """Appends to a lake's silver those records of `Bronze.stream` that it does not hold yet.
 
     Silver is its own memory of what was seen, so a repeated batch adds nothing. To tell junk
     times apart, its files keep their text in a column that ordinary readers do not see.
@@ -62,10 +68,11 @@ class SilverAppender(StreamJob):
         self.silver = DayTable(lake.silver.root, f"{SILVER}, unreadable_time string", SILVER_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stamp_day(stream).select(*BRONZE_COLUMNS, *DAY_COLUMNS)
+        return stream.select(*BRONZE_COLUMNS, *DAY_COLUMNS)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        bars = as_silver(drop_copies(batch).withColumn("time_text", F.col("timestamp")))
+        records = drop_copies(batch, reproducible=False)
+        bars = as_silver(records.withColumn("time_text", F.col("timestamp")))
         junk = F.when(F.isnull("timestamp"), F.col("time_text"))
         return bars.select(*SILVER_COLUMNS, junk.alias("unreadable_time"))
 
@@ -93,7 +100,8 @@ class GoldUpdater(StreamJob):
         return summarise_days(stream)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.gold.rewrite(lambda: upsert(self.gold.read(days_of(batch)), batch, ["asset", *DAY_COLUMNS]))
+        key = ["asset", *DAY_COLUMNS]
+        self.gold.rewrite(lambda: upsert(self.gold.read(days_of(batch)), batch, key))
 
     def result(self) -> DataFrame:
         return self.gold.read()
@@ -103,17 +111,20 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let `snapshot_files` land in turn, load each exactly once, and return the ledger."""
     folder, bronze = workspace(spark), Lake.temporary(spark).bronze
     loader, lines = SnapshotLoader(folder), bronze.stream_lines()
-    files = in_deliveries(read_dataset(spark, data_dir, "snapshot_files"), "landed_at")
-    for number in range(DELIVERIES):
-        bronze.store_files(files.where(F.col("delivery") == number))
-        loader.start(lines, folder / "checkpoint").awaitTermination()
+    for files in deliveries(read_dataset(spark, data_dir, "snapshot_files"), "landed_at"):
+        bronze.store_files(files)
+        loader.drain(lines, folder / "checkpoint")
     return loader.result()
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream `bronze_ticks` into silver, dropping copies however far apart; return the silver."""
-    ticks = read_dataset(spark, data_dir, "bronze_ticks")
-    return replay(SilverAppender(Lake.temporary(spark)), ticks, "snapshot_at")
+    """Let the snapshots of `bronze_ticks` land in turn, stream them into silver and return it."""
+    lake, checkpoint = Lake.temporary(spark), workspace(spark)
+    appender, records = SilverAppender(lake), lake.bronze.stream()
+    for snapshots in deliveries(read_dataset(spark, data_dir, "bronze_ticks"), "snapshot_at"):
+        land_records(lake, snapshots)
+        appender.drain(records, checkpoint)
+    return appender.result()
 
 
 def stream_gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

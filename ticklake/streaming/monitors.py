@@ -1,27 +1,23 @@
-"""Watching the feed: the latest prices, the outages, and sudden jumps."""
+"""Watching the feed: the latest prices, and the outages."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.dates import business_date
 from ticklake.functions.numbers import is_positive
-from ticklake.functions.times import DAY, HOUR, MINUTE, shift_time, slot, slot_start, utc_date
-from ticklake.operators.bars import usable_rows
+from ticklake.functions.times import DAY, MINUTE, shift_time, slot, utc_date
 from ticklake.operators.dedup import upsert
 from ticklake.operators.records import stamp_day
 from ticklake.operators.runs import join_runs, join_within_days
-from ticklake.schemas import DAY_COLUMNS, DAY_PARTS
+from ticklake.schemas import DAY_PARTS
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.day_folders import days_of
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import DayTable, ParquetTable
-from ticklake.streaming.job import StreamJob, replay
+from ticklake.streaming.job import StreamJob
+from ticklake.streaming.replay import replay
 
 _LATEST = "asset string, bar_time timestamp, price double, snapshot_at timestamp, shard int"
 _SESSIONS = f"asset string, first_at timestamp, last_at timestamp, n_rows bigint, {DAY_PARTS}"
-_CLOSE = "asset string, timestamp timestamp, price double"
-_CLOSES = f"{_CLOSE}, hour_no bigint, {DAY_PARTS}"
-_ALERTS = f"{_CLOSE}, prev_price double, ratio double, {DAY_PARTS}"
 
 
 class LatestPrices(StreamJob):
@@ -38,18 +34,19 @@ class LatestPrices(StreamJob):
         self.shards = shards
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("bar_time", "snapshot_at", "attempt", F.col("close_px").alias("price")))
-        shard = F.pmod(F.hash("asset"), F.lit(self.shards))
+        bar = F.struct("bar_time", "snapshot_at", "attempt", F.col("close_px").alias("price"))
         return (
             _timed_bars(stream)
             .where(is_positive("close_px"))
             .groupBy("asset")
-            .agg(newest.alias("newest"))
-            .select("asset", "newest.bar_time", "newest.price", "newest.snapshot_at", shard.alias("shard"))
+            .agg(F.max(bar).alias("newest"))
+            .select("asset", "newest.bar_time", "newest.price", "newest.snapshot_at")
+            .withColumn("shard", F.pmod(F.xxhash64("asset"), F.lit(self.shards)).cast("int"))
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        touched = F.col("shard").isin([shard for (shard,) in batch.select("shard").distinct().collect()])
+        shards = [row.shard for row in batch.select("shard").distinct().collect()]
+        touched = F.col("shard").isin(shards)
         self.prices.rewrite(lambda: upsert(self.prices.read().where(touched), batch, ["asset"]))
 
     def result(self) -> DataFrame:
@@ -72,9 +69,11 @@ class FeedSessions(StreamJob):
 
     def condense(self, batch: DataFrame) -> DataFrame:
         # Bars within a slot as long as the pause always share a session, so they become one row.
-        slots = batch.groupBy("asset", slot("bar_time", DAY), slot("bar_time", self.max_pause_seconds))
-        stretches = slots.agg(
-            F.min("bar_time").alias("first_at"), F.max("bar_time").alias("last_at"), F.count("*").alias("n_rows")
+        slots = [slot("bar_time", seconds) for seconds in (DAY, self.max_pause_seconds)]
+        stretches = batch.groupBy("asset", *slots).agg(
+            F.min("bar_time").alias("first_at"),
+            F.max("bar_time").alias("last_at"),
+            F.count("*").alias("n_rows"),
         )
         return stamp_day(stretches, utc_date("first_at")).select(*self.pieces.columns)
 
@@ -92,96 +91,18 @@ class FeedSessions(StreamJob):
         return F.col("first_at") <= shift_time(session["last_at"], self.max_pause_seconds)
 
 
-class JumpAlerts(StreamJob):
-    """One alert for each two closes of an asset, a minute apart, that differ by over `jump`.
-
-    Closes are remembered in a table, so the two may arrive in either order and any time apart.
-    An alert that is already stored is not raised again, which makes a repeated batch harmless.
-    """
-
-    def __init__(self, root: Location, jump: float = 0.02) -> None:
-        self.closes = DayTable(root / "closes", _CLOSES)
-        self.alerts = DayTable(root / "alerts", _ALERTS)
-        self.jump = jump
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_rows(stream, "price").select("asset", "timestamp", "price")
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        closes = batch.distinct().withColumn("hour_no", slot("timestamp", HOUR))
-        return stamp_day(closes, utc_date("timestamp"))
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.closes.append(batch)
-        partner_hours = [slot(shift_time("timestamp", step), HOUR) for step in (-MINUTE, MINUTE)]
-        nearby = batch.select(F.explode(F.array(*partner_hours)).alias("hour_no")).distinct()
-        hours = nearby.withColumn("day", utc_date(slot_start("hour_no", HOUR))).collect()
-        days = {hour.day for hour in hours}
-        closes = self.closes.read(days).where(F.col("hour_no").isin([hour.hour_no for hour in hours]))
-        found = price_jumps(closes, self.jump)
-        new = found.join(self.alerts.read(days), ["asset", "timestamp", "price", "prev_price"], "left_anti")
-        self.alerts.append(stamp_day(new, utc_date("timestamp")))
-
-    def result(self) -> DataFrame:
-        return self.alerts.read().drop(*DAY_COLUMNS)
-
-
-def price_jumps(closes: DataFrame, jump: float) -> DataFrame:
-    """The distinct pairs of an asset's closes, a minute apart, whose ratio is off 1 by over `jump`.
-
-    A time may have many conflicting closes. Each is first held against the extremes of the other
-    minute, and only those that jump against one of them are paired.
-    """
-    key = ["asset", "timestamp"]
-    sides = closes.withColumn("is_later", F.explode(F.lit([True, False]))).select(
-        "asset",
-        shift_time("timestamp", F.when(F.col("is_later"), 0).otherwise(MINUTE)).alias("timestamp"),
-        F.when(F.col("is_later"), F.col("price")).alias("price"),
-        F.when(~F.col("is_later"), F.col("price")).alias("prev_price"),
-    )
-
-    def jumps(price: str, prev_price: str) -> Column:
-        return ~(F.col(price) / F.col(prev_price)).between(1 - jump, 1 + jump)
-
-    extremes = (
-        sides.groupBy(*key)
-        .agg(
-            F.min("price").alias("low"),
-            F.max("price").alias("high"),
-            F.min("prev_price").alias("prev_low"),
-            F.max("prev_price").alias("prev_high"),
-        )
-        .where(jumps("high", "prev_low") | jumps("low", "prev_high"))
-    )
-    involved = (
-        sides.join(extremes, key)
-        .where(jumps("price", "prev_low") | jumps("price", "prev_high") | jumps("low", "prev_price") | jumps("high", "prev_price"))
-        .select(*sides.columns)
-        .distinct()
-    )
-    return (
-        involved.drop("prev_price")
-        .join(involved.drop("price"), key)
-        .where(jumps("price", "prev_price"))
-        .withColumn("ratio", F.col("price") / F.col("prev_price"))
-    )
-
-
 def _timed_bars(feed: DataFrame) -> DataFrame:
-    return feed.where(F.isnotnull("ticker") & F.isnotnull("bar_time")).withColumnRenamed("ticker", "asset")
+    bars = feed.withColumnRenamed("ticker", "asset")
+    return bars.where(F.isnotnull("asset") & F.isnotnull("bar_time"))
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream `feed_bars` into a table of every asset's latest price, and return it."""
-    return replay(LatestPrices(workspace(spark)), read_dataset(spark, data_dir, "feed_bars"), "snapshot_at")
+    feed = read_dataset(spark, data_dir, "feed_bars")
+    return replay(LatestPrices(workspace(spark) / "prices"), feed, "snapshot_at")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream `feed_bars` into periods of unbroken delivery; the pauses between are outages."""
-    return replay(FeedSessions(workspace(spark)), read_dataset(spark, data_dir, "feed_bars"), "snapshot_at")
-
-
-def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream `silver_bars` into alerts on closes that jump by more than 2% within a minute."""
-    silver = read_dataset(spark, data_dir, "silver_bars")
-    return replay(JumpAlerts(workspace(spark)), silver, business_date())
+    feed = read_dataset(spark, data_dir, "feed_bars")
+    return replay(FeedSessions(workspace(spark) / "sessions"), feed, "snapshot_at")

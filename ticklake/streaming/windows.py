@@ -13,7 +13,8 @@ from ticklake.sources.datasets import read_dataset
 from ticklake.sources.day_folders import days_of
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import DayTable
-from ticklake.streaming.job import StreamJob, replay
+from ticklake.streaming.job import StreamJob
+from ticklake.streaming.replay import replay
 
 _VERSIONS = f"""asset string, timestamp timestamp, hour_start timestamp, snapshot_at timestamp,
     price double, volume double, {DAY_PARTS}"""
@@ -71,13 +72,16 @@ class HourlyCandles(StreamJob):
 class SlidingVwap(StreamJob):
     """The volume-weighted price of silver rows in overlapping spans; repeated rows all count."""
 
-    def __init__(self, root: Location, length: str = "60 minutes", step: str = "15 minutes") -> None:
+    def __init__(
+        self, root: Location, length: str = "60 minutes", step: str = "15 minutes"
+    ) -> None:
         self.spans = DayTable(root, _SPANS, sort_by=("asset", "window_start"))
         self.length, self.step = length, step
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         traded = usable_rows(stream, "price", "volume").where(F.col("volume") > 0)
-        return traded.select("asset", "timestamp", "volume", (F.col("price") * F.col("volume")).alias("turnover"))
+        turnover = F.col("price") * F.col("volume")
+        return traded.select("asset", "timestamp", "volume", turnover.alias("turnover"))
 
     def condense(self, batch: DataFrame) -> DataFrame:
         start = F.window("timestamp", self.length, self.step)["start"]
@@ -114,4 +118,4 @@ def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream `silver_bars` into each quarter hour's volume-weighted price of the last hour."""
     silver = read_dataset(spark, data_dir, "silver_bars")
-    return replay(SlidingVwap(workspace(spark)), silver, business_date())
+    return replay(SlidingVwap(workspace(spark) / "spans"), silver, business_date())
