@@ -36,7 +36,7 @@ def records(table: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
 def tuples(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a table, or of some of its columns, in a fixed order with nulls last."""
     rows = records(table.select(*columns) if columns else table)
-    return sorted((tuple(row.values()) for row in rows), key=lambda row: [*map(_rank, row)])
+    return sorted((tuple(row.values()) for row in rows), key=lambda row: [*map(rank, row)])
 
 
 def assert_same(actual, expected) -> None:
@@ -46,7 +46,7 @@ def assert_same(actual, expected) -> None:
     doubles = {name for row in expected for name, value in row.items() if isinstance(value, float)}
 
     def order(row: dict) -> list:
-        return [_rank(row[name]) for name in sorted(row, key=doubles.__contains__)]
+        return [rank(row[name]) for name in sorted(row, key=doubles.__contains__)]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert list(got) == list(wanted), f"columns {list(got)}, expected {list(wanted)}"
@@ -64,7 +64,8 @@ def _agree(name: str, got, row: dict) -> bool:
     return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12 * scale)
 
 
-def _rank(value) -> tuple:
+def rank(value) -> tuple:
+    """A sort key that puts NaN after numbers, and null last."""
     if value is None:
         return (2,)
     return (1,) if value != value else (0, value)
