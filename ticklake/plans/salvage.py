@@ -36,6 +36,7 @@ _PARSED_FILE = f"file_path string, cut_off boolean, records array<struct<{_RECOR
 _DAMAGE = "file_path string, cut_off boolean, n_records int"
 _WHITE_SPACE = re.compile(r"[ \t\r\n]*")
 _LINE_BREAK = re.compile(r"[\r\n]")
+_STRING = re.compile(r'"(?:[^"\\]|\\.)*"?')
 _INTEGER = re.compile(r"-?\d{1,19}")
 
 
@@ -95,10 +96,15 @@ def _values(body: str, decoder: json.JSONDecoder) -> tuple[list, bool]:
             values.append(decoder.decode(line))
             cut_off = False
         except (ValueError, RecursionError):
-            cut_off = line.lstrip().startswith("{")
+            cut_off = _is_unclosed_object(line)
     return values, cut_off
 
 
+def _is_unclosed_object(line: str) -> bool:
+    structure = _STRING.sub("", line).lstrip()
+    return structure.startswith("{") and structure.count("{") > structure.count("}")
+
+
 def _array_elements(body: str, decoder: json.JSONDecoder) -> tuple[list, bool]:
     elements, at = [], 0
     while True:

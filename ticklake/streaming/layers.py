@@ -46,12 +46,11 @@ class SnapshotLoader(StreamJob):
         batch = batch.withColumn("batch", F.lit(label))
         self.records.overwrite(batch.select("*", F.inline("records")))
         self.bad_lines.overwrite(batch.where(F.isnotnull("line")))
-        self.ledger.overwrite(
-            batch.groupBy("file_path", business_date().alias("business_date"), "batch").agg(
-                F.zeroifnull(F.sum(F.array_size("records"))).alias("n_records"),
-                F.count("line").alias("n_bad_lines"),
-            )
+        files = batch.groupBy("file_path", business_date().alias("business_date"), "batch").agg(
+            F.zeroifnull(F.sum(F.array_size("records"))).alias("n_records"),
+            F.count("line").alias("n_bad_lines"),
         )
+        self.ledger.overwrite(files.where(F.col("n_records") + F.col("n_bad_lines") > 0))
 
     def result(self) -> DataFrame:
         return self.ledger.read().drop("batch")
