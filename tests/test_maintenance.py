@@ -108,6 +108,22 @@ def test_compaction_neither_outdates_a_date_nor_hides_a_late_snapshot(lake, tmp_
     assert catch_up(lake, DAY_1, DAY_2).days == [DAY_2]
 
 
+def test_gold_is_not_built_from_a_half_compacted_date(spark, lake, tmp_path, monkeypatch):
+    lake.silver.overwrite(silver(spark, series("AAA", range(1, 9))).repartition(4), unshuffled)
+
+    def stop_with_the_old_files_gone(*_):
+        for path in data_files(tmp_path / "silver", DAY_1):
+            path.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DayTable, "_publish", stop_with_the_old_files_gone)
+        compact_silver(lake)
+
+    refresh_gold(lake, DAY_1)
+    assert tuples(layer_counts(lake)) == [(DAY_1, 8, 1, 8)]
+
+
 def test_an_upsert_spares_other_dates_and_can_be_repeated(spark, lake, tmp_path):
     stored = [bar("AAA", at(0), 1.0), bar("AAA", at(0), 2.0), bar("AAA", at(1), 3.0)]
     lake.silver.overwrite(silver(spark, [*stored, bar("AAA", at(days=1), 4.0)]))

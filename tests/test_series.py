@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from fractions import Fraction
 from itertools import accumulate as prefixes
 from itertools import groupby
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, series, silver
 from tests.compare import assert_same, tuples
+from ticklake.market.backtest import Crossover, try_crossovers
 from ticklake.market.indicators import macd
 from ticklake.market.moves import significant_moves
+from ticklake.market.returns import price_paths
 from ticklake.operators.asof import quotes_as_of
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.lookback import with_lookback
@@ -95,6 +98,35 @@ def test_move_events_do_not_depend_on_the_chunks(spark, chunk_bars):
     assert tuples(significant_moves(bars, chunk_bars=chunk_bars)) == expected
 
 
+def test_a_price_path_carries_over_blocks_of_closely_spaced_steps(spark):
+    returns = [0.5, -0.25, None, 1.0, -3.0] * 4 + [-1.0, 7.0]
+    rows = [("A", at(seconds=0.3 * n), step) for n, step in enumerate(returns)]
+    steps = frame(spark, "asset string, step_at timestamp, step_return double", rows)
+    _, *expected = prefixes(returns, lambda price, step: price * (1 + (step or 0)), initial=100)
+    assert [row[-1] for row in tuples(price_paths(steps, block_seconds=1))] == expected
+
+
+def test_moving_averages_are_compared_as_decimals(spark):
+    chance = random.Random(5)
+    levels = {
+        "tenths": [0.1, 0.2, 0.3],
+        "around one": [0.9999, 1.0, 1.0001],
+        "fine": [7.000000001, 7.000000002, 7.000000003],
+        "large": [123456789012.1, 123456789012.2, 123456789012.3],
+        "giant": [0.1, 0.2, 0.3, 2.0**80],
+    }
+    walks = {asset: chance.choices(prices, k=200) for asset, prices in levels.items()}
+
+    def bars_held(prices: list[float]) -> int:
+        exact = [Fraction(str(price)) for price in prices]
+        windows = (exact[end - 4 : end] for end in range(4, len(exact)))
+        return sum(statistics.mean(last[2:]) > statistics.mean(last) for last in windows)
+
+    bars = silver(spark, [row for walk in walks.items() for row in series(*walk)])
+    found = tuples(try_crossovers(bars, [Crossover(2, 4)]), "asset", "bars_held")
+    assert dict(found) == {asset: bars_held(prices) for asset, prices in walks.items()}
+
+
 def test_runs_of_equal_closes_reach_over_many_midnights(spark):
     chance = random.Random(2)
     prices = [p for _ in range(60) for p in [chance.choice([1.0, 2.0])] * chance.choice([1, 2, 19])]

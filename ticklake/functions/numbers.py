@@ -46,6 +46,19 @@ def magnitude_band(value: ColumnOrName, bands_per_doubling: int = 32) -> Column:
     return F.coalesce(F.floor(F.signum(value) * above_smallest * bands_per_doubling), F.lit(0))
 
 
+def decimal_places(value: ColumnOrName, places: int) -> Column:
+    """What a value of zero or more prints as after its point, in units of that decimal place.
+
+    `places` is from 4 to 15. Only values with over four places take the slow way through decimals.
+    """
+    value = as_column(value)
+    scaled = F.rint(value * _UNITS_PER_ONE)
+    is_short = (value < _EXACT_BELOW) & (scaled / _UNITS_PER_ONE == value)
+    short = scaled.cast("bigint") % _UNITS_PER_ONE * (10**places // _UNITS_PER_ONE)
+    long = F.round(value.cast(_EXACT) % 1 * 10**places).cast("bigint")
+    return F.when(is_short, short).otherwise(long)
+
+
 def exact_sum(value: ColumnOrName) -> Column:
     """Aggregate: add doubles as the decimals they print as. Finish it with `round_sum`.
 

@@ -6,13 +6,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ticklake.functions.numbers import decimal_places
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.lookback import with_lookback
 from ticklake.operators.running import number_bars
 from ticklake.sources.datasets import read_dataset
 
-# Prices from here on do not fit the decimals, and are summed apart as doubles.
-_OUTSIZED = 1e15
+# Prices count to this many decimal places.
+_PLACES = 12
+
+# Prices from here on would overflow the whole-number sums, and are summed apart as doubles.
+_OUTSIZED = 1e14
 
 
 class Crossover(NamedTuple):
@@ -36,8 +40,8 @@ RULES = (Crossover(5, 20), Crossover(10, 50), Crossover(20, 100))
 def try_crossovers(silver: DataFrame, rules: Sequence[Crossover] = RULES) -> DataFrame:
     """Per asset and rule: how often and how long it held, and what that made of the stake.
 
-    The averages are differences of one running decimal sum. That costs the same for any length,
-    and rounding noise cannot open a position on a flat price.
+    The averages are differences of running sums of whole numbers. That costs the same for any
+    length, and rounding noise cannot open a position on a flat price.
     """
     lengths = sorted({length for rule in rules for length in rule})
 
@@ -63,25 +67,25 @@ def try_crossovers(silver: DataFrame, rules: Sequence[Crossover] = RULES) -> Dat
 
 def _price_sums(series: WindowSpec) -> Column:
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    price = F.col("price")
-    exact = F.when(price < _OUTSIZED, price).otherwise(0).cast("decimal(27, 12)")
-    return F.struct(
-        F.sum(exact).over(so_far).cast("decimal(32, 12)").alias("exact"),
-        F.sum(F.when(price >= _OUTSIZED, price).otherwise(0)).over(so_far).alias("outsized"),
-    )
+    ordinary = F.when(F.col("price") < _OUTSIZED, F.col("price")).otherwise(0)
+    parts = {
+        "whole": F.floor(ordinary),
+        "fraction": decimal_places(ordinary, _PLACES),
+        "outsized": F.col("price") - ordinary,
+    }
+    return F.struct(*(F.sum(part).over(so_far).alias(name) for name, part in parts.items()))
 
 
 def _fast_above_slow(rule: Crossover) -> Column:
-    def verdict(part: str) -> Column:
-        """Which mean is higher in one part of the sums; null if neither."""
+    def lead(part: str) -> Column:
+        """How far the fast mean is above the slow in one part of the sums, times both lengths."""
         fast_sum, slow_sum = (
             F.col("sums")[part] - F.zeroifnull(F.col(f"sums_{n}_ago")[part]) for n in rule
         )
-        fast, slow = fast_sum * rule.slow, slow_sum * rule.fast
-        return F.when(fast != slow, fast > slow)
+        return (fast_sum * rule.slow - slow_sum * rule.fast).cast("double")
 
-    is_above = F.coalesce(verdict("outsized"), verdict("exact"), F.lit(False))
-    return (F.col("bar_no") >= rule.slow) & is_above
+    margin = (lead("outsized") + lead("whole")) * 10**_PLACES + lead("fraction")
+    return (F.col("bar_no") >= rule.slow) & (margin > 0)
 
 
 def _outcome(rule: Crossover) -> Column:

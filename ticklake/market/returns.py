@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import is_finite
+from ticklake.functions.times import MINUTE, slot
 from ticklake.operators.bars import daily_returns
 from ticklake.operators.running import accumulate, running_max, running_product
 from ticklake.sources.datasets import read_dataset
@@ -11,11 +12,14 @@ from ticklake.sources.datasets import read_dataset
 BASE_LEVEL = 100.0
 
 
-def price_paths(steps: DataFrame, base: float = BASE_LEVEL) -> DataFrame:
+def price_paths(
+    steps: DataFrame, base: float = BASE_LEVEL, block_seconds: int = 10 * MINUTE
+) -> DataFrame:
     """Each asset's price after every instant: `base` times one plus each `step_return` so far.
 
     A missing or non-finite return leaves the price alone. After a return of -1 it is zero for
-    good, even if the product overflows elsewhere.
+    good, even if the product overflows elsewhere. Unlike bars, steps may be fractions of a second
+    apart, so a task takes only `block_seconds` of an asset's series at a time.
     """
     factor = 1 + F.when(is_finite("step_return"), F.col("step_return")).otherwise(0)
     instants = (
@@ -24,12 +28,13 @@ def price_paths(steps: DataFrame, base: float = BASE_LEVEL) -> DataFrame:
         .agg(
             F.count("*").alias("n_steps"),
             F.product(factor).alias("factor"),
-            F.bool_or(factor == 0).alias("wipes_out"),
+            F.count_if(factor != 0).alias("n_survived"),
         )
     )
-    totals = {"growth": running_product("factor"), "wiped_out": running_max("wipes_out")}
+    wipes_out = F.col("n_survived") < F.col("n_steps")
+    totals = {"growth": running_product("factor"), "wiped_out": running_max(wipes_out)}
     price = F.when(F.col("wiped_out"), 0.0).otherwise(base * F.col("growth"))
-    paths = accumulate(instants, totals, order=["step_at"])
+    paths = accumulate(instants, totals, order=["step_at"], block=slot("step_at", block_seconds))
     return paths.select("asset", "step_at", "n_steps", price.alias("price"))
 
 

@@ -24,7 +24,7 @@ def clean_bars(silver: DataFrame, *figures: str) -> DataFrame:
     whole seconds, so this leaves an asset at most 86,400 bars a day, however often they came.
     """
     best = F.max(F.struct(business_date().alias("delivered"), *figures))
-    bars = usable_rows(silver, *figures).groupBy("asset", "timestamp").agg(best.alias("best"))
+    bars = usable_rows(silver, *figures).groupBy("timestamp", "asset").agg(best.alias("best"))
     return bars.select("asset", "timestamp", *(f"best.{name}" for name in figures))
 
 

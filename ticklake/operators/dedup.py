@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.operators.partitioning import group_by_hash
+
 # Named sort keys, the most significant first; the row with the lowest keys wins.
 Preference = dict[str, Column]
 
@@ -35,7 +37,7 @@ def keep_one(
     rest = {name: F.col(name) for name in rows.columns if name not in keys and name not in prefer}
     ranked = F.struct(*(key.alias(name) for name, key in (prefer | rest).items()))
     counts = [count_as] if count_as else []
-    survivors = rows.groupBy(*keys).agg(
+    survivors = group_by_hash(rows, *keys).agg(
         F.min(ranked).alias("_survivor"), *(F.count("*").alias(name) for name in counts)
     )
     return survivors.select("_survivor.*", *keys, *counts).select(*rows.columns, *counts)

@@ -1,6 +1,7 @@
-"""Partitioning for steps whose cost Spark cannot see."""
+"""Partitioning and grouping for steps whose cost Spark cannot see."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -12,3 +13,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     n_shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(spark.sparkContext.defaultParallelism, n_shuffle_tasks), *keys)
+
+
+def group_by_hash(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by the keys, led by their hash as the column `_hash`.
+
+    To aggregate structs or text, Spark sorts the rows, and only the first key is quick to compare.
+    A ticker or a minute ties on most rows of a task, whereas a hash ties on copies alone.
+    """
+    return rows.groupBy(F.hash(*keys).alias("_hash"), *keys)

@@ -38,6 +38,7 @@ def bring_up_to_date(lake: Lake, days: Collection[date], days_per_step: int = 31
 
     Work is committed every `days_per_step` dates, so a stop costs at most one step.
     """
+    lake.recover()
     silver, gold = silver_stage(lake), gold_stage(lake)
     good_silver = silver.up_to_date(days)
     stale = sorted(set(days) - gold.up_to_date(good_silver))

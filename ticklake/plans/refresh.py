@@ -47,17 +47,17 @@ def refresh_silver(
     lake: Lake, first: DateArgument, last: DateArgument | None = None, reproducible: bool = True
 ) -> RunReport:
     """Replace the dates' silver with the deduplicated, typed records of all their snapshots."""
-    return _run([silver_stage(lake, reproducible)], date_range(first, last))
+    return _run(lake, [silver_stage(lake, reproducible)], date_range(first, last))
 
 
 def refresh_gold(lake: Lake, first: DateArgument, last: DateArgument | None = None) -> RunReport:
     """Replace the dates' gold with the daily metrics of their stored silver."""
-    return _run([gold_stage(lake)], date_range(first, last))
+    return _run(lake, [gold_stage(lake)], date_range(first, last))
 
 
 def rebuild(lake: Lake, first: DateArgument, last: DateArgument | None = None) -> RunReport:
     """Refresh silver and then gold: the rerun of a date, or the backfill of a range."""
-    return _run([silver_stage(lake), gold_stage(lake)], date_range(first, last))
+    return _run(lake, [silver_stage(lake), gold_stage(lake)], date_range(first, last))
 
 
 def ingest(
@@ -87,7 +87,8 @@ def days_without_input(requested: list[date], found: list[date]) -> list[date]:
     return missing
 
 
-def _run(stages: list[Stage], requested: list[date]) -> RunReport:
+def _run(lake: Lake, stages: list[Stage], requested: list[date]) -> RunReport:
+    lake.recover()
     days, rows_written = requested, {}
     for stage in stages:
         days = days_with_input(stage, days)

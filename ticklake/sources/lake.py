@@ -30,3 +30,8 @@ class Lake:
     def temporary(cls, spark: SparkSession) -> Lake:
         """An empty lake in the shared folder, which lasts as long as the Spark application."""
         return cls.under(spark, workspace(spark).uri)
+
+    def recover(self) -> None:
+        """Finish any compaction or merge that stopped midway, so that no job reads half a date."""
+        self.silver.recover()
+        self.gold.recover()

@@ -80,7 +80,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     uri = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not uri:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ticklake-"))
         uri = context.getCheckpointDir()
