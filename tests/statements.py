@@ -9,6 +9,7 @@ from ticklake.streaming import sql as streaming_sql
 STATEMENTS = {
     plans.bar_revision_history: plans_sql.REVISIONS,
     plans.bronze_land: plans_sql.LANDED_FEED,
+    plans.bronze_repair: plans_sql.MENDED_RECORDS,
     plans.daily_metrics: plans_sql.GOLD_OF_TICKS,
     plans.dedup_latest_snapshot: plans_sql.LATEST_VERSIONS,
     plans.dedup_ticks: plans_sql.SURVIVING_RECORDS,
@@ -27,11 +28,15 @@ STATEMENTS = {
     plans.silver_to_gold: plans_sql.GOLD_OF_SILVER,
     plans.silver_upsert: plans_sql.SILVER_AFTER_MERGE,
     plans.single_day_rerun: plans_sql.GOLD_AFTER_RERUN,
+    plans.snapshot_changes: plans_sql.SNAPSHOT_CHANGES,
+    quality.asset_directory: quality_sql.ASSET_LIVES,
     quality.bronze_column_profile: quality_sql.FIGURE_PROFILE,
     quality.bronze_quarantine: quality_sql.REJECTED_RECORDS,
     quality.business_date_parts: quality_sql.CHECKED_REQUESTS,
+    quality.delivery_health: quality_sql.DAY_VERDICTS,
     quality.delivery_lateness: quality_sql.LATENESS,
     quality.duplicate_conflicts: quality_sql.CONFLICTING_COPIES,
+    quality.duplicate_sensitivity: quality_sql.METRIC_BOUNDS,
     quality.feed_retry_changes: quality_sql.RETRY_CHANGES,
     quality.landed_row_count: quality_sql.DELIVERY_COUNTS,
     quality.layer_reconciliation: quality_sql.RECONCILIATION,
@@ -42,6 +47,8 @@ STATEMENTS = {
     quality.ohlc_check: quality_sql.OHLC_FLAGS,
     quality.price_continuity_breaks: quality_sql.BROKEN_PATHS,
     quality.price_outliers: quality_sql.SPIKES,
+    quality.run_input_audit: quality_sql.INPUT_PER_RUN,
+    quality.snapshot_completeness: quality_sql.GRID_COMPLETENESS,
     quality.stale_price_runs: quality_sql.FROZEN_STRETCHES,
     quality.ticker_list_audit: quality_sql.TICKER_AUDIT,
     quality.timestamp_defects: quality_sql.TIME_DEFECTS,

@@ -8,6 +8,18 @@ from tests.builders import DAY_1, DAY_2, at, deliver_file, delivered, feed, fetc
 from tests.compare import tuples
 from ticklake.catalog import QUERIES
 from ticklake.cli import main
+from ticklake.functions.dates import day_folder
+
+
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Runs a command that has to succeed, and returns its report; `{lake}` is the test's folder."""
+
+    def run_command(command: str) -> dict | None:
+        assert main([word.format(lake=tmp_path) for word in command.split()], spark) == 0
+        return json.loads(capsys.readouterr().out or "null")
+
+    return run_command
 
 
 @pytest.mark.parametrize(
@@ -19,7 +31,13 @@ from ticklake.cli import main
         "rebuild 2026-03-08 2026-03-07 --lake {lake}",
         "rebuild 2026-03-07 --bronze {lake}",
         "silver 2026-03-07 --lake {lake}",
+        "salvage 2026-03-07 --lake {lake} --output {lake}/rescued",
+        "watch candles --lake {lake} --checkpoint {lake}/progress",
         "query no_such_query {lake}",
+        "query ohlc_check",
+        "query ohlc_check {lake} --date 2026-03-07",
+        "query ohlc_check --lake {lake} --until 2026-03-07",
+        "query minute_grid --lake {lake}",
     ],
 )
 def test_bad_arguments_and_missing_input_exit_with_status_one(spark, tmp_path, command):
@@ -27,32 +45,64 @@ def test_bad_arguments_and_missing_input_exit_with_status_one(spark, tmp_path, c
     assert not list(tmp_path.iterdir())
 
 
-def test_jobs_print_their_report_and_leave_the_session_running(spark, lake, tmp_path, capsys):
-    source = str(tmp_path / "feed")
-    feed(spark, delivered(DAY_1, [fetched("AAA", at(0))] * 2)).write.parquet(source)
+def test_jobs_print_their_report_and_leave_the_session_running(spark, lake, tmp_path, run):
+    feed(spark, delivered(DAY_1, [fetched("AAA", at(0))] * 2)).write.parquet(str(tmp_path / "feed"))
+    both_days = "2026-03-07 2026-03-08 --lake {lake}"
 
-    def report(command: str, *options: str) -> dict:
-        assert main([command, str(DAY_1), str(DAY_2), "--lake", str(tmp_path), *options], spark) == 0
-        return json.loads(capsys.readouterr().out)
-
-    assert report("ingest", "--feed", source) == {
+    assert run("ingest --feed {lake}/feed " + both_days) == {
         "days": ["2026-03-07"],
         "missing_days": ["2026-03-08"],
         "rows_written": {"bronze": 2, "silver": 1, "gold": 1},
     }
-    assert report("gold")["rows_written"] == {"gold": 1}
-    assert report("compact")["days"] == report("catch-up")["days"] == []
+    assert run(f"gold {both_days}")["rows_written"] == {"gold": 1}
+    assert run(f"compact {both_days}")["days"] == run(f"catch-up {both_days}")["days"] == []
     assert tuples(lake.gold.read(), "asset") == [("AAA",)]
 
 
-def test_following_carries_a_snapshot_through_to_gold(spark, lake, tmp_path):
+def test_a_dates_bronze_is_merged_screened_and_salvaged(lake, tmp_path, run):
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 2.0)], "20260308T120000")
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 1.0)], "20260308T100000")
+    deliver_file(tmp_path, DAY_2, [record("NOT ASKED FOR", at(0))])
+    # The damage is made up for the test: an array that ends after its first record.
+    cut_off = tmp_path / "bronze" / day_folder(DAY_1) / "snapshot_cut_off.json"
+    cut_off.write_text(json.dumps([record("BBB", at(0))])[:-1])
+    one_day, report = " 2026-03-07 --lake {lake}", {"days": ["2026-03-07"]}
+
+    assert run("upsert" + one_day) == report
+    assert tuples(lake.silver.read(), "asset", "price") == [("AAA", 2.0)]
+    assert run("screen --output {lake}/a" + one_day) == report | {"accepted": 2, "rejected": 1}
+    assert run("salvage --output {lake}/b" + one_day) == report | {"records": 3, "damaged_files": 1}
+
+
+def test_following_carries_a_snapshot_through_to_gold(lake, tmp_path, run):
     deliver_file(tmp_path, DAY_1, [record("AAA", at(minute)) for minute in (0, 0, 1)])
-    for layer in ("silver", "gold"):
-        checkpoint = str(tmp_path / "checkpoints" / layer)
-        assert main(["follow", layer, "--lake", str(tmp_path), "--checkpoint", checkpoint], spark) == 0
+    run("follow silver --lake {lake} --checkpoint {lake}/progress/silver")
+    run("follow gold --lake {lake} --checkpoint {lake}/progress/gold")
     assert tuples(lake.gold.read(), "asset", "total_ticks_processed", "day") == [("AAA", 2, "07")]
 
 
+def test_watching_bronze_gives_candles_of_the_latest_snapshot(spark, tmp_path, run):
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 2.0)], "20260308T120000")
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 9.0)], "20260308T100000")
+    run("watch candles --lake {lake} --output {lake}/hours --checkpoint {lake}/progress")
+    assert tuples(spark.read.parquet(f"{tmp_path}/hours/candles"), "max_price") == [(2.0,)]
+
+
+def test_watching_the_feed_gives_the_latest_prices(spark, tmp_path, run):
+    bars = [fetched("AAA", at(1), 2.0), fetched("AAA", at(0), 1.0)]
+    feed(spark, delivered(DAY_1, bars)).write.parquet(str(tmp_path / "feed"))
+    run("watch-feed prices --feed {lake}/feed --output {lake}/prices --checkpoint {lake}/progress")
+    assert tuples(spark.read.parquet(f"{tmp_path}/prices"), "asset", "price") == [("AAA", 2.0)]
+
+
+def test_a_named_query_reads_a_date_of_the_lake(spark, tmp_path, run):
+    for day in (DAY_1, DAY_2):
+        deliver_file(tmp_path, day, [record("AAA", at(0))] * 2)
+    run("query landed_row_count --lake {lake} --date 2026-03-08 --output {lake}/counts")
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    assert tuples(counts, "business_date", "n_rows", "n_new") == [(DAY_2, 2, 1)]
+
+
 def test_a_named_query_writes_its_result(spark, data_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "business_date_parts", data_dir, "--output", output], spark) == 0

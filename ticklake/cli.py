@@ -1,32 +1,22 @@
 """Build and maintain a lake of market price bars, or run a named query."""
 
-import argparse
 import json
 import logging
+from argparse import ArgumentError, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from ticklake import commands
 from ticklake.catalog import QUERIES, purpose
 from ticklake.functions.dates import date_range
-from ticklake.plans.compaction import compact_silver
 from ticklake.plans.recovery import catch_up
-from ticklake.plans.refresh import (
-    MissingDayError,
-    RunReport,
-    ingest,
-    rebuild,
-    refresh_gold,
-    refresh_silver,
-)
+from ticklake.plans.refresh import MissingDayError, rebuild, refresh_gold, refresh_silver
 from ticklake.session import build_session
-from ticklake.sources.datasets import SCHEMAS
-from ticklake.sources.lake import LAYERS, Lake
+from ticklake.sources.datasets import MissingTableError
+from ticklake.sources.lake import LAYERS
 from ticklake.sources.object_store import ObjectStore
-from ticklake.sources.storage import Location
-from ticklake.streaming.layers import GoldUpdater, SilverAppender
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +37,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("ticklake").setLevel(logging.INFO)
     try:
         options = _parse(argv)
-    except (argparse.ArgumentError, ValueError) as error:
+    except (ArgumentError, ValueError) as error:
         log.error("%s (see --help)", error)
         return 1
     if options.command == "list":
@@ -56,71 +46,36 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     session = spark or build_session(f"ticklake {options.command}")
     try:
-        options.run(session, options)
-    except MissingDayError as error:
+        report = options.run(session, options)
+    except (MissingDayError, MissingTableError) as error:
         log.error("%s", error)
         return 1
     finally:
         if spark is None:
             session.stop()
+    if report:
+        print(json.dumps(report, default=str))
     return 0
 
 
-def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+def _parse(argv: Sequence[str] | None) -> Namespace:
     """Read the arguments, and check all that can be checked before Spark starts."""
-    options = _parser().parse_args(argv)
-    if "first" in options:
+    options = _parser().parse_args(argv, Namespace(first=None, last=None, days=None, layers=None))
+    if "lake" not in options or _reads_only_a_data_folder(options):
+        return options
+    options.layers = [_layer_uri(options, layer) for layer in LAYERS]
+    options.store = options.endpoint and ObjectStore.from_environment(options.endpoint)
+    if (options.first, options.last) != (None, None):
         options.days = date_range(options.first, options.last)
-    if "lake" in options:
-        options.layers = [_layer_uri(options, layer) for layer in LAYERS]
-        options.store = options.endpoint and ObjectStore.from_environment(options.endpoint)
     return options
 
 
-def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--lake", metavar="URI", help="the folder that holds bronze, silver and gold")
-    for layer in LAYERS:
-        lake.add_argument(f"--{layer}", metavar="URI", help=f"{layer}, if not in that folder")
-    lake.add_argument(
-        "--endpoint",
-        metavar="URL",
-        help="an S3-compatible store; its keys are AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY",
-    )
-    dates = argparse.ArgumentParser(add_help=False)
-    dates.add_argument("first", metavar="DATE", help="the business date, as YYYY-MM-DD")
-    dates.add_argument("last", metavar="LAST_DATE", nargs="?", help="the last date of a range")
-
-    parser = argparse.ArgumentParser("ticklake", description=__doc__, exit_on_error=False)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, run: Callable | None, summary: str, *parents) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(
-            name, parents=parents, help=summary, description=summary, exit_on_error=False
-        )
-        subparser.set_defaults(run=run)
-        return subparser
-
-    fetch = command("ingest", _ingest, "land fetched bars, then rebuild their dates", dates, lake)
-    fetch.add_argument("--feed", metavar="URI", required=True, help="fetched bars, as Parquet")
-    for name, (job, summary) in _DAILY_JOBS.items():
-        command(name, partial(_daily_job, job), summary, dates, lake)
-    command("compact", _compact, "merge the dates' small silver files", dates, lake)
+def _reads_only_a_data_folder(options: Namespace) -> bool:
+    about_a_lake = (getattr(options, name) for name in ("lake", *LAYERS, "first", "last"))
+    return options.command == "query" and bool(options.data_dir) and not any(about_a_lake)
 
-    follow = command("follow", _follow, "keep a layer current from the one before it", lake)
-    follow.add_argument("layer", choices=("silver", "gold"))
-    follow.add_argument("--checkpoint", metavar="URI", required=True, help="the saved progress")
-    follow.add_argument("--every", help="an interval such as '1 minute'; else stop when caught up")
 
-    command("list", None, "show the named queries")
-    query = command("query", _query, "run a named query over a folder of input tables")
-    query.add_argument("name", metavar="NAME", choices=sorted(QUERIES))
-    query.add_argument("data_dir", metavar="DATA_DIR")
-    query.add_argument("--output", metavar="URI", help="a new folder for the result, as Parquet")
-    return parser
-
-
-def _layer_uri(options: argparse.Namespace, layer: str) -> str:
+def _layer_uri(options: Namespace, layer: str) -> str:
     if uri := getattr(options, layer):
         return uri
     if not options.lake:
@@ -128,44 +83,75 @@ def _layer_uri(options: argparse.Namespace, layer: str) -> str:
     return f"{options.lake.rstrip('/')}/{layer}"
 
 
-def _open_lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
-    if options.store:
-        return options.store.lake(spark, *options.layers)
-    return Lake(spark, *options.layers)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("ticklake", description=__doc__, exit_on_error=False)
+    subparsers = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable | None, summary: str, *groups: Callable) -> ArgumentParser:
+        added = subparsers.add_parser(name, help=summary, description=summary, exit_on_error=False)
+        added.set_defaults(run=run)
+        for add_arguments in groups:
+            add_arguments(added)
+        return added
 
+    def batch(name: str, run: Callable, summary: str, *groups: Callable) -> None:
+        command(name, run, summary, _dates, _lake, *groups)
 
-def _print_report(report: dict) -> None:
-    print(json.dumps(report, default=str))
+    def stream(name: str, run: Callable, jobs: dict, summary: str, *groups: Callable) -> None:
+        command(name, run, summary, *groups, _progress).add_argument("job", choices=jobs)
 
+    batch("ingest", commands.run_ingest, "land fetched bars, then rebuild their dates", _feed)
+    for name, (job, summary) in _DAILY_JOBS.items():
+        batch(name, partial(commands.run_daily_job, job), summary)
+    batch("compact", commands.run_compact, "merge the dates' small silver files")
+    batch("upsert", commands.run_upsert, "merge the dates' latest bronze bars into silver")
+    batch("screen", commands.run_screen, "sort bronze records into sound and rejected", _output)
+    batch("salvage", commands.run_salvage, "rescue the records of damaged snapshots", _output)
+
+    summary = "keep a layer current from the one before it"
+    stream("follow", commands.run_follow, commands.LAYER_STREAMS, summary, _lake)
+    summary = "keep a table current from the lake's arriving files"
+    stream("watch", commands.run_watch, commands.LAKE_STREAMS, summary, _lake, _output)
+    summary = "keep a table current from the feed's arriving files"
+    stream("watch-feed", commands.run_watch_feed, commands.FEED_STREAMS, summary, _feed, _output)
 
-def _daily_job(
-    job: Callable[..., RunReport], spark: SparkSession, options: argparse.Namespace
-) -> None:
-    _print_report(asdict(job(_open_lake(spark, options), options.first, options.last)))
+    command("list", None, "show the named queries")
+    command("query", commands.run_query, "run a named query on tables or on a lake", _query, _lake)
+    return parser
+
+
+def _dates(parser: ArgumentParser) -> None:
+    parser.add_argument("first", metavar="DATE", help="the business date, as YYYY-MM-DD")
+    parser.add_argument("last", metavar="LAST_DATE", nargs="?", help="the last date of a range")
+
+
+def _lake(parser: ArgumentParser) -> None:
+    parser.add_argument("--lake", metavar="URI", help="the folder that holds the three layers")
+    for layer in LAYERS:
+        parser.add_argument(f"--{layer}", metavar="URI", help=f"{layer}, if not in that folder")
+    parser.add_argument(
+        "--endpoint",
+        metavar="URL",
+        help="an S3-compatible store; its keys are AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY",
+    )
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = _open_lake(spark, options)
-    feed = spark.read.schema(SCHEMAS["feed_bars"]).parquet(options.feed)
-    _print_report(asdict(ingest(lake, options.first, options.last, feed=feed)))
+def _feed(parser: ArgumentParser) -> None:
+    parser.add_argument("--feed", metavar="URI", required=True, help="fetched bars, as Parquet")
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    _print_report({"days": compact_silver(_open_lake(spark, options), options.days).days})
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", metavar="URI", required=True, help="the job's own folder")
 
 
-def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = _open_lake(spark, options)
-    if options.layer == "silver":
-        job, stream = SilverAppender(lake), lake.bronze.stream()
-    else:
-        job, stream = GoldUpdater(lake), lake.silver.stream()
-    job.start(stream, Location(spark, options.checkpoint), options.every).awaitTermination()
+def _progress(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", metavar="URI", required=True, help="the saved progress")
+    parser.add_argument("--every", help="an interval such as '1 minute'; else stop when caught up")
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+def _query(parser: ArgumentParser) -> None:
+    parser.add_argument("name", metavar="NAME", choices=sorted(QUERIES))
+    parser.add_argument("data_dir", metavar="DATA_DIR", nargs="?", help="a folder of input tables")
+    parser.add_argument("--date", dest="first", help="read only this business date of the lake")
+    parser.add_argument("--until", dest="last", help="and the dates after it, up to this one")
+    parser.add_argument("--output", metavar="URI", help="a new folder for the result, as Parquet")

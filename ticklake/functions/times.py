@@ -38,6 +38,12 @@ def snapshot_name(taken_at: ColumnOrName) -> Column:
     return F.translate(format_bar_time(taken_at), " -:", "T")
 
 
+def snapshot_time(name: ColumnOrName) -> Column:
+    """The instant with which a snapshot's name begins, or null if it is named otherwise."""
+    compact = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d).*"
+    return parse_bar_time(F.regexp_replace(name, compact, "$1-$2-$3 $4:$5:$6"))
+
+
 def slot(time: ColumnOrName, seconds: int | Column) -> Column:
     """The number of the slot of that width which holds the instant, counted from 1970."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -1,4 +1,4 @@
-"""Statistics of prices and volumes. The names below are queries of (spark, data_dir)."""
+"""Statistics of prices and volumes. The names below are queries of (spark, inputs)."""
 
 from ticklake.market.backtest import crossover_backtest
 from ticklake.market.comovement import comovement_groups, correlated_asset_pairs

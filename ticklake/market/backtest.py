@@ -10,7 +10,7 @@ from ticklake.functions.numbers import decimal_places
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.lookback import with_lookback
 from ticklake.operators.running import number_bars
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 # Prices count to this many decimal places.
 _PLACES = 12
@@ -100,6 +100,6 @@ def _outcome(rule: Crossover) -> Column:
     )
 
 
-def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossover_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How three crossover rules would have fared on each asset, beside buying and holding."""
-    return try_crossovers(read_dataset(spark, data_dir, "silver_bars"))
+    return try_crossovers(read_dataset(spark, inputs, "silver_bars"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticklake.operators.bars import daily_returns
 from ticklake.operators.components import component_roots
 from ticklake.operators.correlation import CorrelationSearch, return_series
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import materialise
 
 CLOSE_LINKS = CorrelationSearch(min_days=20, min_correlation=0.8)
@@ -41,11 +41,11 @@ def linked_groups(silver: DataFrame, search: CorrelationSearch = CLOSE_LINKS) ->
     )
 
 
-def correlated_asset_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlated_asset_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The pairs of assets in `silver_bars` whose daily returns correlate by 0.8 or more."""
-    return linked_pairs(read_dataset(spark, data_dir, "silver_bars"))
+    return linked_pairs(read_dataset(spark, inputs, "silver_bars"))
 
 
-def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def comovement_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The groups of assets in `silver_bars` that are linked by highly correlated returns."""
-    return linked_groups(read_dataset(spark, data_dir, "silver_bars"))
+    return linked_groups(read_dataset(spark, inputs, "silver_bars"))

@@ -7,7 +7,7 @@ from ticklake.operators.bars import clean_bars
 from ticklake.operators.lookback import with_lookback
 from ticklake.operators.running import number_bars, with_previous_price
 from ticklake.operators.smoothing import Smoothing, moving_average, smooth
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 
 def price_bands(silver: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
@@ -81,16 +81,16 @@ def relative_strength(silver: DataFrame, period: int = 14) -> DataFrame:
     )
 
 
-def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_price_bands(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every bar's 20-bar moving average, with bands two standard deviations either side."""
-    return price_bands(read_dataset(spark, data_dir, "silver_bars"))
+    return price_bands(read_dataset(spark, inputs, "silver_bars"))
 
 
-def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
+def ema_macd(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every bar's 12-bar and 26-bar exponential averages, MACD and its 9-bar signal line."""
-    return macd(read_dataset(spark, data_dir, "silver_bars"))
+    return macd(read_dataset(spark, inputs, "silver_bars"))
 
 
-def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_strength_index(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The 14-bar relative strength index of every asset in `silver_bars`."""
-    return relative_strength(read_dataset(spark, data_dir, "silver_bars"))
+    return relative_strength(read_dataset(spark, inputs, "silver_bars"))

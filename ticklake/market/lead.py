@@ -7,7 +7,7 @@ from ticklake.functions.numbers import varies
 from ticklake.functions.times import MINUTE
 from ticklake.operators.asof import quotes_as_of
 from ticklake.operators.bars import clean_bars, daily_returns
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 LEAD_ASSET = "XQOR"
 
@@ -48,11 +48,13 @@ def betas(silver: DataFrame, lead: str, min_days: int = 10) -> DataFrame:
     )
 
 
-def lead_asset_cross_rates(spark: SparkSession, data_dir: str, lead: str = LEAD_ASSET) -> DataFrame:
+def lead_asset_cross_rates(
+    spark: SparkSession, inputs: Inputs, lead: str = LEAD_ASSET
+) -> DataFrame:
     """Every bar of `silver_bars` priced in the lead asset as of that moment."""
-    return cross_rates(read_dataset(spark, data_dir, "silver_bars"), lead)
+    return cross_rates(read_dataset(spark, inputs, "silver_bars"), lead)
 
 
-def lead_asset_beta(spark: SparkSession, data_dir: str, lead: str = LEAD_ASSET) -> DataFrame:
+def lead_asset_beta(spark: SparkSession, inputs: Inputs, lead: str = LEAD_ASSET) -> DataFrame:
     """How strongly each asset of `silver_bars` follows the lead asset from day to day."""
-    return betas(read_dataset(spark, data_dir, "silver_bars"), lead)
+    return betas(read_dataset(spark, inputs, "silver_bars"), lead)

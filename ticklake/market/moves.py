@@ -16,7 +16,7 @@ from ticklake.operators.bars import clean_bars
 from ticklake.operators.chunks import map_chunks, pack, relay
 from ticklake.operators.lookback import CHUNK_BARS
 from ticklake.operators.running import number_bars
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import materialise
 
 _OPENINGS = "price array<double>, last_anchor array<double>, n_events array<bigint>"
@@ -109,6 +109,6 @@ def significant_moves(
     )
 
 
-def price_move_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_move_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each series of `silver_bars` thinned to one event per move of 1%."""
-    return significant_moves(read_dataset(spark, data_dir, "silver_bars"))
+    return significant_moves(read_dataset(spark, inputs, "silver_bars"))

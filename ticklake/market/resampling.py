@@ -10,7 +10,7 @@ from ticklake.functions.times import MINUTE, MINUTES_PER_DAY, floor_time, shift_
 from ticklake.operators.bars import clean_bars, closes_per
 from ticklake.operators.running import accumulate, running_sum, with_next_time
 from ticklake.schemas import VOLUME_PLACES
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 
 def candles(silver: DataFrame, widths: Sequence[int] = (5, 15, 60, 1440)) -> DataFrame:
@@ -81,16 +81,16 @@ def by_volume(silver: DataFrame, bucket_volume: int = 1_000_000) -> DataFrame:
     )
 
 
-def resampled_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def resampled_candles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """`silver_bars` as 5-minute, 15-minute, hourly and daily candles."""
-    return candles(read_dataset(spark, data_dir, "silver_bars"))
+    return candles(read_dataset(spark, inputs, "silver_bars"))
 
 
-def filled_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_minute_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The closes of `silver_bars` on the minute grid, carried over gaps of up to 15 minutes."""
-    return fill_minutes(read_dataset(spark, data_dir, "silver_bars"))
+    return fill_minutes(read_dataset(spark, inputs, "silver_bars"))
 
 
-def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_bars(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """`silver_bars` resampled to one bar per million traded, instead of by the clock."""
-    return by_volume(read_dataset(spark, data_dir, "silver_bars"))
+    return by_volume(read_dataset(spark, inputs, "silver_bars"))

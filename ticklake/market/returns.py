@@ -7,7 +7,7 @@ from ticklake.functions.numbers import is_finite
 from ticklake.functions.times import MINUTE, slot
 from ticklake.operators.bars import daily_returns
 from ticklake.operators.running import accumulate, running_max, running_product
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 BASE_LEVEL = 100.0
 
@@ -67,16 +67,16 @@ def top_movers(silver: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
-def compound_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def compound_returns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A price path from 100 for each asset of `step_returns`, a source that gives no prices."""
-    return price_paths(read_dataset(spark, data_dir, "step_returns"))
+    return price_paths(read_dataset(spark, inputs, "step_returns"))
 
 
-def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_index(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """An equal-weighted index of the assets in `silver_bars`."""
-    return equal_weight_index(read_dataset(spark, data_dir, "silver_bars"))
+    return equal_weight_index(read_dataset(spark, inputs, "silver_bars"))
 
 
-def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_movers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each day's five biggest gainers and losers in `silver_bars`, close to close."""
-    return top_movers(read_dataset(spark, data_dir, "silver_bars"))
+    return top_movers(read_dataset(spark, inputs, "silver_bars"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.times import utc_date
 from ticklake.operators.bars import clean_bars, daily_returns
 from ticklake.operators.running import accumulate, running_max
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 
 def daily_volatility(silver: DataFrame) -> DataFrame:
@@ -78,16 +78,16 @@ def tail_losses(silver: DataFrame, confidence: int = 95, min_returns: int = 20)
     )
 
 
-def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_volatility(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's daily volatility in `silver_bars`, not annualised."""
-    return daily_volatility(read_dataset(spark, data_dir, "silver_bars"))
+    return daily_volatility(read_dataset(spark, inputs, "silver_bars"))
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's largest drawdown in `silver_bars`, with its peak, trough and recovery."""
-    return deepest_falls(read_dataset(spark, data_dir, "silver_bars"))
+    return deepest_falls(read_dataset(spark, inputs, "silver_bars"))
 
 
-def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_at_risk(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's historical one-day 95% value at risk and expected shortfall."""
-    return tail_losses(read_dataset(spark, data_dir, "silver_bars"))
+    return tail_losses(read_dataset(spark, inputs, "silver_bars"))

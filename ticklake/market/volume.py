@@ -8,7 +8,7 @@ from ticklake.functions.times import DAY, floor_time, shift_time, slot, utc_date
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.medians import median_of_ranked, ranked_values
 from ticklake.operators.running import accumulate, running_count, running_sum
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 
 def weighted_prices(silver: DataFrame) -> DataFrame:
@@ -107,21 +107,21 @@ def hourly_profile(silver: DataFrame) -> DataFrame:
     return hours.withColumn("volume_share", F.try_divide("total_volume", all_hours))
 
 
-def daily_vwap_twap(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_vwap_twap(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Volume-weighted and time-weighted daily prices, to set beside gold's unweighted mean."""
-    return weighted_prices(read_dataset(spark, data_dir, "silver_bars"))
+    return weighted_prices(read_dataset(spark, inputs, "silver_bars"))
 
 
-def daily_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_market_share(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How concentrated each day's turnover in `silver_bars` is."""
-    return turnover_shares(read_dataset(spark, data_dir, "silver_bars"))
+    return turnover_shares(read_dataset(spark, inputs, "silver_bars"))
 
 
-def rolling_24h_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_24h_volume(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The true 24-hour volume, high and low at every bar; a delivered volume covers one bar."""
-    return trailing(read_dataset(spark, data_dir, "silver_bars"))
+    return trailing(read_dataset(spark, inputs, "silver_bars"))
 
 
-def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def intraday_volume_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """At which hours of the day each asset of `silver_bars` trades most."""
-    return hourly_profile(read_dataset(spark, data_dir, "silver_bars"))
+    return hourly_profile(read_dataset(spark, inputs, "silver_bars"))

@@ -1,4 +1,4 @@
-"""Models learnt from the bars. The names below are queries of (spark, data_dir)."""
+"""Models learnt from the bars. The names below are queries of (spark, inputs)."""
 
 from ticklake.models.anomalies import bar_anomaly_scores
 from ticklake.models.clusters import asset_behaviour_clusters

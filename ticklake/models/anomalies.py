@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.times import MINUTE
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.running import with_previous_price
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import materialise
 
 TRAITS = ("return", "range", "volume")
@@ -82,6 +82,6 @@ def find_anomalies(silver: DataFrame) -> DataFrame:
     return score_bars(traits, materialise(learn_profiles(traits)))
 
 
-def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How unusual each bar of `silver_bars` is in return, range and volume."""
-    return find_anomalies(read_dataset(spark, data_dir, "silver_bars"))
+    return find_anomalies(read_dataset(spark, inputs, "silver_bars"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import is_positive, varies
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import materialise
 
 TRAITS = ("mean_log_volume", "mean_range")
@@ -76,6 +76,6 @@ def _best_fit(points: DataFrame, k: int, total_variance: float) -> KMeansModel:
     return fits[min(fits)]
 
 
-def asset_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_behaviour_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The assets of `silver_bars` in four clusters, from pegged to speculative."""
-    return cluster_assets(read_dataset(spark, data_dir, "silver_bars"))
+    return cluster_assets(read_dataset(spark, inputs, "silver_bars"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators.bars import daily_returns
 from ticklake.operators.correlation import as_matrix, return_series, varying
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import no_rows
 
 LOADINGS = "asset string, factor int, loading double, explained_share double"
@@ -78,6 +78,6 @@ def _gram_matrix(series: DataFrame, calendar: np.ndarray) -> np.ndarray:
     return gram
 
 
-def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_factors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The three main factors of the daily returns in `silver_bars`, and each asset's loadings."""
-    return factor_loadings(read_dataset(spark, data_dir, "silver_bars"))
+    return factor_loadings(read_dataset(spark, inputs, "silver_bars"))

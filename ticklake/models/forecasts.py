@@ -21,7 +21,7 @@ from ticklake.functions.times import DAY, HOUR, MINUTE, shift_time, utc_date
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.lookback import with_lookback
 from ticklake.operators.running import number_bars
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import materialise
 
 log = logging.getLogger(__name__)
@@ -137,12 +137,12 @@ def _fit_linear_term(estimator: LinearRegression | LogisticRegression, cases: Da
 
 
 def next_bar_volume_forecast(
-    spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF
+    spark: SparkSession, inputs: Inputs, cut_off: str = CUT_OFF
 ) -> DataFrame:
     """Each later bar's log volume in `silver_bars`, beside its forecast and the naive baseline."""
-    return forecast_volume(read_dataset(spark, data_dir, "silver_bars"), cut_off).predictions
+    return forecast_volume(read_dataset(spark, inputs, "silver_bars"), cut_off).predictions
 
 
-def next_bar_direction(spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF) -> DataFrame:
+def next_bar_direction(spark: SparkSession, inputs: Inputs, cut_off: str = CUT_OFF) -> DataFrame:
     """Each later move in `silver_bars`, beside the chance that the model gave it of being up."""
-    return forecast_direction(read_dataset(spark, data_dir, "silver_bars"), cut_off).predictions
+    return forecast_direction(read_dataset(spark, inputs, "silver_bars"), cut_off).predictions

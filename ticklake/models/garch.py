@@ -19,7 +19,7 @@ from ticklake.operators.chunks import map_chunks, pack, relay
 from ticklake.operators.partitioning import spread
 from ticklake.operators.running import with_previous_price
 from ticklake.schemas import column_names
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import materialise
 
 CHUNK_BARS = 32_768
@@ -155,6 +155,6 @@ def _close_in(
     return fit, _Grid(around(grid.betas, row), around(grid.shares, column))
 
 
-def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def garch_volatility(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A GARCH(1,1) model of every asset in `silver_bars`, and its next bar's volatility."""
-    return fit_garch(read_dataset(spark, data_dir, "silver_bars"))
+    return fit_garch(read_dataset(spark, inputs, "silver_bars"))

@@ -22,6 +22,14 @@ def day_parts(day: str) -> str:
         strftime({day}, '%d') AS "day\""""
 
 
+def normalised(ticker: str) -> str:
+    """A ticker without surrounding spaces, and with its Latin letters as A to Z."""
+    return f"""translate(trim({ticker}, ' '),
+        'ＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺ'
+        || 'ａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ' || 'abcdefghijklmnopqrstuvwxyz',
+        repeat('ABCDEFGHIJKLMNOPQRSTUVWXYZ', 3))"""
+
+
 def positive(*figures: str) -> str:
     """Whether all the figures are finite and above zero."""
     return " AND ".join(f"isfinite({figure}) AND {figure} > 0" for figure in figures)

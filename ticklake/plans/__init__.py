@@ -1,9 +1,14 @@
-"""Jobs that build and maintain the lake. The names below are queries of (spark, data_dir)."""
+"""Jobs that build and maintain the lake. The names below are queries of (spark, inputs)."""
 
 from ticklake.plans.backlog import requested_runs
 from ticklake.plans.compaction import silver_compaction
 from ticklake.plans.corrections import silver_refile_by_bar_date, silver_upsert
-from ticklake.plans.history import bar_revision_history, dedup_latest_snapshot, gold_restatements
+from ticklake.plans.history import (
+    bar_revision_history,
+    dedup_latest_snapshot,
+    gold_restatements,
+    snapshot_changes,
+)
 from ticklake.plans.landing import bronze_day_snapshots, bronze_json_scan, bronze_land, format_ticks
 from ticklake.plans.preview import gold_reload_preview
 from ticklake.plans.recovery import late_snapshot_refresh, resume_after_stop
@@ -17,6 +22,7 @@ from ticklake.plans.refresh import (
     single_day_rerun,
     snapshot_files_to_silver,
 )
+from ticklake.plans.repair import bronze_repair
 from ticklake.plans.salvage import snapshot_salvage
 from ticklake.plans.summaries import daily_metrics, dedup_ticks, gold_period_rollup
 
@@ -25,6 +31,7 @@ __all__ = [
     "bronze_day_snapshots",
     "bronze_json_scan",
     "bronze_land",
+    "bronze_repair",
     "bronze_to_silver",
     "daily_metrics",
     "dedup_latest_snapshot",
@@ -45,6 +52,7 @@ __all__ = [
     "silver_to_gold",
     "silver_upsert",
     "single_day_rerun",
+    "snapshot_changes",
     "snapshot_files_to_silver",
     "snapshot_salvage",
 ]

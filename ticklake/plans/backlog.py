@@ -7,7 +7,7 @@ from ticklake.functions.dates import parse_date_column
 from ticklake.operators.records import stamp_day
 from ticklake.plans.landing import lake_of_ticks
 from ticklake.plans.recovery import bring_up_to_date, layer_counts
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import days_of
 from ticklake.sources.lake import Lake
 
@@ -33,7 +33,7 @@ def serve_requests(lake: Lake, requests: DataFrame) -> DataFrame:
     )
 
 
-def requested_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_runs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Serve `run_requests` from a lake whose bronze holds `bronze_ticks`."""
-    lake = lake_of_ticks(spark, data_dir)
-    return serve_requests(lake, read_dataset(spark, data_dir, "run_requests"))
+    lake = lake_of_ticks(spark, inputs)
+    return serve_requests(lake, read_dataset(spark, inputs, "run_requests"))

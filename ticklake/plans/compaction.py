@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.dates import business_date
 from ticklake.plans.stages import gold_stage, silver_stage
 from ticklake.schemas import DAY_COLUMNS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.lake import Lake
 from ticklake.sources.storage import materialise
 from ticklake.sources.tables import DayTable, Layout, unshuffled
@@ -89,9 +89,9 @@ def files_per_day(n_files: dict[date, int]) -> Layout:
     return layout
 
 
-def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_compaction(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store `silver_bars` in several files per date, compact it, and describe each date after."""
-    lake, bars = Lake.temporary(spark), read_dataset(spark, data_dir, "silver_bars")
+    lake, bars = Lake.temporary(spark), read_dataset(spark, inputs, "silver_bars")
     n_writers = max(3, spark.sparkContext.defaultParallelism // 2)
     lake.silver.overwrite(bars.repartition(n_writers), unshuffled)
 

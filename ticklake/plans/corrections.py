@@ -15,7 +15,7 @@ from ticklake.operators.records import (
 )
 from ticklake.plans.landing import lake_of_bars
 from ticklake.schemas import DAY_COLUMNS, SILVER, SILVER_COLUMNS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import days_of
 from ticklake.sources.lake import SILVER_ORDER, Lake
 from ticklake.sources.storage import Location, materialise, workspace
@@ -66,14 +66,14 @@ def write_refiled(silver: DataFrame, target: Location) -> DayTable:
     return table
 
 
-def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_upsert(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge `bronze_ticks` into `silver_bars`, and return the stored table."""
-    lake = lake_of_bars(spark, data_dir)
-    merged = upsert_silver(lake, read_dataset(spark, data_dir, "bronze_ticks"))
+    lake = lake_of_bars(spark, inputs)
+    merged = upsert_silver(lake, read_dataset(spark, inputs, "bronze_ticks"))
     return merged.read().fillna({"merge_action": "kept"})
 
 
-def silver_refile_by_bar_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_refile_by_bar_date(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Refile `silver_bars` by the bars' own dates, and return the new table."""
-    silver = read_dataset(spark, data_dir, "silver_bars")
+    silver = read_dataset(spark, inputs, "silver_bars")
     return write_refiled(silver, workspace(spark) / "refiled").read()

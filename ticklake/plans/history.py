@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticklake.functions.numbers import is_finite
 from ticklake.operators.dedup import keep_one, lowest
 from ticklake.operators.metrics import merged_totals, metrics, totals
-from ticklake.operators.records import BAR_KEY, as_silver, latest_correction
+from ticklake.operators.records import BAR_KEY, SNAPSHOT_KEY, as_silver, latest_correction
 from ticklake.operators.spans import merge_current
 from ticklake.schemas import LOAD_ID
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import ParquetTable, unshuffled
 
@@ -50,6 +51,27 @@ def write_revisions(ticks: DataFrame, target: Location) -> ParquetTable:
     return table
 
 
+def changes_per_snapshot(ticks: DataFrame) -> DataFrame:
+    """How many of each snapshot's bars were new to its date, repeated as they were, or corrected.
+
+    A bar is corrected if its close or volume differs from the last snapshot that held it.
+    """
+    bar = [*BAR_KEY, "business_date"]
+    state, before = F.struct("price_close", "volume_24h"), F.col("before")
+    shift = F.abs(F.try_divide("price_close", before["price_close"]) - 1)
+    return (
+        _states(ticks, *bar)
+        .withColumn("before", F.lag(state).over(Window.partitionBy(*bar).orderBy("snapshot_at")))
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            F.count_if(before.isNull()).alias("n_new"),
+            F.count_if(state == before).alias("n_repeated"),
+            F.count_if(state != before).alias("n_corrected"),
+            F.max(F.when(is_finite(shift), shift)).alias("max_close_shift"),
+        )
+    )
+
+
 def restatements(ticks: DataFrame) -> DataFrame:
     """Each asset's daily metrics as they stood after every snapshot that mentions the asset.
 
@@ -71,17 +93,22 @@ def _states(ticks: DataFrame, *bar: str) -> DataFrame:
     return keep_one(ticks.select(*keys, *_STATE), keys, lowest(*_STATE))
 
 
-def dedup_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_latest_snapshot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """`bronze_ticks` without copies, where a later snapshot's correction wins."""
-    return latest_versions(read_dataset(spark, data_dir, "bronze_ticks"))
+    return latest_versions(read_dataset(spark, inputs, "bronze_ticks"))
 
 
-def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_revision_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store every version of the bars in `bronze_ticks` for point-in-time lookups; return them."""
-    ticks = read_dataset(spark, data_dir, "bronze_ticks")
+    ticks = read_dataset(spark, inputs, "bronze_ticks")
     return write_revisions(ticks, workspace(spark) / "revisions").read()
 
 
-def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """What each snapshot of `bronze_ticks` changed, and so whether it calls for a rerun."""
+    return changes_per_snapshot(read_dataset(spark, inputs, "bronze_ticks"))
+
+
+def gold_restatements(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How each snapshot of `bronze_ticks` restated the daily metrics."""
-    return restatements(read_dataset(spark, data_dir, "bronze_ticks"))
+    return restatements(read_dataset(spark, inputs, "bronze_ticks"))

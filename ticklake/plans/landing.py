@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.dates import business_date
 from ticklake.operators.records import SNAPSHOT_KEY, format_records, stamp_snapshot
 from ticklake.schemas import BRONZE_COLUMNS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.lake import Lake
 from ticklake.sources.storage import materialise
 
@@ -43,46 +43,46 @@ def count_snapshots(records: DataFrame) -> DataFrame:
     )
 
 
-def lake_of_ticks(spark: SparkSession, data_dir: str) -> Lake:
+def lake_of_ticks(spark: SparkSession, inputs: Inputs) -> Lake:
     """A temporary lake whose bronze holds the snapshots of `bronze_ticks`."""
     lake = Lake.temporary(spark)
-    land_records(lake, read_dataset(spark, data_dir, "bronze_ticks"))
+    land_records(lake, read_dataset(spark, inputs, "bronze_ticks"))
     return lake
 
 
-def lake_of_files(spark: SparkSession, data_dir: str) -> Lake:
+def lake_of_files(spark: SparkSession, inputs: Inputs) -> Lake:
     """A temporary lake whose bronze holds the files of `snapshot_files`, damage and all."""
     lake = Lake.temporary(spark)
-    lake.bronze.store_files(read_dataset(spark, data_dir, "snapshot_files"))
+    lake.bronze.store_files(read_dataset(spark, inputs, "snapshot_files"))
     return lake
 
 
-def lake_of_bars(spark: SparkSession, data_dir: str) -> Lake:
+def lake_of_bars(spark: SparkSession, inputs: Inputs) -> Lake:
     """A temporary lake whose silver holds `silver_bars`."""
     lake = Lake.temporary(spark)
-    lake.silver.overwrite(read_dataset(spark, data_dir, "silver_bars"))
+    lake.silver.overwrite(read_dataset(spark, inputs, "silver_bars"))
     return lake
 
 
-def format_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_ticks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every fetched bar, of any attempt, as the bronze record that it would land as."""
-    return format_records(read_dataset(spark, data_dir, "feed_bars"))
+    return format_records(read_dataset(spark, inputs, "feed_bars"))
 
 
-def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_land(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Land the feed as named JSON snapshots, and return what bronze then holds."""
     lake = Lake.temporary(spark)
-    land_feed(lake, read_dataset(spark, data_dir, "feed_bars"))
+    land_feed(lake, read_dataset(spark, inputs, "feed_bars"))
     return lake.bronze.read().drop("file_path")
 
 
-def bronze_day_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_day_snapshots(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What each snapshot holds in a bronze where landed folders and delivered files lie mixed."""
-    lake = lake_of_files(spark, data_dir)
-    land_feed(lake, read_dataset(spark, data_dir, "feed_bars"))
+    lake = lake_of_files(spark, inputs)
+    land_feed(lake, read_dataset(spark, inputs, "feed_bars"))
     return count_snapshots(lake.bronze.read())
 
 
-def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_json_scan(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every record that a permissive read finds in the delivered files, with its file and date."""
-    return lake_of_files(spark, data_dir).bronze.read().drop("snapshot")
+    return lake_of_files(spark, inputs).bronze.read().drop("snapshot")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticklake.operators.metrics import summarise_days
 from ticklake.operators.records import refine, stamp_day
 from ticklake.schemas import DAY_COLUMNS, GOLD_COLUMNS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 _KEY = ("asset", *DAY_COLUMNS)
 _METRICS = tuple(name for name in GOLD_COLUMNS if name not in _KEY)
@@ -38,7 +38,7 @@ def preview_reload(silver: DataFrame, ticks: DataFrame) -> DataFrame:
     return gold_changes(summarise_days(replaced), summarise_days(refine(stamp_day(ticks))))
 
 
-def gold_reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_reload_preview(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The gold rows that loading `bronze_ticks` over `silver_bars` would add, remove or restate."""
-    silver = read_dataset(spark, data_dir, "silver_bars")
-    return preview_reload(silver, read_dataset(spark, data_dir, "bronze_ticks"))
+    silver = read_dataset(spark, inputs, "silver_bars")
+    return preview_reload(silver, read_dataset(spark, inputs, "bronze_ticks"))

@@ -14,7 +14,7 @@ from ticklake.plans.landing import lake_of_ticks, land_records
 from ticklake.plans.refresh import RunReport, days_with_input, days_without_input, rebuild, run_over
 from ticklake.plans.stages import gold_stage, silver_stage
 from ticklake.schemas import DAY_COLUMNS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.lake import Lake
 from ticklake.sources.storage import materialise
 
@@ -28,7 +28,7 @@ def catch_up(lake: Lake, first: DateArgument, last: DateArgument | None = None)
     The outcome is that of a full `rebuild`, and a second call finds nothing to do.
     """
     requested = date_range(first, last)
-    delivered = days_with_input(silver_stage(lake), requested)
+    delivered = days_with_input(lake.bronze, requested)
     report = bring_up_to_date(lake, delivered)
     return replace(report, missing_days=days_without_input(requested, delivered))
 
@@ -59,12 +59,12 @@ def layer_counts(lake: Lake, days: Collection[date] | None = None) -> DataFrame:
     return silver.join(gold, "business_date", "full").fillna(0)
 
 
-def late_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_snapshot_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build the lake from the punctual snapshots, land the late ones and catch up.
 
     Returns the gold of the dates that had to be rebuilt, with each row's earlier tick count.
     """
-    lake, ticks = Lake.temporary(spark), read_dataset(spark, data_dir, "bronze_ticks")
+    lake, ticks = Lake.temporary(spark), read_dataset(spark, inputs, "bronze_ticks")
     is_late = F.datediff(utc_date("snapshot_at"), "business_date") > DAYS_TO_DELIVER
     land_records(lake, ticks.where(~is_late))
     run_over(lake.bronze.days(), rebuild, lake)
@@ -79,10 +79,12 @@ def late_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "2026-03-01") -> DataFrame:
+def resume_after_stop(
+    spark: SparkSession, inputs: Inputs, stop_at: str = "2026-03-01"
+) -> DataFrame:
     """Stop a backfill between one date's silver and its gold, resume it, and count the layers."""
     stop = parse_date(stop_at)
-    lake = lake_of_ticks(spark, data_dir)
+    lake = lake_of_ticks(spark, inputs)
     days = lake.bronze.days()
     silver_stage(lake).build([day for day in days if day <= stop])
     gold_stage(lake).build([day for day in days if day < stop])

@@ -23,7 +23,8 @@ from ticklake.plans.landing import (
     land_records,
 )
 from ticklake.plans.stages import Stage, gold_stage, silver_stage
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
+from ticklake.sources.day_folders import DayFolders
 from ticklake.sources.lake import Lake
 from ticklake.sources.object_store import configured_lake
 
@@ -70,12 +71,12 @@ def ingest(
     return replace(report, rows_written={"bronze": n_landed, **report.rows_written})
 
 
-def days_with_input(stage: Stage, requested: list[date]) -> list[date]:
-    """The requested dates that the stage's source holds. Raises `MissingDayError` if none."""
-    days = stage.source.days(requested)
+def days_with_input(source: DayFolders, requested: list[date]) -> list[date]:
+    """The requested dates that the source holds. Raises `MissingDayError` if it holds none."""
+    days = source.days(requested)
     if not days:
         span = " to ".join(map(str, sorted({requested[0], requested[-1]})))
-        raise MissingDayError(f"{stage.source.root.uri} holds nothing for {span}")
+        raise MissingDayError(f"{source.root.uri} holds nothing for {span}")
     return days
 
 
@@ -91,7 +92,7 @@ def _run(lake: Lake, stages: list[Stage], requested: list[date]) -> RunReport:
     lake.recover()
     days, rows_written = requested, {}
     for stage in stages:
-        days = days_with_input(stage, days)
+        days = days_with_input(stage.source, days)
         rows_written[stage.name] = stage.build(days)
     return RunReport(days, days_without_input(requested, days), rows_written)
 
@@ -101,69 +102,69 @@ def run_over(days: list[date], job: Callable[..., RunReport], lake: Lake, **opti
     return job(lake, min(days), max(days), **options).days if days else []
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the silver job over every date of `bronze_ticks`, and return the stored silver."""
-    lake = lake_of_ticks(spark, data_dir)
+    lake = lake_of_ticks(spark, inputs)
     run_over(lake.bronze.days(), refresh_silver, lake, reproducible=False)
     return lake.silver.read()
 
 
-def snapshot_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_files_to_silver(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the silver job over the delivered files as they are, and return the stored silver."""
-    lake = lake_of_files(spark, data_dir)
+    lake = lake_of_files(spark, inputs)
     run_over(lake.bronze.days(), refresh_silver, lake)
     return lake.silver.read()
 
 
-def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_to_gold(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the gold job over every date of `silver_bars`, and return the stored gold."""
-    lake = lake_of_bars(spark, data_dir)
+    lake = lake_of_bars(spark, inputs)
     run_over(lake.silver.days(), refresh_gold, lake)
     return lake.gold.read()
 
 
-def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_gold(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Take every date of the feed through all three layers, and return the stored gold."""
-    lake, feed = Lake.temporary(spark), read_dataset(spark, data_dir, "feed_bars")
+    lake, feed = Lake.temporary(spark), read_dataset(spark, inputs, "feed_bars")
     first, last = feed.agg(F.min("business_date"), F.max("business_date")).first()
     if first:
         ingest(lake, first, last, feed=feed)
     return lake.gold.read()
 
 
-def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_backfill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rebuild silver and gold for every date of `bronze_ticks`, and return the stored gold."""
-    lake = lake_of_ticks(spark, data_dir)
+    lake = lake_of_ticks(spark, inputs)
     run_over(lake.bronze.days(), rebuild, lake)
     return lake.gold.read()
 
 
-def single_day_rerun(spark: SparkSession, data_dir: str, day: str = "2026-02-14") -> DataFrame:
+def single_day_rerun(spark: SparkSession, inputs: Inputs, day: str = "2026-02-14") -> DataFrame:
     """Rerun one date from bronze in a lake that holds `silver_bars`, and return all of gold."""
     rerun_day = parse_date(day)
-    lake = lake_of_bars(spark, data_dir)
+    lake = lake_of_bars(spark, inputs)
     run_over(lake.silver.days(), refresh_gold, lake)
-    land_records(lake, read_dataset(spark, data_dir, "bronze_ticks"))
+    land_records(lake, read_dataset(spark, inputs, "bronze_ticks"))
     rebuild(lake, rerun_day)
     return lake.gold.read()
 
 
-def silver_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_partition_overwrite(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Load `bronze_ticks` over `silver_bars`: its dates are replaced whole, the others stay."""
-    lake = lake_of_bars(spark, data_dir)
-    n_rows = lake.silver.overwrite(refine(stamp_day(read_dataset(spark, data_dir, "bronze_ticks"))))
+    lake = lake_of_bars(spark, inputs)
+    n_rows = lake.silver.overwrite(refine(stamp_day(read_dataset(spark, inputs, "bronze_ticks"))))
     log.info("silver: loaded %d rows", n_rows)
     return lake.silver.read()
 
 
-def object_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_store_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Land `bronze_ticks` in the session's object store, refresh its dates and return their gold.
 
     `configured_lake` says how a session names the store and its buckets. In a session that names
     none, the layers lie in the shared folder, which may itself be a bucket.
     """
     lake = configured_lake(spark) or Lake.temporary(spark)
-    ticks = read_dataset(spark, data_dir, "bronze_ticks")
+    ticks = read_dataset(spark, inputs, "bronze_ticks")
     land_records(lake, ticks)
     first, last = ticks.agg(F.min("business_date"), F.max("business_date")).first()
     return lake.gold.read(rebuild(lake, first, last).days if first else [])

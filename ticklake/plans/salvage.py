@@ -25,7 +25,7 @@ from ticklake.schemas import (
     DAY_COLUMNS,
     LOAD_ID,
 )
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import Location, materialise, workspace
 from ticklake.sources.tables import ParquetTable, well_sized, write_counted
 
@@ -46,6 +46,8 @@ class Salvage:
 
     records: DataFrame
     damaged_files: DataFrame
+    n_records: int
+    n_damaged_files: int
 
 
 def salvage(files: DataFrame, target: Location) -> Salvage:
@@ -69,7 +71,8 @@ def salvage(files: DataFrame, target: Location) -> Salvage:
     log.info("salvaged %d records; %s lists %d files", n_records, report.root.uri, n_damaged)
 
     reader = files.sparkSession.read.schema(f"file_path string, {_RECORD}")
-    return Salvage(reader.json(folder.uri, recursiveFileLookup=True), report.read())
+    rewritten = reader.json(folder.uri, recursiveFileLookup=True)
+    return Salvage(rewritten, report.read(), n_records, n_damaged)
 
 
 def _parse(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -132,7 +135,7 @@ def _record(number: int, fields: dict) -> dict:
     return {"record_no": number, **record}
 
 
-def snapshot_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_salvage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Salvage `snapshot_files`, and return the records as they were rewritten."""
-    rescued = salvage(read_dataset(spark, data_dir, "snapshot_files"), workspace(spark))
+    rescued = salvage(read_dataset(spark, inputs, "snapshot_files"), workspace(spark))
     return rescued.records.select("file_path", "record_no", *BRONZE_COLUMNS)

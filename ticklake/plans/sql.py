@@ -8,6 +8,7 @@ from ticklake.operators.sql import (
     STORED_SILVER,
     TICKS,
     day_parts,
+    normalised,
     rounded,
     utc,
 )
@@ -183,3 +184,43 @@ FROM (SELECT *, 'new' AS version FROM ({GOLD_OF_TICKS})
       WHERE {BUSINESS_DATE} IN (SELECT business_date FROM bronze_ticks))
 GROUP BY asset, {_DAY}
 HAVING count(*) = count(DISTINCT [{", ".join(_METRIC_NAMES)}])"""
+
+SNAPSHOT_CHANGES = f"""
+WITH states AS (
+    SELECT *, [price, volume] AS figures FROM {TICKS}
+    QUALIFY row_number() OVER (
+        PARTITION BY business_date, asset, time_text, snapshot_at ORDER BY {LOWEST_FIGURES}) = 1)
+SELECT business_date, snapshot_at, count(*) - count(earlier) AS n_new,
+       count(*) FILTER (figures IS NOT DISTINCT FROM earlier) AS n_repeated,
+       count(earlier) - n_repeated AS n_corrected,
+       max(abs(price / earlier[1] - 1)) FILTER (isfinite(price / earlier[1])) AS max_close_shift
+FROM (SELECT *, lag(figures) OVER (
+          PARTITION BY business_date, asset, time_text ORDER BY snapshot_at) AS earlier
+      FROM states)
+GROUP BY business_date, snapshot_at"""
+
+_LOOSE_TIME = r"^\s*(\d{4}-\d\d?-\d\d?|\d\d?/\d\d?/\d{4})[ T](\d\d?:\d\d?(:\d\d?)?)Z?\s*$"
+
+_READINGS = ", ".join(
+    f"try_strptime(bare, ['{layout} %H:%M:%S', '{layout} %H:%M'])"
+    for layout in ("%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y")
+)
+
+MENDED_RECORDS = f"""
+WITH texts AS (
+        SELECT *, regexp_extract("timestamp", '{_LOOSE_TIME}', 1) || ' '
+                  || regexp_extract("timestamp", '{_LOOSE_TIME}', 2) AS bare
+        FROM (SELECT DISTINCT business_date, "timestamp" FROM bronze_ticks)),
+     meant AS (
+        SELECT business_date, "timestamp", strftime(reading, '%Y-%m-%d %H:%M:%S') AS respelt
+        FROM (SELECT *, unnest([{_READINGS}]) AS reading FROM texts) WHERE reading IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY business_date, "timestamp"
+                                   ORDER BY abs(reading::DATE - business_date), reading) = 1)
+SELECT * FROM (
+    SELECT coalesce(respelt, b."timestamp") AS "timestamp",
+           {normalised("b.asset_ticker")} AS asset_ticker, price_open, price_high, price_low,
+           price_close, volume_24h, engine_metadata_load_id, business_date,
+           {utc("snapshot_at")} AS snapshot_at, b."timestamp" AS raw_timestamp,
+           b.asset_ticker AS raw_ticker
+    FROM bronze_ticks b LEFT JOIN meant USING (business_date, "timestamp"))
+WHERE "timestamp" <> raw_timestamp OR asset_ticker <> raw_ticker"""

@@ -7,7 +7,7 @@ from ticklake.functions.dates import business_date
 from ticklake.operators.metrics import merged_totals, metrics, summarise_days, totals
 from ticklake.operators.records import drop_copies, refine, stamp_day
 from ticklake.schemas import DAY_COLUMNS, column_names
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import ParquetTable
 
@@ -45,17 +45,17 @@ def _period(kind: str) -> Column:
     return F.struct(F.lit(kind).alias("period"), start.alias("period_start"))
 
 
-def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_ticks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The records of `bronze_ticks` that the silver job keeps, before it types and renames them."""
-    return drop_copies(stamp_day(read_dataset(spark, data_dir, "bronze_ticks")))
+    return drop_copies(stamp_day(read_dataset(spark, inputs, "bronze_ticks")))
 
 
-def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_metrics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The gold of `bronze_ticks` in a single plan that stores nothing."""
-    return summarise_days(refine(stamp_day(read_dataset(spark, data_dir, "bronze_ticks"))))
+    return summarise_days(refine(stamp_day(read_dataset(spark, inputs, "bronze_ticks"))))
 
 
-def gold_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_period_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the weekly, monthly and yearly metrics of `silver_bars`, and return the table."""
-    silver = read_dataset(spark, data_dir, "silver_bars")
+    silver = read_dataset(spark, inputs, "silver_bars")
     return write_periods(silver, workspace(spark) / "periods").read()

@@ -7,9 +7,10 @@ from ticklake.functions.dates import DateArgument, business_date, parse_date
 from ticklake.functions.times import HOUR, MINUTE, MINUTES_PER_DAY, slot, slot_start, utc_date
 from ticklake.operators.bars import usable_rows
 from ticklake.operators.partitioning import spread
+from ticklake.operators.records import as_silver
 from ticklake.operators.running import accumulate, running_max
 from ticklake.schemas import DAY_COLUMNS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 
 def expected_minutes(ticker_list: DataFrame, day: DateArgument) -> DataFrame:
@@ -48,6 +49,33 @@ def daily_coverage(silver: DataFrame) -> DataFrame:
     )
 
 
+def grid_completeness(ticker_list: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Per business date: how much of the listed tickers' minute grid its snapshots delivered.
+
+    Only bars of the date itself count, under a ticker that is spelt as listed.
+    """
+    listed = ticker_list.select(F.col("ticker").alias("asset")).distinct()
+    own_bars = as_silver(ticks).where(utc_date("timestamp") == F.col("business_date"))
+    filled = (
+        _minutes_traded(own_bars)
+        .join(listed, "asset")
+        .groupBy(F.col("traded_on").alias("business_date"))
+        .agg(
+            F.count("*").alias("n_delivered"),
+            F.count_if(F.col("minutes") == MINUTES_PER_DAY).alias("n_complete"),
+            F.sum("minutes").alias("minutes_present"),
+        )
+    )
+    days = ticks.select("business_date").distinct()
+    completeness = F.try_divide("minutes_present", F.col("n_listed") * MINUTES_PER_DAY)
+    return (
+        days.withColumn("n_listed", listed.agg(F.count("*")).scalar())
+        .join(filled, "business_date", "left")
+        .fillna(0)
+        .withColumn("completeness", completeness)
+    )
+
+
 def _minutes_traded(silver: DataFrame) -> DataFrame:
     """Each asset's distinct minutes per day. An hour's minutes travel as one number's bits."""
     minute_of_hour = F.pmod(slot("timestamp", MINUTE), F.lit(60)).cast("int")
@@ -80,16 +108,23 @@ def gaps(silver: DataFrame) -> DataFrame:
     )
 
 
-def minute_grid(spark: SparkSession, data_dir: str, day: str = "2026-03-15") -> DataFrame:
+def minute_grid(spark: SparkSession, inputs: Inputs, day: str = "2026-03-15") -> DataFrame:
     """The bars that a complete snapshot of `ticker_list` should hold for one business date."""
-    return expected_minutes(read_dataset(spark, data_dir, "ticker_list"), day)
+    return expected_minutes(read_dataset(spark, inputs, "ticker_list"), day)
 
 
-def minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much of each day's minute grid each asset of `silver_bars` fills."""
-    return daily_coverage(read_dataset(spark, data_dir, "silver_bars"))
+    return daily_coverage(read_dataset(spark, inputs, "silver_bars"))
+
+
+def snapshot_completeness(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How much of the minute grid of `ticker_list` each date of `bronze_ticks` delivered."""
+    return grid_completeness(
+        read_dataset(spark, inputs, "ticker_list"), read_dataset(spark, inputs, "bronze_ticks")
+    )
 
 
-def missing_minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_minute_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stretches of minutes that `silver_bars` lacks, as ranges to fetch again."""
-    return gaps(read_dataset(spark, data_dir, "silver_bars"))
+    return gaps(read_dataset(spark, inputs, "silver_bars"))

@@ -1,15 +1,14 @@
-"""What the snapshots delivered: how much, how late, how contradictory, and for which tickers."""
+"""What the snapshots delivered: how much, how late, and for which tickers."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.numbers import is_finite, varies
+from ticklake.functions.numbers import varies
 from ticklake.functions.text import normalise_ticker
 from ticklake.functions.times import MINUTE, slot, utc_date
 from ticklake.operators.medians import median_of_ranked, ranked_values
 from ticklake.operators.records import BAR_KEY, SNAPSHOT_KEY, with_parsed_time
-from ticklake.schemas import BRONZE_FIGURES
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 
 def count_deliveries(ticks: DataFrame) -> DataFrame:
@@ -28,38 +27,6 @@ def count_deliveries(ticks: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_copies(ticks: DataFrame) -> DataFrame:
-    """The bars whose copies disagree, so that the choice of survivor changes silver and gold."""
-    bar = ["business_date", *BAR_KEY]
-    # Spark sorts by these keys, and a leading price settles most comparisons at once.
-    variants = ticks.groupBy(*BRONZE_FIGURES, *bar).agg(
-        F.count("*").alias("copies"), F.collect_set("snapshot_at").alias("snapshots")
-    )
-    sightings = variants.select("*", F.posexplode("snapshots").alias("nth", "snapshot_at"))
-    # A variant that several snapshots hold is counted in just one of them.
-    counts_here = F.col("nth") == 0
-    close = F.when(is_finite("price_close"), F.col("price_close"))
-    snapshots = sightings.groupBy(*bar, "snapshot_at").agg(
-        F.sum(F.when(counts_here, F.col("copies"))).alias("n_rows"),
-        F.count_if(counts_here).alias("n_variants"),
-        (F.count("*") > 1).alias("disagrees"),
-        F.min(close).alias("min_close"),
-        F.max(close).alias("max_close"),
-    )
-    return (
-        snapshots.groupBy(*bar)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_variants").alias("n_variants"),
-            F.count("*").alias("n_snapshots"),
-            F.bool_or("disagrees").alias("within_snapshot"),
-            F.min("min_close").alias("min_close"),
-            F.max("max_close").alias("max_close"),
-        )
-        .where(F.col("n_variants") > 1)
-    )
-
-
 def lateness(ticks: DataFrame) -> DataFrame:
     """Per business date and days of misfiling: the bars, and how long they took to arrive.
 
@@ -131,28 +98,23 @@ def compare_attempts(feed: DataFrame) -> DataFrame:
     return snapshots.where(F.col("final_attempt") > 1)
 
 
-def feed_retry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_retry_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The bars that retries in `feed_bars` gained, revised and lost by replacing their snapshot."""
-    return compare_attempts(read_dataset(spark, data_dir, "feed_bars"))
+    return compare_attempts(read_dataset(spark, inputs, "feed_bars"))
 
 
-def landed_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_row_count(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many records each snapshot and each business date of `bronze_ticks` held."""
-    return count_deliveries(read_dataset(spark, data_dir, "bronze_ticks"))
-
-
-def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duplicate bars of `bronze_ticks` whose copies disagree."""
-    return conflicting_copies(read_dataset(spark, data_dir, "bronze_ticks"))
+    return count_deliveries(read_dataset(spark, inputs, "bronze_ticks"))
 
 
-def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_lateness(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many bars of `bronze_ticks` are filed under another date, and how late they came."""
-    return lateness(read_dataset(spark, data_dir, "bronze_ticks"))
+    return lateness(read_dataset(spark, inputs, "bronze_ticks"))
 
 
-def ticker_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_list_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tickers that are listed twice, never delivered, not listed, or split over spellings."""
     return audit_tickers(
-        read_dataset(spark, data_dir, "ticker_list"), read_dataset(spark, data_dir, "bronze_ticks")
+        read_dataset(spark, inputs, "ticker_list"), read_dataset(spark, inputs, "bronze_ticks")
     )

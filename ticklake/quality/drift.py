@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.dates import business_date, day_parts_of_path
 from ticklake.functions.text import json_records
 from ticklake.schemas import BRONZE_COLUMNS, BRONZE_TEXT_FIELDS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 # Spark's names for the kinds of JSON value; all its other names stand for numbers.
 _JSON_TYPES = {
@@ -72,6 +72,6 @@ def _verdict() -> Column:
     )
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which fields of `snapshot_files` are unknown, empty, mistyped or fine, day by day."""
-    return field_census(read_dataset(spark, data_dir, "snapshot_files"))
+    return field_census(read_dataset(spark, inputs, "snapshot_files"))

@@ -1,12 +1,14 @@
-"""Which dates were asked for, delivered and loaded, and whether silver still matches bronze."""
+"""Which dates and assets the lake holds, and whether its runs and its silver match its bronze."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import business_date, day_folder_column, day_parts, parse_date_column
 from ticklake.functions.times import parse_bar_time
+from ticklake.operators.records import SNAPSHOT_KEY
+from ticklake.operators.running import accumulate, running_sum
 from ticklake.schemas import DAY_COLUMNS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -52,6 +54,55 @@ def calendar(ticks: DataFrame, silver: DataFrame, requests: DataFrame) -> DataFr
     )
 
 
+def input_per_run(ticks: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request with a valid date: that date's snapshots taken by then, and those taken later.
+
+    Requests and snapshots are merged into one timeline per date, so they are never paired.
+    """
+    moment = ["business_date", "requested_at"]
+    day = parse_date_column("date_arg").alias("business_date")
+    runs = requests.select("run_id", day, "requested_at").dropna()
+    snapshots = ticks.groupBy(*SNAPSHOT_KEY).count().toDF(*moment, "n_rows")
+    timeline = (
+        snapshots.unionByName(runs.select(*moment), allowMissingColumns=True)
+        .groupBy(*moment)
+        .agg(F.count("n_rows").alias("snapshots"), F.zeroifnull(F.sum("n_rows")).alias("rows"))
+    )
+    counts = ("snapshots", "rows")
+    seen = {f"{name}_seen": running_sum(name) for name in counts}
+    in_all = {f"all_{name}": running_sum(name).overall() for name in counts}
+    known = accumulate(timeline, seen | in_all, ["business_date"], ["requested_at"])
+    missed = {f"{name}_missed": F.col(f"all_{name}") - F.col(f"{name}_seen") for name in counts}
+    return runs.join(known, moment).withColumns(missed).select(*runs.columns, *seen, *missed)
+
+
+def list_assets(silver: DataFrame, dormant_after_days: int = 3) -> DataFrame:
+    """Per asset: its first and last business date, its rows, and its longest absence between.
+
+    It is dormant once the table has gone on for more than `dormant_after_days` without it.
+    """
+    days = (
+        silver.where(F.isnotnull("asset"))
+        .groupBy("asset", *DAY_COLUMNS)
+        .count()
+        .select("asset", business_date().alias("business_date"), "count")
+    )
+    before = F.lag("business_date").over(Window.partitionBy("asset").orderBy("business_date"))
+    table_end = silver.select(*DAY_COLUMNS).distinct().agg(F.max(business_date())).scalar()
+    return (
+        days.withColumn("days_absent", F.datediff("business_date", before) - 1)
+        .groupBy("asset")
+        .agg(
+            F.min("business_date").alias("first_date"),
+            F.max("business_date").alias("last_date"),
+            F.count("*").alias("n_days"),
+            F.sum("count").alias("n_rows"),
+            F.zeroifnull(F.max("days_absent")).alias("longest_absence_days"),
+        )
+        .withColumn("is_dormant", F.datediff(table_end, "last_date") > dormant_after_days)
+    )
+
+
 def reconcile(ticks: DataFrame, silver: DataFrame) -> DataFrame:
     """Per business date and asset: does silver hold exactly the bar times that bronze would give?
 
@@ -96,19 +147,31 @@ def reconcile(ticks: DataFrame, silver: DataFrame) -> DataFrame:
     return counts.withColumn("status", status)
 
 
-def business_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_date_parts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The partition values and folder of each run request's date, or nulls if it is invalid."""
-    return check_requests(read_dataset(spark, data_dir, "run_requests"))
+    return check_requests(read_dataset(spark, inputs, "run_requests"))
 
 
-def missing_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_business_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What the lake holds for each calendar day; a daily schedule never revisits skipped ones."""
     tables = ("bronze_ticks", "silver_bars", "run_requests")
-    return calendar(*(read_dataset(spark, data_dir, name) for name in tables))
+    return calendar(*(read_dataset(spark, inputs, name) for name in tables))
+
+
+def run_input_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Which of the `run_requests` came before all of their date's snapshots had been taken."""
+    return input_per_run(
+        read_dataset(spark, inputs, "bronze_ticks"), read_dataset(spark, inputs, "run_requests")
+    )
+
+
+def asset_directory(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """When each asset of `silver_bars` came, paused and went."""
+    return list_assets(read_dataset(spark, inputs, "silver_bars"))
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where `silver_bars` is stale against `bronze_ticks`, or was never loaded."""
     return reconcile(
-        read_dataset(spark, data_dir, "bronze_ticks"), read_dataset(spark, data_dir, "silver_bars")
+        read_dataset(spark, inputs, "bronze_ticks"), read_dataset(spark, inputs, "silver_bars")
     )

@@ -7,7 +7,7 @@ from ticklake.functions.times import DAY, MINUTE, shift_time, slot
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.running import with_previous_price
 from ticklake.operators.runs import join_runs
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_DEVIATION = 1.4826
@@ -70,16 +70,16 @@ def broken_paths(silver: DataFrame, tolerance: float = 0.002) -> DataFrame:
     )
 
 
-def price_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_continuity_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The bars of `silver_bars` that do not open where the bar before them closed."""
-    return broken_paths(read_dataset(spark, data_dir, "silver_bars"))
+    return broken_paths(read_dataset(spark, inputs, "silver_bars"))
 
 
-def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_price_runs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stretches of `silver_bars` in which a close does not move, a sign of a frozen source."""
-    return frozen_stretches(read_dataset(spark, data_dir, "silver_bars"))
+    return frozen_stretches(read_dataset(spark, inputs, "silver_bars"))
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Spikes in `silver_bars` that would distort gold's highest, lowest and mean close."""
-    return spikes(read_dataset(spark, data_dir, "silver_bars"))
+    return spikes(read_dataset(spark, inputs, "silver_bars"))

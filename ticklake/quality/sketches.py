@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import is_finite
 from ticklake.operators.records import BAR_KEY
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import ParquetTable
 
@@ -98,17 +98,17 @@ def heavy_hitters(ticks: DataFrame, min_share: float = 0.0175) -> DataFrame:
     ).where(F.col("approx_rows") >= min_share * F.col("day_rows"))
 
 
-def approx_price_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_volume_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The typical and extreme close and volume of each ticker, for setting validation limits."""
-    return typical_figures(read_dataset(spark, data_dir, "bronze_ticks"))
+    return typical_figures(read_dataset(spark, inputs, "bronze_ticks"))
 
 
-def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_bars(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rows beside estimated distinct bars per day, week and overall: the duplicate rate."""
-    ticks = read_dataset(spark, data_dir, "bronze_ticks")
+    ticks = read_dataset(spark, inputs, "bronze_ticks")
     return distinct_counts(write_day_sketches(ticks, workspace(spark) / "sketches").read())
 
 
-def frequent_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_tickers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The tickers that flood a day's deliveries, with their approximate number of records."""
-    return heavy_hitters(read_dataset(spark, data_dir, "bronze_ticks"))
+    return heavy_hitters(read_dataset(spark, inputs, "bronze_ticks"))

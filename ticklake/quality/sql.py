@@ -9,6 +9,7 @@ from ticklake.operators.sql import (
     bar_time,
     clean_bars,
     day_parts,
+    normalised,
     positive,
     utc,
 )
@@ -22,14 +23,6 @@ _MINUTES = f"""(
     SELECT DISTINCT asset, date_trunc('minute', "timestamp") AS bar_minute FROM {STORED_SILVER}
     WHERE asset IS NOT NULL AND "timestamp" IS NOT NULL)"""
 
-
-def _normalised(ticker: str) -> str:
-    return f"""translate(trim({ticker}, ' '),
-        'ＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺ'
-        || 'ａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ' || 'abcdefghijklmnopqrstuvwxyz',
-        repeat('ABCDEFGHIJKLMNOPQRSTUVWXYZ', 3))"""
-
-
 OHLC_FLAGS = f"""
 SELECT *, coalesce(isfinite(price_open) AND isfinite(price_high) AND isfinite(price_low)
                    AND isfinite(price_close) AND {_ENCLOSED}, false) AS ohlc_ok
@@ -90,9 +83,9 @@ SELECT ticker, count(entry_id) AS n_entries, count(spelling) AS n_rows,
        count(DISTINCT spelling) AS n_spellings, max(business_date) AS last_delivered,
        CASE WHEN n_entries = 0 THEN 'unlisted' WHEN n_rows = 0 THEN 'silent'
             WHEN n_entries > 1 THEN 'repeated' ELSE 'ok' END AS status
-FROM (SELECT {_normalised("ticker")} AS ticker, entry_id FROM ticker_list
+FROM (SELECT {normalised("ticker")} AS ticker, entry_id FROM ticker_list
       UNION ALL BY NAME
-      SELECT {_normalised("asset_ticker")} AS ticker, asset_ticker AS spelling, business_date
+      SELECT {normalised("asset_ticker")} AS ticker, asset_ticker AS spelling, business_date
       FROM bronze_ticks)
 WHERE ticker <> '' GROUP BY ticker"""
 
@@ -223,3 +216,62 @@ FROM {clean_bars(positive("price", "price_open"), "price", "price_open")}
 WINDOW series AS (PARTITION BY asset ORDER BY "timestamp")
 QUALIFY abs(opening_gap) > 0.002::DOUBLE
     AND "timestamp" <= lag("timestamp") OVER series + INTERVAL 1 MINUTE"""
+
+METRIC_BOUNDS = """
+SELECT business_date, asset_ticker AS asset, count(*) AS n_bars,
+       count(*) FILTER (closes[1] < closes[-1] OR volumes[1] < volumes[-1]) AS n_disputed,
+       avg(closes[1]) AS least_avg_price, avg(closes[-1]) AS most_avg_price,
+       max(closes[1]) AS least_max_price, max(closes[-1]) AS most_max_price,
+       min(closes[1]) AS least_min_price, min(closes[-1]) AS most_min_price,
+       sum(volumes[1]) AS least_total_volume, sum(volumes[-1]) AS most_total_volume
+FROM (SELECT business_date, asset_ticker, list_sort(list(price_close)) AS closes,
+             list_sort(list(volume_24h)) AS volumes
+      FROM bronze_ticks WHERE isfinite(price_close) AND isfinite(volume_24h)
+      GROUP BY business_date, asset_ticker, "timestamp")
+GROUP BY business_date, asset_ticker HAVING n_disputed > 0"""
+
+GRID_COMPLETENESS = f"""
+WITH filled AS (
+    SELECT business_date, count(DISTINCT date_trunc('minute', "timestamp")) AS n_minutes
+    FROM {TICKS}
+    WHERE "timestamp"::DATE = business_date AND asset IN (SELECT ticker FROM ticker_list)
+    GROUP BY business_date, asset)
+SELECT *, minutes_present / nullif(1440 * n_listed, 0) AS completeness
+FROM (SELECT business_date, (SELECT count(DISTINCT ticker) FROM ticker_list) AS n_listed,
+             count(n_minutes) AS n_delivered, count(*) FILTER (n_minutes = 1440) AS n_complete,
+             coalesce(sum(n_minutes), 0)::BIGINT AS minutes_present
+      FROM (SELECT DISTINCT business_date FROM bronze_ticks) LEFT JOIN filled USING (business_date)
+      GROUP BY business_date)"""
+
+DAY_VERDICTS = f"""
+WITH rejected AS (SELECT business_date, count(*) AS n FROM ({REJECTED_RECORDS}) GROUP BY ALL),
+     sizes AS (
+        SELECT business_date, count(*) AS n_rows,
+               count(DISTINCT [asset_ticker, "timestamp"]) AS n_bars
+        FROM bronze_ticks GROUP BY business_date)
+SELECT *, CASE WHEN rejected_share > 0.05 THEN 'dirty'
+               WHEN n_bars / usual_bars - 1 < -0.3 THEN 'thin'
+               WHEN n_bars / usual_bars - 1 > 0.3 THEN 'swollen' ELSE 'ok' END AS verdict
+FROM (SELECT business_date, n_rows, n_bars, 1 - n_bars / n_rows AS duplicate_share,
+             coalesce(rejected.n, 0) / n_rows AS rejected_share,
+             median(n_bars::DOUBLE) OVER (
+                 ORDER BY business_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_bars
+      FROM sizes LEFT JOIN rejected USING (business_date))"""
+
+INPUT_PER_RUN = f"""
+SELECT run_id, requested_date AS business_date, {utc("r.requested_at")} AS requested_at,
+       count(DISTINCT snapshot_at) FILTER (snapshot_at <= r.requested_at) AS snapshots_seen,
+       count(*) FILTER (snapshot_at <= r.requested_at) AS rows_seen,
+       count(DISTINCT snapshot_at) FILTER (snapshot_at > r.requested_at) AS snapshots_missed,
+       count(*) FILTER (snapshot_at > r.requested_at) AS rows_missed
+FROM run_requests r JOIN {REQUESTS} USING (run_id)
+LEFT JOIN bronze_ticks b ON b.business_date = requested_date
+WHERE requested_date IS NOT NULL GROUP BY run_id, requested_date, r.requested_at"""
+
+ASSET_LIVES = f"""
+WITH held AS (SELECT asset, {BUSINESS_DATE} AS filed FROM silver_bars)
+SELECT asset, min(filed) AS first_date, max(filed) AS last_date, count(DISTINCT filed) AS n_days,
+       count(*) AS n_rows, greatest(max(step) - 1, 0)::INT AS longest_absence_days,
+       (SELECT max(filed) FROM held) - max(filed) > 3 AS is_dormant
+FROM (SELECT *, filed - lag(filed) OVER (PARTITION BY asset ORDER BY filed) AS step FROM held)
+WHERE asset IS NOT NULL GROUP BY asset"""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import is_finite, is_non_negative, is_positive
 from ticklake.functions.times import parse_bar_time
-from ticklake.schemas import BRONZE_FIGURES, BRONZE_PRICES
-from ticklake.sources.datasets import SCHEMAS, read_dataset
+from ticklake.schemas import BRONZE_FIGURES, BRONZE_PRICES, DELIVERED
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import ParquetTable
 
@@ -24,6 +24,8 @@ class Screening:
 
     accepted: ParquetTable
     quarantine: ParquetTable
+    n_accepted: int
+    n_rejected: int
 
 
 def flag_ohlc(records: DataFrame) -> DataFrame:
@@ -44,8 +46,8 @@ def rejection_reason() -> Column:
 
 def screen(ticks: DataFrame, target: Location) -> Screening:
     """Sort records into two new tables below `target`; fail unless they add up to the input."""
-    accepted = ParquetTable(target / "accepted", SCHEMAS["bronze_ticks"], ["business_date"])
-    quarantine = ParquetTable(target / "quarantine", f"{SCHEMAS['bronze_ticks']}, reason string")
+    accepted = ParquetTable(target / "accepted", DELIVERED, ["business_date"])
+    quarantine = ParquetTable(target / "quarantine", f"{DELIVERED}, reason string")
     judged = ticks.withColumn("reason", rejection_reason())
     n_accepted = accepted.create(judged.where(F.isnull("reason")))
     n_rejected = quarantine.create(judged.where(F.isnotnull("reason")))
@@ -53,7 +55,7 @@ def screen(ticks: DataFrame, target: Location) -> Screening:
     if n_accepted + n_rejected != (n_records := ticks.count()):
         raise RuntimeError(f"{outcome} do not add up to the input's {n_records} records")
     log.info("screening: %s", outcome)
-    return Screening(accepted, quarantine)
+    return Screening(accepted, quarantine, n_accepted, n_rejected)
 
 
 def profile_figures(ticks: DataFrame) -> DataFrame:
@@ -116,21 +118,21 @@ def _all(*conditions: Column) -> Column:
     return F.coalesce(reduce(and_, conditions), F.lit(False))
 
 
-def ohlc_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def ohlc_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """`bronze_ticks` with a flag for bars whose high and low fail to enclose open and close."""
-    return flag_ohlc(read_dataset(spark, data_dir, "bronze_ticks"))
+    return flag_ohlc(read_dataset(spark, inputs, "bronze_ticks"))
 
 
-def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_quarantine(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Pass on the sound records of `bronze_ticks`, and return the others with their reason."""
-    return screen(read_dataset(spark, data_dir, "bronze_ticks"), workspace(spark)).quarantine.read()
+    return screen(read_dataset(spark, inputs, "bronze_ticks"), workspace(spark)).quarantine.read()
 
 
-def timestamp_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+def timestamp_defects(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """In which ways the times of `bronze_ticks` are malformed, to take up with their source."""
-    return classify_times(read_dataset(spark, data_dir, "bronze_ticks"))
+    return classify_times(read_dataset(spark, inputs, "bronze_ticks"))
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A daily profile of the figures in `bronze_ticks`, to notice a broken delivery early."""
-    return profile_figures(read_dataset(spark, data_dir, "bronze_ticks"))
+    return profile_figures(read_dataset(spark, inputs, "bronze_ticks"))

@@ -1,4 +1,4 @@
-"""Column layouts of the three lake layers, as Spark DDL."""
+"""Column layouts of the feed and the three lake layers, as Spark DDL."""
 
 
 def column_names(schema: str) -> tuple[str, ...]:
@@ -9,10 +9,19 @@ def column_names(schema: str) -> tuple[str, ...]:
 # The business date, as the zero-padded text that names a day's folder.
 DAY_PARTS = "year string, month string, day string"
 
+# A bar as fetched, with the snapshot that it is to land in and the try that fetched it.
+FEED = """bar_time timestamp, ticker string, open_px double, high_px double, low_px double,
+    close_px double, volume double, load_id bigint, business_date date, snapshot_at timestamp,
+    attempt int"""
+
 # One record of a JSON snapshot. Despite its name, volume_24h is the volume of this bar alone.
 BRONZE = """timestamp string, asset_ticker string, price_open double, price_high double,
     price_low double, price_close double, volume_24h double, engine_metadata_load_id bigint"""
 
+# A bronze record with the snapshot that it came in, and a snapshot file as a row.
+DELIVERED = f"{BRONZE}, business_date date, snapshot_at timestamp"
+SNAPSHOT_FILE = "file_path string, landed_at timestamp, body string"
+
 SILVER = f"""timestamp timestamp, asset string, price_open double, price_high double,
     price_low double, price double, volume double, engine_metadata_load_id bigint, {DAY_PARTS}"""
 

@@ -11,17 +11,25 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.dates import day_folder, day_parts_of_path, path_in_table
+from ticklake.functions.dates import business_date, day_folder, day_parts_of_path, path_in_table
 from ticklake.functions.text import JSON_OPTIONS
-from ticklake.schemas import BRONZE, BRONZE_COLUMNS, DAY_COLUMNS, DAY_PARTS
-from ticklake.sources.day_folders import FILE_URI, DayFolders, no_rows
+from ticklake.functions.times import snapshot_time
+from ticklake.schemas import (
+    BRONZE,
+    BRONZE_COLUMNS,
+    DAY_COLUMNS,
+    DAY_PARTS,
+    DELIVERED,
+    SNAPSHOT_FILE,
+)
+from ticklake.sources.day_folders import FILE_TIME, FILE_URI, DayFolders, no_rows
 from ticklake.sources.storage import Location
 from ticklake.sources.tables import well_sized, write_counted
 
 # Where a record came from: its file from the `year=` folder on, business date and snapshot name.
 ORIGIN = f"file_path string, {DAY_PARTS}, snapshot string"
 
-_SNAPSHOT_FILE = r"year=\d{4}/month=\d\d/day=\d\d/snapshot_[^/]*"
+_SNAPSHOT_PATH = r"year=\d{4}/month=\d\d/day=\d\d/snapshot_[^/]*"
 
 
 class Bronze(DayFolders):
@@ -76,11 +84,32 @@ class Bronze(DayFolders):
         reader = self._file_reader().schema(BRONZE).options(**JSON_OPTIONS | options)
         return _with_origin(reader.json(folders))
 
+    def read_deliveries(self, days: Collection[date] | None = None) -> DataFrame:
+        """The records of `read` under their `business_date` and `snapshot_at`.
+
+        A snapshot whose name tells no time counts as taken when its file landed.
+        """
+        if not self._folders(days):
+            return no_rows(self.root.spark, DELIVERED)
+        return _as_delivered(self.read(days))
+
+    def read_files(self, days: Collection[date] | None = None) -> DataFrame:
+        """Each non-empty snapshot file as one row, with its whole text as `body`."""
+        folders = self._folders(days)
+        if not folders:
+            return no_rows(self.root.spark, SNAPSHOT_FILE)
+        files = _with_origin(self._file_reader().text(folders, wholetext=True))
+        return files.select("file_path", FILE_TIME, "value").toDF("file_path", "landed_at", "body")
+
     def stream(self, **options: str) -> DataFrame:
         """The records of each snapshot as it lands, in the form that `read` gives them."""
         reader = self._stream_reader().schema(BRONZE).options(**JSON_OPTIONS | options)
         return _with_origin(reader.json(self.root.uri))
 
+    def stream_deliveries(self, **options: str) -> DataFrame:
+        """The records of each snapshot as it lands, in the form of `read_deliveries`."""
+        return _as_delivered(self.stream(**options))
+
     def stream_lines(self, **options: str) -> DataFrame:
         """Each `line` of each snapshot file as it lands, with the `ORIGIN` columns."""
         lines = self._stream_reader().options(**options).text(self.root.uri)
@@ -95,12 +124,17 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns(origin)
 
 
+def _as_delivered(records: DataFrame) -> DataFrame:
+    taken_at = F.coalesce(snapshot_time("snapshot"), FILE_TIME).alias("snapshot_at")
+    return records.select(*BRONZE_COLUMNS, business_date().alias("business_date"), taken_at)
+
+
 def _store_batches(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name first, so that a lost task leaves no half file to be read."""
     file_system, root = FileSystem.from_uri(root_uri)
     for batch in batches:
         for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
-            if not re.fullmatch(_SNAPSHOT_FILE, file_path):
+            if not re.fullmatch(_SNAPSHOT_PATH, file_path):
                 raise ValueError(f"{file_path!r} is not a snapshot file in a day folder")
             folder = f"{root}/{file_path.rpartition('/')[0]}"
             hidden = f"{folder}/.{uuid4().hex}"

@@ -1,22 +1,56 @@
-"""The Parquet tables that the named queries read: one `<name>.parquet` each in a data folder."""
+"""The tables that the named queries read, from a data folder or straight from a lake."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.schemas import BRONZE, SILVER
+from ticklake.schemas import DELIVERED, FEED, SILVER, SNAPSHOT_FILE
+from ticklake.sources.lake import Lake
 
 SCHEMAS = {
-    "bronze_ticks": f"{BRONZE}, business_date date, snapshot_at timestamp",
+    "bronze_ticks": DELIVERED,
     "silver_bars": SILVER,
-    "feed_bars": """bar_time timestamp, ticker string, open_px double, high_px double,
-        low_px double, close_px double, volume double, load_id bigint, business_date date,
-        snapshot_at timestamp, attempt int""",
-    "snapshot_files": "file_path string, landed_at timestamp, body string",
+    "feed_bars": FEED,
+    "snapshot_files": SNAPSHOT_FILE,
     "step_returns": "asset string, step_at timestamp, step_return double",
     "ticker_list": "entry_id bigint, ticker string",
     "run_requests": "run_id bigint, requested_at timestamp, date_arg string",
 }
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+class MissingTableError(LookupError):
+    """A query needs a table that its inputs do not offer."""
+
+
+@dataclass(frozen=True)
+class LakeInputs:
+    """All or some business dates of a lake as input tables, read in place.
+
+    Tables that no lake holds, such as the ticker list, come from `data_dir`.
+    """
+
+    lake: Lake
+    days: Collection[date] | None = None
+    data_dir: str | None = None
+
+
+# A path or URI stands for a data folder, which holds one `<name>.parquet` per table.
+Inputs = str | LakeInputs
+
+
+def read_dataset(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """Read a table under its known schema, which spares Spark a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if not isinstance(inputs, LakeInputs):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{inputs}/{name}.parquet")
+    in_lake = {
+        "bronze_ticks": inputs.lake.bronze.read_deliveries,
+        "snapshot_files": inputs.lake.bronze.read_files,
+        "silver_bars": inputs.lake.silver.read,
+    }
+    if name in in_lake:
+        return in_lake[name](inputs.days)
+    if inputs.data_dir is None:
+        raise MissingTableError(f"a lake has no table {name}; name a data folder that holds it")
+    return read_dataset(spark, inputs.data_dir, name)

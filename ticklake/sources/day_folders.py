@@ -19,8 +19,9 @@ from ticklake.functions.dates import (
 from ticklake.schemas import DAY_COLUMNS
 from ticklake.sources.storage import Location
 
-# Spark's hidden column with the file that a row was read from.
+# Spark's hidden columns with the file that a row was read from, and when that was written.
 FILE_URI = "_metadata.file_path"
+FILE_TIME = "_metadata.file_modification_time"
 
 _ANY_MONTH = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]"
 _ANY_DAY = "day=[0-9][0-9]"
@@ -62,7 +63,7 @@ class DayFolders:
                 business_date().alias("business_date"),
                 path_in_table("path").alias("file_path"),
                 F.col("_metadata.file_size").alias("n_bytes"),
-                F.col("_metadata.file_modification_time").alias("modified_at"),
+                F.col(FILE_TIME).alias("modified_at"),
             )
         )
 

@@ -1,4 +1,4 @@
-"""Jobs that keep tables current from a stream. The names below are queries of (spark, data_dir)."""
+"""Jobs that keep tables current from a stream. The names below are queries of (spark, inputs)."""
 
 from ticklake.streaming.alerts import stream_price_jump_alerts
 from ticklake.streaming.layers import (

@@ -9,7 +9,7 @@ from ticklake.functions.times import HOUR, MINUTE, shift_time, slot, slot_start,
 from ticklake.operators.bars import usable_rows
 from ticklake.operators.records import stamp_day
 from ticklake.schemas import DAY_COLUMNS, DAY_PARTS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import DayTable
 from ticklake.streaming.job import StreamJob
@@ -104,7 +104,7 @@ def _hours_within_a_minute(closes: DataFrame) -> DataFrame:
     return hours.withColumn("day", utc_date(slot_start("hour_no", HOUR)))
 
 
-def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_jump_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `silver_bars` into alerts on closes that jump by more than 2% within a minute."""
-    silver = read_dataset(spark, data_dir, "silver_bars")
+    silver = read_dataset(spark, inputs, "silver_bars")
     return replay(JumpAlerts(workspace(spark)), silver, business_date())

@@ -10,7 +10,7 @@ from ticklake.operators.metrics import summarise_days
 from ticklake.operators.records import as_silver, drop_copies
 from ticklake.plans.landing import land_records
 from ticklake.schemas import BRONZE, BRONZE_COLUMNS, DAY_COLUMNS, DAY_PARTS, SILVER, SILVER_COLUMNS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import days_of
 from ticklake.sources.lake import SILVER_ORDER, Lake
 from ticklake.sources.storage import Location, workspace
@@ -106,27 +106,27 @@ class GoldUpdater(StreamJob):
         return self.gold.read()
 
 
-def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_ingest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Let `snapshot_files` land in turn, load each exactly once, and return the ledger."""
     folder, bronze = workspace(spark), Lake.temporary(spark).bronze
     loader, lines = SnapshotLoader(folder), bronze.stream_lines()
-    for files in deliveries(read_dataset(spark, data_dir, "snapshot_files"), "landed_at"):
+    for files in deliveries(read_dataset(spark, inputs, "snapshot_files"), "landed_at"):
         bronze.store_files(files)
         loader.drain(lines, folder / "checkpoint")
     return loader.result()
 
 
-def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_to_silver(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Let the snapshots of `bronze_ticks` land in turn, stream them into silver and return it."""
     lake, checkpoint = Lake.temporary(spark), workspace(spark)
     appender, records = SilverAppender(lake), lake.bronze.stream()
-    for snapshots in deliveries(read_dataset(spark, data_dir, "bronze_ticks"), "snapshot_at"):
+    for snapshots in deliveries(read_dataset(spark, inputs, "bronze_ticks"), "snapshot_at"):
         land_records(lake, snapshots)
         appender.drain(records, checkpoint)
     return appender.result()
 
 
-def stream_gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_metrics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `silver_bars` into the daily metrics, and return the stored gold."""
-    silver = read_dataset(spark, data_dir, "silver_bars")
+    silver = read_dataset(spark, inputs, "silver_bars")
     return replay(GoldUpdater(Lake.temporary(spark)), silver, business_date())

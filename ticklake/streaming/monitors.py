@@ -9,7 +9,7 @@ from ticklake.operators.dedup import upsert
 from ticklake.operators.records import stamp_day
 from ticklake.operators.runs import join_runs, join_within_days
 from ticklake.schemas import DAY_PARTS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import days_of
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import DayTable, ParquetTable
@@ -96,13 +96,13 @@ def _timed_bars(feed: DataFrame) -> DataFrame:
     return bars.where(F.isnotnull("asset") & F.isnotnull("bar_time"))
 
 
-def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_price(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `feed_bars` into a table of every asset's latest price, and return it."""
-    feed = read_dataset(spark, data_dir, "feed_bars")
+    feed = read_dataset(spark, inputs, "feed_bars")
     return replay(LatestPrices(workspace(spark) / "prices"), feed, "snapshot_at")
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_sessions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `feed_bars` into periods of unbroken delivery; the pauses between are outages."""
-    feed = read_dataset(spark, data_dir, "feed_bars")
+    feed = read_dataset(spark, inputs, "feed_bars")
     return replay(FeedSessions(workspace(spark) / "sessions"), feed, "snapshot_at")

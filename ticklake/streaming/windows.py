@@ -9,7 +9,7 @@ from ticklake.operators.bars import usable_rows
 from ticklake.operators.dedup import upsert
 from ticklake.operators.records import as_silver, stamp_day
 from ticklake.schemas import DAY_COLUMNS, DAY_PARTS
-from ticklake.sources.datasets import read_dataset
+from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import days_of
 from ticklake.sources.storage import Location, workspace
 from ticklake.sources.tables import DayTable
@@ -109,13 +109,13 @@ def _span_sums(rows: DataFrame) -> DataFrame:
     return stamp_day(rows.groupBy("asset", "window_start").agg(*sums), utc_date("window_start"))
 
 
-def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_candles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `bronze_ticks` into hourly candles, and return the stored table."""
-    ticks = read_dataset(spark, data_dir, "bronze_ticks")
+    ticks = read_dataset(spark, inputs, "bronze_ticks")
     return replay(HourlyCandles(workspace(spark)), ticks, "snapshot_at")
 
 
-def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_vwap(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `silver_bars` into each quarter hour's volume-weighted price of the last hour."""
-    silver = read_dataset(spark, data_dir, "silver_bars")
+    silver = read_dataset(spark, inputs, "silver_bars")
     return replay(SlidingVwap(workspace(spark) / "spans"), silver, business_date())
