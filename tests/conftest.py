@@ -23,7 +23,7 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-        "-XX:ParallelGCThreads=2"
+        "-XX:ParallelGCThreads=2 -Djdk.lang.Process.launchMechanism=VFORK"
     ),
 }
 

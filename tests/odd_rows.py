@@ -32,6 +32,9 @@ TIME_TEXTS = (
     "２０２６-02-14 10:00:00",
     "2026-03-08 02:30:00",
     "1969-12-31 23:59:00",
+    "0000-01-01 00:00:00",
+    "02/03/2026 10:00",
+    "2/14/2026 9:05:00Z",
 )
 
 _RECORD = json.dumps(record("AAA", at(0), 1.5))

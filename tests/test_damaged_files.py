@@ -88,6 +88,7 @@ def test_salvage_rewrites_whole_records_and_reports_the_losses(spark, folder):
 
 
 def test_an_array_may_be_cut_off_at_any_character(spark, folder):
+    # The body and its truncations are made up for the test.
     body = json.dumps([{"asset_ticker": '}"\\', "more": {"a": [{}]}}, 7, {"price_close": 1.5}])
     bodies = {f"{day_folder(DAY_1)}/snapshot_{n}.json": body[:n] for n in range(len(body) + 1)}
     assert_same(salvage(snapshot_files(spark, bodies), folder).records, salvaged(bodies))

@@ -18,6 +18,7 @@ def test_settings_apply_to_one_bucket_only():
     options = {name.removeprefix("fs.s3a.bucket.raw."): value for name, value in settings.items()}
     expected = {
         "endpoint": ENDPOINT,
+        "endpoint.region": "us-east-1",
         "access.key": "made-up-id",
         "secret.key": "made-up-secret",
         "path.style.access": "true",

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -23,6 +24,7 @@ from tests.builders import (
     stored_rows,
 )
 from tests.compare import assert_same, rank, records, tuples
+from ticklake.operators.records import refine
 from ticklake.plans.refresh import (
     MissingDayError,
     RunReport,
@@ -33,6 +35,7 @@ from ticklake.plans.refresh import (
     refresh_silver,
     snapshot_files_to_silver,
 )
+from ticklake.plans.stages import silver_stage
 from ticklake.streaming.layers import stream_bronze_to_silver
 
 JOBS = [refresh_silver, refresh_gold, rebuild]
@@ -68,6 +71,22 @@ def test_a_backfill_reports_its_gaps_and_a_rerun_replaces_one_date(lake, tmp_pat
     assert [data_files(tmp_path / layer, DAY_3) for layer in ("silver", "gold")] == untouched
 
 
+def test_a_large_date_is_built_alone_and_the_small_ones_together(lake, tmp_path):
+    sizes = {DAY_1: 1, DAY_2: 100, DAY_3: 2}
+    for day, n_bars in sizes.items():
+        deliver_file(tmp_path, day, [record("AAA", at(minute)) for minute in range(n_bars)])
+    days_per_plan = []
+
+    def refine_and_note_days(records):
+        days_per_plan.append(sorted(map(brute_force.day_of, records.inputFiles())))
+        return refine(records)
+
+    stage = replace(silver_stage(lake), transform=refine_and_note_days, large_day_bytes=10_000)
+    assert stage.build(sizes) == lake.silver.read().count() == 103
+    assert days_per_plan == [[DAY_2], [DAY_1, DAY_3]]
+    assert stage.up_to_date(sizes) == set(sizes)
+
+
 def test_a_snapshot_without_records_leaves_the_stored_date_alone(lake, tmp_path):
     deliver_file(tmp_path, DAY_1, [record("AAA", at(0))])
     refresh_silver(lake, DAY_1)

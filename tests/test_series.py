@@ -9,11 +9,12 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, series, silver
+from tests.builders import at, bar, frame, series, silver
 from tests.compare import assert_same, tuples
 from ticklake.market.backtest import Crossover, try_crossovers
 from ticklake.market.indicators import macd
 from ticklake.market.moves import significant_moves
+from ticklake.market.resampling import by_volume
 from ticklake.market.returns import price_paths
 from ticklake.operators.asof import quotes_as_of
 from ticklake.operators.bars import clean_bars
@@ -127,6 +128,19 @@ def test_moving_averages_are_compared_as_decimals(spark):
     assert dict(found) == {asset: bars_held(prices) for asset, prices in walks.items()}
 
 
+def test_an_absurd_volume_costs_only_its_assets_later_bucket_numbers(spark):
+    volumes = [999_999.99, 0.005, 3e6, 1e300, 2.0, 3.0]
+    bars = [bar("A", at(days=n), volume=volume) for n, volume in enumerate(volumes)]
+    buckets = by_volume(silver(spark, [*bars, bar("B", at(0))]))
+    assert tuples(buckets, "asset", "bucket", "volume") == [
+        ("A", 0, 1e6),
+        ("A", 1, 3e6),
+        ("A", 4, 1e300),
+        ("A", None, 5.0),
+        ("B", 0, 1.0),
+    ]
+
+
 def test_runs_of_equal_closes_reach_over_many_midnights(spark):
     chance = random.Random(2)
     prices = [p for _ in range(60) for p in [chance.choice([1.0, 2.0])] * chance.choice([1, 2, 19])]

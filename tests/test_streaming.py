@@ -9,6 +9,7 @@ from tests.builders import (
     DAY_2,
     at,
     bar,
+    data_files,
     deliver_file,
     delivered,
     feed,
@@ -22,6 +23,7 @@ from tests.builders import (
 from tests.compare import assert_same, tuples
 from tests.odd_rows import DAMAGED_FILES
 from ticklake.schemas import BRONZE_COLUMNS
+from ticklake.sources.lake import Lake
 from ticklake.streaming.alerts import JumpAlerts
 from ticklake.streaming.layers import (
     GoldUpdater,
@@ -102,6 +104,16 @@ def test_silver_gains_each_bar_once_and_each_junk_time_once(lake, folder, tmp_pa
     ]
 
 
+def test_a_large_date_is_written_by_several_tasks(spark, folder, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    lake = Lake.under(session, str(tmp_path))
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(minute)) for minute in range(1_440)])
+    SilverAppender(lake).drain(lake.bronze.stream(), folder / "checkpoint")
+    assert len(data_files(tmp_path / "silver", DAY_1)) > 1
+    assert lake.silver.read().count() == 1_440
+
+
 def test_gold_rounds_the_totals_and_not_the_batches(spark, lake, folder):
     first = [bar("AAA", at(0), 10.0001, 0.004), bar("BBB", at(0)), bar(None, None)]
     second = [bar("AAA", at(1), 10.0004, 0.004), bar(None, at(0), 20.0)]

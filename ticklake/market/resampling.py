@@ -1,6 +1,7 @@
 """The same series on another axis: longer candles, an unbroken minute grid, or traded volume."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from ticklake.operators.running import accumulate, running_sum, with_next_time
 from ticklake.schemas import VOLUME_PLACES
 from ticklake.sources.datasets import Inputs, read_dataset
 
+# The most that one bar's volume can add to an exact running total.
+_COUNTABLE_VOLUME = Decimal(10**25)
+
 
 def candles(silver: DataFrame, widths: Sequence[int] = (5, 15, 60, 1440)) -> DataFrame:
     """Candles of each width in minutes, aligned to UTC midnight, with the bars' own highs and lows.
@@ -60,14 +64,19 @@ def by_volume(silver: DataFrame, bucket_volume: int = 1_000_000) -> DataFrame:
     """Group each asset's bars by how many times `bucket_volume` was traded before them.
 
     Bars are never split, so a large one skips bucket numbers. Volumes add up as exact decimals.
+    Bars that follow a volume too absurd for any bucket number share the bucket null.
     """
-    bars = clean_bars(silver, "price", "volume").withColumn(
-        "volume", F.col("volume").cast(f"decimal(28, {VOLUME_PLACES})")
+    countable = F.least("volume", F.lit(float(_COUNTABLE_VOLUME)))
+    exact = countable.cast(f"decimal(28, {VOLUME_PLACES})")
+    bars = clean_bars(silver, "price", "volume").withColumns(
+        {"volume": exact, "excess": F.col("volume") - countable}
     )
-    bucket = F.call_function("div", F.col("traded_before"), F.lit(bucket_volume))
+    traded_before = F.zeroifnull("traded_before")
+    has_number = traded_before < min(_COUNTABLE_VOLUME, Decimal(2**63 * bucket_volume))
+    bucket = F.when(has_number, F.call_function("div", traded_before, F.lit(bucket_volume)))
     return (
         accumulate(bars, {"traded_before": running_sum("volume").before()})
-        .groupBy("asset", F.coalesce(bucket, F.lit(0)).alias("bucket"))
+        .groupBy("asset", bucket.alias("bucket"))
         .agg(
             F.min("timestamp").alias("first_at"),
             F.max("timestamp").alias("last_at"),
@@ -75,7 +84,7 @@ def by_volume(silver: DataFrame, bucket_volume: int = 1_000_000) -> DataFrame:
             F.max_by("price", "timestamp").alias("last_price"),
             F.max("price").alias("max_price"),
             F.min("price").alias("min_price"),
-            F.sum("volume").cast("double").alias("volume"),
+            (F.sum("volume").cast("double") + F.sum("excess")).alias("volume"),
             F.count("*").alias("n_bars"),
         )
     )

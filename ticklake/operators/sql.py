@@ -13,7 +13,8 @@ def utc(instant: str) -> str:
 def bar_time(text: str) -> str:
     """The time that the text spells exactly, or null."""
     parsed = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
-    return f"CASE WHEN strftime({parsed}, '%Y-%m-%d %H:%M:%S') = {text} THEN {parsed} END"
+    is_exact = f"strftime({parsed}, '%Y-%m-%d %H:%M:%S') = {text}"
+    return f"CASE WHEN {is_exact} AND year({parsed}) > 0 THEN {parsed} END"
 
 
 def day_parts(day: str) -> str:

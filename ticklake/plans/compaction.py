@@ -14,6 +14,7 @@ from ticklake.functions.dates import business_date
 from ticklake.plans.stages import gold_stage, silver_stage
 from ticklake.schemas import DAY_COLUMNS
 from ticklake.sources.datasets import Inputs, read_dataset
+from ticklake.sources.day_folders import count_files
 from ticklake.sources.lake import Lake
 from ticklake.sources.storage import materialise
 from ticklake.sources.tables import DayTable, Layout, unshuffled
@@ -57,13 +58,6 @@ def compact_silver(
     return done
 
 
-def count_files(files: DataFrame) -> DataFrame:
-    """The number and total size of each date's files in a listing."""
-    return files.groupBy("business_date").agg(
-        F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
-    )
-
-
 def files_per_day(n_files: dict[date, int]) -> Layout:
     """The layout that gives each date that many tasks of its own, and so at most that many files.
 

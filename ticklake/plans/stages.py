@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ticklake.operators.metrics import summarise_days
 from ticklake.operators.records import refine
 from ticklake.sources.bronze import Bronze
+from ticklake.sources.day_folders import count_files
 from ticklake.sources.lake import Lake
 from ticklake.sources.tables import DayTable, ParquetTable, unshuffled
 
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 _RECEIPT = "business_date date, fingerprint bigint"
 
+# A date keeps the whole cluster busy by itself once it has this much input for every core.
+_BYTES_PER_CORE = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -33,9 +37,25 @@ class Stage:
     source: Bronze | DayTable
     target: DayTable
     transform: Callable[[DataFrame], DataFrame]
+    large_day_bytes: int | None = None
 
     def build(self, days: Collection[date]) -> int:
-        """Replace the dates in one Spark plan, however many they are; return the rows written."""
+        """Replace the dates, and return the number of rows written.
+
+        Small dates share one plan, however many they are, which ends in a shuffle that gathers
+        each date's rows. A date with `large_day_bytes` of input is built alone and spared that.
+        """
+        large = self._large_days(days)
+        groups = [*([day] for day in large), set(days).difference(large)]
+        return sum(map(self._build_together, groups))
+
+    def _large_days(self, days: Collection[date]) -> list[date]:
+        if self.large_day_bytes is None or len(days) < 2:
+            return []
+        sizes = count_files(self.source.files(days)).collect()
+        return sorted(day.business_date for day in sizes if day.n_bytes >= self.large_day_bytes)
+
+    def _build_together(self, days: Collection[date]) -> int:
         if not days:
             return 0
         # Listed before the read: a file that lands meanwhile leaves the date outdated.
@@ -74,7 +94,9 @@ class Stage:
 
 def silver_stage(lake: Lake, reproducible: bool = True) -> Stage:
     """Bronze to silver: drop copies, parse the time and rename the fields."""
-    return Stage("silver", lake.bronze, lake.silver, partial(refine, reproducible=reproducible))
+    transform = partial(refine, reproducible=reproducible)
+    n_cores = lake.bronze.root.spark.sparkContext.defaultParallelism
+    return Stage("silver", lake.bronze, lake.silver, transform, n_cores * _BYTES_PER_CORE)
 
 
 def gold_stage(lake: Lake) -> Stage:

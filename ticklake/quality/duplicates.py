@@ -12,7 +12,10 @@ _BOUNDS = {"least": F.min, "most": F.max}
 
 
 def conflicting_copies(ticks: DataFrame) -> DataFrame:
-    """The bars whose copies disagree, so that the choice of survivor changes silver and gold."""
+    """The bars whose copies disagree, so that the choice of survivor changes silver and gold.
+
+    A variant carries the names of its snapshots, which its date's deliveries bound, not its copies.
+    """
     bar = ["business_date", *BAR_KEY]
     # Spark sorts by these keys, and a leading price settles most comparisons at once.
     variants = ticks.groupBy(*BRONZE_FIGURES, *bar).agg(

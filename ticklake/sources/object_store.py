@@ -14,6 +14,9 @@ from ticklake.sources.lake import LAYERS, Lake
 _SCHEMES = ("s3a", "s3", "s3n")
 _STATIC_KEYS = "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider"
 
+# Requests are signed for a region even if the store has none; such stores expect this one.
+_DEFAULT_REGION = "us-east-1"
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -22,6 +25,7 @@ class ObjectStore:
     endpoint: str
     access_key: str = field(repr=False)
     secret_key: str = field(repr=False)
+    region: str = _DEFAULT_REGION
     path_style_access: bool = True
     connect_timeout_ms: int = 5_000
     request_timeout_ms: int = 60_000
@@ -38,17 +42,19 @@ class ObjectStore:
     def from_environment(
         cls, endpoint: str, variables: Mapping[str, str] = os.environ
     ) -> ObjectStore:
-        """Take the keys from `AWS_ACCESS_KEY_ID` and `AWS_SECRET_ACCESS_KEY`."""
+        """Read `AWS_ACCESS_KEY_ID`, `AWS_SECRET_ACCESS_KEY` and, if it is set, `AWS_REGION`."""
         return cls(
             endpoint,
             access_key=variables.get("AWS_ACCESS_KEY_ID", ""),
             secret_key=variables.get("AWS_SECRET_ACCESS_KEY", ""),
+            region=variables.get("AWS_REGION", _DEFAULT_REGION),
         )
 
     def settings(self, bucket: str) -> dict[str, str]:
         """The Hadoop settings for one bucket. Other buckets keep their own endpoint and keys."""
         options = {
             "endpoint": self.endpoint,
+            "endpoint.region": self.region,
             "aws.credentials.provider": _STATIC_KEYS,
             "access.key": self.access_key,
             "secret.key": self.secret_key,

@@ -31,13 +31,15 @@ class JumpAlerts(StreamJob):
     An alert that is already stored is not raised again, which makes a repeated batch harmless.
     """
 
+    input_columns = ("asset", "timestamp", "price")
+
     def __init__(self, root: Location, jump: float = 0.02) -> None:
         self.closes = DayTable(root / "closes", _CLOSES, sort_by=("hour_no",))
         self.alerts = DayTable(root / "alerts", _ALERTS)
         self.jump = jump
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_rows(stream, "price").select("asset", "timestamp", "price")
+        return usable_rows(stream, "price")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         closes = batch.distinct().withColumn("hour_no", slot("timestamp", HOUR))

@@ -14,13 +14,14 @@ from ticklake.sources.storage import Location
 
 
 class StreamJob(ABC):
-    """A streaming transformation, and the way each of its batches is stored."""
+    """A transformation of a stream with `input_columns`, and the way each batch is stored."""
 
+    input_columns: tuple[str, ...]
     output_mode = "append"
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the input stream."""
+        return stream
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """Reduce a prepared batch to what `store` needs. The result is computed only once."""
@@ -38,7 +39,8 @@ class StreamJob(ABC):
         self, stream: DataFrame, checkpoint: Location, every: str | None = None
     ) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as '1 minute', or until input runs out."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        prepared = self.prepare(stream.select(*self.input_columns))
+        writer = prepared.writeStream.outputMode(self.output_mode)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = writer.trigger(**trigger).foreachBatch(self._on_batch)
         return writer.start(checkpointLocation=checkpoint.uri)

@@ -1,6 +1,6 @@
 """The lake's own steps as streams: loading snapshot files, and keeping silver and gold current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import business_date
@@ -29,6 +29,8 @@ class SnapshotLoader(StreamJob):
     Each batch has partitions of its own, which a repeat of that batch replaces.
     """
 
+    input_columns = ("file_path", "line", *DAY_COLUMNS)
+
     def __init__(self, root: Location) -> None:
         self.records = ParquetTable(root / "records", _RECORDS, [*DAY_COLUMNS, "batch"])
         self.bad_lines = ParquetTable(root / "bad_lines", _BAD_LINES, ["batch"])
@@ -63,12 +65,11 @@ class SilverAppender(StreamJob):
     times apart, its files keep their text in a column that ordinary readers do not see.
     """
 
+    input_columns = (*BRONZE_COLUMNS, *DAY_COLUMNS)
+
     def __init__(self, lake: Lake) -> None:
         self.silver = DayTable(lake.silver.root, f"{SILVER}, unreadable_time string", SILVER_ORDER)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*BRONZE_COLUMNS, *DAY_COLUMNS)
-
     def condense(self, batch: DataFrame) -> DataFrame:
         records = drop_copies(batch, reproducible=False)
         bars = as_silver(records.withColumn("time_text", F.col("timestamp")))
@@ -78,7 +79,8 @@ class SilverAppender(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         key = ["asset", "timestamp", "unreadable_time", *DAY_COLUMNS]
         self.silver.recover()
-        self.silver.append(without_keys(batch, self.silver.read(days_of(batch)), key))
+        stored = self.silver.read(days_of(batch)).where(_within_times_of(batch))
+        self.silver.append(without_keys(batch, stored, key))
 
     def result(self) -> DataFrame:
         return self.silver.read().select(*SILVER_COLUMNS)
@@ -90,6 +92,7 @@ class GoldUpdater(StreamJob):
     The state store holds unrounded totals, so the size and order of batches leave no trace.
     """
 
+    input_columns = ("asset", "timestamp", "price", "volume", *DAY_COLUMNS)
     output_mode = "update"
 
     def __init__(self, lake: Lake) -> None:
@@ -106,6 +109,13 @@ class GoldUpdater(StreamJob):
         return self.gold.read()
 
 
+def _within_times_of(bars: DataFrame) -> Column:
+    """A filter for rows that could be copies of the bars. It spares the day's earlier hours."""
+    span = bars.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+    return F.col("timestamp").between(first, last) | F.isnull("timestamp")
+
+
 def stream_snapshot_ingest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Let `snapshot_files` land in turn, load each exactly once, and return the ledger."""
     folder, bronze = workspace(spark), Lake.temporary(spark).bronze

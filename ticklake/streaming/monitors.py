@@ -27,6 +27,7 @@ class LatestPrices(StreamJob):
     that number for the life of the table.
     """
 
+    input_columns = ("ticker", "bar_time", "close_px", "snapshot_at", "attempt")
     output_mode = "update"
 
     def __init__(self, root: Location, shards: int = 8) -> None:
@@ -60,12 +61,14 @@ class FeedSessions(StreamJob):
     `result` joins the pieces.
     """
 
+    input_columns = ("ticker", "bar_time")
+
     def __init__(self, root: Location, max_pause_seconds: int = 5 * MINUTE) -> None:
         self.pieces = DayTable(root, _SESSIONS, sort_by=("asset", "first_at"))
         self.max_pause_seconds = max_pause_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _timed_bars(stream).select("asset", "bar_time")
+        return _timed_bars(stream)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         # Bars within a slot as long as the pause always share a session, so they become one row.

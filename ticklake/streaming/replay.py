@@ -1,5 +1,7 @@
 """Feeding a stored table to a streaming job in the order in which its rows once arrived."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,14 @@ DELIVERIES = 3
 
 def deliveries(rows: DataFrame, arrival: ColumnOrName, count: int = DELIVERIES) -> list[DataFrame]:
     """All rows, split into that many equal periods of their `arrival`, which is never null."""
-    second = F.unix_seconds(as_column(arrival).cast("timestamp"))
-    first, last = rows.agg(F.min(second), F.max(second)).first()
+    time = as_column(arrival).cast("timestamp")
+    first, last = rows.agg(F.unix_seconds(F.min(time)), F.unix_seconds(F.max(time))).first()
     if first is None:
         return []
-    period = F.floor((second - first) * count / (last - first + 1))
-    return [rows.where(period == number) for number in range(count)]
+    # Plain bounds reach the scan, which then skips most of a table that is stored in time order.
+    seconds = (first + (last + 1 - first) * number // count for number in range(count + 1))
+    edges = (F.timestamp_seconds(F.lit(second)) for second in seconds)
+    return [rows.where((time >= start) & (time < end)) for start, end in pairwise(edges)]
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: ColumnOrName) -> DataFrame:
@@ -28,8 +32,9 @@ def replay(job: StreamJob, rows: DataFrame, arrival: ColumnOrName) -> DataFrame:
     folder = workspace(rows.sparkSession)
     inbox = folder / "inbox"
     inbox.make_folder()
-    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox.uri)
+    schema = rows.select(*job.input_columns).schema
+    stream = rows.sparkSession.readStream.schema(schema).parquet(inbox.uri)
     for delivery in deliveries(rows, arrival):
-        delivery.write.parquet(inbox.uri, mode="append")
+        delivery.select(*job.input_columns).write.parquet(inbox.uri, mode="append")
         job.drain(stream, folder / "checkpoint")
     return job.result()

@@ -36,6 +36,8 @@ class HourlyCandles(StreamJob):
     and the candles that a batch touches are made anew from their bars' winning versions.
     """
 
+    input_columns = ("asset_ticker", "timestamp", "price_close", "volume_24h", "snapshot_at")
+
     def __init__(self, root: Location) -> None:
         self.versions = DayTable(root / "versions", _VERSIONS)
         self.candles = DayTable(root / "candles", _CANDLES, sort_by=("asset", "hour_start"))
@@ -72,6 +74,8 @@ class HourlyCandles(StreamJob):
 class SlidingVwap(StreamJob):
     """The volume-weighted price of silver rows in overlapping spans; repeated rows all count."""
 
+    input_columns = ("asset", "timestamp", "price", "volume")
+
     def __init__(
         self, root: Location, length: str = "60 minutes", step: str = "15 minutes"
     ) -> None:
