@@ -27,6 +27,18 @@ SINGLE_PLANS = [
     market.rolling_24h_volume,
 ]
 
+# Queries that carry totals from block to block of a series, and how many kinds of block they cut.
+BLOCK_SHUFFLES = {
+    quality.missing_minute_gaps: 1,
+    market.compound_returns: 1,
+    market.daily_market_share: 1,
+    market.filled_minute_prices: 1,
+    market.max_drawdown: 1,
+    market.volume_bars: 1,
+    market.ema_macd: 2,
+    market.relative_strength_index: 2,
+}
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -42,6 +54,15 @@ def test_no_python_and_no_join_without_a_key(spark, data_dir, query):
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("query", BLOCK_SHUFFLES, ids=lambda query: query.__name__)
+def test_blocks_and_their_totals_share_one_scan_and_shuffle(spark, data_root, query):
+    result = query(spark, str(data_root / "sf0.001"))
+    result.collect()
+    as_run = plan_of(result).partition("== Initial Plan ==")[0]
+    assert as_run.count("FileScan") == 1
+    assert len(re.findall("- Exchange .*REPARTITION_BY_COL", as_run)) == BLOCK_SHUFFLES[query]
+
+
 @pytest.mark.parametrize("reproducible", [True, False])
 def test_silver_combines_copies_before_its_only_shuffle(lake, tmp_path, reproducible):
     deliver_file(tmp_path, DAY_1, [record("AAA", at(0))])

@@ -45,7 +45,7 @@ def turnover_shares(silver: DataFrame) -> DataFrame:
         .where(F.col("turnover") > 0)
     )
     totals = {
-        "rank": running_count("asset"),
+        "rank": running_count(),
         "so_far": running_sum("turnover"),
         "market": running_sum("turnover").overall(),
     }

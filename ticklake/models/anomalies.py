@@ -27,7 +27,7 @@ def bar_traits(silver: DataFrame) -> DataFrame:
     bars = clean_bars(consistent, "price", "volume", "price_open", "price_high", "price_low")
     log_return = F.ln("price") - F.ln("previous.price")
     minutes = (F.unix_seconds("timestamp") - F.unix_seconds("previous.timestamp")) / MINUTE
-    return with_previous_price(bars).select(
+    return with_previous_price(bars.drop("price_open")).select(
         "asset",
         "timestamp",
         (log_return / F.sqrt(F.greatest(minutes, F.lit(1)))).alias("return"),

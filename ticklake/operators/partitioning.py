@@ -1,6 +1,8 @@
 """Partitioning and grouping for steps whose cost Spark cannot see."""
 
-from pyspark.sql import DataFrame, GroupedData
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -22,3 +24,16 @@ def group_by_hash(rows: DataFrame, *keys: str) -> GroupedData:
     A ticker or a minute ties on most rows of a task, whereas a hash ties on copies alone.
     """
     return rows.groupBy(F.hash(*keys).alias("_hash"), *keys)
+
+
+def blocks_and_totals(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows gathered by their keys, and each key's aggregates, out of one shuffle.
+
+    Spark shares a shuffle between two branches only if both need the same columns from it. So the
+    totals also take a hash of every column, and test it in a way that always passes.
+    """
+    blocks = rows.repartition(*keys)
+    totals = blocks.groupBy(*keys).agg(F.max(F.hash("*")).alias("_hash"), *aggregates)
+    return blocks, totals.where(F.isnotnull("_hash")).drop("_hash")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ticklake.functions import ColumnOrName
 from ticklake.functions.numbers import add_present
 from ticklake.functions.times import DAY, slot
+from ticklake.operators.partitioning import blocks_and_totals
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -61,9 +62,9 @@ def running_min(value: ColumnOrName) -> Running:
     return Running(value, F.min, F.least)
 
 
-def running_count(*values: ColumnOrName) -> Running:
-    """The number of rows so far in which none of the values is null."""
-    return running_sum(reduce(and_, map(F.isnotnull, values)).cast("bigint"))
+def running_count() -> Running:
+    """The number of rows so far."""
+    return running_sum(F.lit(1))
 
 
 def accumulate(
@@ -76,28 +77,27 @@ def accumulate(
     """Add the named running totals along each series of rows with the same `keys`.
 
     Keys must not be null. `block` must never fall along `order`; the default is the UTC day of
-    the first order column. If the totals use every column of `rows`, Spark computes and shuffles
-    the rows once for both the blocks' windows and the blocks' totals.
+    the first order column.
     """
     block_key = [*keys, "_block"]
     block = slot(order[0], DAY) if block is None else block
     # The join would imply this filter for one side only, and unequal sides cannot share a shuffle.
     keyed = rows.where(reduce(and_, map(F.isnotnull, keys), F.lit(True)))
-    blocks = keyed.withColumn("_block", block).repartition(*block_key)
+    blocks, block_totals = blocks_and_totals(
+        keyed.withColumn("_block", block),
+        block_key,
+        [total.aggregate(total.value).alias(name) for name, total in totals.items()],
+    )
 
     along_series = Window.partitionBy(*keys).orderBy("_block")
-    carried = (
-        blocks.groupBy(*block_key)
-        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-        .select(
-            *block_key,
-            *(
-                total.aggregate(name)
-                .over(along_series.rowsBetween(*total.other_blocks))
-                .alias(f"_carried_{name}")
-                for name, total in totals.items()
-            ),
-        )
+    carried = block_totals.select(
+        *block_key,
+        *(
+            total.aggregate(name)
+            .over(along_series.rowsBetween(*total.other_blocks))
+            .alias(f"_carried_{name}")
+            for name, total in totals.items()
+        ),
     )
 
     along_block = Window.partitionBy(*block_key).orderBy(*order)
@@ -121,17 +121,16 @@ def accumulate(
 
 def number_bars(bars: DataFrame) -> DataFrame:
     """Add `bar_no`, which counts each asset's clean bars from 1 in time order."""
-    return accumulate(bars, {"bar_no": running_count(*bars.columns)})
+    return accumulate(bars, {"bar_no": running_count()})
 
 
 def with_previous_price(bars: DataFrame) -> DataFrame:
     """Add `bar_no`, and as `previous` the `timestamp` and `price` of the asset's bar before."""
     previous = running_max(F.struct("timestamp", "price")).before()
-    return accumulate(bars, {"bar_no": running_count(*bars.columns), "previous": previous})
+    return accumulate(bars, {"bar_no": running_count(), "previous": previous})
 
 
 def with_next_time(bars: DataFrame, time: str = "timestamp") -> DataFrame:
-    """Add `next_at`, the time of the asset's next priced bar, or null after its last."""
-    following = {"_next": running_min(F.struct(time, "price")).before()}
-    linked = accumulate(bars, following, order=[F.desc(time)], block=-slot(time, DAY))
-    return linked.withColumn("next_at", F.col("_next")[time]).drop("_next")
+    """Add `next_at`, the time of the asset's next bar, or null after its last."""
+    following = {"next_at": running_min(time).before()}
+    return accumulate(bars, following, order=[F.desc(time)], block=-slot(time, DAY))

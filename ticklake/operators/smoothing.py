@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.operators.partitioning import blocks_and_totals
+
 # Chunks end before a weight falls below this, far from where doubles lose precision.
 _SMALLEST_WEIGHT = 1e-100
 
@@ -38,14 +40,13 @@ def smooth(numbered: DataFrame, levels: dict[str, Smoothing]) -> DataFrame:
         raise ValueError("a decay must lie strictly between 0 and 1")
     size = math.ceil(math.log(_SMALLEST_WEIGHT, min(level.decay for level in levels.values())))
     bars_to_end = F.pmod(-F.col("bar_no"), F.lit(size))
-    chunks = numbered.withColumns(
-        {"_chunk": F.floor((F.col("bar_no") - 1) / size)}
-        | {f"_weight_{name}": F.pow(level.decay, bars_to_end) for name, level in levels.items()}
-    )
-    weighted = {name: level.impulse * F.col(f"_weight_{name}") for name, level in levels.items()}
+    weights = {name: F.pow(level.decay, bars_to_end) for name, level in levels.items()}
+    weighted = {name: level.impulse * weights[name] for name, level in levels.items()}
 
-    handed_on = chunks.groupBy("asset", "_chunk").agg(
-        *(F.sum(value).alias(name) for name, value in weighted.items())
+    chunks, handed_on = blocks_and_totals(
+        numbered.withColumn("_chunk", F.floor((F.col("bar_no") - 1) / size)),
+        ["asset", "_chunk"],
+        [F.sum(value).alias(name) for name, value in weighted.items()],
     )
     entering = handed_on.select(
         "asset",
@@ -60,7 +61,7 @@ def smooth(numbered: DataFrame, levels: dict[str, Smoothing]) -> DataFrame:
     earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
 
     def level_at_bar(name: str, level: Smoothing) -> Column:
-        weight = F.col(f"_weight_{name}")
+        weight = weights[name]
         from_chunk = F.coalesce(F.sum(weighted[name]).over(earlier), F.lit(0.0)) / weight
         from_before = F.col(f"_entering_{name}") * (level.decay**size / weight)
         return (level.impulse + from_chunk + from_before).alias(name)
