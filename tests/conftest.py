@@ -12,7 +12,8 @@ from ticklake.sources.lake import Lake
 from ticklake.sources.storage import Location
 
 SETTINGS = {
-    "spark.master": "local[*]",
+    # As on a cluster, a failed task is tried again.
+    "spark.master": "local[*,2]",
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",

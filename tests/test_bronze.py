@@ -29,7 +29,8 @@ from ticklake.schemas import BRONZE_COLUMNS
 def test_landing_a_name_again_replaces_only_that_snapshot(spark, lake):
     first = delivered(DAY_1, [fetched("OLD", at(0)), fetched("OLD", at(1))])
     other = delivered(DAY_1, [fetched("OTHER", at(0))], hours_late=2)
-    retry = delivered(DAY_1, [fetched("FAILED", at(0), attempt=2), fetched("NEW", at(0), attempt=3)])
+    attempts = [fetched("FAILED", at(0), attempt=2), fetched("NEW", at(0), attempt=3)]
+    retry = delivered(DAY_1, attempts)
 
     assert land_feed(lake, feed(spark, first + other)) == 3
     assert land_feed(lake, feed(spark, retry)) == 1

@@ -1,12 +1,14 @@
 """The command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from tests.builders import DAY_1, DAY_2, at, deliver_file, delivered, feed, fetched, record
 from tests.compare import tuples
-from ticklake.catalog import QUERIES
+from ticklake.catalog import QUERIES, purpose
 from ticklake.cli import main
 from ticklake.functions.dates import day_folder
 
@@ -114,3 +116,9 @@ def test_the_list_gives_every_query_a_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == QUERIES.keys() and all(listed.values())
+
+
+def test_the_documented_queries_are_those_of_the_list():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    documented = dict(re.findall(r"^\| \[`(\w+)`\]\S+ \| (.+) \|$", page, re.MULTILINE))
+    assert documented == {name: purpose(name) for name in QUERIES}

@@ -63,7 +63,8 @@ def census(bodies: dict[str, str]) -> list[tuple]:
             return "unknown"
         if kind in ("null", "absent"):
             return "empty"
-        return "ok" if kind == ("string" if name in BRONZE_TEXT_FIELDS else "number") else "mistyped"
+        expected = "string" if name in BRONZE_TEXT_FIELDS else "number"
+        return "ok" if kind == expected else "mistyped"
 
     return [
         (day, name, kind, files.total(), len(files), verdict(name, kind))

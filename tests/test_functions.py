@@ -52,7 +52,9 @@ def test_a_range_includes_both_ends_and_runs_forwards():
 
 def test_folders_above_a_table_do_not_change_its_dates(spark):
     path = "file:/year=1999/day=31/lake/year=2026/month=03/day=07/snapshot_day=09.json"
-    found = apply(spark, lambda it: F.concat(*dates.day_parts_of_path(it).values()), "string", [path])
+    found = apply(
+        spark, lambda column: F.concat(*dates.day_parts_of_path(column).values()), "string", [path]
+    )
     assert found == ["20260307"]
 
 

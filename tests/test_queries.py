@@ -24,7 +24,9 @@ def run_selected(request, spark, data_dir: str) -> Iterator[dict[Query, Future]]
         if request.fixturename in test.fixturenames
     ]
     pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
-    yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+    yield {
+        query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries
+    }
     pool.shutdown(cancel_futures=True)
 
 

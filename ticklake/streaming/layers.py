@@ -62,7 +62,8 @@ class SilverAppender(StreamJob):
     """Appends to a lake's silver those records of `Bronze.stream` that it does not hold yet.
 
     Silver is its own memory of what was seen, so a repeated batch adds nothing. To tell junk
-    times apart, its files keep their text in a column that ordinary readers do not see.
+    times apart, its files keep their text in a column that ordinary readers do not see. The daily
+    job does not write that column, so the two must not share a date.
     """
 
     input_columns = (*BRONZE_COLUMNS, *DAY_COLUMNS)
