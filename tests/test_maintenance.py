@@ -18,13 +18,14 @@ from tests.builders import (
     ticks,
 )
 from tests.compare import tuples
+from ticklake.operators.metrics import summarise_days
 from ticklake.operators.records import refine
 from ticklake.plans.compaction import compact, compact_silver
 from ticklake.plans.corrections import upsert_silver
-from ticklake.plans.recovery import catch_up, layer_counts
+from ticklake.plans.recovery import adopt, catch_up, layer_counts
 from ticklake.plans.refresh import RunReport, rebuild, refresh_gold, refresh_silver
 from ticklake.plans.stages import Stage
-from ticklake.schemas import SILVER
+from ticklake.schemas import DAY_COLUMNS, SILVER
 from ticklake.sources.tables import DayTable, unshuffled
 
 NOTHING_TO_DO = RunReport([], [], {"silver": 0, "gold": 0})
@@ -76,10 +77,22 @@ def test_a_date_without_records_is_not_rebuilt_for_ever(lake, tmp_path):
     assert catch_up(lake, DAY_1) == NOTHING_TO_DO
 
 
+def test_adopting_another_tools_lake_leaves_only_its_stale_dates_to_do(lake, tmp_path, three_days):
+    bars = refine(lake.bronze.read())
+    bars.write.partitionBy(*DAY_COLUMNS).parquet(lake.silver.root.uri)
+    metrics = summarise_days(lake.silver.read([DAY_1, DAY_2]))
+    metrics.write.partitionBy(*DAY_COLUMNS).parquet(lake.gold.root.uri)
+    deliver_file(tmp_path, DAY_2, [record("LATE", at(0))], name="late")
+
+    assert adopt(lake, DAY_1, DAY_3).days == [DAY_1]
+    assert catch_up(lake, DAY_1, DAY_3) == RunReport([DAY_2, DAY_3], [], {"silver": 5, "gold": 3})
+
+
 def test_compaction_keeps_every_row_and_column(spark, lake, tmp_path):
     rows = silver(spark, series("AAA", range(1, 9)) * 2 + [bar(None, None, None)] * 2)
-    wider = DayTable(lake.silver.root, f"{SILVER}, note string")
-    wider.overwrite(rows.withColumn("note", F.lit("kept")).repartition(4), unshuffled)
+    wider = DayTable(lake.silver.root, f"{SILVER}, note struct<text string, fee decimal(3, 2)>")
+    note = F.expr("named_struct('text', 'kept', 'fee', 1.25)")
+    wider.overwrite(rows.withColumn("note", note).repartition(4), unshuffled)
     lake.silver.overwrite(silver(spark, [bar("AAA", at(days=1))]))
     before, untouched = tuples(wider.read()), data_files(tmp_path / "silver", DAY_2)
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from ticklake import commands
 from ticklake.catalog import QUERIES, purpose
 from ticklake.functions.dates import date_range
-from ticklake.plans.recovery import catch_up
+from ticklake.plans.recovery import adopt, catch_up
 from ticklake.plans.refresh import MissingDayError, rebuild, refresh_gold, refresh_silver
 from ticklake.session import build_session
 from ticklake.sources.datasets import MissingTableError
@@ -25,6 +25,7 @@ _DAILY_JOBS = {
     "gold": (refresh_gold, "replace the dates' gold from their silver"),
     "rebuild": (rebuild, "replace the dates' silver and then their gold"),
     "catch-up": (catch_up, "rebuild only those of the dates that are missing or stale"),
+    "adopt": (adopt, "accept as built the dates that another tool has kept up to date"),
 }
 
 

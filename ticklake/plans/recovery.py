@@ -50,6 +50,21 @@ def bring_up_to_date(lake: Lake, days: Collection[date], days_per_step: int = 31
     return RunReport(stale, [], rows_written)
 
 
+def adopt(lake: Lake, first: DateArgument, last: DateArgument | None = None) -> RunReport:
+    """Take over dates that another tool built, so that `catch_up` need not redo all of history.
+
+    A layer is trusted if it is newer than its input; no row is read. The report lists the dates
+    that now count as up to date. Use it only on a lake whose last run finished.
+    """
+    requested = date_range(first, last)
+    delivered = days_with_input(lake.bronze, requested)
+    trusted = set(delivered)
+    for stage in (silver_stage(lake), gold_stage(lake)):
+        stage.adopt(trusted)
+        trusted = stage.up_to_date(trusted)
+    return RunReport(sorted(trusted), days_without_input(requested, delivered), {})
+
+
 def layer_counts(lake: Lake, days: Collection[date] | None = None) -> DataFrame:
     """Per business date: the rows stored in silver and in gold, and the ticks that gold counts."""
     day = business_date().alias("business_date")

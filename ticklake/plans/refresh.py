@@ -163,7 +163,10 @@ def object_store_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     `configured_lake` says how a session names the store and its buckets. In a session that names
     none, the layers lie in the shared folder, which may itself be a bucket.
     """
-    lake = configured_lake(spark) or Lake.temporary(spark)
+    lake = configured_lake(spark)
+    if lake is None:
+        log.warning("the session names no object store; using the shared folder")
+        lake = Lake.temporary(spark)
     ticks = read_dataset(spark, inputs, "bronze_ticks")
     land_records(lake, ticks)
     first, last = ticks.agg(F.min("business_date"), F.max("business_date")).first()

@@ -74,6 +74,15 @@ class Stage:
         unmatched = current.join(self._receipts.read(), current.columns, "left_anti")
         return set(days) - {row.business_date for row in unmatched.collect()}
 
+    def adopt(self, days: Collection[date]) -> None:
+        """Issue receipts for the dates whose files were all written after their newest input."""
+        files_read, files_written = self.source.files(days), self.target.files(days)
+        inputs = files_read.groupBy("business_date").agg(F.max("modified_at").alias("newest"))
+        outputs = files_written.groupBy("business_date").agg(F.min("modified_at").alias("oldest"))
+        fresh = inputs.join(outputs, "business_date").where(F.col("oldest") > F.col("newest"))
+        receipts = _fingerprints(files_read, files_written)
+        self._receipts.append(receipts.join(fresh, "business_date", "left_semi"))
+
     def exchange_files(self, old_files: DataFrame, new_files: DataFrame) -> None:
         """Let receipts for the old files hold for new ones with the same rows.
 

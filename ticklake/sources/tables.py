@@ -6,9 +6,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticklake.functions.dates import day_parts_of_path
-from ticklake.schemas import DAY_COLUMNS, column_names
+from ticklake.schemas import DAY_COLUMNS
 from ticklake.sources.day_folders import FILE_URI, DayFolders, no_rows
 from ticklake.sources.storage import Location
 
@@ -60,7 +61,7 @@ class ParquetTable:
     ) -> None:
         self.root = root
         self.schema = schema
-        self.columns = column_names(schema)
+        self.columns = tuple(StructType.fromDDL(schema).fieldNames())
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
 
@@ -151,5 +152,5 @@ class DayTable(ParquetTable, DayFolders):
         """This table with every column that these dates' files hold, in its schema or not."""
         reader = self.root.spark.read.options(basePath=self.root.uri, mergeSchema=True)
         stored = reader.parquet(*self._folders(days)).drop(*self.columns)
-        extra = "".join(f", {name} {kind}" for name, kind in stored.dtypes)
+        extra = f", {stored.schema.toDDL()}" if stored.columns else ""
         return DayTable(self.root, self.schema + extra, self.sort_by)
