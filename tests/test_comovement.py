@@ -49,9 +49,7 @@ def least_members(links: list[tuple], nodes) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize("tile_series", [2, 1_000])
-def test_no_pair_is_missed_however_the_series_are_tiled(spark, tile_series):
-    returns = market()
+def searched_pairs(spark, returns: dict[str, np.ndarray], tile_series: int):
     rows = [
         (asset, at(days=day).date(), value)
         for asset, values in returns.items()
@@ -59,9 +57,29 @@ def test_no_pair_is_missed_however_the_series_are_tiled(spark, tile_series):
         if not np.isnan(value)
     ]
     daily = frame(spark, "asset string, bar_date date, daily_return double", rows)
-    expected = all_pairs(returns)
+    return CorrelationSearch(20, 0.8, tile_series).pairs(return_series(daily, 20))
+
+
+@pytest.mark.parametrize("tile_series", [2, 1_000])
+def test_no_pair_is_missed_however_the_series_are_tiled(spark, tile_series):
+    expected = all_pairs(market())
     assert any(pair["asset_b"] == "nearly steady" for pair in expected)
-    assert_same(CorrelationSearch(20, 0.8, tile_series).pairs(return_series(daily, 20)), expected)
+    assert_same(searched_pairs(spark, market(), tile_series), expected)
+
+
+def test_assets_that_come_and_go_are_paired_once_if_they_overlap_enough(spark):
+    chance, days = np.random.default_rng(7), np.arange(300)
+    factor = chance.normal(0, 0.02, len(days))
+    lives = [(start, 21) for start in range(40)]
+    lives += zip(chance.integers(0, 200, 40), chance.integers(20, 150, 40))
+    returns = {
+        f"A{n:02}": np.where((start <= days) & (days < start + length), factor, np.nan)
+        + chance.normal(0, 0.004, len(days))
+        for n, (start, length) in enumerate(lives)
+    }
+    expected = all_pairs(returns)
+    assert min(pair["n_days"] for pair in expected) == 20
+    assert_same(searched_pairs(spark, returns, tile_series=4), expected)
 
 
 def test_groups_are_joined_across_tiles(spark):

@@ -6,7 +6,6 @@ the state it is entered with. Python sees whole chunks as NumPy arrays, never si
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import Any
 
 import pandas as pd
@@ -43,14 +42,21 @@ def relay(
     """The state with which each chunk but an asset's first is entered.
 
     `advance` gives the state after a chunk from its summary and the state before it, which is
-    None at the start. A task holds one summary per chunk of an asset, and none of its bars.
+    None at the start. Summaries stream through a task in order, so no series is held in memory.
     """
 
-    def walk(series: pd.DataFrame) -> pd.DataFrame:
-        state, entered = None, []
-        for summary, following in pairwise(series.sort_values("chunk").itertuples()):
-            state = advance(state, summary)
-            entered.append((following.asset, following.chunk, *state))
-        return pd.DataFrame(entered)
-
-    return summaries.groupBy("asset").applyInPandas(walk, f"asset string, chunk bigint, {schema}")
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        asset = state = None
+        for batch in batches:
+            entered = []
+            for summary in batch.itertuples():
+                if summary.asset == asset:
+                    entered.append((asset, summary.chunk, *state))
+                else:
+                    asset, state = summary.asset, None
+                state = advance(state, summary)
+            if entered:
+                yield pd.DataFrame(entered)
+
+    in_order = summaries.repartition("asset").sortWithinPartitions("asset", "chunk")
+    return in_order.mapInPandas(walk, f"asset string, chunk bigint, {schema}")

@@ -1,11 +1,11 @@
 """An exact search for strongly correlated series.
 
-Each pair is judged on the dates that both series have, so no index over single series can rule a
-pair out. The series are dealt into tiles of bounded size instead, and a task compares one tile
-with another in a few matrix products. Pairs that do not qualify never become rows.
+Each pair is judged on the dates that both series have, so a series' own values cannot rule a pair
+out; only its dates can. A series therefore meets just those that still had enough days to come
+when it began. They are dealt into tiles of bounded size, and a task compares one tile with another
+in a few matrix products. Pairs that do not qualify never become rows.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from ticklake.operators.partitioning import spread
 from ticklake.sources.storage import materialise
 
+# Series that begin within the same period of this many days are tiled together.
+_PERIOD_DAYS = 30
+_MEETING = ("period", "left", "right")
+
 # Series compared with a tile at once, which keeps a task's working matrices to a few megabytes.
 _STRIP_SERIES = 256
 
@@ -85,22 +89,47 @@ class CorrelationSearch:
     def _compare_tiles(
         self, series: DataFrame, report: Callable[[np.ndarray, _Links], pd.DataFrame], schema: str
     ) -> DataFrame:
-        def compare(tiles: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        def compare(meeting: tuple, members: pd.DataFrame) -> pd.DataFrame:
             members = members.sort_values("asset")
             calendar = np.unique(np.concatenate(members["days"].to_numpy()))
-            left, right = (np.flatnonzero(members["tile"] == tile) for tile in tiles)
+            left, right = (np.flatnonzero(members["tile"] == tile) for tile in meeting[1:])
             links = self._links(as_matrix(members, calendar), left, right)
             return report(members["asset"].to_numpy(), links)
 
-        n_tiles = max(1, math.ceil(series.count() / self.tile_series))
-        meetings = (
-            spread(varying(series), "asset")
-            .withColumn("tile", F.pmod(F.xxhash64("asset"), F.lit(n_tiles)))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+        meetings = spread(self._meetings(varying(series)), *_MEETING)
+        return meetings.groupBy(*_MEETING).applyInPandas(compare, schema)
+
+    def _meetings(self, series: DataFrame) -> DataFrame:
+        """Each series once for every two tiles that it takes part in.
+
+        A pair meets in the `period` in which the younger of the two began. So a period's new series
+        meet all that are in it, while its older series meet only the new.
+        """
+        days = F.sort_array("days")
+        first, last = (F.floor(F.element_at(days, n) / _PERIOD_DAYS) for n in (1, -self.min_days))
+        is_new = F.col("period") == F.col("began")
+        members = (
+            series.where(F.array_size("days") >= self.min_days)
+            .withColumn("began", first)
+            .withColumn("period", F.explode(F.sequence("began", last)))
+        )
+        # Fewer rows than calendar days, so it is safe to broadcast.
+        periods = F.broadcast(
+            members.groupBy("period").agg(
+                F.ceil(F.count_if(is_new) / self.tile_series).alias("new_tiles"),
+                F.ceil(F.count_if(~is_new) / self.tile_series).alias("old_tiles"),
+            )
+        )
+        lot, n_new, n_old = F.xxhash64("asset"), F.col("new_tiles"), F.col("old_tiles")
+        tile = F.when(is_new, F.pmod(lot, n_new)).otherwise(n_new + F.pmod(lot, n_old))
+        n_met = F.when(is_new, n_new + n_old).otherwise(n_new)
+        return (
+            spread(members, "asset")
+            .join(periods.where(n_new > 0), "period")
+            .select(*series.columns, "period", tile.alias("tile"), n_met.alias("n_met"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
             .withColumns({"left": F.least("tile", "other"), "right": F.greatest("tile", "other")})
         )
-        tiles = ("left", "right")
-        return spread(meetings, *tiles).groupBy(*tiles).applyInPandas(compare, schema)
 
     def _links(self, returns: np.ndarray, left: np.ndarray, right: np.ndarray) -> _Links:
         one_tile = np.array_equal(left, right)

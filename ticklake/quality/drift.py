@@ -24,12 +24,8 @@ def field_census(files: DataFrame) -> DataFrame:
         "file_path", F.explode(F.split("body", r"[\r\n]+")).alias("line")
     )
     record = F.explode(json_records("line", "map<string, variant>"))
-    per_file = (
-        lines.select("file_path", record.alias("record"))
-        .select("file_path", F.inline(_fields(F.col("record"))))
-        .groupBy("file_path", "field", _json_type().alias("json_type"))
-        .count()
-    )
+    fields = _fields(lines.select("file_path", record.alias("record")))
+    per_file = fields.groupBy("file_path", "field", "json_type").count()
     return (
         per_file.withColumns(day_parts_of_path("file_path"))
         .groupBy(business_date().alias("business_date"), "field", "json_type")
@@ -38,25 +34,23 @@ def field_census(files: DataFrame) -> DataFrame:
     )
 
 
-def _fields(record: Column) -> Column:
-    """Each `field` of a record with its `spark_type`, which is null for an absent bronze field."""
-
-    def entry(name: Column, spark_type: Column) -> Column:
-        return F.struct(name.alias("field"), spark_type.alias("spark_type"))
-
-    def present(field: Column) -> Column:
-        return entry(field["key"], F.coalesce(F.schema_of_variant(field["value"]), F.lit("VOID")))
-
-    def absent(name: Column) -> Column:
-        return entry(name, F.lit(None).cast("string"))
-
-    missing = F.array_except(F.lit(list(BRONZE_COLUMNS)), F.map_keys(record))
-    return F.concat(F.transform(F.map_entries(record), present), F.transform(missing, absent))
+def _fields(records: DataFrame) -> DataFrame:
+    """Each `field` of each record with its `json_type`, followed by the bronze fields it lacks."""
+    present = F.map_keys("record")
+    names = F.concat(present, F.array_except(F.lit(list(BRONZE_COLUMNS)), present))
+    entries = F.arrays_zip(names.alias("field"), F.map_values("record").alias("value"))
+    is_absent = F.col("place") >= F.col("n_present")
+    json_type = F.when(is_absent, "absent").otherwise(_json_type(F.col("spark_type")))
+    return (
+        records.withColumn("n_present", F.array_size(present))
+        .select("file_path", "n_present", F.posexplode(entries).alias("place", "entry"))
+        .withColumn("spark_type", F.schema_of_variant("entry.value"))
+        .select("file_path", "entry.field", json_type.alias("json_type"))
+    )
 
 
-def _json_type() -> Column:
-    spark_type = F.col("spark_type")
-    json_type = F.when(spark_type.isNull(), "absent")
+def _json_type(spark_type: Column) -> Column:
+    json_type = F.when(spark_type.isNull(), "null")
     for prefix, name in _JSON_TYPES.items():
         json_type = json_type.when(spark_type.startswith(prefix), name)
     return json_type.otherwise("number")
