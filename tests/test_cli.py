@@ -90,6 +90,14 @@ def test_watching_bronze_gives_candles_of_the_latest_snapshot(spark, tmp_path, r
     assert tuples(spark.read.parquet(f"{tmp_path}/hours/candles"), "max_price") == [(2.0,)]
 
 
+def test_a_backlog_of_files_is_loaded_in_batches_of_bounded_size(spark, tmp_path, run):
+    for name in ("a", "b"):
+        deliver_file(tmp_path, DAY_1, [record("AAA", at(0))] * 4, name)
+    run("watch files --lake {lake} --output {lake}/out --checkpoint {lake}/done --batch-bytes 1000")
+    ledger = spark.read.parquet(f"{tmp_path}/out/ledger").groupBy("batch").sum("n_records")
+    assert [n_records for _, n_records in ledger.collect()] == [4, 4]
+
+
 def test_watching_the_feed_gives_the_latest_prices(spark, tmp_path, run):
     bars = [fetched("AAA", at(1), 2.0), fetched("AAA", at(0), 1.0)]
     feed(spark, delivered(DAY_1, bars)).write.parquet(str(tmp_path / "feed"))

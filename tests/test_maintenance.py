@@ -78,6 +78,7 @@ def test_a_date_without_records_is_not_rebuilt_for_ever(lake, tmp_path):
 
 
 def test_adopting_another_tools_lake_leaves_only_its_stale_dates_to_do(lake, tmp_path, three_days):
+    assert adopt(lake, DAY_1, DAY_3).days == []
     bars = refine(lake.bronze.read())
     bars.write.partitionBy(*DAY_COLUMNS).parquet(lake.silver.root.uri)
     metrics = summarise_days(lake.silver.read([DAY_1, DAY_2]))

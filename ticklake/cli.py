@@ -148,6 +148,12 @@ def _output(parser: ArgumentParser) -> None:
 def _progress(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", metavar="URI", required=True, help="the saved progress")
     parser.add_argument("--every", help="an interval such as '1 minute'; else stop when caught up")
+    parser.add_argument(
+        "--batch-bytes",
+        type=int,
+        default=64 * 2**30,
+        help="a backlog is worked off in batches of this much input (default: 64 GiB)",
+    )
 
 
 def _query(parser: ArgumentParser) -> None:

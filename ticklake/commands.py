@@ -6,6 +6,8 @@ A command returns the report to print, or nothing.
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,16 +27,16 @@ from ticklake.streaming.layers import GoldUpdater, SilverAppender, SnapshotLoade
 from ticklake.streaming.monitors import FeedSessions, LatestPrices
 from ticklake.streaming.windows import HourlyCandles, SlidingVwap
 
-# Streaming jobs by name. Those on a lake come with the stream that they read from it.
+# Streaming jobs by name. Those on a lake come with the method that opens their stream.
 LAYER_STREAMS = {
-    "silver": (SilverAppender, lambda lake: lake.bronze.stream()),
-    "gold": (GoldUpdater, lambda lake: lake.silver.stream()),
+    "silver": (SilverAppender, attrgetter("bronze.stream")),
+    "gold": (GoldUpdater, attrgetter("silver.stream")),
 }
 LAKE_STREAMS = {
-    "files": (SnapshotLoader, lambda lake: lake.bronze.stream_lines()),
-    "candles": (HourlyCandles, lambda lake: lake.bronze.stream_deliveries()),
-    "vwap": (SlidingVwap, lambda lake: lake.silver.stream()),
-    "jumps": (JumpAlerts, lambda lake: lake.silver.stream()),
+    "files": (SnapshotLoader, attrgetter("bronze.stream_lines")),
+    "candles": (HourlyCandles, attrgetter("bronze.stream_deliveries")),
+    "vwap": (SlidingVwap, attrgetter("silver.stream")),
+    "jumps": (JumpAlerts, attrgetter("silver.stream")),
 }
 FEED_STREAMS = {"prices": LatestPrices, "sessions": FeedSessions}
 
@@ -87,7 +89,7 @@ def run_watch(spark: SparkSession, options: Namespace) -> None:
 
 
 def run_watch_feed(spark: SparkSession, options: Namespace) -> None:
-    feed = spark.readStream.schema(FEED).parquet(options.feed)
+    feed = partial(spark.readStream.load, options.feed, "parquet", FEED)
     _run_stream(FEED_STREAMS[options.job](Location(spark, options.output)), feed, options)
 
 
@@ -108,6 +110,7 @@ def _open_lake(spark: SparkSession, options: Namespace) -> Lake:
     return Lake(spark, *options.layers)
 
 
-def _run_stream(job: StreamJob, stream: DataFrame, options: Namespace) -> None:
+def _run_stream(job: StreamJob, open_stream: Callable[..., DataFrame], options: Namespace) -> None:
+    stream = open_stream(maxBytesPerTrigger=options.batch_bytes)
     checkpoint = Location(stream.sparkSession, options.checkpoint)
     job.start(stream, checkpoint, options.every).awaitTermination()

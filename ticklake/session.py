@@ -18,6 +18,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these carry the statistics that let a time filter skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default a stream starts a listing task for every file of a batch, up to 10,000 of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
