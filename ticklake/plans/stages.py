@@ -76,6 +76,8 @@ class Stage:
 
     def adopt(self, days: Collection[date]) -> None:
         """Issue receipts for the dates whose files were all written after their newest input."""
+        if not self.target.days(days):
+            return
         files_read, files_written = self.source.files(days), self.target.files(days)
         inputs = files_read.groupBy("business_date").agg(F.max("modified_at").alias("newest"))
         outputs = files_written.groupBy("business_date").agg(F.min("modified_at").alias("oldest"))
