@@ -1,9 +1,20 @@
-"""Connected components, by the large-star and small-star steps of Kiveris et al. (SoCC 2014)."""
+"""Connected components, after the large-star and small-star steps of Kiveris et al. (SoCC 2014).
 
+In place of the small-star step, each task joins up all the links that it sees, which saves passes.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.sources.storage import materialise
+from ticklake.sources.storage import materialise, workspace
+
+# A task holds this many links at a time. The next pass joins what it leaves apart.
+_LINKS_AT_ONCE = 1 << 20
 
 
 def component_roots(links: DataFrame, ends: tuple[str, str]) -> DataFrame:
@@ -13,41 +24,70 @@ def component_roots(links: DataFrame, ends: tuple[str, str]) -> DataFrame:
     component is a star. That takes a polylogarithmic number of passes even for one long chain.
     """
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = edges.where(F.col("node") != F.col("root"))
-    while not _are_stars(edges):
-        edges = materialise(_small_star(materialise(_large_star(edges))))
-    return edges
+    folder = workspace(links.sparkSession)
+    edges = materialise(_join_in_tasks(edges.where(F.col("node") != F.col("root"))), folder)
+    while True:
+        # Stored, so that Spark can split the centre of a giant star in the join below.
+        downward = materialise(_least_neighbours(edges), folder)
+        if downward.where(F.col("n_links") > 1).isEmpty():
+            return edges
+        # Each node's larger neighbours move on to its least one.
+        moved = edges.join(downward, F.col("root") == F.col("end"), "left").select(
+            "node", F.coalesce("least", "root").alias("root")
+        )
+        spent, folder = folder, workspace(links.sparkSession)
+        edges = materialise(_join_in_tasks(moved.repartition("node")), folder)
+        spent.discard()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    # Stored, so that Spark can split the centre of a giant star in the joins below.
-    return materialise(edges.groupBy("node").agg(F.min("root").alias("least")))
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Link the nodes `left[i]` and `right[i]`. `roots[n]` stays the least node connected to n."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots[:] = onward
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's larger neighbours to its least one."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return (
-        edges.join(onward, "root", "left")
-        .select("node", F.coalesce("least", "root").alias("root"))
-        .distinct()
-    )
+def stars(nodes: pa.Array, roots: np.ndarray) -> pa.RecordBatch:
+    """One link from each node to its root, given as positions in `nodes`."""
+    (leaves,) = np.nonzero(roots != np.arange(len(roots)))
+    return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(roots[leaves])})
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node, and its smaller neighbours, to the least of them."""
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """Each `end` that has a smaller neighbour, with the `least` one and its number of links."""
+    ends = F.array(
+        F.struct(F.col("node").alias("end"), F.col("root").alias("smaller")),
+        F.struct(F.col("root").alias("end"), F.lit(None).alias("smaller")),
+    )
     return (
-        edges.join(_least_neighbours(edges), "node")
-        .select(moved.alias("node"), F.col("least").alias("root"))
-        .distinct()
+        edges.select(F.inline(ends))
+        .groupBy("end")
+        .agg(F.min("smaller").alias("least"), F.count("*").alias("n_links"))
+        .where(F.isnotnull("least"))
     )
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a root has no other link."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    degrees = ends.groupBy("end").agg(
-        F.max("has_root").alias("has_root"), F.count("*").alias("n_links")
-    )
-    return degrees.where((F.col("has_root") == 1) & (F.col("n_links") > 1)).isEmpty()
+def _join_in_tasks(edges: DataFrame) -> DataFrame:
+    """Replace the links of each task by stars that connect the same nodes."""
+    return edges.mapInArrow(lambda batches: map(_as_stars, _gathered(batches)), edges.schema)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_links = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_links += len(batch)
+        if n_links >= _LINKS_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, n_links = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes = pa.concat_arrays(edges.columns).unique().sort()
+    roots = np.arange(len(nodes))
+    unite(roots, *(pc.index_in(end, nodes).to_numpy() for end in edges.columns))
+    return stars(nodes, roots)

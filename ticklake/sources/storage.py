@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -82,24 +84,36 @@ def shared_folder(spark: SparkSession) -> Location:
     if not uri:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ticklake-"))
+        own = Location(spark, tempfile.gettempdir()).new_folder("ticklake")
+        own.discard_on_exit()
+        context.setCheckpointDir(own.uri)
         uri = context.getCheckpointDir()
     return Location(spark, uri)
 
 
-def workspace(spark: SparkSession) -> Location:
-    """A new folder in the shared folder, which lasts as long as the Spark application."""
+def workspace(spark: SparkSession) -> WorkFolder:
+    """A new folder in the shared folder, which lasts at most as long as the Spark application."""
     folder = shared_folder(spark).new_folder("ticklake")
     folder.discard_on_exit()
     return folder
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor.
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[WorkFolder]:
+    """A workspace for tables that nothing reads once the block has ended."""
+    folder = workspace(spark)
+    try:
+        yield folder
+    finally:
+        folder.discard()
+
+
+def materialise(rows: DataFrame, within: WorkFolder | None = None) -> DataFrame:
+    """Compute rows once into a workspace, where they outlive any executor.
 
     That cuts their lineage and tells Spark their true size. In a join they are then broadcast only
     if they are small; otherwise Spark shuffles them, and can split the other side's busy keys.
     """
-    uri = (workspace(rows.sparkSession) / "rows").uri
+    uri = ((within or workspace(rows.sparkSession)) / f"rows.{uuid4().hex}").uri
     rows.write.parquet(uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(uri)
