@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from tokenizers import Tokenizer
 
 from ticklake.llm.columns import whole_text
@@ -28,10 +28,11 @@ from ticklake.llm.tasks import once_per_worker, text_slices
 from ticklake.sources.storage import workspace
 
 _ENCODED = (
-    StructField("shard", IntegerType()),
-    StructField("start", LongType()),
-    StructField("n_tokens", LongType()),
-    StructField("token_ids", ArrayType(IntegerType())),
+    StructType()
+    .add("shard", IntegerType())
+    .add("start", LongType())
+    .add("n_tokens", LongType())
+    .add("token_ids", ArrayType(IntegerType()))
 )
 _TEXT_BYTES_AT_ONCE = 8 << 20
 
@@ -136,31 +137,32 @@ def write_tokens(
     spark = documents.sparkSession
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
     encoder = once_per_worker(spark, definition, WordEncoder if vocabulary.by_word else TextEncoder)
-    names = [field.name for field in _ENCODED]
 
     def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_before = 0
         for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
             ids, ends = encoder()(batch["text"])
             offsets = np.r_[0, ends + np.arange(1, len(batch) + 1)]
-            metadata = batch.drop_columns("text")
-            encoded = [
+            columns = [
+                batch["metadata"],
                 np.full(len(batch), TaskContext.get().partitionId(), np.int32),
                 n_before + offsets[:-1],
                 np.diff(offsets),
                 pa.ListArray.from_arrays(offsets, np.insert(ids, ends, vocabulary.end_id)),
             ]
-            yield pa.record_batch(metadata.columns + encoded, metadata.column_names + names)
+            yield pa.record_batch(columns, ["metadata", *_ENCODED.names])
             n_before += offsets[-1]
 
     # Texts are shuffled before they are encoded, so finding the ranges runs no tokenizer.
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    rows = documents.drop(*names).withColumn("text", whole_text())
-    schema = StructType([*rows.drop("text").schema, *_ENCODED])
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = ordered.mapInArrow(encode_shard, schema).write.options(**layout.writer_options())
-    writer.parquet(f"{uri}/tokens")
-    _shard_index(spark.read.schema(schema).parquet(f"{uri}/tokens")).write.parquet(f"{uri}/shards")
+    rows = documents.drop(*_ENCODED.names).repartitionByRange(*order).sortWithinPartitions(*order)
+    metadata = F.struct("*").dropFields("text").alias("metadata")
+    rows = rows.select(metadata, whole_text().alias("text"))
+    encoded = rows.mapInArrow(encode_shard, StructType([rows.schema["metadata"], *_ENCODED]))
+    tokens = encoded.select("metadata.*", *_ENCODED.names)
+    tokens.write.options(**layout.writer_options()).parquet(f"{uri}/tokens")
+    stored = spark.read.schema(tokens.schema).parquet(f"{uri}/tokens")
+    _shard_index(stored).write.parquet(f"{uri}/shards")
 
 
 def _shard_index(tokens: DataFrame) -> DataFrame:
