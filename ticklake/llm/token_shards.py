@@ -10,7 +10,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -34,7 +34,10 @@ _ENCODED = (
     .add("n_tokens", LongType())
     .add("token_ids", ArrayType(IntegerType()))
 )
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
+
+# A word that texts seldom hold, and that vocabularies have a single id for.
+_DIVIDER = "~"
 
 
 @dataclass(frozen=True)
@@ -78,16 +81,21 @@ class TextEncoder:
     """Encodes each text in one piece."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
-        encoded = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        ids = [np.array(encoding.ids, np.int32) for encoding in encoded]
+        ids = [self._ids(text.as_py()) for text in texts]
         return np.concatenate(ids), np.cumsum([len(own) for own in ids])
 
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
+
 
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once, and remembers words until they fill `max_bytes`."""
@@ -95,8 +103,8 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str, max_bytes: int = 64 << 20) -> None:
         super().__init__(definition)
         self.max_bytes = max_bytes
-        self.words = pa.array([], pa.string())
-        self.ids = pa.array([], pa.list_(pa.int32()))
+        self.known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
+        self.divider_ids = self._ids(_DIVIDER).tolist()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -106,24 +114,24 @@ class WordEncoder(TextEncoder):
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         # The few words at hand are hashed, and the many remembered ones held against them.
-        places = pc.index_in(self.words, distinct)
-        rows = np.full(len(distinct), -1)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        (new,) = np.nonzero(rows < 0)
-        rows[new] = len(self.words) + np.arange(len(new))
-        ids = pa.concat_arrays([self.ids, self._encode(distinct.take(new).to_pylist())])
-        if self.words.nbytes + self.ids.nbytes < self.max_bytes:
-            self.words, self.ids = pa.concat_arrays([self.words, distinct.take(new)]), ids
-        return ids.take(rows)
-
-    def _encode(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [], [[0]]
-        for some in batched(words, 256):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        offsets = np.cumsum(np.concatenate(lengths), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32))
+        places = pc.index_in(self.known["word"], distinct)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), found)
+        words = distinct.take(new)
+        parts = [self._encode(some) for some in batched(words.to_pylist(), 128)]
+        ids = pa.chunked_array(parts, self.known["ids"].type).combine_chunks()
+        both = pa.concat_arrays([*self.known["ids"].filter(places.is_valid()).chunks, ids])
+        if len(new) and self.known.nbytes < self.max_bytes:
+            self.known = pa.concat_tables([self.known, pa.table({"word": words, "ids": ids})])
+        return both.take(np.argsort(np.concatenate([found, new])))
+
+    def _encode(self, words: tuple[str, ...]) -> pa.ListArray:
+        """One call for all words, with dividers between them; unless they hold one themselves."""
+        ids = self._ids(f" {_DIVIDER} ".join(("", *words, "")))
+        (cuts,) = np.nonzero(np.isin(ids, self.divider_ids))
+        if len(cuts) != len(words) + 1:
+            return pa.array([self._ids(word) for word in words], pa.list_(pa.int32()))
+        return pa.ListArray.from_arrays(cuts - np.arange(len(cuts)), np.delete(ids, cuts))
 
 
 def write_tokens(
