@@ -3,7 +3,7 @@
 A host's rate of bad pages has a beta prior around that of its registered domain, whose prior lies
 around that of its suffix. How closely each level follows the one above is estimated from the
 labels (empirical Bayes). So a few bad pages do not condemn a host, and a host without labels
-inherits the name of its domain. Pages are counted per host before anything is shuffled.
+inherits the standing of its domain. Pages are counted per host before anything is shuffled.
 """
 
 from collections.abc import Sequence
@@ -131,28 +131,29 @@ class UrlFilter:
             counts = materialise(counts, folder)
             strength = self._prior_strength(counts, parent)
             levels.append((level, counts, strength))
-            discount = (strength + 1) / (strength + F.col("n"))
             counts = counts.groupBy(*_LEVELS[depth:]).agg(
-                *(F.sum(F.col(name) * discount).alias(name) for name in ("n", "n_bad"))
+                *(F.sum(F.col(name) * _discount(strength)).alias(name) for name in ("n", "n_bad"))
             )
         n, n_bad = counts.select("n", "n_bad").first() or (0.0, 0.0)
         return levels, (n_bad + 1) / (n + 2)
 
     def _prior_strength(self, counts: DataFrame, parent: str) -> float:
-        """Fit the beta-binomial by moments: the more siblings differ, the weaker is their prior."""
+        """Fit the beta-binomial by moments (Kleinman, JASA 1973).
+
+        The more siblings differ beyond chance, the weaker is their prior. Their weights level off
+        with their size, so that a huge one does not decide this alone.
+        """
+        n, rate = F.col("n"), F.col("n_bad") / F.col("n")
+        weight = n * _discount(self.default_strength)
+        total = F.sum(weight)
+        mean = F.sum(weight * rate) / total
+        scatter, variance = F.sum(weight * rate**2) - total * mean**2, mean * (1 - mean)
+        by_chance = variance * (F.sum(weight / n) - F.sum(weight**2 / n) / total)
+        at_most = variance * (total - F.sum(weight**2) / total)
         families = counts.groupBy(parent).agg(
-            (F.count("*") - 1).alias("freedom"),
-            F.sum("n").alias("total"),
-            (F.sum("n_bad") / F.sum("n")).alias("rate"),
-            F.sum(F.col("n") ** 2).alias("size_squares"),
-            F.sum(F.col("n_bad") ** 2 / F.col("n")).alias("bad_squares"),
+            (scatter - by_chance).alias("excess"), (at_most - by_chance).alias("most")
         )
-        freedom, total, rate = F.col("freedom"), F.col("total"), F.col("rate")
-        scatter, chance = F.col("bad_squares") - total * rate**2, rate * (1 - rate)
-        excess, most = families.agg(
-            F.sum(scatter - chance * freedom),
-            F.sum(chance * (total - F.col("size_squares") / total - freedom)),
-        ).first()
+        excess, most = families.agg(F.sum("excess"), F.sum("most")).first()
         if most is None or most < 1:
             return self.default_strength
         correlation = max(excess / most, 1 / (self.max_strength + 1))
@@ -178,6 +179,11 @@ class UrlFilter:
         )
 
 
+def _discount(strength: float) -> Column:
+    """What each of a member's `n` pages tells about its parent, relative to a page on its own."""
+    return (strength + 1) / (strength + F.col("n"))
+
+
 def _url_part(group: int) -> Column:
     return F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group)
 
