@@ -17,6 +17,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.
         (starts,) = np.nonzero(np.diff(slots, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow would hold on to the working memory of each slice for seconds.
+            pa.default_memory_pool().release_unused()
 
 
 def once_per_worker[Data, Built](
