@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import ColumnOrName, as_column
 
-_EXACT = "decimal(37, 15)"
-_EXACT_BELOW = 1e11
-_UNITS_PER_ONE = 10_000
+# A value is short if it has at most four places and lies below this; its units fit a long.
+_SHORT_BELOW = 1e11
+_SHORT_PLACES = 4
 _HALF_BITS = 25
 
+# From `_SHORT_BELOW` on, a double prints with at most six places. Either type of decimal leaves
+# room for the sum of ten billion of its largest values.
+_FINE, _LARGE = "decimal(37, 15)", "decimal(38, 6)"
+_LARGE_BELOW = 1e22
+
+# The type of an `exact_sum`.
+EXACT_SUM = f"struct<fine: {_FINE}, large: {_LARGE}, outsized: double>"
+_SUM_PARTS = ("fine", "large", "outsized")
+
 
 def is_finite(value: ColumnOrName) -> Column:
     """True unless the value is NaN or infinite; null for null."""
@@ -46,50 +55,78 @@ def magnitude_band(value: ColumnOrName, bands_per_doubling: int = 32) -> Column:
     return F.coalesce(F.floor(F.signum(value) * above_smallest * bands_per_doubling), F.lit(0))
 
 
-def decimal_places(value: ColumnOrName, places: int) -> Column:
-    """What a value of zero or more prints as after its point, in units of that decimal place.
+def power_of_ten(exponent: Column) -> Column:
+    """As a long, for exponents from 0 to 18; null for others."""
+    return F.get(F.lit([10**n for n in range(19)]), exponent)
 
-    `places` is from 4 to 15. Only values with over four places take the slow way through decimals.
-    """
+
+def decimal_digits(value: ColumnOrName) -> Column:
+    """What a finite double prints as, as a struct: its `digits` times ten to its `exponent`."""
     value = as_column(value)
-    scaled = F.rint(value * _UNITS_PER_ONE)
-    is_short = (value < _EXACT_BELOW) & (scaled / _UNITS_PER_ONE == value)
-    short = scaled.cast("bigint") % _UNITS_PER_ONE * (10**places // _UNITS_PER_ONE)
-    long = F.round(value.cast(_EXACT) % 1 * 10**places).cast("bigint")
-    return F.when(is_short, short).otherwise(long)
+    units, text = _short_units(value), _printed(value)
+    mantissa = F.substring_index(text, "E", 1)
+    digits = F.replace(mantissa, F.lit("."), F.lit("")).cast("bigint")
+    shift = F.zeroifnull(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"))
+    exponent = shift - F.length(F.split_part(mantissa, F.lit("."), F.lit(2)))
+    return F.when(
+        units.isNull(), F.struct(digits.alias("digits"), exponent.alias("exponent"))
+    ).otherwise(F.struct(units.alias("digits"), F.lit(-_SHORT_PLACES).alias("exponent")))
 
 
 def exact_sum(value: ColumnOrName) -> Column:
     """Aggregate: add doubles as the decimals they print as. Finish it with `round_sum`.
 
     Adding doubles leaves noise that depends on the order of the rows and can tip a rounding tie.
-    Values with up to four places, which is nearly all, are added as two halves of a whole number:
-    about twice as fast as decimal arithmetic, and without overflow. Values with more places are
-    added as decimals. NaN, infinities and giants stay doubles, in the field `outsized`.
+    Short values, which is nearly all, are added as two halves of a whole number: about twice as
+    fast as decimal arithmetic. The others are added as decimals, to 15 places. Only NaN, the
+    infinities and values from 1e22 on, whose sum no decimal could hold, stay doubles.
     """
     value = as_column(value)
-    scaled = F.rint(value * _UNITS_PER_ONE)
-    fits = F.abs(value) < _EXACT_BELOW
-    is_whole = scaled / _UNITS_PER_ONE == value
-    units = F.when(fits & is_whole, scaled.cast("bigint"))
+    units, size = _short_units(value), F.abs(value)
     high = F.sum(F.shiftright(units, _HALF_BITS)).cast("decimal(20, 0)")
     low = F.sum(units.bitwiseAND(2**_HALF_BITS - 1))
-    whole = (high * 2**_HALF_BITS + low) * F.lit(Decimal(1) / _UNITS_PER_ONE)
-    finer = F.sum(F.when(fits & ~is_whole, value.cast(_EXACT)))
+    short = (high * 2**_HALF_BITS + low) * F.lit(Decimal(1).scaleb(-_SHORT_PLACES))
+    finer = F.sum(F.when(units.isNull() & (size < _SHORT_BELOW), value.cast(_FINE)))
+    is_large = (size >= _SHORT_BELOW) & (size < _LARGE_BELOW)
     return F.struct(
-        add_present(whole.cast(_EXACT), finer.cast(_EXACT)).alias("exact"),
-        F.sum(F.when(~fits, value)).alias("outsized"),
+        add_present(short.cast(_FINE), finer.cast(_FINE)).alias("fine"),
+        F.sum(F.when(is_large, _printed(value).cast(_LARGE))).alias("large"),
+        F.sum(F.when(size >= _LARGE_BELOW, value)).alias("outsized"),
     )
 
 
 def merge_sums(total: ColumnOrName) -> Column:
     """Aggregate: add up results of `exact_sum`."""
-    return F.struct(*(F.sum(as_column(total)[part]).alias(part) for part in ("exact", "outsized")))
+    return F.struct(*(F.sum(as_column(total)[part]) for part in _SUM_PARTS)).cast(EXACT_SUM)
 
 
 def round_sum(total: ColumnOrName, places: int, divisor: Column | int = 1) -> Column:
     """An `exact_sum` over `divisor`, as a double rounded with ties away from zero."""
-    exact, outsized = as_column(total)["exact"], as_column(total)["outsized"]
-    return F.when(outsized.isNull(), F.round(exact / divisor, places).cast("double")).otherwise(
-        F.round(add_present(outsized, exact.cast("double")) / divisor, places)
+    fine, large, outsized = (as_column(total)[part] for part in _SUM_PARTS)
+
+    def exact(kind: str) -> Column:
+        return add_present(fine.cast(kind), large.cast(kind))
+
+    def rounded(dividend: Column) -> Column:
+        return F.round(dividend / divisor, places).cast("double")
+
+    return (
+        F.when(outsized.isNotNull(), rounded(add_present(outsized, exact("double"))))
+        .when(F.abs(large) >= _LARGE_BELOW, rounded(exact(_LARGE)))
+        .otherwise(rounded(exact(_FINE)))
     )
+
+
+def _short_units(value: Column) -> Column:
+    """A short value in units of its last place; null for others."""
+    scaled = F.rint(value * 10**_SHORT_PLACES)
+    is_short = (F.abs(value) < _SHORT_BELOW) & (scaled / 10**_SHORT_PLACES == value)
+    return F.when(is_short, scaled.cast("bigint"))
+
+
+def _printed(value: Column) -> Column:
+    """The shortest text that reads back as the double. Java adds digits to some that fit a long."""
+    whole = F.when(F.abs(value).between(2.0**53, 9e18), value.cast("bigint"))
+    shortened = (F.round(whole, -n_zeros) for n_zeros in (4, 3, 2, 1))
+    shortest = F.coalesce(*(F.when(short.cast("double") == value, short) for short in shortened))
+    return F.coalesce(shortest.cast("string"), value.cast("string"))

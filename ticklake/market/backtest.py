@@ -1,22 +1,20 @@
 """A moving-average crossover rule, tried on each asset's stored history without fees."""
 
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklake.functions.numbers import decimal_places
-from ticklake.operators.bars import clean_bars
+from ticklake.functions.numbers import decimal_digits, power_of_ten
+from ticklake.operators.bars import clean_bars, usable_rows
 from ticklake.operators.lookback import with_lookback
 from ticklake.operators.running import number_bars
 from ticklake.sources.datasets import Inputs, read_dataset
 
-# Prices count to this many decimal places.
-_PLACES = 12
-
-# Prices from here on would overflow the whole-number sums, and are summed apart as doubles.
-_OUTSIZED = 1e14
+_GROUP_DIGITS = 9
 
 
 class Crossover(NamedTuple):
@@ -40,18 +38,20 @@ RULES = (Crossover(5, 20), Crossover(10, 50), Crossover(20, 100))
 def try_crossovers(silver: DataFrame, rules: Sequence[Crossover] = RULES) -> DataFrame:
     """Per asset and rule: how often and how long it held, and what that made of the stake.
 
-    The averages are differences of running sums of whole numbers. That costs the same for any
-    length, and rounding noise cannot open a position on a flat price.
+    Prices are cut into as many groups of digits as the table needs, and the averages are
+    differences of each group's running sum. That costs the same for any length, and is exact.
     """
     lengths = sorted({length for rule in rules for length in rule})
+    places = _group_places(usable_rows(silver, "price"))
 
     def add_positions(bars: DataFrame, series: WindowSpec) -> DataFrame:
         step = F.col("price") / F.lag("price").over(series)
         earlier_sums = {f"sums_{n}_ago": F.lag("sums", n).over(series) for n in lengths}
-        positions = {rule.is_long: _fast_above_slow(rule) for rule in rules}
+        positions = {rule.is_long: _fast_above_slow(rule, places) for rule in rules}
         held = {rule.was_long: F.lag(rule.is_long, 1, False).over(series) for rule in rules}
         return (
-            bars.withColumns({"sums": _price_sums(series), "step": step})
+            bars.withColumn("decimal", decimal_digits("price"))
+            .withColumns({"sums": _price_sums(series, places), "step": step})
             .withColumns(earlier_sums)
             .withColumns(positions)
             .withColumns(held)
@@ -65,26 +65,34 @@ def try_crossovers(silver: DataFrame, rules: Sequence[Crossover] = RULES) -> Dat
     return assets.select("asset", F.inline("outcomes"), "hold_growth")
 
 
-def _price_sums(series: WindowSpec) -> Column:
+def _group_places(bars: DataFrame) -> range:
+    """The power of ten of each group's last digit, from the highest group down."""
+    finest, highest = bars.agg(F.min(decimal_digits("price")["exponent"]), F.max("price")).first()
+    return range(finest or 0, Decimal(highest or 1).adjusted() + 2, _GROUP_DIGITS)[::-1]
+
+
+def _price_sums(series: WindowSpec, places: range) -> Column:
+    def group(place: int) -> Column:
+        digits, shift = F.col("decimal.digits"), F.col("decimal.exponent") - place
+        raised = digits % power_of_ten(_GROUP_DIGITS - shift) * power_of_ten(shift)
+        lowered = F.call_function("div", digits, power_of_ten(-shift)) % 10**_GROUP_DIGITS
+        return F.coalesce(raised, lowered, F.lit(0))
+
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordinary = F.when(F.col("price") < _OUTSIZED, F.col("price")).otherwise(0)
-    parts = {
-        "whole": F.floor(ordinary),
-        "fraction": decimal_places(ordinary, _PLACES),
-        "outsized": F.col("price") - ordinary,
-    }
-    return F.struct(*(F.sum(part).over(so_far).alias(name) for name, part in parts.items()))
-
-
-def _fast_above_slow(rule: Crossover) -> Column:
-    def lead(part: str) -> Column:
-        """How far the fast mean is above the slow in one part of the sums, times both lengths."""
+    return F.struct(*(F.sum(group(place)).over(so_far).alias(str(place)) for place in places))
+
+
+def _fast_above_slow(rule: Crossover, places: range) -> Column:
+    def lead(place: int) -> Column:
+        """How far the fast mean is above the slow in one group of digits, times both lengths."""
         fast_sum, slow_sum = (
-            F.col("sums")[part] - F.zeroifnull(F.col(f"sums_{n}_ago")[part]) for n in rule
+            F.col("sums")[str(place)] - F.zeroifnull(F.col(f"sums_{n}_ago")[str(place)])
+            for n in rule
         )
         return (fast_sum * rule.slow - slow_sum * rule.fast).cast("double")
 
-    margin = (lead("outsized") + lead("whole")) * 10**_PLACES + lead("fraction")
+    # A margin stays exact as long as it is small enough for a lower group to turn its sign.
+    margin = reduce(lambda above, own: above * 10**_GROUP_DIGITS + own, map(lead, places))
     return (F.col("bar_no") >= rule.slow) & (margin > 0)
 
 

@@ -7,9 +7,12 @@ highest and spoils a mean or sum, and the tick count leaves out rows whose time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.numbers import exact_sum, merge_sums, round_sum
+from ticklake.functions.numbers import EXACT_SUM, exact_sum, merge_sums, round_sum
 from ticklake.schemas import DAY_COLUMNS, PRICE_PLACES, VOLUME_PLACES
 
+TOTALS = f"""price_sum {EXACT_SUM}, n_prices bigint, highest double, lowest double,
+    volume_sum {EXACT_SUM}, n_ticks bigint"""
+
 
 def totals() -> list[Column]:
     """Aggregates that sum up silver rows."""
@@ -47,6 +50,6 @@ def metrics() -> list[Column]:
 
 
 def summarise_days(silver: DataFrame) -> DataFrame:
-    """Silver to gold: one row per business date and asset, for a table or a stream."""
+    """Silver to gold: one row per business date and asset."""
     days = silver.groupBy("asset", *DAY_COLUMNS).agg(*totals())
     return days.select("asset", *metrics(), *DAY_COLUMNS)
