@@ -2,24 +2,32 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, datetime
 
 from tests.builders import parts
 from ticklake.schemas import BRONZE_FIGURES, BRONZE_TEXT_FIELDS, LOAD_ID, SILVER_NAMES
 
+NAMED_NUMBERS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+
 
 def day_of(file_path: str) -> date:
     return date(*map(int, re.findall(r"=(\d+)", file_path)[:3]))
 
 
-def snapshot_lines(bodies: dict[str, str]) -> Iterator[tuple[str, list[dict] | None]]:
+def leading_value(line: str):
+    return json.JSONDecoder().raw_decode(line.lstrip())[0]
+
+
+def snapshot_lines(
+    bodies: dict[str, str], parse: Callable = json.loads
+) -> Iterator[tuple[str, list[dict] | None]]:
     """The path and the objects of each non-blank line of the `.json` files; None if it is bad."""
     for path, body in bodies.items():
         lines = re.split(r"[\r\n]", body) if path.endswith(".json") else []
         for line in filter(str.strip, lines):
             try:
-                value = json.loads(line)
+                value = parse(line)
             except ValueError:
                 value = None
             objects = value if isinstance(value, list) else [value]
@@ -38,11 +46,21 @@ def bronze_fields(fields: dict) -> dict:
     }
 
 
+def permissive_fields(fields: dict) -> dict:
+    """A text field takes any value as its JSON, and a figure takes a named number in quotes."""
+    named = (name for name in BRONZE_FIGURES if fields.get(name) in NAMED_NUMBERS)
+    taken = {name: float(fields[name]) for name in named}
+    for name in BRONZE_TEXT_FIELDS:
+        if isinstance(fields.get(name), bool | dict | list):
+            taken[name] = json.dumps(fields[name], separators=(",", ":"))
+    return bronze_fields(fields | taken)
+
+
 def read_snapshots(bodies: dict[str, str]) -> list[dict]:
     """Every record of a permissive read, with its file and business date."""
     return [
-        {**bronze_fields(fields), "file_path": path, **parts(day_of(path))}
-        for path, objects in snapshot_lines(bodies)
+        {**permissive_fields(fields), "file_path": path, **parts(day_of(path))}
+        for path, objects in snapshot_lines(bodies, leading_value)
         for fields in ([{}] if objects is None else objects)
     ]
 

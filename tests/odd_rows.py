@@ -52,6 +52,13 @@ _BODIES = {
     "single_quotes.json": "{'asset_ticker': 'AAA'}",
     "unfinished.json.tmp": f"[{_RECORD}]",
     "plus+and space.json": _RECORD,
+    "one_per_line.json": f"[\n{_RECORD},\n{_RECORD}\n]",
+    "trailing.json": f"{_RECORD} junk\n{_RECORD}{_RECORD}\n{_RECORD}",
+    "two_arrays.json": f"[{_RECORD}][{_RECORD}]",
+    "stray_member.json": f'[{_RECORD}],"count":1',
+    "repeated_names.json": '[{"x": {"k": 1, "k": 2}, "y": 1, "y": "\\"{"}]',
+    "odd_texts.json": '{"asset_ticker": true, "timestamp": {"a":1}}\n{"asset_ticker": 2.5}',
+    "quoted_numbers.json": '[{"price_close": "NaN", "price_open": "-INF", "price_low": "nan"}]',
     "fields.json": json.dumps(
         [
             record(777, at(2), "12.5", 3, load_id=1.5),

@@ -94,6 +94,31 @@ def test_means_round_like_decimals_even_on_ties(spark):
     assert dict(means.collect()) == dict(enumerate(map(decimal_mean, groups)))
 
 
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_sums_of_large_values_are_exact(spark, n_partitions):
+    chance = random.Random(2)
+    groups = [
+        [0.125, *(round(chance.uniform(1, 9) * 10**power, 2) for _ in range(100))]
+        for power in [*range(11, 18)] * 10
+    ]
+    rows = [(group, value) for group, values in enumerate(groups) for value in values]
+    table = frame(spark, "id int, value double", rows).repartition(n_partitions)
+    totals = table.groupBy("id").agg(numbers.round_sum(numbers.exact_sum("value"), 2))
+
+    def decimal_total(values: list[float]) -> float:
+        exact = sum(Decimal(str(value)) for value in values)
+        return float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+    assert dict(totals.collect()) == dict(enumerate(map(decimal_total, groups)))
+
+
+def test_doubles_are_taken_as_the_decimals_they_print_as(spark):
+    values = [0.1, -12.5, 1.0000000000001, 1e-300, 123456789012.3, 2.82879384806159e17, 1e300]
+    found = apply(spark, numbers.decimal_digits, "double", values)
+    decimals = [Decimal(own["digits"]).scaleb(own["exponent"]) for own in found]
+    assert decimals == [Decimal(str(value)) for value in values]
+
+
 def test_sums_survive_values_that_no_decimal_holds(spark):
     groups = [[1e300, 1.0], [INFINITY, 1.0], [INFINITY, -INFINITY], [NAN, 1.0], [None]]
     rows = [(group, value) for group, values in enumerate(groups) for value in values]
@@ -126,6 +151,9 @@ def test_a_line_must_be_one_object_or_one_array_of_objects(spark):
         '{"a": 1},{"a": 2}': None,
         '[{"a": 1}, 2]': None,
         '[{"a": 1}': None,
+        '[{"a": 1}],"count":1': None,
+        '[{"a": 1}],"more":[]': None,
+        '[{"a": 1}],"more":[]} junk': None,
         "null": None,
     }
     parsed = apply(spark, lambda line: text.json_records(line, "struct<a int>"), "string", lines)

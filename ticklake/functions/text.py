@@ -27,18 +27,19 @@ def is_blank(line: ColumnOrName) -> Column:
 def json_records(line: ColumnOrName, record_type: str) -> Column:
     """The records of a line that is one JSON object or one array of objects; else null.
 
-    Spark stops reading after a line's first value. Set inside an outer object, the value has to
-    fill the line, so that trailing junk makes it invalid.
+    Spark stops reading after a line's first value, so the line is set inside an outer object. That
+    must have just one more member, named by the line's own hash, which no junk can imitate.
     """
     line = as_column(line)
-    is_object = line.rlike(r"\A\s*\{")
+    is_object, seal = line.rlike(r"\A\s*\{"), F.xxhash64(line).cast("string")
     array = F.when(is_object, F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
-    wrapped = F.concat(F.lit('{"records":'), array, F.lit(',"closed":true}'))
-    parsed = F.from_json(wrapped, f"records array<{record_type}>, closed boolean", JSON_OPTIONS)
+    wrapped = F.concat(F.lit('{"records":'), array, F.lit(',"'), seal, F.lit('":[]}'))
+    parsed = F.from_json(wrapped, f"map<string, array<{record_type}>>", JSON_OPTIONS)
 
     def is_valid(outer: Column) -> Column:
+        is_sealed = (F.size(outer) == 2) & outer[seal].isNotNull()
         one_value = ~is_object | (F.array_size(outer["records"]) == 1)
-        return outer["closed"] & one_value & F.forall(outer["records"], F.isnotnull)
+        return is_sealed & one_value & F.forall(outer["records"], F.isnotnull)
 
     # Filtering an array of one lets the checks and the result share a single parse.
     return F.get(F.filter(F.array(parsed), is_valid), 0)["records"]

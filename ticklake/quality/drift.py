@@ -8,14 +8,12 @@ from ticklake.functions.text import json_records
 from ticklake.schemas import BRONZE_COLUMNS, BRONZE_TEXT_FIELDS
 from ticklake.sources.datasets import Inputs, read_dataset
 
-# Spark's names for the kinds of JSON value; all its other names stand for numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "VOID": "null",
-}
+# Spark gives any JSON value as text, but a string without its quotes. So every string, also every
+# name, first gets this mark at its start.
+_STRING, _MARKED_STRING = r'"((?:[^"\\]++|\\.)*+)"', '"~$1"'
+
+# The kinds of value by their first character; all others are numbers.
+_JSON_TYPES = {"~": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def field_census(files: DataFrame) -> DataFrame:
@@ -23,7 +21,8 @@ def field_census(files: DataFrame) -> DataFrame:
     lines = files.where(F.col("file_path").endswith(".json")).select(
         "file_path", F.explode(F.split("body", r"[\r\n]+")).alias("line")
     )
-    record = F.explode(json_records("line", "map<string, variant>"))
+    lines = lines.withColumn("line", F.regexp_replace("line", _STRING, _MARKED_STRING))
+    record = F.explode(json_records("line", "map<string, string>"))
     fields = _fields(lines.select("file_path", record.alias("record")))
     per_file = fields.groupBy("file_path", "field", "json_type").count()
     return (
@@ -35,24 +34,31 @@ def field_census(files: DataFrame) -> DataFrame:
 
 
 def _fields(records: DataFrame) -> DataFrame:
-    """Each `field` of each record with its `json_type`, followed by the bronze fields it lacks."""
-    present = F.map_keys("record")
-    names = F.concat(present, F.array_except(F.lit(list(BRONZE_COLUMNS)), present))
+    """Each `field` of each record with its `json_type`, followed by the bronze fields it lacks.
+
+    A field that a record repeats counts once, with its last value.
+    """
+    present, expected = F.map_keys("record"), F.lit([f"~{name}" for name in BRONZE_COLUMNS])
+    names = F.concat(present, F.array_except(expected, present))
     entries = F.arrays_zip(names.alias("field"), F.map_values("record").alias("value"))
+    last_entries = F.filter(
+        entries, lambda own, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), own.field)
+    )
+    n_distinct = F.size(F.array_distinct(present))
+    listed = F.when(n_distinct == F.size(present), entries).otherwise(last_entries)
     is_absent = F.col("place") >= F.col("n_present")
-    json_type = F.when(is_absent, "absent").otherwise(_json_type(F.col("spark_type")))
+    json_type = F.when(is_absent, "absent").otherwise(_json_type(F.col("entry.value")))
     return (
-        records.withColumn("n_present", F.array_size(present))
-        .select("file_path", "n_present", F.posexplode(entries).alias("place", "entry"))
-        .withColumn("spark_type", F.schema_of_variant("entry.value"))
-        .select("file_path", "entry.field", json_type.alias("json_type"))
+        records.withColumn("n_present", n_distinct)
+        .select("file_path", "n_present", F.posexplode(listed).alias("place", "entry"))
+        .withColumns({"field": F.substr("entry.field", F.lit(2)), "json_type": json_type})
     )
 
 
-def _json_type(spark_type: Column) -> Column:
-    json_type = F.when(spark_type.isNull(), "null")
-    for prefix, name in _JSON_TYPES.items():
-        json_type = json_type.when(spark_type.startswith(prefix), name)
+def _json_type(value: Column) -> Column:
+    json_type = F.when(value.isNull(), "null")
+    for first, name in _JSON_TYPES.items():
+        json_type = json_type.when(value.startswith(first), name)
     return json_type.otherwise("number")
 
 
