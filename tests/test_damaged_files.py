@@ -88,6 +88,14 @@ def test_salvage_rewrites_whole_records_and_reports_the_losses(spark, folder):
     assert Bronze(folder / "records").read([DAY_1]).count() == len(salvaged(DAMAGED_FILES))
 
 
+def test_sound_files_never_reach_python(spark, folder, monkeypatch):
+    monkeypatch.setattr("ticklake.plans.salvage._file_rows", None)
+    line = json.dumps({"asset_ticker": 777, "price_close": "1.5", "volume_24h": float("nan")})
+    forms = {"array": f" [{line}, {line}]\n", "lines": f"{line}\r\n\n{line}"}
+    bodies = {f"{day_folder(DAY_1)}/snapshot_{name}.json": body for name, body in forms.items()}
+    assert_same(salvage(snapshot_files(spark, bodies), folder).records, salvaged(bodies))
+
+
 def test_an_array_may_be_cut_off_at_any_character(spark, folder):
     # The body and its truncations are made up for the test.
     body = json.dumps([{"asset_ticker": '}"\\', "more": {"a": [{}]}}, 7, {"price_close": 1.5}])

@@ -1,7 +1,7 @@
 """Recovering the records that a plain read loses in cut-off or pretty-printed snapshots.
 
-Spark's JSON reader gives up on a whole array if its end is missing, so the bodies are taken apart
-by Python's JSON decoder, inside the tasks that hold them.
+Spark parses the sound files. It gives up on a whole array if its end is missing, so the damaged
+ones are taken apart by Python's JSON decoder, inside the tasks that hold them.
 """
 
 import json
@@ -9,14 +9,16 @@ import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticklake.functions.dates import day_parts_of_path
+from ticklake.functions.text import is_blank, json_records
 from ticklake.schemas import (
     BRONZE,
     BRONZE_COLUMNS,
@@ -26,14 +28,20 @@ from ticklake.schemas import (
     LOAD_ID,
 )
 from ticklake.sources.datasets import Inputs, read_dataset
-from ticklake.sources.storage import Location, materialise, workspace
+from ticklake.sources.storage import Location, materialise, scratch, workspace
 from ticklake.sources.tables import ParquetTable, well_sized, write_counted
 
 log = logging.getLogger(__name__)
 
 _RECORD = f"record_no int, {BRONZE}"
-_PARSED_FILE = f"file_path string, cut_off boolean, records array<struct<{_RECORD}>>"
 _DAMAGE = "file_path string, cut_off boolean, n_records int"
+_ROWS_AT_ONCE = 10_000
+
+# Signs that Spark may have accepted a mistyped field: a text that looks like another kind of value,
+# and the name of a number in quotes.
+_DOUBTFUL_TEXT = r'\A(?:true|false|[\[{"]|0\z|-?\d+\.\d+(?:E|\z))'
+_QUOTED_NUMBER = r'"[+-]?(?:NaN|Infinity|INF)"'
+
 _WHITE_SPACE = re.compile(r"[ \t\r\n]*")
 _LINE_BREAK = re.compile(r"[\r\n]")
 _STRING = re.compile(r'"(?:[^"\\]|\\.)*"?')
@@ -56,18 +64,17 @@ def salvage(files: DataFrame, target: Location) -> Salvage:
     `target/records` has bronze's day folders, so the silver job can run from it. Each record also
     says which `file_path` it came from, and its `record_no` there.
     """
-    layout = to_arrow_schema(StructType.fromDDL(_PARSED_FILE))
     bodies = files.where(F.col("file_path").endswith(".json")).select("file_path", "body")
-    parsed = materialise(bodies.mapInArrow(lambda batches: _parse(batches, layout), _PARSED_FILE))
-
-    dated = parsed.withColumns(day_parts_of_path("file_path"))
-    records = well_sized(dated.select("file_path", F.inline("records"), *DAY_COLUMNS), DAY_COLUMNS)
-    folder = target / "records"
-    n_records = write_counted(records, folder, "json", "errorifexists", DAY_COLUMNS)
-
-    report = ParquetTable(target / "damaged_files", _DAMAGE)
-    counted = parsed.withColumn("n_records", F.array_size("records"))
-    n_damaged = report.create(counted.where(F.col("cut_off") | (F.col("n_records") == 0)))
+    sound = bodies.select("file_path", F.posexplode(_sound_records())).select(
+        "file_path", (F.col("pos") + 1).alias("record_no"), "col.*"
+    )
+    folder, report = target / "records", ParquetTable(target / "damaged_files", _DAMAGE)
+    with scratch(files.sparkSession) as work:
+        rescued = materialise(_take_apart(bodies.where(_sound_records().isNull())), work)
+        records = sound.union(rescued.where(F.isnotnull("record_no")).select(sound.columns))
+        dated = well_sized(records.withColumns(day_parts_of_path("file_path")), DAY_COLUMNS)
+        n_records = write_counted(dated, folder, "json", "errorifexists", DAY_COLUMNS)
+        n_damaged = report.create(rescued.where(F.col("cut_off") | (F.col("n_records") == 0)))
     log.info("salvaged %d records; %s lists %d files", n_records, report.root.uri, n_damaged)
 
     reader = files.sparkSession.read.schema(f"file_path string, {_RECORD}")
@@ -75,18 +82,50 @@ def salvage(files: DataFrame, target: Location) -> Salvage:
     return Salvage(rewritten, report.read(), n_records, n_damaged)
 
 
-def _parse(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _sound_records() -> Column:
+    """The records of a body that is one line with an array, or only lines with an object each.
+
+    Null for any other body, and for one without records or with a doubtful field.
+    """
+    body = F.col("body")
+    lines = F.filter(F.split(body, _LINE_BREAK.pattern), lambda line: ~is_blank(line))
+    records = F.flatten(F.transform(lines, lambda line: json_records(line, f"struct<{BRONZE}>")))
+
+    def is_doubtful(record: Column) -> Column:
+        return F.greatest(*(record[name].rlike(_DOUBTFUL_TEXT) for name in BRONZE_TEXT_FIELDS))
+
+    def are_sound(found: Column) -> Column:
+        return (F.array_size(found) > 0) & ~F.exists(found, is_doubtful).eqNullSafe(True)
+
+    has_one_form = (F.size(lines) == 1) | F.forall(lines, lambda line: line.rlike(r"\A\s*\{"))
+    parsed = F.get(F.filter(F.array(records), are_sound), 0)
+    return F.when(has_one_form & ~body.rlike(_QUOTED_NUMBER), parsed)
+
+
+def _take_apart(bodies: DataFrame) -> DataFrame:
+    """A row for each whole record of each body, and one more for the damage of each."""
+    schema = StructType.fromDDL(f"{_DAMAGE}, {_RECORD}")
+    layout = to_arrow_schema(schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for file in zip(*batch.columns))
+        rows = (row for path, body in files for row in _file_rows(path.as_py(), body.as_py()))
+        for some in batched(rows, _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), layout)
+
+    return bodies.mapInArrow(parse, schema)
+
+
+def _file_rows(file_path: str, body: str) -> Iterator[dict]:
     # Numbers come out as the bytes they were written with, which tells them from quoted digits.
     decoder = json.JSONDecoder(
         parse_float=str.encode, parse_int=str.encode, parse_constant=str.encode
     )
-    for batch in batches:
-        for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
-            values, cut_off = _values(body.as_py().lstrip(" \t\r\n"), decoder)
-            objects = (value for value in values if isinstance(value, dict))
-            records = [_record(number, fields) for number, fields in enumerate(objects, start=1)]
-            row = {"file_path": file_path, "cut_off": cut_off, "records": records}
-            yield pa.RecordBatch.from_pylist([row], layout)
+    values, cut_off = _values(body.lstrip(" \t\r\n"), decoder)
+    objects = [value for value in values if isinstance(value, dict)]
+    for number, fields in enumerate(objects, start=1):
+        yield {"file_path": file_path, **_record(number, fields)}
+    yield {"file_path": file_path, "cut_off": cut_off, "n_records": len(objects)}
 
 
 def _values(body: str, decoder: json.JSONDecoder) -> tuple[list, bool]:
