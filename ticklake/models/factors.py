@@ -8,6 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,18 +66,16 @@ def _gram_matrix(series: DataFrame, calendar: np.ndarray) -> np.ndarray:
         for batch in batches:
             scores = _standardised(batch, calendar)
             share += scores.T @ scores
-        yield pd.DataFrame({"row": range(size), "cells": list(share)})
-
-    cells = (
-        series.mapInPandas(task_share, "row int, cells array<double>")
-        .select("row", F.posexplode("cells").alias("column", "cell"))
-        .groupBy("row", "column")
-        .agg(F.sum("cell"))
-    )
-    rows, columns, sums = (column.to_numpy() for column in cells.toArrow().columns)
+        # The matrix is symmetric, so each row goes only up to the diagonal.
+        triangle = [cells[: row + 1] for row, cells in enumerate(share)]
+        yield pd.DataFrame({"row": range(size), "cells": triangle})
+
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("cells"))))
+    rows = series.mapInPandas(task_share, "row int, cells array<double>").groupBy("row").agg(total)
     gram = np.zeros((size, size))
-    gram[rows, columns] = sums
-    return gram
+    for cells in rows.toArrow().column(1):
+        gram[len(cells) - 1, : len(cells)] = cells.values.to_numpy()
+    return gram + np.tril(gram, -1).T
 
 
 def market_factors(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Each pair is judged on the dates that both series have, so a series' own values cannot rule a pair
 out; only its dates can. A series therefore meets just those that still had enough days to come
-when it began. They are dealt into tiles of bounded size, and a task compares one tile with another
-in a few matrix products. Pairs that do not qualify never become rows.
+when it began. They are dealt into tiles of bounded size, each packed once into a dense block, and a
+task compares two blocks in a few matrix products. Pairs that do not qualify never become rows.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from ticklake.sources.storage import materialise
 # Series that begin within the same period of this many days are tiled together.
 _PERIOD_DAYS = 30
 _MEETING = ("period", "left", "right")
+_TILE = "period bigint, tile bigint, n_met bigint"
+_BLOCK = "assets array<string>, calendar array<int>, returns binary"
 
 # Series compared with a tile at once, which keeps a task's working matrices to a few megabytes.
 _STRIP_SERIES = 256
@@ -89,18 +92,26 @@ class CorrelationSearch:
     def _compare_tiles(
         self, series: DataFrame, report: Callable[[np.ndarray, _Links], pd.DataFrame], schema: str
     ) -> DataFrame:
-        def compare(meeting: tuple, members: pd.DataFrame) -> pd.DataFrame:
-            members = members.sort_values("asset")
-            calendar = np.unique(np.concatenate(members["days"].to_numpy()))
-            left, right = (np.flatnonzero(members["tile"] == tile) for tile in meeting[1:])
-            links = self._links(as_matrix(members, calendar), left, right)
-            return report(members["asset"].to_numpy(), links)
-
-        meetings = spread(self._meetings(varying(series)), *_MEETING)
-        return meetings.groupBy(*_MEETING).applyInPandas(compare, schema)
+        def compare(meeting: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+            shared = reduce(np.intersect1d, blocks["calendar"])
+            sides = [_unpack(block, shared, self.min_days) for block in blocks.itertuples()]
+            assets, returns = map(np.concatenate, zip(*sides))
+            order = np.argsort(assets)
+            tiles = np.repeat(blocks["tile"].to_numpy(), [len(own) for own, _ in sides])[order]
+            left, right = (np.flatnonzero(tiles == tile) for tile in meeting[1:])
+            return report(assets[order], self._links(returns[order], left, right))
+
+        meetings = (
+            spread(self._tiled(varying(series)), "period", "tile")
+            .groupBy("period", "tile", "n_met")
+            .applyInPandas(_pack, f"{_TILE}, {_BLOCK}")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
+            .withColumns({"left": F.least("tile", "other"), "right": F.greatest("tile", "other")})
+        )
+        return spread(meetings, *_MEETING).groupBy(*_MEETING).applyInPandas(compare, schema)
 
-    def _meetings(self, series: DataFrame) -> DataFrame:
-        """Each series once for every two tiles that it takes part in.
+    def _tiled(self, series: DataFrame) -> DataFrame:
+        """Each series once per period, with its `tile` there, which meets the first `n_met` tiles.
 
         A pair meets in the `period` in which the younger of the two began. So a period's new series
         meet all that are in it, while its older series meet only the new.
@@ -123,12 +134,8 @@ class CorrelationSearch:
         lot, n_new, n_old = F.xxhash64("asset"), F.col("new_tiles"), F.col("old_tiles")
         tile = F.when(is_new, F.pmod(lot, n_new)).otherwise(n_new + F.pmod(lot, n_old))
         n_met = F.when(is_new, n_new + n_old).otherwise(n_new)
-        return (
-            spread(members, "asset")
-            .join(periods.where(n_new > 0), "period")
-            .select(*series.columns, "period", tile.alias("tile"), n_met.alias("n_met"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
-            .withColumns({"left": F.least("tile", "other"), "right": F.greatest("tile", "other")})
+        return members.join(periods.where(n_new > 0), "period").select(
+            *series.columns, "period", tile.alias("tile"), n_met.alias("n_met")
         )
 
     def _links(self, returns: np.ndarray, left: np.ndarray, right: np.ndarray) -> _Links:
@@ -145,6 +152,20 @@ class CorrelationSearch:
         return _Links(*map(np.concatenate, zip(*found)))
 
 
+def _pack(tile: tuple, series: pd.DataFrame) -> pd.DataFrame:
+    calendar = np.unique(np.concatenate(series["days"].to_numpy()))
+    block = (series["asset"].to_numpy(), calendar, as_matrix(series, calendar).tobytes())
+    return pd.DataFrame([(*tile, *block)])
+
+
+def _unpack(block: tuple, days: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's assets and returns on these days, without the series that have too few of them."""
+    returns = np.frombuffer(block.returns).reshape(len(block.assets), -1)
+    returns = returns[:, np.isin(block.calendar, days)]
+    has_enough = np.count_nonzero(~np.isnan(returns), axis=1) >= min_days
+    return block.assets[has_enough], returns[has_enough]
+
+
 def _correlate(x: np.ndarray, y: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """The common days and the correlation of each row of `x` with each row of `y`.
 
