@@ -36,7 +36,7 @@ BLOCK_SHUFFLES = {
     market.max_drawdown: 1,
     market.volume_bars: 1,
     market.ema_macd: 2,
-    market.relative_strength_index: 2,
+    market.relative_strength_index: 3,
 }
 
 

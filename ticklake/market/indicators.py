@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators.bars import clean_bars
 from ticklake.operators.lookback import with_lookback
-from ticklake.operators.running import number_bars, with_previous_price
+from ticklake.operators.running import accumulate, number_bars, running_max, with_previous_price
 from ticklake.operators.smoothing import Smoothing, moving_average, smooth
 from ticklake.sources.datasets import Inputs, read_dataset
 
@@ -59,7 +59,8 @@ def macd(silver: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
 def relative_strength(silver: DataFrame, period: int = 14) -> DataFrame:
     """Smoothed gains as a percentage of smoothed gains and losses; 50 if nothing ever moved.
 
-    Both start as plain means of the first `period` changes, so earlier bars have no row.
+    Both start as plain means of the first `period` changes, so earlier bars have no row. A flat
+    bar shrinks both alike, in the end beyond what a double holds, so it takes the index before it.
     """
     decay, first_row = (period - 1) / period, period + 1
     # The opening changes are scaled up by what they will have lost when the first row is due.
@@ -74,11 +75,15 @@ def relative_strength(silver: DataFrame, period: int = 14) -> DataFrame:
     )
     levels = {"gain": average_rise(F.col("change")), "loss": average_rise(-F.col("change"))}
     share = F.coalesce(F.try_divide("gain", F.col("gain") + F.col("loss")), F.lit(0.5))
-    return (
+    is_news = (F.col("change") != 0) | (F.col("bar_no") == first_row)
+    reading = F.when(is_news, F.struct("bar_no", (100 * share).alias("rsi")))
+    readings = (
         smooth(bars, levels)
         .where(F.col("bar_no") >= first_row)
-        .select("asset", "timestamp", (100 * share).alias("rsi"))
+        .select("asset", "timestamp", reading.alias("reading"))
     )
+    carried = accumulate(readings, {"latest": running_max("reading")})
+    return carried.select("asset", "timestamp", "latest.rsi")
 
 
 def rolling_price_bands(spark: SparkSession, inputs: Inputs) -> DataFrame:

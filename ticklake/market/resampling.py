@@ -1,5 +1,6 @@
 """The same series on another axis: longer candles, an unbroken minute grid, or traded volume."""
 
+import logging
 from collections.abc import Sequence
 from decimal import Decimal
 from math import gcd
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.times import MINUTE, MINUTES_PER_DAY, floor_time, shift_time
-from ticklake.operators.bars import clean_bars, closes_per
+from ticklake.operators.bars import clean_bars, closes_per, usable_rows
 from ticklake.operators.running import accumulate, running_sum, with_next_time
 from ticklake.schemas import VOLUME_PLACES
 from ticklake.sources.datasets import Inputs, read_dataset
 
+log = logging.getLogger(__name__)
+
 # The most that one bar's volume can add to an exact running total.
 _COUNTABLE_VOLUME = Decimal(10**25)
 
@@ -64,7 +67,7 @@ def by_volume(silver: DataFrame, bucket_volume: int = 1_000_000) -> DataFrame:
     """Group each asset's bars by how many times `bucket_volume` was traded before them.
 
     Bars are never split, so a large one skips bucket numbers. Volumes add up as exact decimals.
-    Bars that follow a volume too absurd for any bucket number share the bucket null.
+    Bars whose bucket number exceeds a long share the bucket null, and a warning names their assets.
     """
     countable = F.least("volume", F.lit(float(_COUNTABLE_VOLUME)))
     exact = countable.cast(f"decimal(28, {VOLUME_PLACES})")
@@ -72,9 +75,10 @@ def by_volume(silver: DataFrame, bucket_volume: int = 1_000_000) -> DataFrame:
         {"volume": exact, "excess": F.col("volume") - countable}
     )
     traded_before = F.zeroifnull("traded_before")
-    has_number = traded_before < min(_COUNTABLE_VOLUME, Decimal(2**63 * bucket_volume))
+    limit = min(_COUNTABLE_VOLUME, Decimal(2**63 * bucket_volume))
+    has_number = traded_before < limit
     bucket = F.when(has_number, F.call_function("div", traded_before, F.lit(bucket_volume)))
-    return (
+    buckets = (
         accumulate(bars, {"traded_before": running_sum("volume").before()})
         .groupBy("asset", bucket.alias("bucket"))
         .agg(
@@ -88,6 +92,16 @@ def by_volume(silver: DataFrame, bucket_volume: int = 1_000_000) -> DataFrame:
             F.count("*").alias("n_bars"),
         )
     )
+    # One sum over the table rules an overflow out, unless its volumes are absurd.
+    (traded,) = usable_rows(silver, "volume").agg(F.zeroifnull(F.sum("volume"))).first()
+    if traded > limit / 2:
+        _warn_of_overflow(buckets.where(F.isnull("bucket")).select("asset"))
+    return buckets
+
+
+def _warn_of_overflow(assets: DataFrame, n_named: int = 20) -> None:
+    if named := [asset for (asset,) in assets.orderBy("asset").take(n_named)]:
+        log.warning("bucket numbers overflow for %d asset(s), first %s", assets.count(), named)
 
 
 def resampled_candles(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,5 +1,7 @@
 """Kinds of assets, told apart by how much they trade and how widely their bars range."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +11,8 @@ from ticklake.functions.numbers import is_positive, varies
 from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.storage import materialise
 
+log = logging.getLogger(__name__)
+
 TRAITS = ("mean_log_volume", "mean_range")
 
 # K-means can settle on a poor split. It is restarted while more than this share of the variance
@@ -72,7 +76,8 @@ def _best_fit(points: DataFrame, k: int, total_variance: float) -> KMeansModel:
         unexplained = model.summary.trainingCost / total_variance
         fits[n_empty, unexplained] = model
         if not n_empty and unexplained <= _GOOD_ENOUGH:
-            break
+            return model
+    log.warning("poor clusters: %d are empty, and %.2f of the variance is left", *min(fits))
     return fits[min(fits)]
 
 
