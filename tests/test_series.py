@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.builders import at, bar, frame, series, silver
 from tests.compare import assert_same, tuples
 from ticklake.market.backtest import Crossover, try_crossovers
-from ticklake.market.indicators import macd
+from ticklake.market.indicators import macd, relative_strength
 from ticklake.market.moves import significant_moves
+from ticklake.market.patterns import MATCHES, closest_stretches
 from ticklake.market.resampling import by_volume
 from ticklake.market.returns import price_paths
 from ticklake.operators.asof import quotes_as_of
@@ -114,6 +115,9 @@ def test_moving_averages_are_compared_as_decimals(spark):
         "around one": [0.9999, 1.0, 1.0001],
         "fine": [7.000000001, 7.000000002, 7.000000003],
         "large": [123456789012.1, 123456789012.2, 123456789012.3],
+        "finest": [1.0, 1.0000000000001, 1.0000000000000002],
+        "tiny": [1e-40, 2e-40, 3e-40, 5.0],
+        "huge": [1e14 + 0.1, 1e14 + 0.2, 1e14 + 0.3],
         "giant": [0.1, 0.2, 0.3, 2.0**80],
     }
     walks = {asset: chance.choices(prices, k=200) for asset, prices in levels.items()}
@@ -128,7 +132,7 @@ def test_moving_averages_are_compared_as_decimals(spark):
     assert dict(found) == {asset: bars_held(prices) for asset, prices in walks.items()}
 
 
-def test_an_absurd_volume_costs_only_its_assets_later_bucket_numbers(spark):
+def test_an_absurd_volume_costs_only_its_assets_later_bucket_numbers(spark, caplog):
     volumes = [999_999.99, 0.005, 3e6, 1e300, 2.0, 3.0]
     bars = [bar("A", at(days=n), volume=volume) for n, volume in enumerate(volumes)]
     buckets = by_volume(silver(spark, [*bars, bar("B", at(0))]))
@@ -139,6 +143,39 @@ def test_an_absurd_volume_costs_only_its_assets_later_bucket_numbers(spark):
         ("A", None, 5.0),
         ("B", 0, 1.0),
     ]
+    assert "overflow for 1 asset(s), first ['A']" in caplog.text
+
+
+def test_the_strength_index_holds_through_any_flat_run(spark):
+    bars = series("ROSE ONCE", [1.0] + [2.0] * 12_000) + series("NEVER MOVED", [1.0] * 2_000)
+    readings = relative_strength(silver(spark, bars)).groupBy("asset", "rsi").count()
+    assert tuples(readings) == [("NEVER MOVED", 50.0, 1_986), ("ROSE ONCE", 100.0, 11_987)]
+
+
+def test_the_closest_stretch_is_that_of_a_search_through_all(spark):
+    walks = {
+        "LEAD": random_walk(80, 0.01) + [5.0] * 9,
+        "WILD": random_walk(120, 0.05, seed=1),
+        "PEGGED": [1e6 + price / 1e6 for price in random_walk(60, 0.01, seed=2)],
+        "STEP": [1.0] * 20 + [2.0] * 3,
+        "FLAT": [3.0] * 40,
+    }
+    began = 79
+    pattern, expected = walks["LEAD"][began : began + 6], []
+    for asset, prices in walks.items():
+        stretches = {start: prices[start : start + 6] for start in range(len(prices[:began]) - 5)}
+        found = {
+            start: statistics.correlation([price - own[0] for price in own], pattern)
+            for start, own in stretches.items()
+            if len(set(own)) > 1
+        }
+        if found:
+            start = max(found, key=found.get)
+            later = prices[start + 11] / prices[start + 5] - 1 if prices[start + 11 :] else None
+            expected.append((asset, len(found), found[start], at(start), at(start + 5), later))
+
+    bars = silver(spark, [row for walk in walks.items() for row in series(*walk)])
+    assert_same(closest_stretches(bars, "LEAD", length=6), frame(spark, MATCHES, expected))
 
 
 def test_runs_of_equal_closes_reach_over_many_midnights(spark):

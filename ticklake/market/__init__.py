@@ -2,9 +2,12 @@
 
 from ticklake.market.backtest import crossover_backtest
 from ticklake.market.comovement import comovement_groups, correlated_asset_pairs
+from ticklake.market.exits import stop_target_outcomes
 from ticklake.market.indicators import ema_macd, relative_strength_index, rolling_price_bands
 from ticklake.market.lead import lead_asset_beta, lead_asset_cross_rates
+from ticklake.market.momentum import momentum_portfolios
 from ticklake.market.moves import price_move_events
+from ticklake.market.patterns import similar_price_patterns
 from ticklake.market.resampling import filled_minute_prices, resampled_candles, volume_bars
 from ticklake.market.returns import compound_returns, daily_top_movers, market_index
 from ticklake.market.risk import max_drawdown, realized_volatility, value_at_risk
@@ -30,12 +33,15 @@ __all__ = [
     "lead_asset_cross_rates",
     "market_index",
     "max_drawdown",
+    "momentum_portfolios",
     "price_move_events",
     "realized_volatility",
     "relative_strength_index",
     "resampled_candles",
     "rolling_24h_volume",
     "rolling_price_bands",
+    "similar_price_patterns",
+    "stop_target_outcomes",
     "value_at_risk",
     "volume_bars",
 ]

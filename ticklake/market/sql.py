@@ -223,3 +223,35 @@ WITH RECURSIVE pairs AS MATERIALIZED ({LINKED_PAIRS}),
 SELECT asset, min(member) AS group_id, count(*) AS group_size,
        (SELECT count(*) FROM links WHERE links.asset = reached.asset) AS n_links
 FROM reached GROUP BY asset"""
+
+PORTFOLIO_RETURNS = f"""
+WITH closes AS (
+        SELECT asset, bar_date, arg_max(price, "timestamp") AS price
+        FROM {PRICED_BARS} GROUP BY ALL),
+     members AS (
+        SELECT own.asset, own.bar_date AS formed_on, later.price / own.price AS step,
+               (1 + 5 * (row_number() OVER (market ORDER BY own.price / past.price, own.asset) - 1)
+                    // count(*) OVER market)::INT AS portfolio
+        FROM closes own
+        JOIN closes past ON past.asset = own.asset AND past.bar_date = own.bar_date - 7
+        LEFT JOIN closes later ON later.asset = own.asset AND later.bar_date = own.bar_date + 1
+        WINDOW market AS (PARTITION BY own.bar_date))
+SELECT *, product(1 + coalesce(next_return, 0))
+          OVER (PARTITION BY portfolio ORDER BY formed_on) AS growth
+FROM (SELECT a.formed_on, a.portfolio, count(*) AS n_assets, count(a.step) AS n_priced,
+             avg(a.step) - 1 AS next_return, 1 - count(b.asset) / count(*) AS turnover
+      FROM members a LEFT JOIN members b
+        ON a.asset = b.asset AND a.portfolio = b.portfolio AND a.formed_on = b.formed_on + 1
+      GROUP BY a.formed_on, a.portfolio)"""
+
+FIRST_EXITS = f"""
+WITH bars AS MATERIALIZED {_NUMBERED}
+SELECT a.asset, a."timestamp" AS entry_at, a.price AS entry_price,
+       CASE WHEN b.price IS NULL THEN 'no_bar' WHEN b.price / a.price >= 1.02::DOUBLE THEN 'target'
+            WHEN b.price / a.price <= 0.99::DOUBLE THEN 'stop' ELSE 'timeout' END AS outcome,
+       b."timestamp" AS exit_at, b.price AS exit_price,
+       coalesce(b.bar_no - a.bar_no, 0) AS bars_held
+FROM bars a LEFT JOIN bars b ON a.asset = b.asset AND b."timestamp" > a."timestamp"
+                            AND b."timestamp" <= a."timestamp" + INTERVAL 24 HOUR
+QUALIFY row_number() OVER (PARTITION BY a.asset, a.bar_no ORDER BY outcome = 'timeout',
+                           CASE WHEN outcome = 'timeout' THEN -b.bar_no ELSE b.bar_no END) = 1"""
