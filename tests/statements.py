@@ -23,12 +23,14 @@ STATEMENTS = {
     plans.object_store_refresh: plans_sql.GOLD_OF_TICKS,
     plans.requested_runs: plans_sql.REQUEST_OUTCOMES,
     plans.resume_after_stop: plans_sql.LAYER_COUNTS,
+    plans.silver_as_of: plans_sql.SILVER_AT_MOMENT,
     plans.silver_partition_overwrite: plans_sql.SILVER_AFTER_LOAD,
     plans.silver_refile_by_bar_date: plans_sql.SILVER_BY_BAR_DATE,
     plans.silver_to_gold: plans_sql.GOLD_OF_SILVER,
     plans.silver_upsert: plans_sql.SILVER_AFTER_MERGE,
     plans.single_day_rerun: plans_sql.GOLD_AFTER_RERUN,
     plans.snapshot_changes: plans_sql.SNAPSHOT_CHANGES,
+    plans.unlisted_asset_purge: plans_sql.PURGE_COUNTS,
     quality.asset_directory: quality_sql.ASSET_LIVES,
     quality.bronze_column_profile: quality_sql.FIGURE_PROFILE,
     quality.bronze_quarantine: quality_sql.REJECTED_RECORDS,
@@ -66,17 +68,20 @@ STATEMENTS = {
     market.lead_asset_cross_rates: market_sql.CROSS_RATES,
     market.market_index: market_sql.EQUAL_WEIGHT_INDEX,
     market.max_drawdown: market_sql.DEEPEST_FALLS,
+    market.momentum_portfolios: market_sql.PORTFOLIO_RETURNS,
     market.price_move_events: market_sql.SIGNIFICANT_MOVES,
     market.realized_volatility: market_sql.DAILY_VOLATILITY,
     market.relative_strength_index: market_sql.RELATIVE_STRENGTH,
     market.resampled_candles: market_sql.CANDLES,
     market.rolling_24h_volume: market_sql.TRAILING_DAY,
     market.rolling_price_bands: market_sql.PRICE_BANDS,
+    market.stop_target_outcomes: market_sql.FIRST_EXITS,
     market.value_at_risk: market_sql.TAIL_LOSSES,
     market.volume_bars: market_sql.VOLUME_BUCKETS,
     streaming.stream_feed_sessions: streaming_sql.FEED_SESSIONS,
     streaming.stream_gold_metrics: streaming_sql.CURRENT_GOLD,
     streaming.stream_hourly_candles: streaming_sql.HOURLY_CANDLES,
+    streaming.stream_lake_upkeep: plans_sql.CORRECTED_GOLD,
     streaming.stream_latest_price: streaming_sql.LATEST_PRICES,
     streaming.stream_price_jump_alerts: streaming_sql.PRICE_JUMPS,
     streaming.stream_sliding_vwap: streaming_sql.SLIDING_VWAP,

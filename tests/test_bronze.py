@@ -1,6 +1,7 @@
 """Landing snapshots and reading them back, damaged ones included."""
 
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import PythonException
@@ -50,6 +51,15 @@ def test_a_date_is_read_from_its_delivered_and_its_landed_snapshots(spark, lake,
     ]
 
 
+def test_a_landed_snapshot_supersedes_the_delivered_file_of_its_name(spark, lake, tmp_path):
+    for day, ticker in ((DAY_1, "REPLACED"), (DAY_2, "OTHER DAY")):
+        deliver_file(tmp_path, day, [record(ticker, at(0))], name="20260308T100000")
+    land_feed(lake, feed(spark, delivered(DAY_1, [fetched("RETRY", at(0))])))
+    for rows in (lake.bronze.read(), lake.bronze.read_deliveries([DAY_1, DAY_2])):
+        assert tuples(rows, "asset_ticker") == [("OTHER DAY",), ("RETRY",)]
+    assert not any("REPLACED" in body for (body,) in tuples(lake.bronze.read_files(), "body"))
+
+
 def test_an_unfinished_upload_is_no_snapshot(lake, tmp_path):
     deliver_file(tmp_path, DAY_1, [])
     unfinished = tmp_path / "bronze" / day_folder(DAY_2) / "snapshot_a.json.tmp"
@@ -78,9 +88,12 @@ def test_scan_of_the_delivered_files(spark, data_dir):
 
 def test_snapshot_counts_cover_both_forms(spark, data_dir):
     rows = records(run_sql(LANDED_FEED, data_dir))
+    identity = itemgetter("year", "month", "day", "snapshot")
+    landed = set(map(identity, rows))
     for row in brute_force.read_snapshots(stored_bodies(data_dir)):
-        name = row["file_path"].partition("snapshot_")[2].removesuffix(".json")
-        rows.append({**row, "snapshot": name})
+        row["snapshot"] = row["file_path"].partition("snapshot_")[2].removesuffix(".json")
+        if identity(row) not in landed:
+            rows.append(row)
     sizes, blanks = Counter(), Counter()
     for row in rows:
         key = "{year}-{month}-{day}".format_map(row), row["snapshot"]

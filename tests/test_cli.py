@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import DAY_1, DAY_2, at, deliver_file, delivered, feed, fetched, record
+from tests.builders import DAY_1, DAY_2, at, deliver_file, delivered, feed, fetched, frame, record
 from tests.compare import tuples
 from ticklake.catalog import QUERIES, purpose
 from ticklake.cli import main
@@ -35,6 +35,8 @@ def run(spark, tmp_path, capsys):
         "silver 2026-03-07 --lake {lake}",
         "salvage 2026-03-07 --lake {lake} --output {lake}/rescued",
         "watch candles --lake {lake} --checkpoint {lake}/progress",
+        "keep any --lake {lake}",
+        "as-of 2026-03-07 --lake {lake} --output {lake}/then --moment soon",
         "query no_such_query {lake}",
         "query ohlc_check",
         "query ohlc_check {lake} --date 2026-03-07",
@@ -83,6 +85,20 @@ def test_following_carries_a_snapshot_through_to_gold(lake, tmp_path, run):
     assert tuples(lake.gold.read(), "asset", "total_ticks_processed", "day") == [("AAA", 2, "07")]
 
 
+def test_a_lake_is_set_to_corrections_looked_back_at_and_purged(spark, lake, tmp_path, run):
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 1.0)], "20260308T100000")
+    later = [record(ticker, at(0), 2.0) for ticker in ("AAA", "UNLISTED")]
+    deliver_file(tmp_path, DAY_1, later, "20260308T120000")
+    frame(spark, "ticker string", [("AAA",)]).write.parquet(str(tmp_path / "list"))
+
+    assert run("keep latest --lake {lake}") == {"survivor": "latest"}
+    run("follow silver --lake {lake} --checkpoint {lake}/progress")
+    assert run("purge 2026-03-07 --lake {lake} --tickers {lake}/list")["days"]["gold"] == []
+    run("as-of 2026-03-07 --lake {lake} --moment 2026-03-08T11:00 --output {lake}/then")
+    assert tuples(lake.silver.read(), "asset", "price") == [("AAA", 2.0)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/then"), "asset", "price") == [("AAA", 1.0)]
+
+
 def test_watching_bronze_gives_candles_of_the_latest_snapshot(spark, tmp_path, run):
     deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 2.0)], "20260308T120000")
     deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 9.0)], "20260308T100000")

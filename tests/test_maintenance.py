@@ -1,5 +1,7 @@
 """Catching up, compacting and correcting a lake that already holds data."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tests.builders import (
     data_files,
     deliver_file,
     delivered,
+    frame,
     record,
     series,
     silver,
@@ -22,10 +25,15 @@ from ticklake.operators.metrics import summarise_days
 from ticklake.operators.records import refine
 from ticklake.plans.compaction import compact, compact_silver
 from ticklake.plans.corrections import upsert_silver
+from ticklake.plans.history import write_silver_as_of
+from ticklake.plans.landing import land_records
+from ticklake.plans.purge import purge_unlisted
 from ticklake.plans.recovery import adopt, catch_up, layer_counts
 from ticklake.plans.refresh import RunReport, rebuild, refresh_gold, refresh_silver
-from ticklake.plans.stages import Stage
+from ticklake.plans.stages import silver_stage
 from ticklake.schemas import DAY_COLUMNS, SILVER
+from ticklake.sources.bronze import Bronze
+from ticklake.sources.lake import Survivor
 from ticklake.sources.tables import DayTable, unshuffled
 
 NOTHING_TO_DO = RunReport([], [], {"silver": 0, "gold": 0})
@@ -112,7 +120,8 @@ def test_a_large_date_of_equal_rows_is_compacted_into_several_files(spark, lake,
 
 
 def test_compaction_neither_outdates_a_date_nor_hides_a_late_snapshot(lake, tmp_path, three_days):
-    scattering = Stage("silver", lake.bronze, lake.silver, lambda rows: refine(rows).repartition(4))
+    stage = silver_stage(lake)
+    scattering = replace(stage, derive=lambda days: stage.derive(days).repartition(4))
     for day in (DAY_1, DAY_2):
         scattering.build([day])
     refresh_gold(lake, DAY_1, DAY_2)
@@ -155,3 +164,53 @@ def test_an_upsert_spares_other_dates_and_can_be_repeated(spark, lake, tmp_path)
     upsert_silver(lake, source)
     assert tuples(lake.silver.read()) == merged
     assert data_files(tmp_path / "silver", DAY_2) == untouched
+
+
+def test_a_lake_that_keeps_the_latest_bars_never_undoes_a_correction(lake, tmp_path):
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 1.0, load_id=1)], "20260308T100000")
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 3.0, load_id=2)], "20260308T120000")
+    rebuild(lake, DAY_1)
+    assert tuples(lake.silver.read(), "price") == [(1.0,)]
+
+    lake.keep(Survivor.LATEST)
+    assert catch_up(lake, DAY_1).days == [DAY_1]
+    upsert_silver(lake, lake.bronze.read_deliveries())
+    for job in (catch_up, rebuild):
+        job(lake, DAY_1)
+        assert tuples(lake.silver.read(), "price") == [(3.0,)]
+    assert tuples(lake.gold.read(), "max_daily_price") == [(3.0,)]
+
+
+def test_silver_as_of_a_moment_knows_no_later_snapshot(lake, folder, tmp_path):
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(n), 1.0) for n in (0, 1)], "20260308T100000")
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0), None)], "20260308T120000")
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(1), 9.0)], "20260308T120001")
+
+    then = write_silver_as_of(lake.bronze, "2026-03-08T13:00:00+01:00", folder / "then")
+    assert tuples(then.read(), "timestamp", "price") == [(at(0), None), (at(1), 1.0)]
+    for moment in (None, "soon"):
+        with pytest.raises(ValueError):
+            write_silver_as_of(lake.bronze, moment, folder / "never")
+
+
+def test_a_stopped_purge_is_finished_and_no_rerun_undoes_it(spark, lake, tmp_path, monkeypatch):
+    kept = [record(ticker, at(0)) for ticker in (" aaa", " aaa", "", None)]
+    deliver_file(tmp_path, DAY_1, [*kept, record("GONE", at(0))])
+    land_records(lake, ticks(spark, delivered(DAY_2, [record("GONE", at(0))])))
+    deliver_file(tmp_path, DAY_3, [record("AAA", at(0))])
+    rebuild(lake, DAY_1, DAY_3)
+    untouched = data_files(tmp_path / "silver", DAY_3)
+    tickers = frame(spark, "ticker string", [("ＡＡＡ",)])
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Bronze, "_publish", stop)
+        purge_unlisted(lake, tickers)
+    assert purge_unlisted(lake, tickers)["gold"] == [DAY_1, DAY_2]
+    assert purge_unlisted(lake, tickers) == {"bronze": [], "silver": [], "gold": []}
+    assert data_files(tmp_path / "silver", DAY_3) == untouched
+    assert tuples(lake.bronze.read(), "day", "snapshot") == [("07", "a")] * 4 + [("09", "a")]
+    rebuild(lake, DAY_1, DAY_3)
+    assert tuples(layer_counts(lake)) == [(DAY_1, 3, 3, 3), (DAY_3, 1, 1, 1)]

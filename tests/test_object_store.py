@@ -1,10 +1,16 @@
 """Settings for S3-compatible stores, and a lake that is reached through bucket URIs."""
 
+from urllib.parse import urlsplit
+from uuid import uuid4
+
 import pytest
 
-from tests.builders import DAY_1, at, data_files, deliver_file, record
-from tests.compare import tuples
-from ticklake.plans.refresh import rebuild
+from tests.builders import DAY_1, at, data_files, deliver_file, delivered, feed, fetched, record
+from tests.compare import assert_same, run_sql, tuples
+from ticklake.cli import main
+from ticklake.plans.refresh import object_store_refresh, rebuild
+from ticklake.plans.sql import GOLD_OF_TICKS
+from ticklake.sources.arrow_files import arrow_files
 from ticklake.sources.object_store import ObjectStore, configured_lake
 
 # The address and the keys are made up for these tests.
@@ -45,23 +51,74 @@ def test_a_path_is_no_bucket(spark):
         ObjectStore.from_environment(ENDPOINT, KEYS).connect(spark, "/data/bronze")
 
 
-def test_the_jobs_run_against_the_buckets_that_a_session_names(spark, tmp_path, monkeypatch):
-    # Hadoop's mount table stands in for the store: it serves each bucket from a local folder.
-    hadoop = spark._jsc.hadoopConfiguration()
+@pytest.fixture
+def hadoop(spark):
+    return spark._jsc.hadoopConfiguration()
+
+
+@pytest.fixture
+def bucket(hadoop, tmp_path, monkeypatch):
+    """Makes a bucket whose folder `data` is the given folder of the test, and returns its name.
+
+    Hadoop's mount table stands in for the store, so that no request leaves the machine.
+    """
     hadoop.set("fs.s3a.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    hadoop.unset("mapreduce.outputcommitter.factory.scheme.s3a")
+    for name, value in KEYS.items():
+        monkeypatch.setenv(name, value)
+
+    def mount(folder: str) -> str:
+        name = f"{folder}-{uuid4().hex}"
+        hadoop.set(f"fs.viewfs.mounttable.{name}.link./data", (tmp_path / folder).as_uri())
+        return name
+
+    return mount
+
+
+@pytest.fixture
+def session(spark, bucket):
+    """A session that names a store, with each layer under another of its schemes."""
     session = spark.newSession()
     assert configured_lake(session) is None
     session.conf.set("spark.ticklake.endpoint", ENDPOINT)
+    session.conf.set("spark.ticklake.connect_timeout_ms", "1500")
     for scheme, layer in (("s3", "bronze"), ("s3n", "silver"), ("s3a", "gold")):
-        hadoop.set(f"fs.viewfs.mounttable.{layer}.link./bars", (tmp_path / layer).as_uri())
-        session.conf.set(f"spark.ticklake.{layer}", f"{scheme}://{layer}/bars")
-    for name, value in KEYS.items():
-        monkeypatch.setenv(name, value)
-    deliver_file(tmp_path, DAY_1, [record("AAA", at(0)), record("AAA", at(0))])
+        session.conf.set(f"spark.ticklake.{layer}", f"{scheme}://{bucket(layer)}/data")
+    return session
+
 
+def test_the_jobs_run_against_the_buckets_that_a_session_names(session, hadoop, tmp_path):
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0)), record("AAA", at(0))])
     lake = configured_lake(session)
     assert rebuild(lake, DAY_1).rows_written == {"silver": 1, "gold": 1}
-    assert lake.bronze.root.uri == "s3a://bronze/bars"
-    assert hadoop.get("fs.s3a.bucket.gold.endpoint") == ENDPOINT
+    assert lake.bronze.root.uri.startswith("s3a://bronze-")
+    assert hadoop.get(f"fs.s3a.bucket.{urlsplit(lake.gold.root.uri).netloc}.endpoint") == ENDPOINT
     assert tuples(lake.gold.read(), "asset", "day") == [("AAA", "07")]
     assert data_files(tmp_path / "gold", DAY_1)
+
+
+def test_the_named_query_lands_and_refreshes_in_the_buckets(session, data_root):
+    data_dir = str(data_root / "sf0.001")
+    gold = object_store_refresh(session, data_dir)
+    assert {uri.partition("-")[0] for uri in gold.inputFiles()} == {"s3a://gold"}
+    assert_same(gold, run_sql(GOLD_OF_TICKS, data_dir))
+
+
+def test_files_are_stored_with_the_settings_of_their_bucket(session):
+    root = configured_lake(session).bronze.root
+    files, path = arrow_files(root)
+    _, (options,) = files.__reduce__()
+    assert f"s3a://{path}" == root.uri
+    expected = {"endpoint_override": ENDPOINT, "access_key": "made-up-id", "connect_timeout": 1.5}
+    assert expected.items() <= options.items()
+
+
+def test_a_commands_settings_reach_every_bucket_it_names(spark, hadoop, bucket, tmp_path):
+    feed(spark, delivered(DAY_1, [fetched("AAA", at(0))])).write.parquet(str(tmp_path / "feed"))
+    lake, source, output = map(bucket, ("lake", "feed", "output"))
+    common = f"2026-03-07 --lake s3://{lake}/data --endpoint {ENDPOINT} --retries 3"
+    assert main(f"ingest {common} --feed s3n://{source}/data".split(), spark) == 0
+    assert main(f"screen {common} --output s3://{output}/data".split(), spark) == 0
+    for name in (lake, source, output):
+        assert hadoop.get(f"fs.s3a.bucket.{name}.retry.limit") == "3"
+    assert data_files(tmp_path / "lake/gold", DAY_1) and (tmp_path / "output/accepted").exists()

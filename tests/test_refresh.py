@@ -23,18 +23,20 @@ from tests.builders import (
     stored_bodies,
     stored_rows,
 )
-from tests.compare import assert_same, rank, records, tuples
+from tests.compare import assert_same, rank, records, run_sql, tuples
 from ticklake.operators.records import refine
 from ticklake.plans.refresh import (
     MissingDayError,
     RunReport,
     bronze_to_silver,
+    delivered_snapshot_retry,
     ingest,
     rebuild,
     refresh_gold,
     refresh_silver,
     snapshot_files_to_silver,
 )
+from ticklake.plans.sql import LANDED_FEED
 from ticklake.plans.stages import silver_stage
 from ticklake.streaming.layers import stream_bronze_to_silver
 
@@ -71,19 +73,19 @@ def test_a_backfill_reports_its_gaps_and_a_rerun_replaces_one_date(lake, tmp_pat
     assert [data_files(tmp_path / layer, DAY_3) for layer in ("silver", "gold")] == untouched
 
 
-def test_a_large_date_is_built_alone_and_the_small_ones_together(lake, tmp_path):
+def test_dates_of_any_size_are_built_in_one_plan(lake, tmp_path):
     sizes = {DAY_1: 1, DAY_2: 100, DAY_3: 2}
     for day, n_bars in sizes.items():
         deliver_file(tmp_path, day, [record("AAA", at(minute)) for minute in range(n_bars)])
     days_per_plan = []
 
-    def refine_and_note_days(records):
-        days_per_plan.append(sorted(map(brute_force.day_of, records.inputFiles())))
-        return refine(records)
+    def refine_and_note_days(days):
+        days_per_plan.append(sorted(days))
+        return refine(lake.bronze.read(days))
 
-    stage = replace(silver_stage(lake), transform=refine_and_note_days, large_day_bytes=10_000)
+    stage = replace(silver_stage(lake), derive=refine_and_note_days)
     assert stage.build(sizes) == lake.silver.read().count() == 103
-    assert days_per_plan == [[DAY_2], [DAY_1, DAY_3]]
+    assert days_per_plan == [[DAY_1, DAY_2, DAY_3]]
     assert stage.up_to_date(sizes) == set(sizes)
 
 
@@ -110,12 +112,13 @@ def test_the_scheduled_run_takes_only_its_dates_and_can_be_repeated(spark, lake)
     assert contents() == first
 
 
-def test_a_failed_stage_stops_the_later_ones(spark, lake, tmp_path):
+def test_a_failed_stage_is_named_and_stops_the_later_ones(spark, lake, tmp_path, caplog):
     (tmp_path / "silver").write_text("a file where the folder should be")
     with pytest.raises(Py4JJavaError):
         ingest(lake, DAY_1, feed=feed(spark, delivered(DAY_1, [fetched("AAA", at(0))])))
     assert lake.bronze.days() == [DAY_1]
     assert not (tmp_path / "gold").exists()
+    assert "silver failed for 2026-03-07" in caplog.text
 
 
 @pytest.mark.parametrize("query", [bronze_to_silver, stream_bronze_to_silver])
@@ -144,3 +147,26 @@ def test_silver_of_the_delivered_files_keeps_the_lowest_record(spark, data_dir):
         min(rows, key=lambda row: [rank(row[name]) for name in order]) for rows in copies.values()
     ]
     assert_same(snapshot_files_to_silver(spark, data_dir), lowest)
+
+
+def test_a_retry_replaces_the_delivered_file_of_its_name_in_all_layers(spark, data_dir):
+    path = "year={year}/month={month}/day={day}/snapshot_{snapshot}.json"
+    landed = records(run_sql(LANDED_FEED, data_dir))
+    landed = [row | {"file_path": path.format_map(row)} for row in landed]
+    replaced = {row["file_path"] for row in landed}
+    before = brute_force.read_snapshots(stored_bodies(data_dir))
+    after = [row for row in before if row["file_path"] not in replaced] + landed
+    assert len(after) < len(before) + len(landed)
+
+    times = defaultdict(lambda: ([], []))
+    for side, rows in enumerate((before, after)):
+        for row in rows:
+            key = brute_force.day_of(row["file_path"]), row["asset_ticker"]
+            times[key][side].append(row["timestamp"])
+
+    def counts(old: list, new: list) -> tuple:
+        n_ticks = sum(brute_force.bar_time(text) is not None for text in set(new))
+        return len(old), len(new), len(set(old)), len(set(new)), n_ticks
+
+    expected = {(*key, *counts(*sides)) for key, sides in times.items()}
+    assert set(tuples(delivered_snapshot_retry(spark, data_dir))) == expected

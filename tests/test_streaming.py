@@ -3,6 +3,8 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from tests import brute_force
 from tests.builders import (
     DAY_1,
@@ -22,12 +24,17 @@ from tests.builders import (
 )
 from tests.compare import assert_same, tuples
 from tests.odd_rows import DAMAGED_FILES
+from ticklake.operators.metrics import summarise_days
+from ticklake.plans.compaction import compact_silver
+from ticklake.plans.refresh import refresh_silver
 from ticklake.schemas import BRONZE_COLUMNS
-from ticklake.sources.lake import Lake
+from ticklake.sources.lake import Lake, Survivor
 from ticklake.streaming.alerts import JumpAlerts
+from ticklake.streaming.follower import SilverFollower
 from ticklake.streaming.layers import (
     GoldUpdater,
     SilverAppender,
+    SilverCorrector,
     SnapshotLoader,
     stream_snapshot_ingest,
 )
@@ -45,14 +52,19 @@ def drain_twice(job, stream, folder) -> None:
     assert last_commit.exists()
 
 
+def deliver(job, folder, rows):
+    """Add rows to the job's input, and return the stream of that."""
+    if isinstance(job, SilverFollower):
+        job.silver.append(rows)
+        return job.silver.stream()
+    rows.coalesce(1).write.parquet((folder / "inbox").uri, mode="append")
+    return folder.spark.readStream.schema(rows.schema).parquet((folder / "inbox").uri)
+
+
 def run(job, folder, first, second) -> list[tuple]:
     """Deliver two batches with a stop between them, the second one twice; return the result."""
-    inbox = (folder / "inbox").uri
-    first.coalesce(1).write.parquet(inbox)
-    stream = folder.spark.readStream.schema(first.schema).parquet(inbox)
-    job.drain(stream, folder / "checkpoint")
-    second.coalesce(1).write.parquet(inbox, mode="append")
-    drain_twice(job, stream, folder)
+    job.drain(deliver(job, folder, first), folder / "checkpoint")
+    drain_twice(job, deliver(job, folder, second), folder)
     return tuples(job.result())
 
 
@@ -76,7 +88,7 @@ def test_each_file_is_loaded_once_and_bad_lines_are_set_aside(spark, lake, folde
     assert tuples(loader.result()) == ledger(DAMAGED_FILES)
     assert_same(
         loader.records.read().select(*BRONZE_COLUMNS),
-        [brute_force.bronze_fields(fields) for _, objects in lines for fields in objects or []],
+        [brute_force.permissive_fields(fields) for _, objects in lines for fields in objects or []],
     )
     bad_lines = sorted((path,) for path, objects in lines if objects is None)
     assert tuples(loader.bad_lines.read(), "file_path") == bad_lines
@@ -136,9 +148,10 @@ def test_a_corrected_bar_leaves_no_trace_in_its_candle(spark, folder):
     ]
 
 
-def test_a_late_row_is_added_once_to_each_of_its_four_spans(spark, folder):
+def test_a_late_row_is_added_once_to_each_of_its_four_spans(spark, lake, folder):
     first, second = [bar("AAA", at(15), 10.0, 1.0)], [bar("AAA", at(14), 20.0, 3.0)]
-    spans = run(SlidingVwap(folder / "spans"), folder, silver(spark, first), silver(spark, second))
+    job = SlidingVwap(lake.silver, folder / "spans")
+    spans = run(job, folder, silver(spark, first), silver(spark, second))
     assert spans == [
         ("AAA", at(-45), 1, 3.0, 20.0),
         *[("AAA", at(minute), 2, 4.0, 17.5) for minute in (-30, -15, 0)],
@@ -174,3 +187,62 @@ def test_a_jump_is_reported_once_whichever_close_comes_first(spark, folder):
     second = [*first, bar("AAA", at(-1), 80.0), bar("AAA", at(-1), 99.0), bar("AAA", at(2), 51.0)]
     alerts = run(JumpAlerts(folder / "jumps"), folder, silver(spark, first), silver(spark, second))
     assert alerts == [("AAA", at(0), 100.0, 80.0, 1.25), ("AAA", at(1), 50.0, 100.0, 0.5)]
+
+
+def test_rewriting_a_followed_silver_neither_doubles_nor_loses_rows(spark, lake, folder):
+    gold, vwap = GoldUpdater(lake), SlidingVwap(lake.silver, folder / "spans", "1 hour", "1 hour")
+
+    def volumes_after_following() -> list[tuple]:
+        for name, job in (("gold", gold), ("vwap", vwap)):
+            job.drain(lake.silver.stream(), folder / "progress" / name)
+        assert_same(gold.result(), summarise_days(lake.silver.read()))
+        return tuples(vwap.result(), "window_start", "volume")
+
+    other_date = bar("AAA", at(3), volume=100.0, filed=DAY_2)
+    lake.silver.append(silver(spark, [bar("AAA", at(0)), bar("AAA", at(60)), other_date]))
+    assert volumes_after_following() == [(at(0), 101.0), (at(60), 1.0)]
+
+    lake.silver.append(silver(spark, [bar("AAA", at(1), volume=10.0)]))
+    assert compact_silver(lake).days == [DAY_1]
+    assert volumes_after_following() == [(at(0), 111.0), (at(60), 1.0)]
+
+    lake.silver.overwrite(silver(spark, [bar("BBB", at(120), volume=5.0)]))
+    assert volumes_after_following() == [(at(0), 100.0), (at(120), 5.0)]
+
+
+def test_corrections_replace_their_bars_and_new_bars_are_only_appended(lake, folder, tmp_path):
+    lake.keep(Survivor.LATEST)
+    corrector, stream = SilverCorrector(lake), lake.bronze.stream_deliveries()
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0)), record("AAA", "junk")], "20260308T100000")
+    deliver_file(tmp_path, DAY_2, [record("AAA", at(0)), record("AAA", None)], "20260309T100000")
+    corrector.drain(stream, folder / "checkpoint")
+    refresh_silver(lake, DAY_1)
+    appended_to = data_files(tmp_path / "silver", DAY_2)
+
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0), 1.0)], "20260308T090000")
+    deliver_file(tmp_path, DAY_1, [record("AAA", "junk", 30.0)], "20260308T110000")
+    deliver_file(tmp_path, DAY_2, [record("AAA", at(0)), record("AAA", "n/a")], "20260309T110000")
+    drain_twice(corrector, stream, folder)
+    assert tuples(corrector.result(), "day", "timestamp", "price") == [
+        ("07", at(0), 10.0),
+        ("07", None, 30.0),
+        ("08", at(0), 10.0),
+        *[("08", None, 10.0)] * 2,
+    ]
+    assert appended_to.items() < data_files(tmp_path / "silver", DAY_2).items()
+
+
+@pytest.mark.parametrize("kind", [HourlyCandles, SlidingVwap, JumpAlerts])
+def test_a_batch_of_one_minute_leaves_other_hours_alone(spark, lake, folder, tmp_path, kind):
+    job = kind(lake.silver, folder / "state") if kind is SlidingVwap else kind(folder / "state")
+
+    def files_after(minutes: list[int]) -> dict[Path, int]:
+        rows = silver(spark, [bar("AAA", at(minute)) for minute in minutes])
+        if kind is HourlyCandles:
+            rows = ticks(spark, delivered(DAY_1, [record("AAA", at(minute)) for minute in minutes]))
+        job.drain(deliver(job, folder, rows), folder / "checkpoint")
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "state").rglob("*.parquet")}
+
+    before, after = files_after([50, 110, 170]), files_after([111])
+    assert {path.parent.name for path in before} == {"hour=00", "hour=01", "hour=02"}
+    assert {path.parent.name for path, _ in before.items() ^ after.items()} == {"hour=01"}

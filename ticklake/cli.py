@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 from ticklake import commands
 from ticklake.catalog import QUERIES, purpose
 from ticklake.functions.dates import date_range
+from ticklake.functions.times import parse_moment
 from ticklake.plans.recovery import adopt, catch_up
 from ticklake.plans.refresh import MissingDayError, rebuild, refresh_gold, refresh_silver
 from ticklake.session import build_session
 from ticklake.sources.datasets import MissingTableError
-from ticklake.sources.lake import LAYERS
-from ticklake.sources.object_store import ObjectStore
+from ticklake.sources.lake import LAYERS, Survivor
+from ticklake.sources.object_store import TUNING, ObjectStore
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +48,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     session = spark or build_session(f"ticklake {options.command}")
     try:
+        if options.store:
+            commands.connect_store(session, options)
         report = options.run(session, options)
     except (MissingDayError, MissingTableError) as error:
         log.error("%s", error)
@@ -62,15 +65,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _parse(argv: Sequence[str] | None) -> Namespace:
     """Read the arguments, and check all that can be checked before Spark starts."""
     options = _parser().parse_args(argv, Namespace(first=None, last=None, days=None, layers=None))
+    options.store = _store_of(options) if getattr(options, "endpoint", None) else None
     if "lake" not in options or _reads_only_a_data_folder(options):
         return options
     options.layers = [_layer_uri(options, layer) for layer in LAYERS]
-    options.store = options.endpoint and ObjectStore.from_environment(options.endpoint)
     if (options.first, options.last) != (None, None):
         options.days = date_range(options.first, options.last)
     return options
 
 
+def _store_of(options: Namespace) -> ObjectStore:
+    tuning = {name: getattr(options, name) for name in TUNING}
+    return ObjectStore.from_environment(options.endpoint, **tuning)
+
+
 def _reads_only_a_data_folder(options: Namespace) -> bool:
     about_a_lake = (getattr(options, name) for name in ("lake", *LAYERS, "first", "last"))
     return options.command == "query" and bool(options.data_dir) and not any(about_a_lake)
@@ -96,10 +104,10 @@ def _parser() -> ArgumentParser:
         return added
 
     def batch(name: str, run: Callable, summary: str, *groups: Callable) -> None:
-        command(name, run, summary, _dates, _lake, *groups)
+        command(name, run, summary, _dates, _lake, _store, *groups)
 
     def stream(name: str, run: Callable, jobs: dict, summary: str, *groups: Callable) -> None:
-        command(name, run, summary, *groups, _progress).add_argument("job", choices=jobs)
+        command(name, run, summary, *groups, _store, _progress).add_argument("job", choices=jobs)
 
     batch("ingest", commands.run_ingest, "land fetched bars, then rebuild their dates", _feed)
     for name, (job, summary) in _DAILY_JOBS.items():
@@ -108,6 +116,11 @@ def _parser() -> ArgumentParser:
     batch("upsert", commands.run_upsert, "merge the dates' latest bronze bars into silver")
     batch("screen", commands.run_screen, "sort bronze records into sound and rejected", _output)
     batch("salvage", commands.run_salvage, "rescue the records of damaged snapshots", _output)
+    batch("as-of", commands.run_as_of, "write silver as it stood at a moment", _moment, _output)
+    batch("purge", commands.run_purge, "delete unlisted assets from all layers", _tickers)
+    summary = "set which copy of a bar the lake's silver keeps"
+    keep = command("keep", commands.run_keep, summary, _lake, _store)
+    keep.add_argument("survivor", type=Survivor, choices=list(Survivor))
 
     summary = "keep a layer current from the one before it"
     stream("follow", commands.run_follow, commands.LAYER_STREAMS, summary, _lake)
@@ -117,7 +130,8 @@ def _parser() -> ArgumentParser:
     stream("watch-feed", commands.run_watch_feed, commands.FEED_STREAMS, summary, _feed, _output)
 
     command("list", None, "show the named queries")
-    command("query", commands.run_query, "run a named query on tables or on a lake", _query, _lake)
+    summary = "run a named query on tables or on a lake"
+    command("query", commands.run_query, summary, _query, _lake, _store)
     return parser
 
 
@@ -130,11 +144,28 @@ def _lake(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", metavar="URI", help="the folder that holds the three layers")
     for layer in LAYERS:
         parser.add_argument(f"--{layer}", metavar="URI", help=f"{layer}, if not in that folder")
-    parser.add_argument(
+
+
+def _store(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("object store", "applies to every bucket named here")
+    group.add_argument(
         "--endpoint",
         metavar="URL",
         help="an S3-compatible store; its keys are AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY",
     )
+    for name in TUNING:
+        flag, default = f"--{name.replace('_', '-')}", getattr(ObjectStore, name)
+        group.add_argument(flag, metavar="N", type=int, default=default, help=f"default: {default}")
+
+
+def _moment(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--moment", type=parse_moment, required=True, help="in ISO form; UTC unless it says"
+    )
+
+
+def _tickers(parser: ArgumentParser) -> None:
+    parser.add_argument("--tickers", metavar="URI", required=True, help="the list, as Parquet")
 
 
 def _feed(parser: ArgumentParser) -> None:

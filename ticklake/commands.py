@@ -7,40 +7,59 @@ from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.catalog import QUERIES
 from ticklake.plans.compaction import compact_silver
 from ticklake.plans.corrections import upsert_silver
+from ticklake.plans.history import write_silver_as_of
+from ticklake.plans.purge import purge_unlisted
 from ticklake.plans.refresh import RunReport, days_with_input, ingest
 from ticklake.plans.salvage import salvage
 from ticklake.quality.validation import screen
 from ticklake.schemas import FEED
 from ticklake.sources.datasets import LakeInputs
-from ticklake.sources.lake import Lake
+from ticklake.sources.lake import Lake, Survivor
 from ticklake.sources.storage import Location
 from ticklake.streaming.alerts import JumpAlerts
 from ticklake.streaming.job import StreamJob
-from ticklake.streaming.layers import GoldUpdater, SilverAppender, SnapshotLoader
+from ticklake.streaming.layers import GoldUpdater, SilverAppender, SilverCorrector, SnapshotLoader
 from ticklake.streaming.monitors import FeedSessions, LatestPrices
 from ticklake.streaming.windows import HourlyCandles, SlidingVwap
 
-# Streaming jobs by name. Those on a lake come with the method that opens their stream.
-LAYER_STREAMS = {
-    "silver": (SilverAppender, attrgetter("bronze.stream")),
-    "gold": (GoldUpdater, attrgetter("silver.stream")),
+# A streaming job, with the method that opens its stream.
+Stream = tuple[StreamJob, Callable[..., DataFrame]]
+
+
+def _silver_stream(lake: Lake) -> Stream:
+    if lake.survivor() is Survivor.LATEST:
+        return SilverCorrector(lake), lake.bronze.stream_deliveries
+    return SilverAppender(lake), lake.bronze.stream
+
+
+LAYER_STREAMS: dict[str, Callable[[Lake], Stream]] = {
+    "silver": _silver_stream,
+    "gold": lambda lake: (GoldUpdater(lake), lake.silver.stream),
 }
-LAKE_STREAMS = {
-    "files": (SnapshotLoader, attrgetter("bronze.stream_lines")),
-    "candles": (HourlyCandles, attrgetter("bronze.stream_deliveries")),
-    "vwap": (SlidingVwap, attrgetter("silver.stream")),
-    "jumps": (JumpAlerts, attrgetter("silver.stream")),
+LAKE_STREAMS: dict[str, Callable[[Lake, Location], Stream]] = {
+    "files": lambda lake, output: (SnapshotLoader(output), lake.bronze.stream_lines),
+    "candles": lambda lake, output: (HourlyCandles(output), lake.bronze.stream_deliveries),
+    "vwap": lambda lake, output: (SlidingVwap(lake.silver, output), lake.silver.stream),
+    "jumps": lambda lake, output: (JumpAlerts(output), lake.silver.stream),
 }
 FEED_STREAMS = {"prices": LatestPrices, "sessions": FeedSessions}
 
 
+def connect_store(spark: SparkSession, options: Namespace) -> None:
+    """Point every bucket that the command names at its store."""
+    resolve = partial(options.store.resolve, spark)
+    options.layers = options.layers and list(map(resolve, options.layers))
+    for name in ("feed", "tickers", "output", "checkpoint", "data_dir"):
+        if uri := getattr(options, name, None):
+            setattr(options, name, resolve(uri))
+
+
 def run_daily_job(job: Callable[..., RunReport], spark: SparkSession, options: Namespace) -> dict:
     return asdict(job(_open_lake(spark, options), options.first, options.last))
 
@@ -51,6 +70,23 @@ def run_ingest(spark: SparkSession, options: Namespace) -> dict:
     return asdict(ingest(lake, options.first, options.last, feed=feed))
 
 
+def run_keep(spark: SparkSession, options: Namespace) -> dict:
+    _open_lake(spark, options).keep(options.survivor)
+    return {"survivor": options.survivor}
+
+
+def run_as_of(spark: SparkSession, options: Namespace) -> dict:
+    bronze = _open_lake(spark, options).bronze
+    days = days_with_input(bronze, options.days)
+    write_silver_as_of(bronze, options.moment, Location(spark, options.output), days)
+    return {"days": days}
+
+
+def run_purge(spark: SparkSession, options: Namespace) -> dict:
+    tickers = spark.read.parquet(options.tickers)
+    return {"days": purge_unlisted(_open_lake(spark, options), tickers, options.days)}
+
+
 def run_compact(spark: SparkSession, options: Namespace) -> dict:
     return {"days": compact_silver(_open_lake(spark, options), options.days).days}
 
@@ -77,15 +113,12 @@ def run_salvage(spark: SparkSession, options: Namespace) -> dict:
 
 
 def run_follow(spark: SparkSession, options: Namespace) -> None:
-    lake = _open_lake(spark, options)
-    job, source = LAYER_STREAMS[options.job]
-    _run_stream(job(lake), source(lake), options)
+    _run_stream(*LAYER_STREAMS[options.job](_open_lake(spark, options)), options)
 
 
 def run_watch(spark: SparkSession, options: Namespace) -> None:
-    lake = _open_lake(spark, options)
-    job, source = LAKE_STREAMS[options.job]
-    _run_stream(job(Location(spark, options.output)), source(lake), options)
+    lake, output = _open_lake(spark, options), Location(spark, options.output)
+    _run_stream(*LAKE_STREAMS[options.job](lake, output), options)
 
 
 def run_watch_feed(spark: SparkSession, options: Namespace) -> None:
@@ -105,8 +138,6 @@ def run_query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _open_lake(spark: SparkSession, options: Namespace) -> Lake:
-    if options.store:
-        return options.store.lake(spark, *options.layers)
     return Lake(spark, *options.layers)
 
 

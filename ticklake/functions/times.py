@@ -1,5 +1,7 @@
 """Bar times: parsing, formatting and cutting into clock slots, always in UTC."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ MICROS_PER_SECOND = 1_000_000
 _BAR_TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+def parse_moment(argument: datetime | str | None) -> datetime:
+    """Check a job's moment, which is in UTC unless it says. Raises `ValueError` if it is none."""
+    moment = datetime.fromisoformat(argument) if isinstance(argument, str) else argument
+    if not isinstance(moment, datetime):
+        raise ValueError(f"expected a moment such as 2026-03-11 20:42:02, got {argument!r}")
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 

@@ -11,6 +11,8 @@ from ticklake.functions.times import (
     format_bar_time,
     parse_bar_time,
     snapshot_name,
+    utc_date,
+    utc_hour,
 )
 from ticklake.operators.dedup import Preference, keep_one, latest, lowest
 from ticklake.schemas import (
@@ -57,6 +59,12 @@ def stamp_day(rows: DataFrame, day: ColumnOrName = "business_date") -> DataFrame
     return rows.withColumns(day_parts(day))
 
 
+def stamp_hour(rows: DataFrame, time: ColumnOrName) -> DataFrame:
+    """Add the `year`, `month`, `day` and `hour` that file each row under an instant, in UTC."""
+    hour = F.lpad(utc_hour(time).cast("string"), 2, "0")
+    return rows.withColumns({**day_parts(utc_date(time)), "hour": hour})
+
+
 def stamp_snapshot(records: DataFrame) -> DataFrame:
     """Add the day and the `snapshot` name under which each record lands."""
     return stamp_day(records).withColumn("snapshot", snapshot_name("snapshot_at"))
@@ -93,3 +101,9 @@ def drop_copies(records: DataFrame, reproducible: bool = True) -> DataFrame:
 def refine(records: DataFrame, reproducible: bool = True) -> DataFrame:
     """Bronze to silver. Copies go before times are parsed, so each junk text keeps its own row."""
     return as_silver(drop_copies(records, reproducible))
+
+
+def drop_corrected(ticks: DataFrame) -> DataFrame:
+    """`drop_copies` for records by `business_date` and `snapshot_at`: the latest snapshot wins."""
+    records = stamp_day(ticks).select(*BRONZE_COLUMNS, *DAY_COLUMNS, "snapshot_at")
+    return keep_one(records, [*BAR_KEY, *DAY_COLUMNS], latest_correction()).drop("snapshot_at")

@@ -7,13 +7,16 @@ from ticklake.plans.history import (
     bar_revision_history,
     dedup_latest_snapshot,
     gold_restatements,
+    silver_as_of,
     snapshot_changes,
 )
 from ticklake.plans.landing import bronze_day_snapshots, bronze_json_scan, bronze_land, format_ticks
 from ticklake.plans.preview import gold_reload_preview
+from ticklake.plans.purge import unlisted_asset_purge
 from ticklake.plans.recovery import late_snapshot_refresh, resume_after_stop
 from ticklake.plans.refresh import (
     bronze_to_silver,
+    delivered_snapshot_retry,
     feed_to_gold,
     lake_backfill,
     object_store_refresh,
@@ -36,6 +39,7 @@ __all__ = [
     "daily_metrics",
     "dedup_latest_snapshot",
     "dedup_ticks",
+    "delivered_snapshot_retry",
     "feed_to_gold",
     "format_ticks",
     "gold_period_rollup",
@@ -46,6 +50,7 @@ __all__ = [
     "object_store_refresh",
     "requested_runs",
     "resume_after_stop",
+    "silver_as_of",
     "silver_compaction",
     "silver_partition_overwrite",
     "silver_refile_by_bar_date",
@@ -55,4 +60,5 @@ __all__ = [
     "snapshot_changes",
     "snapshot_files_to_silver",
     "snapshot_salvage",
+    "unlisted_asset_purge",
 ]

@@ -17,7 +17,7 @@ from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import count_files
 from ticklake.sources.lake import Lake
 from ticklake.sources.storage import materialise
-from ticklake.sources.tables import DayTable, Layout, unshuffled
+from ticklake.sources.tables import TASK, DayTable, unshuffled
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -44,7 +44,10 @@ def compact(
             files_needed[day.business_date] = needed
     if files_needed:
         whole = table.as_stored(files_needed)
-        whole.rewrite(lambda: whole.read(files_needed), layout=files_per_day(files_needed))
+        whole.rewrite(
+            lambda: _dealt_to_tasks(whole.read(files_needed), files_needed),
+            n_tasks=sum(files_needed.values()),
+        )
     return Compaction(sorted(files_needed), files_before, table.files(days))
 
 
@@ -58,29 +61,23 @@ def compact_silver(
     return done
 
 
-def files_per_day(n_files: dict[date, int]) -> Layout:
-    """The layout that gives each date that many tasks of its own, and so at most that many files.
+def _dealt_to_tasks(rows: DataFrame, n_files: dict[date, int]) -> DataFrame:
+    """Give each date that many tasks of its own, and so at most that many files.
 
     Rows are dealt out by their place in the Parquet files they come from. That is even however
     many rows are equal, and the same when a lost task is run again.
     """
-    *first_tasks, n_tasks = accumulate(n_files.values(), initial=0)
+    *first_tasks, _ = accumulate(n_files.values(), initial=0)
     shares = pa.table(
         {"task_date": list(n_files), "first_task": first_tasks, "n_tasks": list(n_files.values())}
     )
-
-    def layout(rows: DataFrame) -> DataFrame:
-        # One row per date, so it is safe to broadcast.
-        tasks = F.broadcast(rows.sparkSession.createDataFrame(shares))
-        task = F.col("first_task") + F.pmod("place", "n_tasks")
-        return (
-            rows.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-            .join(tasks, business_date() == F.col("task_date"))
-            .repartitionById(n_tasks, task.cast("int"))
-            .select(*rows.columns)
-        )
-
-    return layout
+    # One row per date, so it is safe to broadcast.
+    tasks = F.broadcast(rows.sparkSession.createDataFrame(shares))
+    return (
+        rows.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        .join(tasks, business_date() == F.col("task_date"))
+        .withColumn(TASK, (F.col("first_task") + F.pmod("place", "n_tasks")).cast("int"))
+    )
 
 
 def silver_compaction(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,26 +1,24 @@
 """Correcting stored silver bar by bar, where the daily job would replace whole dates."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import business_date
 from ticklake.functions.times import parse_bar_time, utc_date
 from ticklake.operators.dedup import keep_one, latest, lowest
-from ticklake.operators.records import (
-    BAR_KEY,
-    SILVER_TIE_BREAKERS,
-    as_silver,
-    latest_correction,
-    stamp_day,
-)
+from ticklake.operators.records import SILVER_TIE_BREAKERS, as_silver, drop_corrected, stamp_day
 from ticklake.plans.landing import lake_of_bars
 from ticklake.schemas import DAY_COLUMNS, SILVER, SILVER_COLUMNS
 from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import days_of
-from ticklake.sources.lake import SILVER_ORDER, Lake
-from ticklake.sources.storage import Location, materialise, workspace
+from ticklake.sources.lake import SILVER_ORDER, Lake, Survivor
+from ticklake.sources.storage import Location, materialise, scratch, workspace
 from ticklake.sources.tables import DayTable
 
+log = logging.getLogger(__name__)
+
 MERGE_KEY = ["asset", "timestamp", *DAY_COLUMNS]
 
 
@@ -36,14 +34,17 @@ def upsert_silver(lake: Lake, ticks: DataFrame) -> DayTable:
     """Merge the latest version of each identifiable bronze bar into silver, safe against a stop.
 
     Only dates with such bars are rewritten. Their files gain the column `merge_action`, which
-    ordinary readers of silver do not see; the table that is returned does.
+    ordinary readers of silver do not see; the table that is returned does. The corrections outlast
+    a rebuild of their dates only in a lake that keeps the latest snapshot's bars.
     """
+    if lake.survivor() is not Survivor.LATEST:
+        log.warning("a rebuild will undo these corrections, unless the lake is set to keep latest")
     table = DayTable(lake.silver.root, f"{SILVER}, merge_action string", SILVER_ORDER)
     has_key = F.isnotnull("asset_ticker") & F.isnotnull(parse_bar_time("timestamp"))
-    keyed = stamp_day(ticks).where(has_key)
-    records = keep_one(keyed.drop("business_date"), [*BAR_KEY, *DAY_COLUMNS], latest_correction())
-    delivered = materialise(as_silver(records).select(*SILVER_COLUMNS))
-    table.rewrite(lambda: merge_bars(lake.silver.read(days_of(delivered)), delivered))
+    bars = as_silver(drop_corrected(ticks.where(has_key))).select(*SILVER_COLUMNS)
+    with scratch(ticks.sparkSession) as folder:
+        delivered = materialise(bars, folder)
+        table.rewrite(lambda: merge_bars(lake.silver.read(days_of(delivered)), delivered))
     return table
 
 

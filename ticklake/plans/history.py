@@ -1,17 +1,30 @@
 """What was known when: how later snapshots corrected bars, and with them the daily metrics."""
 
+from collections.abc import Collection
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import is_finite
+from ticklake.functions.times import parse_moment
 from ticklake.operators.dedup import keep_one, lowest
 from ticklake.operators.metrics import merged_totals, metrics, totals
-from ticklake.operators.records import BAR_KEY, SNAPSHOT_KEY, as_silver, latest_correction
+from ticklake.operators.records import (
+    BAR_KEY,
+    SNAPSHOT_KEY,
+    as_silver,
+    drop_corrected,
+    latest_correction,
+)
 from ticklake.operators.spans import merge_current
-from ticklake.schemas import LOAD_ID
+from ticklake.plans.landing import lake_of_ticks
+from ticklake.schemas import LOAD_ID, SILVER
+from ticklake.sources.bronze import Bronze
 from ticklake.sources.datasets import Inputs, read_dataset
+from ticklake.sources.lake import SILVER_ORDER
 from ticklake.sources.storage import Location, workspace
-from ticklake.sources.tables import ParquetTable, unshuffled
+from ticklake.sources.tables import DayTable, ParquetTable, unshuffled
 
 REVISIONS = """asset string, timestamp timestamp, version int, price double, volume double,
     valid_from timestamp, valid_to timestamp"""
@@ -24,6 +37,19 @@ def latest_versions(ticks: DataFrame) -> DataFrame:
     return keep_one(ticks, [*BAR_KEY, "business_date"], latest_correction(), count_as="n_copies")
 
 
+def write_silver_as_of(
+    bronze: Bronze, moment: datetime | str, target: Location, days: Collection[date] | None = None
+) -> DayTable:
+    """Store as a new table the silver that the snapshots taken until the moment give.
+
+    The latest of them wins for each bar. Later snapshots are told by their paths, and not opened.
+    """
+    known = bronze.read_deliveries(days).where(F.col("snapshot_at") <= parse_moment(moment))
+    table = DayTable(target, SILVER, SILVER_ORDER)
+    table.create(as_silver(drop_corrected(known)))
+    return table
+
+
 def revisions(ticks: DataFrame) -> DataFrame:
     """Every version of each bar's close and volume, with the period in which it was current."""
     states = as_silver(_states(ticks, *BAR_KEY)).dropna(subset=["asset", "timestamp"])
@@ -98,6 +124,14 @@ def dedup_latest_snapshot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return latest_versions(read_dataset(spark, inputs, "bronze_ticks"))
 
 
+def silver_as_of(
+    spark: SparkSession, inputs: Inputs, moment: str = "2026-03-11 20:42:02"
+) -> DataFrame:
+    """Land `bronze_ticks`, rebuild silver as it stood at a moment, and return that table."""
+    until, target = parse_moment(moment), workspace(spark) / "silver"
+    return write_silver_as_of(lake_of_ticks(spark, inputs).bronze, until, target).read()
+
+
 def bar_revision_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store every version of the bars in `bronze_ticks` for point-in-time lookups; return them."""
     ticks = read_dataset(spark, inputs, "bronze_ticks")

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.dates import DateArgument, date_range, parse_date
+from ticklake.functions.dates import DateArgument, date_range, day_parts_of_path, parse_date
 from ticklake.operators.records import refine, stamp_day
 from ticklake.plans.landing import (
     lake_of_bars,
@@ -22,11 +22,12 @@ from ticklake.plans.landing import (
     land_feed,
     land_records,
 )
-from ticklake.plans.stages import Stage, gold_stage, silver_stage
+from ticklake.plans.stages import Stage, gold_stage, logged_failure, silver_stage
+from ticklake.plans.tally import counts_around
 from ticklake.sources.datasets import Inputs, read_dataset
-from ticklake.sources.day_folders import DayFolders
+from ticklake.sources.day_folders import DayFolders, days_of
 from ticklake.sources.lake import Lake
-from ticklake.sources.object_store import configured_lake
+from ticklake.sources.object_store import configured_or_temporary_lake
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,8 @@ def ingest(
 ) -> RunReport:
     """The scheduled run: land the feed's bars of the dates, then rebuild their silver and gold."""
     days = date_range(first, last)
-    n_landed = land_feed(lake, feed.where(F.col("business_date").between(days[0], days[-1])))
+    with logged_failure("bronze", days):
+        n_landed = land_feed(lake, feed.where(F.col("business_date").between(days[0], days[-1])))
     report = rebuild(lake, first, last)
     return replace(report, rows_written={"bronze": n_landed, **report.rows_written})
 
@@ -102,6 +104,10 @@ def run_over(days: list[date], job: Callable[..., RunReport], lake: Lake, **opti
     return job(lake, min(days), max(days), **options).days if days else []
 
 
+def _ingest_all(lake: Lake, feed: DataFrame) -> None:
+    run_over(days_of(stamp_day(feed.select("business_date").distinct())), ingest, lake, feed=feed)
+
+
 def bronze_to_silver(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the silver job over every date of `bronze_ticks`, and return the stored silver."""
     lake = lake_of_ticks(spark, inputs)
@@ -125,13 +131,34 @@ def silver_to_gold(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def feed_to_gold(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Take every date of the feed through all three layers, and return the stored gold."""
-    lake, feed = Lake.temporary(spark), read_dataset(spark, inputs, "feed_bars")
-    first, last = feed.agg(F.min("business_date"), F.max("business_date")).first()
-    if first:
-        ingest(lake, first, last, feed=feed)
+    lake = Lake.temporary(spark)
+    _ingest_all(lake, read_dataset(spark, inputs, "feed_bars"))
     return lake.gold.read()
 
 
+def delivered_snapshot_retry(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Build a lake from delivered files, let the feed replace its namesakes, and count both."""
+    lake, feed = configured_or_temporary_lake(spark), read_dataset(spark, inputs, "feed_bars")
+    files = read_dataset(spark, inputs, "snapshot_files")
+    lake.bronze.store_files(files)
+    delivered = days_of(files.withColumns(day_parts_of_path("file_path")))
+    run_over(lake.bronze.days(delivered), rebuild, lake)
+    counts = counts_around(lake, lambda: _ingest_all(lake, feed), F.col("asset"))
+    figures = {
+        "records_before": ("bronze", "rows_before"),
+        "records_after": ("bronze", "rows_after"),
+        "bars_before": ("silver", "rows_before"),
+        "bars_after": ("silver", "rows_after"),
+        "ticks_after": ("gold", "ticks_after"),
+    }
+    return counts.groupBy("business_date", "asset").agg(
+        *(
+            F.sum(F.when(F.col("layer") == layer, F.col(count)).otherwise(0)).alias(name)
+            for name, (layer, count) in figures.items()
+        )
+    )
+
+
 def lake_backfill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rebuild silver and gold for every date of `bronze_ticks`, and return the stored gold."""
     lake = lake_of_ticks(spark, inputs)
@@ -163,11 +190,7 @@ def object_store_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     `configured_lake` says how a session names the store and its buckets. In a session that names
     none, the layers lie in the shared folder, which may itself be a bucket.
     """
-    lake = configured_lake(spark)
-    if lake is None:
-        log.warning("the session names no object store; using the shared folder")
-        lake = Lake.temporary(spark)
-    ticks = read_dataset(spark, inputs, "bronze_ticks")
+    lake, ticks = configured_or_temporary_lake(spark), read_dataset(spark, inputs, "bronze_ticks")
     land_records(lake, ticks)
     first, last = ticks.agg(F.min("business_date"), F.max("business_date")).first()
     return lake.gold.read(rebuild(lake, first, last).days if first else [])

@@ -28,9 +28,9 @@ _METRIC_NAMES = (
 )
 
 
-def _survivors(ticks: str) -> str:
+def _survivors(ticks: str, order: str = LOWEST_FIGURES) -> str:
     return f"""(SELECT * FROM {ticks} QUALIFY row_number() OVER (
-        PARTITION BY {_DAY}, asset, time_text ORDER BY {LOWEST_FIGURES}) = 1)"""
+        PARTITION BY {_DAY}, asset, time_text ORDER BY {order}) = 1)"""
 
 
 def _gold(silver: str) -> str:
@@ -71,6 +71,26 @@ GOLD_OF_FEED = _gold(_survivors(_LANDED_TICKS))
 
 GOLD_OF_TICKS = _gold(_survivors(TICKS))
 
+_LATEST_FIRST = f"snapshot_at DESC, {LOWEST_FIGURES}"
+_KNOWN_THEN = f"(SELECT * FROM {TICKS} WHERE snapshot_at <= TIMESTAMP '2026-03-11 20:42:02')"
+
+SILVER_AT_MOMENT = f"SELECT {_SILVER_COLUMNS} FROM {_survivors(_KNOWN_THEN, _LATEST_FIRST)}"
+
+CORRECTED_GOLD = _gold(_survivors(TICKS, _LATEST_FIRST))
+
+PURGE_COUNTS = f"""
+WITH stored AS (
+        SELECT 'bronze' AS layer, business_date, asset_ticker AS asset FROM bronze_ticks
+        UNION ALL SELECT 'silver', {BUSINESS_DATE}, asset FROM silver_bars
+        UNION ALL SELECT DISTINCT 'gold', {BUSINESS_DATE}, asset FROM silver_bars),
+     judged AS (
+        SELECT *, coalesce({normalised("asset")}, '') AS name,
+               name = '' OR name IN (SELECT {normalised("ticker")} FROM ticker_list) AS stays
+        FROM stored)
+SELECT layer, business_date, count(*) AS rows_before, count(*) FILTER (stays) AS rows_after,
+       count(DISTINCT name) FILTER (NOT stays) AS assets_deleted
+FROM judged GROUP BY layer, business_date"""
+
 GOLD_OF_SILVER = _gold("silver_bars")
 
 GOLD_AFTER_RERUN = _gold(f"""(

@@ -1,27 +1,34 @@
 """The two steps between the layers, and the receipts that show which dates they have done."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.operators.metrics import summarise_days
-from ticklake.operators.records import refine
+from ticklake.operators.records import as_silver, drop_corrected, refine
 from ticklake.sources.bronze import Bronze
-from ticklake.sources.day_folders import count_files
-from ticklake.sources.lake import Lake
+from ticklake.sources.lake import Lake, Survivor
 from ticklake.sources.tables import DayTable, ParquetTable, unshuffled
 
 log = logging.getLogger(__name__)
 
 _RECEIPT = "business_date date, fingerprint bigint"
 
-# A date keeps the whole cluster busy by itself once it has this much input for every core.
-_BYTES_PER_CORE = 128 * 2**20
+
+@contextmanager
+def logged_failure(stage: str, days: Collection[date]) -> Iterator[None]:
+    """If the block fails, say in one line which stage and dates it was at, and fail too."""
+    try:
+        yield
+    except Exception as error:
+        span = " to ".join(map(str, sorted({min(days), max(days)})))
+        log.error("%s failed for %s: %s", stage, span, type(error).__name__)
+        raise
 
 
 @dataclass(frozen=True)
@@ -31,38 +38,28 @@ class Stage:
     Once a date is written, a receipt records a fingerprint of the files read and written. A date
     is up to date only while a receipt matches the files in storage. A late or re-sent snapshot, a
     stop before the receipt, and a missing or half-written output file all break that match.
+
+    `derive` gives the target's rows of some dates. Each `variant` of it has its own receipts.
     """
 
     name: str
     source: Bronze | DayTable
     target: DayTable
-    transform: Callable[[DataFrame], DataFrame]
-    large_day_bytes: int | None = None
+    derive: Callable[[Collection[date]], DataFrame]
+    variant: str = ""
 
     def build(self, days: Collection[date]) -> int:
-        """Replace the dates, and return the number of rows written.
+        """Replace the dates in one plan and one commit, and return the number of rows written.
 
-        Small dates share one plan, however many they are, which ends in a shuffle that gathers
-        each date's rows. A date with `large_day_bytes` of input is built alone and spared that.
+        Several dates end in a shuffle that gathers each one's rows, and splits the large ones.
         """
-        large = self._large_days(days)
-        groups = [*([day] for day in large), set(days).difference(large)]
-        return sum(map(self._build_together, groups))
-
-    def _large_days(self, days: Collection[date]) -> list[date]:
-        if self.large_day_bytes is None or len(days) < 2:
-            return []
-        sizes = count_files(self.source.files(days)).collect()
-        return sorted(day.business_date for day in sizes if day.n_bytes >= self.large_day_bytes)
-
-    def _build_together(self, days: Collection[date]) -> int:
         if not days:
             return 0
-        # Listed before the read: a file that lands meanwhile leaves the date outdated.
-        files_read = self.source.files(days)
-        rows = self.transform(self.source.read(days))
-        n_rows = self.target.overwrite(rows, unshuffled if len(days) == 1 else None)
-        self._receipts.append(_fingerprints(files_read, self.target.files(days)), unshuffled)
+        with logged_failure(self.name, days):
+            # Listed before the read: a file that lands meanwhile leaves the date outdated.
+            files_read, rows = self.source.files(days), self.derive(days)
+            n_rows = self.target.overwrite(rows, unshuffled if len(days) == 1 else None)
+            self._receipts.append(_fingerprints(files_read, self.target.files(days)), unshuffled)
         log.info("%s: wrote %d rows for %d date(s)", self.name, n_rows, len(days))
         return n_rows
 
@@ -100,19 +97,27 @@ class Stage:
 
     @property
     def _receipts(self) -> ParquetTable:
-        return ParquetTable(self.target.root / "_receipts" / self.name, _RECEIPT)
+        return ParquetTable(self.target.root / "_receipts" / (self.name + self.variant), _RECEIPT)
 
 
 def silver_stage(lake: Lake, reproducible: bool = True) -> Stage:
-    """Bronze to silver: drop copies, parse the time and rename the fields."""
-    transform = partial(refine, reproducible=reproducible)
-    n_cores = lake.bronze.root.spark.sparkContext.defaultParallelism
-    return Stage("silver", lake.bronze, lake.silver, transform, n_cores * _BYTES_PER_CORE)
+    """Bronze to silver: drop copies by the lake's rule, parse the time and rename the fields."""
+
+    def lowest(days: Collection[date]) -> DataFrame:
+        return refine(lake.bronze.read(days), reproducible)
+
+    def latest(days: Collection[date]) -> DataFrame:
+        return as_silver(drop_corrected(lake.bronze.read_deliveries(days)))
+
+    if lake.survivor() is Survivor.LATEST:
+        return Stage("silver", lake.bronze, lake.silver, latest, variant="-latest")
+    return Stage("silver", lake.bronze, lake.silver, lowest)
 
 
 def gold_stage(lake: Lake) -> Stage:
     """Silver to gold: five metrics per asset and business date."""
-    return Stage("gold", lake.silver, lake.gold, summarise_days)
+    silver = lake.silver
+    return Stage("gold", silver, lake.gold, lambda days: summarise_days(silver.read(days)))
 
 
 def _fingerprints(files_read: DataFrame, files_written: DataFrame) -> DataFrame:

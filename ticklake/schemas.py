@@ -8,6 +8,7 @@ def column_names(schema: str) -> tuple[str, ...]:
 
 # The business date, as the zero-padded text that names a day's folder.
 DAY_PARTS = "year string, month string, day string"
+HOUR_PARTS = f"{DAY_PARTS}, hour string"
 
 # A bar as fetched, with the snapshot that it is to land in and the try that fetched it.
 FEED = """bar_time timestamp, ticker string, open_px double, high_px double, low_px double,
@@ -29,6 +30,7 @@ GOLD = f"""asset string, avg_daily_price double, max_daily_price double, min_dai
     total_daily_volume double, total_ticks_processed bigint, {DAY_PARTS}"""
 
 DAY_COLUMNS = column_names(DAY_PARTS)
+HOUR_COLUMNS = column_names(HOUR_PARTS)
 BRONZE_COLUMNS = column_names(BRONZE)
 SILVER_COLUMNS = column_names(SILVER)
 GOLD_COLUMNS = column_names(GOLD)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Collection, Iterator
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.dates import business_date, day_folder, day_parts_of_path, path_in_table
+from ticklake.functions.dates import business_date, day_parts_of_path, path_in_table
 from ticklake.functions.text import JSON_OPTIONS
 from ticklake.functions.times import snapshot_time
 from ticklake.schemas import (
@@ -22,9 +23,10 @@ from ticklake.schemas import (
     DELIVERED,
     SNAPSHOT_FILE,
 )
-from ticklake.sources.day_folders import FILE_TIME, FILE_URI, DayFolders, no_rows
+from ticklake.sources.arrow_files import arrow_files
+from ticklake.sources.day_folders import FILE_TIME, FILE_URI, DayFolders, day_of_path, no_rows
 from ticklake.sources.storage import Location
-from ticklake.sources.tables import well_sized, write_counted
+from ticklake.sources.tables import PartitionedTable
 
 # Where a record came from: its file from the `year=` folder on, business date and snapshot name.
 ORIGIN = f"file_path string, {DAY_PARTS}, snapshot string"
@@ -32,57 +34,56 @@ ORIGIN = f"file_path string, {DAY_PARTS}, snapshot string"
 _SNAPSHOT_PATH = r"year=\d{4}/month=\d\d/day=\d\d/snapshot_[^/]*"
 
 
-class Bronze(DayFolders):
+class Bronze(PartitionedTable, DayFolders):
     """Snapshots in day folders, in either of two forms that are read alike.
 
     A collector delivers one file, `snapshot_<name>.json`. `land` writes a folder of JSON Lines,
-    `snapshot=<name>/`, so that many tasks can write and later parse one large snapshot.
+    `snapshot=<name>/`, so that many tasks can write and later parse one large snapshot. Such a
+    folder supersedes the file of its name, which stays in place but is no longer read.
     """
 
     data_files = "*.json"
+    file_format = "json"
 
     def __init__(self, root: Location) -> None:
-        self.root = root
+        schema = f"{BRONZE}, {DAY_PARTS}, snapshot string"
+        super().__init__(root, schema, partition_by=(*DAY_COLUMNS, "snapshot"))
 
     def days(self, among: Collection[date] | None = None) -> list[date]:
         """The dates that have a snapshot. An unfinished upload, such as `.json.tmp`, is none."""
-        return [
-            day
-            for day in super().days(among)
-            if (self.root / day_folder(day)).holds("{*.json,snapshot=*}")
-        ]
+        snapshots = filter(re.compile(r"\.json\Z|/snapshot=").search, self.entries(among))
+        return sorted(set(map(day_of_path, snapshots)))
 
     def land(self, records: DataFrame) -> int:
         """Store records under their `year`, `month`, `day` and `snapshot`; return their number.
 
         Landing a name again replaces that snapshot whole, and leaves the day's others alone.
         """
-        folders = (*DAY_COLUMNS, "snapshot")
-        rows = well_sized(records.select(*BRONZE_COLUMNS, *folders), folders)
-        return write_counted(rows, self.root, "json", "overwrite", folders)
+        return self.overwrite(records)
 
     def store_files(self, files: DataFrame) -> int:
         """Store each `body` unchanged at its `file_path`, and return the number of files.
 
-        Spark's writers choose their own file names, so the tasks write through Arrow's file
-        systems. Those take their credentials from the executors' environment.
+        Spark's writers choose their own file names, so the tasks write through Arrow.
         """
-        root = re.sub("^s3[an]:", "s3:", self.root.qualified_uri())
+        store = partial(_store_batches, *arrow_files(self.root))
         bodies = files.select("file_path", F.col("body").cast("binary"))
-        return bodies.mapInArrow(partial(_store_batches, root), "file_path string").count()
+        return bodies.mapInArrow(store, "file_path string").count()
 
     def read(self, days: Collection[date] | None = None, **options: str) -> DataFrame:
         """The records in every snapshot of all or the given dates, and where each came from.
 
-        Damage never fails the read: a missing or mistyped field is null, unknown fields are
-        ignored, and a line that is not JSON is one record of nulls. `options` go to Spark's JSON
-        reader. The `ORIGIN` columns cost nothing unless they are selected.
+        Damage never fails the read. Only a line's leading JSON value counts, and a line without
+        one is a record of nulls. A missing or mistyped field is null, except that a text field
+        takes any value as its JSON text, and a figure takes NaN and the infinities even in quotes.
+        Unknown fields are ignored. `options` go to Spark's JSON reader. The `ORIGIN` columns cost
+        nothing unless they are selected.
         """
         folders = self._folders(days)
         if not folders:
             return no_rows(self.root.spark, f"{BRONZE}, {ORIGIN}")
         reader = self._file_reader().schema(BRONZE).options(**JSON_OPTIONS | options)
-        return _with_origin(reader.json(folders))
+        return self._current(reader.json(folders), days)
 
     def read_deliveries(self, days: Collection[date] | None = None) -> DataFrame:
         """The records of `read` under their `business_date` and `snapshot_at`.
@@ -98,13 +99,13 @@ class Bronze(DayFolders):
         folders = self._folders(days)
         if not folders:
             return no_rows(self.root.spark, SNAPSHOT_FILE)
-        files = _with_origin(self._file_reader().text(folders, wholetext=True))
+        files = self._current(self._file_reader().text(folders, wholetext=True), days)
         return files.select("file_path", FILE_TIME, "value").toDF("file_path", "landed_at", "body")
 
     def stream(self, **options: str) -> DataFrame:
         """The records of each snapshot as it lands, in the form that `read` gives them."""
         reader = self._stream_reader().schema(BRONZE).options(**JSON_OPTIONS | options)
-        return _with_origin(reader.json(self.root.uri))
+        return self._current(reader.json(self.root.uri))
 
     def stream_deliveries(self, **options: str) -> DataFrame:
         """The records of each snapshot as it lands, in the form of `read_deliveries`."""
@@ -113,7 +114,15 @@ class Bronze(DayFolders):
     def stream_lines(self, **options: str) -> DataFrame:
         """Each `line` of each snapshot file as it lands, with the `ORIGIN` columns."""
         lines = self._stream_reader().options(**options).text(self.root.uri)
-        return _with_origin(lines).withColumnRenamed("value", "line")
+        return self._current(lines).withColumnRenamed("value", "line")
+
+    def _current(self, rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+        """The rows with their origin, without those of the files that are superseded by now."""
+        entries = self.entries(days)
+        landed = (unquote(path) for path in entries if "/snapshot=" in path)
+        namesakes = {path.replace("/snapshot=", "/snapshot_") + ".json" for path in landed}
+        rows, superseded = _with_origin(rows), sorted(namesakes.intersection(entries))
+        return rows.where(~F.col("file_path").isin(superseded)) if superseded else rows
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
@@ -129,9 +138,10 @@ def _as_delivered(records: DataFrame) -> DataFrame:
     return records.select(*BRONZE_COLUMNS, business_date().alias("business_date"), taken_at)
 
 
-def _store_batches(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _store_batches(
+    file_system: FileSystem, root: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name first, so that a lost task leaves no half file to be read."""
-    file_system, root = FileSystem.from_uri(root_uri)
     for batch in batches:
         for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
             if not re.fullmatch(_SNAPSHOT_PATH, file_path):

@@ -1,8 +1,9 @@
 """The `year=/month=/day=` layout that all three layers share."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,16 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(date(*map(int, day)) for day in rows.select(*DAY_COLUMNS).distinct().collect())
 
 
+def paths_in_table(found: Iterable[Location]) -> list[str]:
+    """Each path from its `year=` folder on."""
+    return [f"year={location.uri.rpartition('/year=')[2]}" for location in found]
+
+
+def day_of_path(path: str) -> date:
+    """The date of a path that starts with its `year=` folder."""
+    return date(*map(int, re.findall(r"=(\d+)", path)[:3]))
+
+
 def count_files(files: DataFrame) -> DataFrame:
     """The number and total size of each date's files in a listing."""
     return files.groupBy("business_date").agg(
@@ -74,14 +85,21 @@ class DayFolders:
             )
         )
 
+    def entries(self, days: Collection[date] | None = None) -> list[str]:
+        """The paths of whatever lies directly in the dates' folders, from one listing per month."""
+        if days is None:
+            return paths_in_table(self.root.glob(f"{_ANY_MONTH}/{_ANY_DAY}/*"))
+        found = []
+        for month, its_days in groupby(sorted(days), month_folder):
+            numbers = ",".join(f"{day:%d}" for day in its_days)
+            found += self.root.glob(f"{month}/day={{{numbers}}}/*")
+        return paths_in_table(found)
+
     def _list_months(self, days: Collection[date] | None) -> list[date]:
         """The dates with a folder, in every month or in just the months of these days."""
         months = [_ANY_MONTH] if days is None else sorted(set(map(month_folder, days)))
-        return [
-            date(*map(int, re.findall(r"=(\d+)", folder.uri)[-3:]))
-            for month in months
-            for folder in self.root.glob(f"{month}/{_ANY_DAY}")
-        ]
+        folders = (folder for month in months for folder in self.root.glob(f"{month}/{_ANY_DAY}"))
+        return list(map(day_of_path, paths_in_table(folders)))
 
     def _folders(self, days: Collection[date] | None) -> list[str]:
         """The folders that hold just these dates; a month that is wanted whole is named once."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from enum import StrEnum
+
 from pyspark.sql import SparkSession
 
 from ticklake.schemas import GOLD, SILVER
@@ -13,6 +15,13 @@ LAYERS = ("bronze", "silver", "gold")
 SILVER_ORDER = ("asset", "timestamp")
 
 
+class Survivor(StrEnum):
+    """Which copy of a bar silver keeps: that of the lowest load id, or of the latest snapshot."""
+
+    LOWEST = "lowest"
+    LATEST = "latest"
+
+
 class Lake:
     """Bronze, silver and gold, each at its own path or URI."""
 
@@ -31,7 +40,15 @@ class Lake:
         """An empty lake in the shared folder, which lasts as long as the Spark application."""
         return cls.under(spark, workspace(spark).uri)
 
+    def survivor(self) -> Survivor:
+        """The rule that is stored with silver, and that every job which builds silver follows."""
+        return Survivor((self.silver.root / "_survivor").read_text() or Survivor.LOWEST)
+
+    def keep(self, survivor: Survivor) -> None:
+        """Store the rule. Dates that were built by the other one are then no longer up to date."""
+        (self.silver.root / "_survivor").write_text(survivor)
+
     def recover(self) -> None:
-        """Finish any compaction or merge that stopped midway, so that no job reads half a date."""
-        self.silver.recover()
-        self.gold.recover()
+        """Finish any rewrite that stopped midway, so that no job reads half a date."""
+        for layer in (self.bronze, self.silver, self.gold):
+            layer.recover()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,9 +10,14 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+from ticklake.sources.arrow_files import BUCKET_SCHEMES
 from ticklake.sources.lake import LAYERS, Lake
 
-_SCHEMES = ("s3a", "s3", "s3n")
+log = logging.getLogger(__name__)
+
+# The fields of `ObjectStore` that a command or a session can set.
+TUNING = ("connect_timeout_ms", "request_timeout_ms", "retries", "retry_interval_ms")
+
 _STATIC_KEYS = "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider"
 
 # Requests are signed for a region even if the store has none; such stores expect this one.
@@ -37,10 +43,12 @@ class ObjectStore:
             raise ValueError(f"the endpoint must be an http or https URL, got {self.endpoint!r}")
         if not (self.access_key and self.secret_key):
             raise ValueError("an object store needs an access key and a secret key")
+        if any(getattr(self, name) < 0 for name in TUNING):
+            raise ValueError("timeouts and retries cannot be negative")
 
     @classmethod
     def from_environment(
-        cls, endpoint: str, variables: Mapping[str, str] = os.environ
+        cls, endpoint: str, variables: Mapping[str, str] = os.environ, **tuning: int
     ) -> ObjectStore:
         """Read `AWS_ACCESS_KEY_ID`, `AWS_SECRET_ACCESS_KEY` and, if it is set, `AWS_REGION`."""
         return cls(
@@ -48,6 +56,7 @@ class ObjectStore:
             access_key=variables.get("AWS_ACCESS_KEY_ID", ""),
             secret_key=variables.get("AWS_SECRET_ACCESS_KEY", ""),
             region=variables.get("AWS_REGION", _DEFAULT_REGION),
+            **tuning,
         )
 
     def settings(self, bucket: str) -> dict[str, str]:
@@ -71,13 +80,17 @@ class ObjectStore:
     def connect(self, spark: SparkSession, uri: str) -> str:
         """Point the bucket of an `s3a`, `s3` or `s3n` URI at this store; return it as `s3a`."""
         address = urlsplit(uri)
-        if address.scheme not in _SCHEMES or not address.netloc:
+        if address.scheme not in BUCKET_SCHEMES or not address.netloc:
             raise ValueError(f"expected a URI such as s3a://bucket/folder, got {uri!r}")
         hadoop = spark._jsc.hadoopConfiguration()
         for name, value in self.settings(address.netloc).items():
             hadoop.set(name, value)
         return address._replace(scheme="s3a").geturl()
 
+    def resolve(self, spark: SparkSession, uri: str) -> str:
+        """Connect the URI if it names a bucket. Any other path or URI stays as it is."""
+        return self.connect(spark, uri) if urlsplit(uri).scheme in BUCKET_SCHEMES else uri
+
     def lake(self, spark: SparkSession, bronze: str, silver: str, gold: str) -> Lake:
         """The lake whose layers lie at these three URIs of the store."""
         return Lake(spark, *(self.connect(spark, uri) for uri in (bronze, silver, gold)))
@@ -86,10 +99,21 @@ class ObjectStore:
 def configured_lake(spark: SparkSession) -> Lake | None:
     """The lake in the store that `spark.ticklake.endpoint` names, if the session sets that.
 
-    The layers' URIs are the settings `spark.ticklake.bronze`, `.silver` and `.gold`.
+    The layers' URIs are the settings `spark.ticklake.bronze`, `.silver` and `.gold`. Those named
+    after `TUNING`, such as `spark.ticklake.retries`, are optional.
     """
     endpoint = spark.conf.get("spark.ticklake.endpoint", None)
     if not endpoint:
         return None
     layers = [spark.conf.get(f"spark.ticklake.{layer}") for layer in LAYERS]
-    return ObjectStore.from_environment(endpoint).lake(spark, *layers)
+    given = {name: spark.conf.get(f"spark.ticklake.{name}", None) for name in TUNING}
+    tuning = {name: int(value) for name, value in given.items() if value}
+    return ObjectStore.from_environment(endpoint, **tuning).lake(spark, *layers)
+
+
+def configured_or_temporary_lake(spark: SparkSession) -> Lake:
+    """The session's `configured_lake`, or else an empty one in the shared folder."""
+    if lake := configured_lake(spark):
+        return lake
+    log.warning("the session names no object store; using the shared folder")
+    return Lake.temporary(spark)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Part of the name of every folder that this run makes.
+_RUN = uuid4().hex[:12]
+
 
 @dataclass(frozen=True)
 class Location:
@@ -22,9 +25,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _files(self):
@@ -43,29 +49,39 @@ class Location:
 
     def glob(self, pattern: str) -> list[Location]:
         """Whatever matches the pattern below this folder, in order of name."""
-        uris = sorted(status.getPath().toString() for status in self._matches(pattern) or [])
-        return [Location(self.spark, uri) for uri in uris]
-
-    def holds(self, pattern: str) -> bool:
-        """Whether anything below this folder matches the pattern."""
-        return bool(self._matches(pattern))
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus((self / pattern)._path)
-
-    def touch(self) -> None:
-        """Create an empty marker file."""
-        self._files.create(self._path).close()
+        found = self._files.globStatus((self / pattern)._path)
+        if not found:
+            return []
+        # Joined in Java, since every call from Python is a round trip.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = self._java("scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        return [Location(self.spark, uri) for uri in sorted(listed.split("\0"))]
+
+    def read_text(self) -> str | None:
+        """The content of a small file, or None if there is none."""
+        if not self.exists():
+            return None
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str = "") -> None:
+        """Create or replace a small file."""
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(text.encode())
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
     def new_folder(self, prefix: str) -> WorkFolder:
         """Make a folder below this one, under a name that nothing else has."""
-        folder = WorkFolder(self.spark, (self / f"{prefix}.{uuid4().hex}").uri)
+        folder = WorkFolder(self.spark, (self / f"{prefix}.{uuid4().hex}.{_RUN}").uri)
         folder.make_folder()
         return folder
 
+    def if_own(self) -> WorkFolder | None:
+        """This folder, if this run made it with `new_folder`."""
+        return WorkFolder(self.spark, self.uri) if self.name.endswith(f".{_RUN}") else None
+
 
 class WorkFolder(Location):
     """A folder that this run made with `Location.new_folder`: the only kind it may remove."""

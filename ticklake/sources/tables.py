@@ -1,18 +1,26 @@
-"""Parquet tables whose partitions are replaced one by one. A table has one writer at a time."""
+"""Tables whose partitions are replaced one by one. A table has one writer at a time."""
 
+import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from uuid import uuid4
+from posixpath import dirname
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticklake.functions.dates import day_parts_of_path
-from ticklake.schemas import DAY_COLUMNS
-from ticklake.sources.day_folders import FILE_URI, DayFolders, no_rows
+from ticklake.functions.dates import day_parts_of_path, path_in_table
+from ticklake.schemas import DAY_COLUMNS, HOUR_COLUMNS
+from ticklake.sources.day_folders import FILE_URI, DayFolders, no_rows, paths_in_table
 from ticklake.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
+# The column by which a rewrite can deal its rows to the tasks that write them.
+TASK = "_task"
+
 # Spreads rows over the tasks of a write, and so decides how many files each partition gets.
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -45,13 +53,22 @@ def write_counted(
     return written.get["n_rows"]
 
 
-class ParquetTable:
-    """A folder of Parquet files with a fixed schema, sorted within each file by `sort_by`.
+class _Rewrite(NamedTuple):
+    """All that it takes, besides the staged rows, to finish a rewrite."""
 
-    The schema is always given on reading: left to infer it, Spark would turn `month=01` into the
-    number 1, and a rewrite would then open a second folder for the same month.
+    label: str | None
+    emptied: list[str]
+    n_tasks: int | None
+
+
+class PartitionedTable:
+    """A folder of files with a fixed schema, sorted within each file by `sort_by`.
+
+    A partition goes by its folder, such as `year=2026/month=03/day=07`.
     """
 
+    file_format: str
+
     def __init__(
         self,
         root: Location,
@@ -65,9 +82,13 @@ class ParquetTable:
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
 
-    def read(self) -> DataFrame:
-        """Every stored row; a table that was never written has none."""
-        return self._read([self.root.uri] if self.root.exists() else [])
+    def partition(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.partition_by))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong to."""
+        return {folder for (folder,) in rows.select(self.partition()).distinct().collect()}
 
     def create(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Write a new table, failing if its folder exists. Returns the number of rows written."""
@@ -84,39 +105,87 @@ class ParquetTable:
         return self._write(rows.select(*self.columns), "overwrite", layout)
 
     def rewrite(
-        self, build: Callable[[], DataFrame], label: str | None = None, layout: Layout | None = None
+        self,
+        build: Callable[[], DataFrame],
+        label: str | None = None,
+        replacing: Collection[str] = (),
+        n_tasks: int | None = None,
     ) -> None:
         """Replace partitions with rows that `build` derives from this same table.
 
         Spark drops a partition before it moves the new one in, and a stop between the two would
         lose the only copy. So the new rows are first stored in `_staged`, from where `recover`
-        can finish the work. Of the rewrites with one `label`, only the first applies.
+        can finish the work.
+
+        A rewrite that repeats the last `label` does nothing. Those partitions of `replacing` that
+        get no row are emptied. With `n_tasks`, each row names the task that writes it as `TASK`.
         """
         self.recover()
-        label = label or uuid4().hex
-        if self._applied(label).exists():
+        if label and label == self._last_label.read_text():
             return
-        rows = build().select(*self.columns)
-        staged = (self.root / "_staged").new_folder(label)
+        rows = build().select(*self.columns, *([TASK] if n_tasks else []))
+        staged = (self.root / "_staged").new_folder("rewrite")
         rows.write.parquet((staged / "rows").uri)
-        (staged / "complete").touch()
-        reader = self.root.spark.read.schema(rows.schema)
-        self._publish(reader.parquet((staged / "rows").uri), label, layout)
+        rows = self.root.spark.read.schema(rows.schema).parquet((staged / "rows").uri)
+        emptied = set(replacing) - self.partitions_of(rows) if replacing else ()
+        plan = _Rewrite(label, sorted(emptied), n_tasks)
+        (staged / "plan").write_text(json.dumps(plan._asdict()))
+        (staged / "complete").write_text()
+        self._finish(staged, rows, plan)
         staged.discard()
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped after storing its rows. Every write does this first."""
+        """Finish a rewrite that stopped after storing its rows. Every write does this first.
+
+        The staged copy is then removed if this run made it. That of an earlier run is only logged.
+        """
         for staged in self.root.glob("_staged/*"):
-            label = staged.name.rpartition(".")[0]
-            if (staged / "complete").exists() and not self._applied(label).exists():
-                self._publish(self.root.spark.read.parquet((staged / "rows").uri), label)
+            if (staged / "complete").exists() and not (staged / "published").exists():
+                plan = _Rewrite(**json.loads((staged / "plan").read_text()))
+                self._finish(staged, self.root.spark.read.parquet((staged / "rows").uri), plan)
+                log.warning("finished a stopped rewrite; %s is no longer needed", staged.uri)
+            if own := staged.if_own():
+                own.discard()
+
+    @property
+    def _last_label(self) -> Location:
+        return self.root / "_last_label"
+
+    def _finish(self, staged: Location, rows: DataFrame, plan: _Rewrite) -> None:
+        self._publish(rows, plan)
+        if plan.label:
+            self._last_label.write_text(plan.label)
+        (staged / "published").write_text()
+
+    def _publish(self, rows: DataFrame, plan: _Rewrite) -> None:
+        if plan.n_tasks:
+            rows = rows.repartitionById(plan.n_tasks, TASK).drop(TASK)
+        self._write(rows, "overwrite", unshuffled if plan.n_tasks else None)
+        for partition in plan.emptied:
+            nothing = no_rows(self.root.spark, self.schema).drop(*self.partition_by)
+            nothing.write.save((self.root / partition).uri, self.file_format, "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str, layout: Layout | None) -> int:
+        if mode == "overwrite" and not self.partition_by:
+            raise ValueError(f"{self.root.uri} has no partitions to replace")
+        rows = layout(rows) if layout else well_sized(rows, self.partition_by)
+        return write_counted(
+            rows, self.root, self.file_format, mode, self.partition_by, self.sort_by
+        )
+
+
+class ParquetTable(PartitionedTable):
+    """A table of Parquet files.
+
+    The schema is always given on reading: left to infer it, Spark would turn `month=01` into the
+    number 1, and a rewrite would then open a second folder for the same month.
+    """
 
-    def _applied(self, label: str) -> Location:
-        return self.root / "_applied" / label
+    file_format = "parquet"
 
-    def _publish(self, staged_rows: DataFrame, label: str, layout: Layout | None = None) -> None:
-        self._write(staged_rows, "overwrite", layout)
-        self._applied(label).touch()
+    def read(self) -> DataFrame:
+        """Every stored row; a table that was never written has none."""
+        return self._read([self.root.uri] if self.root.exists() else [])
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -124,11 +193,24 @@ class ParquetTable:
         reader = self.root.spark.read.schema(self.schema).option("basePath", self.root.uri)
         return reader.parquet(*folders).select(*self.columns)
 
-    def _write(self, rows: DataFrame, mode: str, layout: Layout | None) -> int:
-        if mode == "overwrite" and not self.partition_by:
-            raise ValueError(f"{self.root.uri} has no partitions to replace")
-        rows = layout(rows) if layout else well_sized(rows, self.partition_by)
-        return write_counted(rows, self.root, "parquet", mode, self.partition_by, self.sort_by)
+
+class HourTable(ParquetTable):
+    """A Parquet table partitioned by `year`, `month`, `day` and `hour`, for a stream's state."""
+
+    def __init__(self, root: Location, schema: str, sort_by: Sequence[str] = ()) -> None:
+        super().__init__(root, schema, HOUR_COLUMNS, sort_by)
+
+    def read(self, hours: Collection[str] | None = None) -> DataFrame:
+        """The rows of all partitions or of the given ones. Other hours' files are not listed."""
+        if hours is None:
+            return super().read()
+        days = ",".join(sorted(set(map(dirname, hours))))
+        stored = set(paths_in_table(self.root.glob(f"{{{days}}}/hour=*") if days else []))
+        # A day that is wanted whole is named once.
+        partly_wanted = set(map(dirname, stored.difference(hours)))
+        wanted = stored.intersection(hours)
+        folders = {hour if dirname(hour) in partly_wanted else dirname(hour) for hour in wanted}
+        return self._read([(self.root / folder).uri for folder in sorted(folders)])
 
 
 class DayTable(ParquetTable, DayFolders):
@@ -144,9 +226,15 @@ class DayTable(ParquetTable, DayFolders):
         return super().read() if days is None else self._read(self._folders(days))
 
     def stream(self, **options: str) -> DataFrame:
-        """The rows of each file as it appears. Only for a table that is never rewritten."""
-        rows = self._stream_reader().options(**options).schema(self.schema).parquet(self.root.uri)
-        return rows.withColumns(day_parts_of_path(FILE_URI))
+        """The rows of each file as it appears, with its `file_path`.
+
+        A date that is rewritten comes again whole, and those of its old files that were still
+        unread never come. A job that adds rows up must therefore be a `SilverFollower`.
+        """
+        reader = self._stream_reader().options(ignoreMissingFiles=True, **options)
+        rows = reader.schema(self.schema).parquet(self.root.uri)
+        origin = {"file_path": path_in_table(FILE_URI), **day_parts_of_path(FILE_URI)}
+        return rows.withColumns(origin)
 
     def as_stored(self, days: Collection[date]) -> "DayTable":
         """This table with every column that these dates' files hold, in its schema or not."""

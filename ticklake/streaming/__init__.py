@@ -4,6 +4,7 @@ from ticklake.streaming.alerts import stream_price_jump_alerts
 from ticklake.streaming.layers import (
     stream_bronze_to_silver,
     stream_gold_metrics,
+    stream_lake_upkeep,
     stream_snapshot_ingest,
 )
 from ticklake.streaming.monitors import stream_feed_sessions, stream_latest_price
@@ -14,6 +15,7 @@ __all__ = [
     "stream_feed_sessions",
     "stream_gold_metrics",
     "stream_hourly_candles",
+    "stream_lake_upkeep",
     "stream_latest_price",
     "stream_price_jump_alerts",
     "stream_sliding_vwap",

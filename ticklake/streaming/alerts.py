@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.dates import business_date
 from ticklake.functions.numbers import magnitude_band
-from ticklake.functions.times import HOUR, MINUTE, shift_time, slot, slot_start, utc_date
+from ticklake.functions.times import MINUTE, shift_time, utc_date
 from ticklake.operators.bars import usable_rows
-from ticklake.operators.records import stamp_day
-from ticklake.schemas import DAY_COLUMNS, DAY_PARTS
+from ticklake.operators.records import stamp_day, stamp_hour
+from ticklake.schemas import DAY_COLUMNS, DAY_PARTS, HOUR_PARTS
 from ticklake.sources.datasets import Inputs, read_dataset
-from ticklake.sources.storage import Location, workspace
-from ticklake.sources.tables import DayTable
-from ticklake.streaming.job import StreamJob
+from ticklake.sources.day_folders import day_of_path
+from ticklake.sources.storage import Location, WorkFolder, materialise, scratch, workspace
+from ticklake.sources.tables import DayTable, HourTable
+from ticklake.streaming.job import StreamJob, within_times_of
 from ticklake.streaming.replay import replay
 
 _CLOSE = "asset string, timestamp timestamp, price double"
-_CLOSES = f"{_CLOSE}, hour_no bigint, {DAY_PARTS}"
+_CLOSES = f"{_CLOSE}, batch string, {HOUR_PARTS}"
 _ALERTS = f"{_CLOSE}, prev_price double, ratio double, {DAY_PARTS}"
 _ALERT_KEY = ["asset", "timestamp", "price", "prev_price"]
 
@@ -34,7 +35,7 @@ class JumpAlerts(StreamJob):
     input_columns = ("asset", "timestamp", "price")
 
     def __init__(self, root: Location, jump: float = 0.02) -> None:
-        self.closes = DayTable(root / "closes", _CLOSES, sort_by=("hour_no",))
+        self.closes = HourTable(root / "closes", _CLOSES, sort_by=("timestamp",))
         self.alerts = DayTable(root / "alerts", _ALERTS)
         self.jump = jump
 
@@ -42,46 +43,53 @@ class JumpAlerts(StreamJob):
         return usable_rows(stream, "price")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        closes = batch.distinct().withColumn("hour_no", slot("timestamp", HOUR))
-        return stamp_day(closes, utc_date("timestamp"))
+        return stamp_hour(batch.distinct(), "timestamp")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        hours = _hours_within_a_minute(batch).collect()
-        if not hours:
-            return
-        self.closes.append(batch)
-        days = {hour.day for hour in hours}
-        # As a list of literals, the hours let Parquet skip the rest of these days unread.
-        is_near = F.expr(f"hour_no IN ({', '.join(str(hour.hour_no) for hour in hours)})")
-        found = price_jumps(self.closes.read(days).where(is_near), self.jump)
-        new = found.join(self.alerts.read(days), _ALERT_KEY, "left_anti")
-        self.alerts.append(stamp_day(new, utc_date("timestamp")))
+        self.closes.append(batch.withColumn("batch", F.lit(label)))
+        times = F.array(*(shift_time("timestamp", step) for step in (-MINUTE, 0, MINUTE)))
+        nearby = batch.select("asset", F.explode(times).alias("timestamp"))
+        hours = self.closes.partitions_of(stamp_hour(nearby, "timestamp"))
+        in_period = within_times_of(batch, MINUTE)
+        closes = (
+            self.closes.read(hours)
+            .where(in_period)
+            .join(nearby, nearby.columns, "left_semi")
+            .withColumn("is_new", F.col("batch") == label)
+        )
+        raised = self.alerts.read(set(map(day_of_path, hours))).where(in_period)
+        with scratch(batch.sparkSession) as folder:
+            new = _new_jumps(closes, self.jump, folder).join(raised, _ALERT_KEY, "left_anti")
+            self.alerts.append(stamp_day(new, utc_date("timestamp")))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop(*DAY_COLUMNS)
 
 
-def price_jumps(closes: DataFrame, jump: float) -> DataFrame:
-    """The distinct pairs of an asset's closes, a minute apart, whose ratio is off 1 by over `jump`.
+def _new_jumps(closes: DataFrame, jump: float, folder: WorkFolder) -> DataFrame:
+    """The distinct pairs of closes, one of them new, whose ratio is off 1 by over `jump`.
 
     One time may have many conflicting closes, and pairing them all would be quadratic. They are
     gathered into narrow bands of price first; only bands whose extremes jump are opened again.
+    Closes and bands are stored, so that Spark can split a busy time in the joins.
     """
-    later = closes.select(
-        "asset", "timestamp", "price", magnitude_band("price", _BANDS_PER_DOUBLING).alias("band")
-    )
-    bands = later.groupBy("asset", "timestamp", "band").agg(
+    band = magnitude_band("price", _BANDS_PER_DOUBLING).alias("band")
+    distinct = closes.groupBy("asset", "timestamp", "price").agg(F.max("is_new").alias("is_new"))
+    later = materialise(distinct.select("*", band), folder)
+    bands = later.groupBy("asset", "timestamp", "band", "is_new").agg(
         F.min("price").alias("low"), F.max("price").alias("high")
     )
+    bands = materialise(bands, folder)
 
     def jumps(price: str, prev_price: str) -> Column:
         return ~(F.col(price) / F.col(prev_price)).between(1 - jump, 1 + jump)
 
     return (
         bands.join(_a_minute_on(bands), ["asset", "timestamp"])
+        .where(F.col("is_new") | F.col("prev_is_new"))
         .where(jumps("high", "prev_low") | jumps("low", "prev_high"))
-        .join(later, ["asset", "timestamp", "band"])
-        .join(_a_minute_on(later), ["asset", "timestamp", "prev_band"])
+        .join(later, ["asset", "timestamp", "band", "is_new"])
+        .join(_a_minute_on(later), ["asset", "timestamp", "prev_band", "prev_is_new"])
         .where(jumps("price", "prev_price"))
         .select(*_ALERT_KEY)
         .distinct()
@@ -99,13 +107,6 @@ def _a_minute_on(rows: DataFrame) -> DataFrame:
     )
 
 
-def _hours_within_a_minute(closes: DataFrame) -> DataFrame:
-    """The hours that hold these closes or their partners; the calendar bounds their number."""
-    edges = [slot(shift_time("timestamp", step), HOUR) for step in (-MINUTE, MINUTE)]
-    hours = closes.select(F.explode(F.array(*edges)).alias("hour_no")).distinct()
-    return hours.withColumn("day", utc_date(slot_start("hour_no", HOUR)))
-
-
 def stream_price_jump_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `silver_bars` into alerts on closes that jump by more than 2% within a minute."""
     silver = read_dataset(spark, inputs, "silver_bars")

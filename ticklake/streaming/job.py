@@ -1,15 +1,17 @@
 """What all streaming jobs have in common.
 
 No job has a watermark, because no bar may be lost for being late. Spark's state store therefore
-holds only what stays small: a row per asset, or per asset and day. State that grows with the bars
-lies in day-partitioned tables, of which a batch reads just the dates that it touches.
+holds only what stays small: a row per asset. State that grows with time lies in partitioned
+tables, of which a batch reads and writes just the hours or dates that it touches.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.functions.times import shift_time
 from ticklake.sources.storage import Location
 
 
@@ -52,8 +54,19 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # Batch numbers start anew with each checkpoint; its query id tells them apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A backlog may write a small file for each of many hours, which Spark would leave to one
+        # task. The batch has a session of its own, so this changes nothing for other jobs.
+        batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
         condensed = self.condense(batch).persist()
         try:
             self.store(condensed, f"{query_id}-{number}")
         finally:
             condensed.unpersist()
+
+
+def within_times_of(bars: DataFrame, margin_seconds: int = 0) -> Column:
+    """A filter on `timestamp` for the period of these bars, which lets a scan skip the rest."""
+    span = bars.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+    period = shift_time(first, -margin_seconds), shift_time(last, margin_seconds)
+    return F.col("timestamp").between(*period) | F.isnull("timestamp")

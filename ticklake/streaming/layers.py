@@ -1,22 +1,27 @@
 """The lake's own steps as streams: loading snapshot files, and keeping silver and gold current."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import business_date
 from ticklake.functions.text import is_blank, json_records
-from ticklake.operators.dedup import upsert, without_keys
-from ticklake.operators.metrics import summarise_days
-from ticklake.operators.records import as_silver, drop_copies
+from ticklake.operators.dedup import without_keys
+from ticklake.operators.metrics import TOTALS, merged_totals, metrics, totals
+from ticklake.operators.records import as_silver, drop_copies, drop_corrected
+from ticklake.plans.compaction import compact_silver
 from ticklake.plans.landing import land_records
+from ticklake.plans.refresh import rebuild, run_over
 from ticklake.schemas import BRONZE, BRONZE_COLUMNS, DAY_COLUMNS, DAY_PARTS, SILVER, SILVER_COLUMNS
 from ticklake.sources.datasets import Inputs, read_dataset
-from ticklake.sources.day_folders import days_of
-from ticklake.sources.lake import SILVER_ORDER, Lake
-from ticklake.sources.storage import Location, workspace
+from ticklake.sources.day_folders import day_of_path, days_of
+from ticklake.sources.lake import SILVER_ORDER, Lake, Survivor
+from ticklake.sources.storage import Location, materialise, scratch, workspace
 from ticklake.sources.tables import DayTable, ParquetTable
-from ticklake.streaming.job import StreamJob
-from ticklake.streaming.replay import deliveries, replay
+from ticklake.streaming.follower import SilverFollower
+from ticklake.streaming.job import StreamJob, within_times_of
+from ticklake.streaming.replay import deliveries, replay_silver
 
 _RECORDS = f"{BRONZE}, file_path string, {DAY_PARTS}, batch string"
 _BAD_LINES = "file_path string, line string, batch string"
@@ -80,41 +85,78 @@ class SilverAppender(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         key = ["asset", "timestamp", "unreadable_time", *DAY_COLUMNS]
         self.silver.recover()
-        stored = self.silver.read(days_of(batch)).where(_within_times_of(batch))
+        stored = self.silver.read(days_of(batch)).where(within_times_of(batch))
         self.silver.append(without_keys(batch, stored, key))
 
     def result(self) -> DataFrame:
         return self.silver.read().select(*SILVER_COLUMNS)
 
 
-class GoldUpdater(StreamJob):
-    """Keeps a lake's gold current from a stream of all its silver rows.
+class SilverCorrector(StreamJob):
+    """Keeps the silver of a lake that keeps the latest bars, from `Bronze.stream_deliveries`.
 
-    The state store holds unrounded totals, so the size and order of batches leave no trace.
+    New bars are appended, and repeats of stored ones change nothing. Only a date in which a bar
+    differs from the stored one is built again, from bronze, which knows the latest snapshot. So
+    the job needs no state of its own, and may share its dates with the daily job.
     """
 
-    input_columns = ("asset", "timestamp", "price", "volume", *DAY_COLUMNS)
-    output_mode = "update"
+    input_columns = (*BRONZE_COLUMNS, "business_date", "snapshot_at")
 
     def __init__(self, lake: Lake) -> None:
-        self.gold = lake.gold
+        self.bronze = lake.bronze
+        self.silver = DayTable(lake.silver.root, f"{SILVER}, time_json string", SILVER_ORDER)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return summarise_days(stream)
+    def condense(self, batch: DataFrame) -> DataFrame:
+        # As JSON, a missing time differs from the null of files that lack this column.
+        records = drop_corrected(batch).withColumn("time_json", F.to_json(F.array("timestamp")))
+        junk = F.when(F.isnull("timestamp"), F.col("time_json"))
+        return as_silver(records).select(*SILVER_COLUMNS, junk.alias("time_json"))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        key = ["asset", *DAY_COLUMNS]
-        self.gold.rewrite(lambda: upsert(self.gold.read(days_of(batch)), batch, key))
+        self.silver.recover()
+        stored = self.silver.read(days_of(batch)).where(within_times_of(batch))
+        with scratch(batch.sparkSession) as folder:
+            news = materialise(without_keys(batch, stored, batch.columns), folder)
+            key = ("asset", "timestamp", *DAY_COLUMNS)
+            rivals = [news[name].eqNullSafe(stored[name]) for name in key]
+            rivals.append(stored["time_json"].isNull() | (news["time_json"] == stored["time_json"]))
+            disputed = days_of(news.join(stored, rivals, "left_semi"))
+            self.silver.append(news.where(~business_date().isin(disputed)))
+        if disputed:
+            self.silver.rewrite(lambda: self.condense(self.bronze.read_deliveries(disputed)))
 
     def result(self) -> DataFrame:
-        return self.gold.read()
+        return self.silver.read().select(*SILVER_COLUMNS)
 
 
-def _within_times_of(bars: DataFrame) -> Column:
-    """A filter for rows that could be copies of the bars. It spares the day's earlier hours."""
-    span = bars.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
-    return F.col("timestamp").between(first, last) | F.isnull("timestamp")
+class GoldUpdater(SilverFollower):
+    """Keeps a lake's gold current from the stream of its silver.
+
+    Unrounded totals lie beside gold, so the size and order of batches leave no trace.
+    """
+
+    input_columns = ("asset", "timestamp", "price", "volume", "file_path", *DAY_COLUMNS)
+
+    def __init__(self, lake: Lake) -> None:
+        sums = DayTable(lake.gold.root / "_totals", f"asset string, {TOTALS}, {DAY_PARTS}")
+        super().__init__(lake.silver, sums)
+        self.gold = lake.gold
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("asset", "file_path", *DAY_COLUMNS).agg(*totals())
+
+    def add(self, batch: DataFrame, partitions: set[str], anew: list[date], label: str) -> None:
+        days = set(map(day_of_path, partitions))
+
+        def merge() -> DataFrame:
+            rows = self.sums.read(days.difference(anew)).unionByName(batch.drop("file_path"))
+            return rows.groupBy("asset", *DAY_COLUMNS).agg(*merged_totals())
+
+        self.sums.rewrite(merge, label)
+        self.gold.overwrite(self.sums.read(days).select("asset", *metrics(), *DAY_COLUMNS))
+
+    def result(self) -> DataFrame:
+        return self.gold.read()
 
 
 def stream_snapshot_ingest(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -140,4 +182,18 @@ def stream_bronze_to_silver(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def stream_gold_metrics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `silver_bars` into the daily metrics, and return the stored gold."""
     silver = read_dataset(spark, inputs, "silver_bars")
-    return replay(GoldUpdater(Lake.temporary(spark)), silver, business_date())
+    return replay_silver(GoldUpdater(Lake.temporary(spark)), silver)
+
+
+def stream_lake_upkeep(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Stream `bronze_ticks` and their corrections into gold, amid compactions and rebuilds."""
+    lake, progress = Lake.temporary(spark), workspace(spark)
+    lake.keep(Survivor.LATEST)
+    corrector, updater = SilverCorrector(lake), GoldUpdater(lake)
+    for snapshots in deliveries(read_dataset(spark, inputs, "bronze_ticks"), "snapshot_at"):
+        land_records(lake, snapshots)
+        corrector.drain(lake.bronze.stream_deliveries(), progress / "silver")
+        compact_silver(lake)
+        run_over(lake.bronze.days()[:1], rebuild, lake)
+        updater.drain(lake.silver.stream(), progress / "gold")
+    return updater.result()

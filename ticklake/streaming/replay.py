@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import ColumnOrName, as_column
+from ticklake.functions.dates import business_date
 from ticklake.sources.storage import workspace
+from ticklake.streaming.follower import SilverFollower
 from ticklake.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -38,3 +40,12 @@ def replay(job: StreamJob, rows: DataFrame, arrival: ColumnOrName) -> DataFrame:
         delivery.select(*job.input_columns).write.parquet(inbox.uri, mode="append")
         job.drain(stream, folder / "checkpoint")
     return job.result()
+
+
+def replay_silver(job: SilverFollower, rows: DataFrame) -> DataFrame:
+    """Add rows, date after date, to the silver that a job follows, and return the job's result."""
+    checkpoint, stream = workspace(rows.sparkSession), job.silver.stream()
+    for delivery in deliveries(rows, business_date()):
+        job.silver.append(delivery)
+        job.drain(stream, checkpoint)
+    return job.result()

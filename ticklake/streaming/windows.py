@@ -1,29 +1,35 @@
 """Figures per hour that stay current while bars, however late, stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import business_date
-from ticklake.functions.times import HOUR, floor_time, utc_date
+from ticklake.functions.times import HOUR, floor_time
 from ticklake.operators.bars import usable_rows
-from ticklake.operators.dedup import upsert
-from ticklake.operators.records import as_silver, stamp_day
-from ticklake.schemas import DAY_COLUMNS, DAY_PARTS
+from ticklake.operators.records import as_silver, stamp_hour
+from ticklake.schemas import DAY_COLUMNS, HOUR_COLUMNS, HOUR_PARTS
 from ticklake.sources.datasets import Inputs, read_dataset
-from ticklake.sources.day_folders import days_of
+from ticklake.sources.lake import Lake
 from ticklake.sources.storage import Location, workspace
-from ticklake.sources.tables import DayTable
+from ticklake.sources.tables import DayTable, HourTable
+from ticklake.streaming.follower import SilverFollower
 from ticklake.streaming.job import StreamJob
-from ticklake.streaming.replay import replay
+from ticklake.streaming.replay import replay, replay_silver
 
 _VERSIONS = f"""asset string, timestamp timestamp, hour_start timestamp, snapshot_at timestamp,
-    price double, volume double, {DAY_PARTS}"""
+    price double, volume double, {HOUR_PARTS}"""
 
 _CANDLES = f"""asset string, hour_start timestamp, first_price double, last_price double,
-    max_price double, min_price double, volume double, n_bars bigint, {DAY_PARTS}"""
+    max_price double, min_price double, volume double, n_bars bigint, {HOUR_PARTS}"""
 
+# A span also lists what each business date added to it, so that a date can be taken out again.
 _SPANS = f"""asset string, window_start timestamp, n_rows bigint, volume double, vwap double,
-    turnover double, {DAY_PARTS}"""
+    shares array<struct<business_date date, n_rows bigint, volume double, turnover double>>,
+    {HOUR_PARTS}"""
+_SPAN_KEY = ("asset", "window_start")
+_SPAN_SUMS = ("n_rows", "volume", "turnover")
 
 # Of a bar's versions, the highest by these columns in turn is the one that counts.
 _PRECEDENCE = ("snapshot_at", "price", "volume")
@@ -33,14 +39,14 @@ class HourlyCandles(StreamJob):
     """Hourly candles from bronze records, restated when a later snapshot corrects a bar.
 
     A superseded high or low cannot be taken out of a candle. So every version of a bar is kept,
-    and the candles that a batch touches are made anew from their bars' winning versions.
+    and the hours that a batch touches are made anew from their bars' winning versions.
     """
 
     input_columns = ("asset_ticker", "timestamp", "price_close", "volume_24h", "snapshot_at")
 
     def __init__(self, root: Location) -> None:
-        self.versions = DayTable(root / "versions", _VERSIONS)
-        self.candles = DayTable(root / "candles", _CANDLES, sort_by=("asset", "hour_start"))
+        self.versions = HourTable(root / "versions", _VERSIONS)
+        self.candles = HourTable(root / "candles", _CANDLES, sort_by=("asset", "hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         bars = usable_rows(as_silver(stream), "price", "volume")
@@ -48,15 +54,13 @@ class HourlyCandles(StreamJob):
         return bars.select("asset", hour_start, "timestamp", *_PRECEDENCE)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return stamp_day(_winning_versions(batch), utc_date("timestamp"))
+        return stamp_hour(_winning_versions(batch), "hour_start")
 
     def store(self, batch: DataFrame, label: str) -> None:
         # A repeated batch appends its versions twice, which changes no winner.
         self.versions.append(batch)
-        days, key = days_of(batch), ["asset", "hour_start"]
-        touched = batch.select(*key).distinct()
-        bars = _winning_versions(self.versions.read(days).join(touched, key, "left_semi"))
-        candles = bars.groupBy(*key).agg(
+        bars = _winning_versions(self.versions.read(self.versions.partitions_of(batch)))
+        candles = bars.groupBy("asset", "hour_start").agg(
             F.min_by("price", "timestamp").alias("first_price"),
             F.max_by("price", "timestamp").alias("last_price"),
             F.max("price").alias("max_price"),
@@ -64,42 +68,52 @@ class HourlyCandles(StreamJob):
             F.sum("volume").alias("volume"),
             F.count("*").alias("n_bars"),
         )
-        restated = stamp_day(candles, utc_date("hour_start"))
-        self.candles.rewrite(lambda: upsert(self.candles.read(days), restated, key))
+        self.candles.overwrite(stamp_hour(candles, "hour_start"))
 
     def result(self) -> DataFrame:
-        return self.candles.read().drop(*DAY_COLUMNS)
+        return self.candles.read().drop(*HOUR_COLUMNS)
 
 
-class SlidingVwap(StreamJob):
+class SlidingVwap(SilverFollower):
     """The volume-weighted price of silver rows in overlapping spans; repeated rows all count."""
 
-    input_columns = ("asset", "timestamp", "price", "volume")
+    input_columns = ("asset", "timestamp", "price", "volume", "file_path", *DAY_COLUMNS)
 
     def __init__(
-        self, root: Location, length: str = "60 minutes", step: str = "15 minutes"
+        self, silver: DayTable, root: Location, length: str = "60 minutes", step: str = "15 minutes"
     ) -> None:
-        self.spans = DayTable(root, _SPANS, sort_by=("asset", "window_start"))
+        super().__init__(silver, HourTable(root, _SPANS, sort_by=_SPAN_KEY))
         self.length, self.step = length, step
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         traded = usable_rows(stream, "price", "volume").where(F.col("volume") > 0)
-        turnover = F.col("price") * F.col("volume")
-        return traded.select("asset", "timestamp", "volume", turnover.alias("turnover"))
+        return traded.withColumn("turnover", F.col("price") * F.col("volume"))
 
     def condense(self, batch: DataFrame) -> DataFrame:
         start = F.window("timestamp", self.length, self.step)["start"]
-        return _span_sums(batch.withColumns({"window_start": start, "n_rows": F.lit(1)}))
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        def add_to_stored() -> DataFrame:
-            sums = _span_sums(self.spans.read(days_of(batch)).drop("vwap").unionByName(batch))
-            return sums.withColumn("vwap", F.col("turnover") / F.col("volume"))
-
-        self.spans.rewrite(add_to_stored, label)
+        rows = batch.withColumns({"window_start": start, "n_rows": F.lit(1)})
+        shares = rows.groupBy(*_SPAN_KEY, "file_path", business_date().alias("business_date"))
+        return stamp_hour(shares.agg(*_span_sums()), "window_start")
+
+    def add(self, batch: DataFrame, partitions: set[str], anew: list[date], label: str) -> None:
+        def merge() -> DataFrame:
+            stored = self.sums.read(partitions).select(*_SPAN_KEY, F.inline("shares"))
+            share = F.struct("business_date", *_SPAN_SUMS)
+            spans = (
+                batch.select(stored.columns)
+                .union(stored.where(~F.col("business_date").isin(anew)))
+                .groupBy(*_SPAN_KEY, "business_date")
+                .agg(*_span_sums())
+                .groupBy(*_SPAN_KEY)
+                .agg(*_span_sums(), F.collect_list(share).alias("shares"))
+                .withColumn("vwap", F.col("turnover") / F.col("volume"))
+            )
+            return stamp_hour(spans, "window_start")
+
+        self.sums.rewrite(merge, label, replacing=partitions)
 
     def result(self) -> DataFrame:
-        return self.spans.read().drop("turnover", *DAY_COLUMNS)
+        return self.sums.read().drop("shares", *HOUR_COLUMNS)
 
 
 def _winning_versions(versions: DataFrame) -> DataFrame:
@@ -108,9 +122,8 @@ def _winning_versions(versions: DataFrame) -> DataFrame:
     return winners.select(*bar, "winner.*")
 
 
-def _span_sums(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_rows", "volume", "turnover"))
-    return stamp_day(rows.groupBy("asset", "window_start").agg(*sums), utc_date("window_start"))
+def _span_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SPAN_SUMS]
 
 
 def stream_hourly_candles(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -121,5 +134,5 @@ def stream_hourly_candles(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def stream_sliding_vwap(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `silver_bars` into each quarter hour's volume-weighted price of the last hour."""
-    silver = read_dataset(spark, inputs, "silver_bars")
-    return replay(SlidingVwap(workspace(spark) / "spans"), silver, business_date())
+    job = SlidingVwap(Lake.temporary(spark).silver, workspace(spark) / "spans")
+    return replay_silver(job, read_dataset(spark, inputs, "silver_bars"))
