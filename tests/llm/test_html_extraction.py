@@ -9,7 +9,7 @@ import pytest
 from tests.builders import frame
 from tests.compare import records, tuples
 from tests.llm.texts import assert_clashing_columns_kept, prose, with_clashing_columns
-from ticklake.llm.crf import ChainCrf
+from ticklake.llm.crf import ChainCrf, Item
 from ticklake.llm.html_blocks import Page
 from ticklake.llm.html_extraction import ArticleExtractor, label_by_markup, sample_pages
 
@@ -62,13 +62,15 @@ def test_broken_markup_is_cut_into_blocks(html, blocks):
 
 def test_viterbi_finds_the_best_of_all_paths():
     chance = np.random.default_rng(0)
-    crf = ChainCrf({"a": 0, "b": 1}, chance.normal(size=(2, 3)), chance.normal(size=(3, 3)))
-    sequences = [["a", "b", "ab", "", "b"], [], ["b"], ["ax", "a", "a"]]
+    crf = ChainCrf({"a": 0, "b": 1}, chance.normal(size=(2, 3)), chance.normal(size=(2, 3, 3)))
+    features = [["a", "b", "ab", "", "b"], [], ["b"], ["ax", "a", "a"]]
+    sequences = [[Item(own, place % 2) for place, own in enumerate(row)] for row in features]
 
-    def score(items: list[str], path: tuple[int, ...]) -> float:
-        known = [(name, state) for item, state in zip(items, path) for name in item if name in "ab"]
-        emitted = sum(crf.weights[crf.numbers[name], state] for name, state in known)
-        return emitted + sum(crf.transitions[move] for move in pairwise(path))
+    def score(items: list[Item], path: tuple[int, ...]) -> float:
+        shown = [(name, state) for item, state in zip(items, path) for name in item.features]
+        emitted = sum(crf.weights[crf.numbers[name], state] for name, state in shown if name != "x")
+        moves = zip(items[1:], pairwise(path))
+        return emitted + sum(crf.transitions[item.link][states] for item, states in moves)
 
     for items, path in zip(sequences, crf.decode(sequences), strict=True):
         best = max(score(items, other) for other in product(range(3), repeat=len(items)))
@@ -76,9 +78,9 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 
 def test_the_chain_learns_what_only_the_order_tells():
-    sequences = [["s", *"x" * n] for n in range(1, 9)]
+    sequences = [[*map(Item, "s" + "x" * n)] for n in (*range(1, 9), 19)]
     states = [[place % 2 for place in range(len(items))] for items in sequences]
-    (path,) = ChainCrf.fit(sequences, states, n_states=2).decode([["s", *"x" * 19]])
+    (path,) = ChainCrf.fit(sequences[:-1], states[:-1], n_states=2).decode(sequences[-1:])
     assert path.tolist() == [0, 1] * 10
 
 

@@ -5,49 +5,53 @@ Many sequences are handled together, one position at a time, so the work is done
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
-# A sequence of items, each given by the names of its features.
-Items = Sequence[Collection[str]]
+
+class Item(NamedTuple):
+    """The names of an item's features, and the kind of `link` that leads to it, from 0."""
+
+    features: Collection[str]
+    link: int = 0
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """Sequences laid end to end: item `owners[i]` has feature `features[i]`."""
+    """Sequences laid end to end: item `owners[i]` has feature `features[i]`.
+
+    `steps` lists the items at the second position of their sequence, those at the third, and so on.
+    """
 
     owners: np.ndarray
     features: np.ndarray
-    lengths: np.ndarray
+    links: np.ndarray
+    steps: list[np.ndarray]
 
     @classmethod
-    def of(cls, sequences: Sequence[Items], numbers: Mapping[str, int]) -> Self:
-        items = [
-            sorted(numbers[name] for name in item if name in numbers)
-            for sequence in sequences
-            for item in sequence
-        ]
+    def of(cls, sequences: Sequence[Sequence[Item]], numbers: Mapping[str, int]) -> Self:
+        items = [item for sequence in sequences for item in sequence]
+        known = [sorted(numbers[name] for name in own if name in numbers) for own, _ in items]
+        lengths = np.fromiter(map(len, sequences), np.intp)
+        starts = np.cumsum(lengths) - lengths
         return cls(
-            np.repeat(np.arange(len(items)), np.fromiter(map(len, items), np.intp)),
-            np.array([number for item in items for number in item], np.intp),
-            np.array([len(sequence) for sequence in sequences if sequence], np.intp),
+            np.repeat(np.arange(len(items)), np.fromiter(map(len, known), np.intp)),
+            np.array([number for own in known for number in own], np.intp),
+            np.array([item.link for item in items], np.intp),
+            [starts[lengths > place] + place for place in range(1, lengths.max(initial=0))],
         )
 
     def emissions(self, weights: np.ndarray) -> np.ndarray:
         """Each item's score for each state."""
-        by_state = (own[self.features] for own in weights.T)
-        return np.stack([np.bincount(self.owners, own, self.lengths.sum()) for own in by_state], 1)
-
-    def steps(self) -> list[np.ndarray]:
-        """The items at the second position of their sequence, those at the third, and so on."""
-        starts, longest = np.cumsum(self.lengths) - self.lengths, self.lengths.max(initial=0)
-        return [starts[self.lengths > position] + position for position in range(1, longest)]
+        n_items = len(self.links)
+        scores = [np.bincount(self.owners, own[self.features], n_items) for own in weights.T]
+        return np.stack(scores, axis=1, dtype=float)
 
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """A weight for each feature and state, and for each pair of consecutive states."""
+    """A weight for each feature and state, and for each kind of link and the states at its ends."""
 
     numbers: Mapping[str, int]
     weights: np.ndarray
@@ -56,19 +60,20 @@ class ChainCrf:
     @classmethod
     def fit(
         cls,
-        sequences: Sequence[Items],
+        sequences: Sequence[Sequence[Item]],
         states: Sequence[Sequence[int]],
         n_states: int,
-        l2: float = 1.0,
-        n_iterations: int = 80,
+        n_links: int = 1,
+        l2: float = 2.0,
+        n_iterations: int = 100,
     ) -> Self:
         """Maximise the penalised likelihood of the states, by resilient propagation (Rprop)."""
-        names = sorted({name for sequence in sequences for item in sequence for name in item})
+        names = sorted({name for sequence in sequences for own, _ in sequence for name in own})
         numbers = {name: number for number, name in enumerate(names)}
         batch = _Batch.of(sequences, numbers)
         truth = np.eye(n_states)[[state for own in states for state in own]]
-        both = np.zeros((n_states + len(names), n_states))
-        model = cls(numbers, weights=both[n_states:], transitions=both[:n_states])
+        both = np.zeros((len(names) + n_links * n_states, n_states))
+        model = cls(numbers, both[: len(names)], both[len(names) :].reshape(n_links, n_states, -1))
         strides, last = np.full_like(both, 0.1), np.zeros_like(both)
         for _ in range(n_iterations):
             direction = np.sign(model._gradient(batch, truth) - l2 * both)
@@ -78,40 +83,41 @@ class ChainCrf:
             both += strides * last
         return model
 
-    def decode(self, sequences: Sequence[Items]) -> list[np.ndarray]:
+    def decode(self, sequences: Sequence[Sequence[Item]]) -> list[np.ndarray]:
         """The likeliest states of each sequence, by Viterbi. Ties go to the lower state."""
         batch = _Batch.of(sequences, self.numbers)
-        best, steps = batch.emissions(self.weights).astype(float), batch.steps()
+        best = batch.emissions(self.weights)
         came_from = np.zeros(best.shape, np.intp)
-        for items in steps:
-            routes = best[items - 1, :, None] + self.transitions
+        for items in batch.steps:
+            routes = best[items - 1, :, None] + self.transitions[batch.links[items]]
             came_from[items] = routes.argmax(axis=1)
             best[items] += routes.max(axis=1)
         states = best.argmax(axis=1)
-        for items in reversed(steps):
+        for items in reversed(batch.steps):
             states[items - 1] = came_from[items, states[items]]
         return np.split(states, np.cumsum([len(sequence) for sequence in sequences]))[:-1]
 
     def _gradient(self, batch: _Batch, truth: np.ndarray) -> np.ndarray:
-        """Observed less expected counts of transitions and features, by forward-backward."""
-        scores, steps = batch.emissions(self.weights), batch.steps()
+        """Observed less expected counts of features and transitions, by forward-backward."""
+        scores = batch.emissions(self.weights)
         factors = np.exp(scores - scores.max(axis=1, keepdims=True))
-        moves = np.exp(self.transitions)
+        moves = np.exp(self.transitions)[batch.links] * factors[:, None, :]
         forward, backward = _normalised(factors), np.ones_like(factors)
-        for items in steps:
-            forward[items] = _normalised(forward[items - 1] @ moves * factors[items])
+        for items in batch.steps:
+            forward[items] = _normalised(np.einsum("ia,iab->ib", forward[items - 1], moves[items]))
         on_moves = np.zeros_like(moves)
-        for items in reversed(steps):
-            before, ahead = forward[items - 1], factors[items] * backward[items]
-            behind = ahead @ moves.T
-            total = (before * behind).sum(axis=1, keepdims=True)
-            backward[items - 1] = behind / total
-            on_moves += truth[items - 1].T @ truth[items] - moves * (before.T @ (ahead / total))
+        for items in reversed(batch.steps):
+            onward = moves[items] * backward[items, None, :]
+            pairs = forward[items - 1, :, None] * onward
+            total = pairs.sum(axis=(1, 2), keepdims=True)
+            backward[items - 1] = (onward / total).sum(axis=2)
+            on_moves[items] = truth[items - 1, :, None] * truth[items, None, :] - pairs / total
         surprise = (truth - _normalised(forward * backward)).T.copy()
         on_features = [
             np.bincount(batch.features, own[batch.owners], len(self.weights)) for own in surprise
         ]
-        return np.vstack([on_moves, np.stack(on_features, axis=1)])
+        by_link = [on_moves[batch.links == n].sum(axis=0) for n in range(len(self.transitions))]
+        return np.vstack([np.stack(on_features, axis=1), *by_link])
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

@@ -42,15 +42,19 @@ class Element:
     tag: str
     attributes: str
     parent: Element | None
+    depth: int
     first: int
     end: int = 0
 
 
 @dataclass(slots=True)
 class Block:
+    """`shared_depth` is that of the least element around this block and the one before."""
+
     text: str
     link_share: float
     element: Element
+    shared_depth: int
 
 
 class Page:
@@ -62,10 +66,10 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
-        self.elements = [Element("body", "", None, 0)]
+        self.elements = [Element("body", "", None, depth=0, first=0)]
         self._current, self._open = self.elements[0], Counter()
         self._pieces: list[str] = []
-        self._n_linked, self._link_in, self._after_break = 0, None, False
+        self._n_linked, self._link_in, self._after_break, self._shared_depth = 0, None, False, 0
         for token in _TOKEN.finditer(_OVERLONG_REFERENCE.sub("\ufffd", html.lstrip("\ufeff"))):
             text, _, closing, tag, attributes = token.groups()
             if text:
@@ -102,13 +106,14 @@ class Page:
         while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
             self._close()
         if tag != "hr":
-            self._current = Element(tag, attributes, self._current, len(self.blocks))
+            parent = self._current
+            self._current = Element(tag, attributes, parent, parent.depth + 1, len(self.blocks))
             self.elements.append(self._current)
             self._open[tag] += 1
 
     def _close(self) -> str:
         closed, self._current = self._current, self._current.parent
-        closed.end = len(self.blocks)
+        closed.end, self._shared_depth = len(self.blocks), min(self._shared_depth, closed.depth - 1)
         self._open[closed.tag] -= 1
         if self._link_in is closed:
             self._link_in = None
@@ -118,5 +123,7 @@ class Page:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, min(1.0, self._n_linked / len(text)), self._current))
+            link_share = min(1.0, self._n_linked / len(text))
+            self.blocks.append(Block(text, link_share, self._current, self._shared_depth))
+            self._shared_depth = self._current.depth
         self._pieces, self._n_linked = [], 0

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.columns import whole_text, with_fields
-from ticklake.llm.crf import ChainCrf
+from ticklake.llm.crf import ChainCrf, Item
 from ticklake.llm.html_blocks import Page
-from ticklake.llm.html_features import block_features
+from ticklake.llm.html_features import N_LINKS, block_features
 from ticklake.llm.tasks import text_slices
 
 BLOCK_SEPARATOR = "\n\n"
 _STATES = _ARTICLE, _BEFORE, _INSIDE, _AFTER = range(4)
+_NO_ARTICLE_TEXT = frozenset(("under comments", "under furniture", "links=4"))
 
 
 @dataclass(frozen=True)
@@ -38,22 +39,23 @@ class ArticleExtractor:
         are ignored; without any, the extractor takes all visible text for the article.
         """
 
-        @F.arrow_udf("features array<array<string>>, states array<int>")
+        @F.arrow_udf("array<struct<features array<string>, link int, state int>>")
         def example(htmls: pa.Array, texts: pa.Array) -> pa.Array:
-            pages = [Page(html.as_py()) for html in htmls]
-            features = pa.array(map(block_features, pages), pa.list_(pa.list_(pa.string())))
-            states = pa.array(map(_states, pages, texts.to_pylist()), pa.list_(pa.int32()))
-            return pa.StructArray.from_arrays([features, states], ["features", "states"])
+            block = {"features": pa.list_(pa.string()), "link": pa.int32(), "state": pa.int32()}
+            found = map(_labelled_blocks, htmls.to_pylist(), texts.to_pylist())
+            return pa.array(found, pa.list_(pa.struct(block)))
 
         sample = sample_pages(labelled.select("html", "text").dropna(), max_pages)
-        found = sample.select(example(whole_text("html"), whole_text()).alias("example"))
-        features, states = found.select("example.*").toArrow().to_pydict().values()
-        return cls(ChainCrf.fit(features, states, len(_STATES)))
+        pages = sample.select(example(whole_text("html"), whole_text())).toArrow()[0].to_pylist()
+        items = [[Item(block["features"], block["link"]) for block in page] for page in pages]
+        states = [[block["state"] for block in page] for page in pages]
+        return cls(ChainCrf.fit(items, states, len(_STATES), N_LINKS))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add the article of each `html` as `text`: its blocks, with an empty line between them.
 
-        It is empty for a page that is null or empty, or that has no article.
+        It is empty for a page that is null or empty, or that has no article. A long page is read
+        whole. Each row gives one row, with its other columns; a column `text` is replaced.
         """
 
         @F.arrow_udf("string")
@@ -79,15 +81,23 @@ def sample_pages(pages: DataFrame, n_pages: int) -> DataFrame:
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """Labelled pages at no cost: those that mark their article, with it as `text`."""
+    """Labelled pages at no cost: those whose one `article` element holds their headline.
+
+    Their `text` is that element without bare links and the parts that it marks as something else.
+    """
 
     def marked_article(html: str) -> str:
         page = Page(html)
-        return BLOCK_SEPARATOR.join(
-            block.text
-            for block, features in zip(page.blocks, block_features(page))
-            if "in article" in features and not {"under comments", "under furniture"} & {*features}
-        )
+        inside = {
+            at: features
+            for at, (features, _) in enumerate(block_features(page))
+            if "in article" in features and _NO_ARTICLE_TEXT.isdisjoint(features)
+        }
+        spans = (range(own.first, own.end) for own in page.elements if own.tag == "article")
+        has_headline = any("from headline=0" in features for features in inside.values())
+        if has_headline and any(min(inside) in span and max(inside) in span for span in spans):
+            return BLOCK_SEPARATOR.join(page.blocks[at].text for at in inside)
+        return ""
 
     @F.arrow_udf("string")
     def article(htmls: pa.Array) -> pa.Array:
@@ -97,6 +107,11 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return labelled.where(F.col("text") != "")
 
 
+def _labelled_blocks(html: str, text: str) -> list[tuple]:
+    page = Page(html)
+    return [(*item, state) for item, state in zip(block_features(page), _states(page, text))]
+
+
 def _states(page: Page, text: str) -> list[int]:
     """Align the page's blocks with those of its article."""
     wanted = [" ".join(block.split()) for block in text.split(BLOCK_SEPARATOR)]

@@ -4,18 +4,20 @@ import re
 from collections import defaultdict
 from typing import NamedTuple
 
+from ticklake.llm.crf import Item
 from ticklake.llm.html_blocks import Block, Element, Page
 
 # Words in tag names, classes, ids and roles, by what they say about an element.
 CUE_WORDS = {
     "comments": "comment commentlist discussion disqus feedback reactions replies reply respond "
     "response review thread",
-    "furniture": "ad adsense advert advertisement advertising alert aside banner breadcrumb button "
-    "complementary consent contentinfo cookie copyright crumb cta dialog disclaimer foot footer "
-    "form gdpr hidden legal login masthead menu modal nav navbar navigation newsletter notice "
-    "overlay pager pagination popular popup promo rail recommended related search share sharing "
-    "side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar trending "
-    "widget",
+    "furniture": "ad adsense advert advertisement advertising alert aside banner bottom breadcrumb "
+    "button complementary consent contentinfo cookie copyright crumb cta dialog disclaimer foot "
+    "footer form gdpr hidden legal login masthead menu modal nav navbar navigation newsletter "
+    "notice overlay pager pagination popular popup promo rail recommended related search share "
+    "sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar "
+    "trending widget",
+    "heading": "brand head header logo top",
     "content": "article content entry main post prose story",
 }
 
@@ -32,6 +34,9 @@ _NOT_ARTICLE = ("comments", "furniture")
 _PROSE_CHARS = 60
 _NOTICE_CHARS = 300
 
+# A link between two blocks leaves none, one or more containers, and enters none, one or more.
+N_LINKS = 9
+
 
 class _Ancestry(NamedTuple):
     """The features that an element hands down, and whether one names it as no article."""
@@ -39,31 +44,67 @@ class _Ancestry(NamedTuple):
     features: frozenset[str] = frozenset()
     nearest_cue: str = "none"
     is_marked: bool = False
-    depth: int = 0
 
 
-def block_features(page: Page) -> list[list[str]]:
-    """The names of each block's features."""
+def block_features(page: Page) -> list[Item]:
+    """Each block's features, and how the page's tree leads to it from the block before."""
     if not page.blocks:
         return []
     ancestry = _ancestries(page)
     free = [at for at, block in enumerate(page.blocks) if not ancestry[block.element].is_marked]
     headline = _headline(page, ancestry)
-    landmarks = {"densest": _densest(page, free), "lead": _lead(page, free, headline)}
-    features = []
-    for at, block in enumerate(page.blocks):
-        above, tag = ancestry[block.element], block.element.tag
+    opening, lead = _lead(page, free, headline)
+    landmarks = {"densest": _densest(page, free), "opening": opening, "lead": lead}
+
+    def features(at: int, block: Block) -> list[str]:
+        above, tag, container = ancestry[block.element], block.element.tag, _container(block)
         own = [*above.features, f"cue={above.nearest_cue}", f"tag={tag}", *_text_features(block)]
-        if headline is not None:
-            own.append(f"from headline={max(-1, min(at - headline, 2))}")
-        for name, element in landmarks.items():
-            if element.first <= at < element.end:
-                place = f"{name}={min(above.depth - ancestry[element].depth, 3)} below"
-            else:
-                place = f"{name}={'before' if at < element.first else 'after'}"
-            own += [f"{place}, marked"] if above.is_marked else [place, f"{place}, {tag}"]
-        features.append(own)
-    return features
+        # Length and tags mean something else in a part that is named as no article.
+        if above.is_marked:
+            return ["marked", *(f"marked, {name}" for name in own)]
+        places = [f"{name}={_place(at, container, mark)}" for name, mark in landmarks.items()]
+        return [
+            *own,
+            *places,
+            ", ".join(places),
+            f"{places[-1]}, {tag}",
+            f"first={at == 0}, last={at == len(page.blocks) - 1}",
+            f"from headline={None if headline is None else max(-1, min(at - headline, 2))}",
+            f"{places[-1]} {lead.tag}",
+            f"{places[-1]}, like the opening={_markup(container) == _markup(opening)}",
+            *_container_features(page, container),
+        ]
+
+    depths = [0, *(_container(block).depth for block in page.blocks)]
+    return [
+        Item(features(at, block), _link(block, *depths[at : at + 2]))
+        for at, block in enumerate(page.blocks)
+    ]
+
+
+def _link(block: Block, *container_depths: int) -> int:
+    left, entered = (min(max(depth - block.shared_depth, 0), 2) for depth in container_depths)
+    return 3 * left + entered
+
+
+def _place(at: int, container: Element, landmark: Element) -> str:
+    if landmark.first <= at < landmark.end:
+        return f"{min(container.depth - landmark.depth, 2)} below"
+    return "before" if at < landmark.first else "after"
+
+
+def _markup(element: Element) -> tuple:
+    return element.tag, element.attributes, element.depth
+
+
+def _container_features(page: Page, container: Element) -> list[str]:
+    """A comment opens with a name, a box with a small heading, and a notice ends in a button."""
+    first, last = page.blocks[container.first], page.blocks[container.end - 1]
+    return [
+        f"among {min((container.end - container.first).bit_length(), 4)}",
+        f"opened by {first.element.tag}, prose={_prose(first) >= _PROSE_CHARS}",
+        f"closed by {last.element.tag}, link={last.link_share > 0.5}",
+    ]
 
 
 def _text_features(block: Block) -> list[str]:
@@ -99,7 +140,6 @@ def _ancestries(page: Page) -> dict[Element, _Ancestry]:
             above.features | added,
             cue or above.nearest_cue,
             above.is_marked or cue in _NOT_ARTICLE,
-            above.depth + 1,
         )
     return found
 
@@ -144,23 +184,23 @@ def _densest(page: Page, free: list[int]) -> Element:
     return max(prose, key=prose.get, default=page.elements[0])
 
 
-def _lead(page: Page, free: list[int], headline: int | None) -> Element:
-    """The least element around the headline and the first prose after it."""
-    start = -1 if headline is None else headline
-    following = (page.blocks[at] for at in free if at > start)
-    prose = next((block for block in following if _prose(block) >= _PROSE_CHARS), None)
-    if prose is None and headline is None:
-        return page.elements[0]
-    element = _container(prose or page.blocks[headline])
-    while headline is not None and element.first > headline:
-        element = element.parent
-    return element
+def _lead(page: Page, free: list[int], headline: int | None) -> tuple[Element, Element]:
+    """The container of the first prose after the headline, and the least element around both."""
+    following = [page.blocks[at] for at in free if headline is None or at > headline]
+    prose = (block for block in following if _prose(block) >= _PROSE_CHARS)
+    opening = lead = _container(next(prose, page.blocks[headline or 0]))
+    while lead.parent and (lead.first > headline if headline is not None else _is_lone(lead)):
+        lead = lead.parent
+    return opening, lead
+
+
+def _is_lone(element: Element) -> bool:
+    return element.end - element.first == 1 and element.tag not in ("article", "main")
 
 
 def _container(block: Block) -> Element:
     element = block.element
-    is_paragraph = element.end - element.first == 1 and element.tag not in ("article", "main")
-    return element.parent if is_paragraph and element.parent else element
+    return element.parent if element.parent and _is_lone(element) else element
 
 
 def _prose(block: Block) -> float:
