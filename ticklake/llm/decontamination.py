@@ -33,6 +33,10 @@ class Decontaminator:
     (A to Z) and ASCII punctuation are ignored. An item without words matches nothing. Items that
     share an id count as one; an item without an id hits words, but is not listed.
 
+    A null or empty text has no words and is clean, and a long one is scanned whole. Repeated rows
+    and rows without an id are each judged by their text. No documents give no rows, and an empty
+    benchmark hits nothing. Other columns pass through, unless a result has their name.
+
     The hashes are broadcast only if there are at most `max_broadcast_windows`. A larger benchmark
     gives the same results by shuffling all windows.
     """
@@ -126,7 +130,7 @@ def _all_windows(documents: DataFrame, lengths: list[int]) -> DataFrame:
     """A row per `start` and `length` in each document's `words`, which the rows share."""
     return (
         documents.select(document_key().alias("key"), _words())
-        # For an inner generator, Spark would split the text once more, to test it for words.
+        # From an inner generator or a plain filter, Spark would infer a test that splits once more.
         .select("key", "words", F.posexplode_outer("words").alias("start", "word"))
         .select("key", "words", "start", F.explode(F.lit(lengths)).alias("length"))
         .where((F.col("start") + F.col("length") <= F.size("words")).eqNullSafe(True))

@@ -79,7 +79,8 @@ class LanguageMixture:
 
         The score is the first one's share, times its odds against the languages left out. Exact
         ties go to the first language by name. A text without a letter is `und`, with the score 0
-        and no languages, and so is every text if no language was learned.
+        and no languages, and so is every text if no language was learned. A long text is counted
+        whole, piece by piece. Each row gives one row, with its other columns.
         """
 
         @F.arrow_udf(_PREDICTION)

@@ -37,6 +37,9 @@ class LineSpread:
 
         A text without boilerplate, also a null one, stays as it is. One that holds nothing else
         becomes empty, as do copies of a whole document on many sites: deduplicate those first.
+
+        Texts of any length are read whole. Repeated rows add no site, and each keeps its own row,
+        as does one without an id. No documents give no rows, and other columns pass through.
         """
         with scratch(documents.sparkSession) as folder:
             lines = materialise(self._lines(documents), folder)

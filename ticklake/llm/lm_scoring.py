@@ -41,16 +41,16 @@ _MIN_WORD_SHARE = 2**-24
 
 @dataclass(frozen=True)
 class Training:
-    """`own_words` and `ending_classes` are the network's units, and `rounds` its averagings.
+    """`own_words` and `ending_classes` are the network's units.
 
-    Every document is learned from once, in one of the rounds. `broadcast_words` bounds what is
-    sent to all tasks, and changes no result.
+    Every document is learned from once, in one of `n_portions`; the tasks' copies are averaged
+    after each. `broadcast_words` bounds what is sent to all tasks, and changes no result.
     """
 
     architecture: Architecture = Architecture()
     own_words: int = 7168
     ending_classes: int = 1024
-    rounds: int = 3
+    n_portions: int = 3
     broadcast_words: int = 1 << 18
 
 
@@ -169,16 +169,17 @@ class LanguageModel:
         words = [word for word in frequent["word"][: training.own_words - 1].to_pylist() if word]
         units = Units(pa.array([_END, *words]), training.ending_classes)
         network = Network(training.architecture, units, _unit_masses(counts, units))
-        turn = F.pmod(F.xxhash64("doc_id"), F.lit(training.rounds))
-        for seed in range(training.rounds):
-            network = network.trained_on(texts.where(turn == seed), seed)
+        portion = F.pmod(F.xxhash64("doc_id"), F.lit(training.n_portions))
+        for seed in range(training.n_portions):
+            network = network.trained_on(texts.where(portion == seed), seed)
         return cls(counts, frequent, n_tokens, n_distinct, network)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `n_tokens`, the `n_known` from training, and two log10 probabilities of the text.
 
         `score` is the model's, and `base_score` that of the counts plus one, without any context.
-        A null or empty text is the end token alone.
+        A null or empty text is the end token alone, and a long one is scored whole. Each row gives
+        one row, also if it is repeated or has no id, and other columns pass through.
         """
         texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
         scored = materialise(_score_in_tasks(texts, self.network, self.frequent))

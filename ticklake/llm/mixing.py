@@ -25,6 +25,10 @@ class Mix:
     `weights` maps sources to weights, and leaves out the sources that it does not name. A sequence
     is dealt to the sources in turn, in code point order. Documents without a source form one
     source, the last. A source without words has the target 0, and none of it is taken.
+
+    A null or empty text has the size 0, and a long one is taken whole or not at all. The draw goes
+    by id and text, so repeated rows all count and get equal copies. No documents give no rows.
+    Other columns pass through, unless a result has their name.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1)

@@ -80,6 +80,9 @@ class QualityRules:
     A document fails the base test with under `min_words`, or with over `max_repeat_percent` of its
     words in repeated three-word windows. It is kept if it passes that test and the failed lines
     hold at most `max_lost_share` of its characters. Null and empty texts are rejected.
+
+    Each row is judged alone and whole, however long or often repeated; no documents give no rows.
+    Other columns pass through, unless a result has their name.
     """
 
     min_words: int = 50

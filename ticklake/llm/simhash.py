@@ -33,7 +33,10 @@ class SimHash:
 
     A fingerprint is the bitwise majority of the hashes of all `shingle_words`-word shingles, with
     A to Z lower-cased; a tied bit is 0. A shorter text is one shingle. A null or blank text has
-    the fingerprint zero, and is linked like any other.
+    the fingerprint zero, and is linked like any other. A long text is hashed whole.
+
+    Repeated rows are copies like any others, and rows without an id are grouped by their text. No
+    documents give no rows. Other columns play no part, and `apply` returns them unchanged.
     """
 
     shingle_words: int = 4
@@ -90,7 +93,8 @@ class SimHash:
             document_key().alias("key"),
             fingerprint(whole_text().cast("binary")).alias("fingerprint"),
         )
-        members = materialise(self.link(materialise(prints)))
+        with scratch(documents.sparkSession) as folder:
+            members = materialise(self.link(materialise(prints, folder)))
         nulls_last = F.struct(F.isnull("key.doc_id"), "key")
         firsts = members.groupBy("root").agg(F.min_by("key", nulls_last).alias("first"))
         return members.join(materialise(firsts), "root")

@@ -140,7 +140,8 @@ def write_tokens(
     """Encode the documents into a new store. Their columns other than `text` are its metadata.
 
     A null or empty text is the end id alone. Rows that share an id lie next to each other, in the
-    order of their texts' hashes, and rows without an id come last.
+    order of their texts' hashes, and rows without an id come last. A text is never truncated. No
+    documents give an empty store. A column that is named like one of the store's own is left out.
     """
     spark = documents.sparkSession
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
@@ -197,11 +198,13 @@ def read_tokens(spark: SparkSession, uri: str) -> DataFrame:
     return joined.select(*others, (starts["start"] + tokens["start"]).alias("start"))
 
 
-def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Store the documents under the word vocabulary in the shared folder, and read them back."""
+def tokenized(
+    documents: DataFrame, uri: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store the documents under the word vocabulary, by default in a workspace; read them back."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     vocabulary = Vocabulary(str(folder / "word_bpe_49k.json"), end_id=1, by_word=True)
-    uri = workspace(documents.sparkSession).uri
+    uri = uri or workspace(documents.sparkSession).uri
     write_tokens(documents, uri, vocabulary)
     return read_tokens(documents.sparkSession, uri)
 

@@ -68,7 +68,8 @@ class UrlFilter:
 
         `outcomes` has a row per labelled page: its `url`, and whether it is `bad`. Rows without
         either are ignored. A URL that is null or has no `://` has an empty host and path, and is
-        judged like a host of which nothing is known.
+        judged like a host of which nothing is known. A URL of any length is read whole. Each page
+        gives one row, also if it is repeated, and other columns pass through.
         """
         located = pages.withColumns({"host": _host(), "path": _url_part(2)})
         rule = self._fitting_rule()
