@@ -2,8 +2,14 @@
 
 Each stage takes all that the one before it kept, and all but the last return the columns of the
 documents. Stages pass their rows on as Parquet, so a lost executor costs only its own tasks.
+
+Null and empty texts go in the first stage; given to a later one, they count as texts without words.
+Long texts are processed whole, repeated rows go as copies, and a null id or source sorts last. An
+empty table passes through empty, and extra columns are carried into the token files.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.llm.corpus import read_table
@@ -12,6 +18,7 @@ from ticklake.llm.mixing import Mix
 from ticklake.llm.quality_rules import QualityRules
 from ticklake.llm.simhash import SimHash
 from ticklake.llm.token_shards import tokenized
+from ticklake.session import build_session
 from ticklake.sources.storage import materialise, workspace
 
 
@@ -35,9 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return Mix().apply(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, uri: str | None = None) -> DataFrame:
     """Write the token files, and return their rows."""
-    return tokenized(docs)
+    return tokenized(docs, uri)
 
 
 STAGES = [
@@ -49,8 +56,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a folder's documents through all stages, keeping only the latest stage's rows."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take a folder's documents through all stages, keeping only the latest stage's rows.
+
+    Without an `output` folder, the token files last as long as the Spark application.
+    """
     *filters, (_, last) = STAGES
     docs, folder = read_table(spark, sf_dir, "documents"), workspace(spark)
     for _, stage in filters:
@@ -58,6 +68,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = materialise(stage(spark, docs, sf_dir), folder)
         spent.discard()
     # The last stage writes its own Parquet files, and returns what it reads from them.
-    tokens = last(spark, docs, sf_dir)
+    tokens = last(spark, docs, sf_dir, output)
     folder.discard()
     return tokens
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output)
