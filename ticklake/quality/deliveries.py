@@ -13,16 +13,20 @@ from ticklake.sources.datasets import Inputs, read_dataset
 
 def count_deliveries(ticks: DataFrame) -> DataFrame:
     """Per snapshot: its rows, its assets, the bars it was first to bring, and its date's rows."""
-    sizes = ticks.groupBy(*SNAPSHOT_KEY).agg(
-        F.count("*").alias("n_rows"), F.count_distinct("asset_ticker").alias("n_assets")
-    )
-    first_seen = ticks.groupBy("business_date", *BAR_KEY).agg(
-        F.min("snapshot_at").alias("snapshot_at")
-    )
-    news = first_seen.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("n_new"))
+    bar, delivery = ["business_date", *BAR_KEY], [*SNAPSHOT_KEY, "asset_ticker"]
+    is_bar = F.isnull("snapshot_at")
+    # One scan gives a row per bar, under its first snapshot, and a row per snapshot and asset.
     return (
-        sizes.join(news, list(SNAPSHOT_KEY), "left")
-        .fillna({"n_new": 0})
+        ticks.withColumn("taken_at", F.col("snapshot_at"))
+        .groupingSets([bar, delivery], *bar, "snapshot_at")
+        .agg(F.min("taken_at").alias("taken_at"), F.count("*").alias("n_rows"))
+        .groupBy("business_date", "taken_at")
+        .agg(
+            F.sum(F.when(~is_bar, F.col("n_rows"))).alias("n_rows"),
+            F.count(F.when(~is_bar, F.col("asset_ticker"))).alias("n_assets"),
+            F.count_if(is_bar).alias("n_new"),
+        )
+        .withColumnRenamed("taken_at", "snapshot_at")
         .withColumn("day_rows", F.sum("n_rows").over(Window.partitionBy("business_date")))
     )
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import is_finite, is_non_negative, is_positive
@@ -49,10 +49,11 @@ def screen(ticks: DataFrame, target: Location) -> Screening:
     accepted = ParquetTable(target / "accepted", DELIVERED, ["business_date"])
     quarantine = ParquetTable(target / "quarantine", f"{DELIVERED}, reason string")
     judged = ticks.withColumn("reason", rejection_reason())
-    n_accepted = accepted.create(judged.where(F.isnull("reason")))
+    seen = Observation()
+    n_accepted = accepted.create(judged.observe(seen, F.count("*")).where(F.isnull("reason")))
     n_rejected = quarantine.create(judged.where(F.isnotnull("reason")))
     outcome = f"{n_accepted} accepted and {n_rejected} rejected"
-    if n_accepted + n_rejected != (n_records := ticks.count()):
+    if n_accepted + n_rejected != (n_records := sum(seen.get.values())):
         raise RuntimeError(f"{outcome} do not add up to the input's {n_records} records")
     log.info("screening: %s", outcome)
     return Screening(accepted, quarantine, n_accepted, n_rejected)
