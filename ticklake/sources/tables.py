@@ -126,7 +126,7 @@ class PartitionedTable:
         rows = build().select(*self.columns, *([TASK] if n_tasks else []))
         staged = (self.root / "_staged").new_folder("rewrite")
         rows.write.parquet((staged / "rows").uri)
-        rows = self.root.spark.read.schema(rows.schema).parquet((staged / "rows").uri)
+        rows = rows.sparkSession.read.schema(rows.schema).parquet((staged / "rows").uri)
         emptied = set(replacing) - self.partitions_of(rows) if replacing else ()
         plan = _Rewrite(label, sorted(emptied), n_tasks)
         (staged / "plan").write_text(json.dumps(plan._asdict()))

@@ -57,9 +57,10 @@ class HourlyCandles(StreamJob):
         return stamp_hour(_winning_versions(batch), "hour_start")
 
     def store(self, batch: DataFrame, label: str) -> None:
+        earlier = self.versions.read(self.versions.partitions_of(batch))
         # A repeated batch appends its versions twice, which changes no winner.
         self.versions.append(batch)
-        bars = _winning_versions(self.versions.read(self.versions.partitions_of(batch)))
+        bars = _winning_versions(batch.unionByName(earlier))
         candles = bars.groupBy("asset", "hour_start").agg(
             F.min_by("price", "timestamp").alias("first_price"),
             F.max_by("price", "timestamp").alias("last_price"),
