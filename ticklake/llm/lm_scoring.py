@@ -31,7 +31,7 @@ from ticklake.sources.storage import materialise
 
 _END = ""
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_TOKENS_AT_ONCE = 1 << 18
+_TOKENS_AT_ONCE = 1 << 17
 _WEIGHT_PARTS = 64
 
 # Bounds on what is broadcast: a word's bytes, and its rarity, which limits the words to rank.

@@ -14,7 +14,7 @@ import numpy as np
 
 # So many examples share their noise samples, which turns the noise scores into matrix products.
 _BUNDLE = 32
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,8 @@ class Architecture:
 class LogBilinear:
     """A model over units of the given frequencies. All that it learns is in the flat `weights`.
 
-    They form one table of rows: a vector per unit as input, per unit and per group as output, and
-    per position. Each row ends in its running sum of squared gradients, for Adagrad.
+    They hold a table of `vectors`: one per unit and per group as output, then one per unit as
+    input and one per position. Then follows each vector's sum of squared gradients, for Adagrad.
     """
 
     def __init__(self, shape: Architecture, frequencies: np.ndarray, weights: np.ndarray | None):
@@ -41,14 +41,16 @@ class LogBilinear:
         by_group = np.add.reduceat(frequencies, range(0, self.n_units, self.group_size))
         self.log_frequencies = np.log(np.r_[frequencies, by_group]).astype(np.float32)
         self.noise_limits = np.cumsum(frequencies) / frequencies.sum()
-        first_position = self.n_units + len(self.log_frequencies)
+        self.first_input = len(self.log_frequencies)
+        self.positions = self.first_input + self.n_units + np.arange(shape.context_length)
+        n_rows = self.positions[-1] + 1
         if weights is None:
-            size = (first_position + shape.context_length, shape.dimensions + 1)
-            weights = np.random.default_rng(0).normal(0, 0.1, size)
-            weights[first_position:], weights[:, -1] = 1, 1
-        self.weights = weights.astype(np.float32).ravel()
-        table = self.weights.reshape(-1, shape.dimensions + 1)
-        self.inputs, self.outputs, self.positions = np.split(table, [self.n_units, first_position])
+            vectors = np.random.default_rng(0).normal(0, 0.1, (n_rows, shape.dimensions))
+            vectors[self.positions] = 1
+            weights = np.r_[vectors.ravel(), np.ones(n_rows)]
+        self.weights = weights.astype(np.float32)
+        self.vectors = self.weights[:-n_rows].reshape(n_rows, -1)
+        self.squares = self.weights[-n_rows:]
 
     def train(self, contexts: np.ndarray, units: np.ndarray, chance: np.random.Generator) -> None:
         """Learn from each example once, in random order. The last bundle is filled with repeats."""
@@ -57,15 +59,16 @@ class LogBilinear:
         noise = self.noise_limits[:-1].searchsorted(
             chance.random((len(bundles), self.shape.noise_samples))
         )
+        examples = np.vstack([contexts, units]).T.copy()
         for start in range(0, len(bundles), n_at_once):
             batch = bundles[start : start + n_at_once].ravel()
-            self._step(contexts[:, batch], units[batch], noise[start : start + n_at_once])
+            self._step(examples.take(batch, axis=0).T, noise[start : start + n_at_once])
 
     def log_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The natural log of each unit's probability after its column of `contexts`."""
         summaries = self._summarise(contexts)[0]
         groups, members = np.divmod(units, self.group_size)
-        result = self._log_softmax(summaries, slice(self.n_units, None), groups)
+        result = self._log_softmax(summaries, slice(self.n_units, self.first_input), groups)
         order = np.argsort(groups.astype(np.uint16), kind="stable")
         for group, (start, end) in enumerate(pairwise(np.r_[0, np.bincount(groups).cumsum()])):
             rows, first = order[start:end], group * self.group_size
@@ -78,13 +81,16 @@ class LogBilinear:
 
         Its first entry is held at 1, which makes that of an output vector a bias.
         """
-        vectors = self.inputs.take(contexts, axis=0)[..., :-1]
-        summaries = sum(own @ np.diag(weight[:-1]) for own, weight in zip(vectors, self.positions))
+        vectors = self.vectors[self.first_input :].take(contexts, axis=0)
+        summaries = sum(map(np.matmul, vectors, self._position_matrices()))
         summaries[:, 0] = 1
         return summaries, vectors
 
+    def _position_matrices(self) -> np.ndarray:
+        return self.vectors[self.positions, None] * np.eye(self.shape.dimensions, dtype=np.float32)
+
     def _log_softmax(self, summaries: np.ndarray, rivals: slice, chosen: np.ndarray) -> np.ndarray:
-        vectors, offsets = self.outputs[rivals, :-1].copy(), self.log_frequencies[rivals]
+        vectors, offsets = self.vectors[rivals].copy(), self.log_frequencies[rivals]
         vectors[:, 0] += offsets
         result = np.empty(len(chosen))
         for start in range(0, len(chosen), _ROWS_AT_ONCE):
@@ -95,16 +101,15 @@ class LogBilinear:
             result[rows] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
         return result
 
-    def _step(self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray) -> None:
+    def _step(self, examples: np.ndarray, noise: np.ndarray) -> None:
+        contexts, units = examples[:-1], examples[-1]
         summaries, vectors = self._summarise(contexts)
         groups, noise_groups = (self.n_units + own // self.group_size for own in (units, noise))
         pull = self._contrast(summaries, units, noise)
         pull += self._contrast(summaries, groups, noise_groups)
         pull[:, 0] = 0
-        on_inputs = np.concatenate([pull @ np.diag(weight[:-1]) for weight in self.positions])
-        on_positions = np.array([np.diagonal(own.T @ pull) for own in vectors])
-        self._ascend(self.inputs, contexts.ravel(), on_inputs)
-        self._ascend(self.positions, np.arange(len(vectors)), on_positions)
+        self._ascend(self.first_input + contexts.ravel(), pull @ self._position_matrices())
+        self._ascend(self.positions, np.linalg.diagonal(vectors.mT @ pull))
 
     def _contrast(self, summaries: np.ndarray, true: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Teach output rows to tell the true one from noise; return the summaries' gradient.
@@ -112,26 +117,32 @@ class LogBilinear:
         Noise is drawn by frequency, so a score's log frequency cancels from the odds.
         """
         bundled = summaries.reshape(len(noise), _BUNDLE, -1)
-        real, fake = (self.outputs.take(rows, axis=0)[..., :-1] for rows in (true, noise))
+        real, fake = (self.vectors.take(rows, axis=0) for rows in (true, noise))
         log_odds = math.log(self.shape.noise_samples)
-        missed = _sigmoid(log_odds - np.einsum("bd,bd->b", summaries, real))[:, None]
+        missed = _sigmoid(log_odds - _row_sums(summaries * real))[:, None]
         fooled = _sigmoid(bundled @ fake.mT - log_odds)
         on_fakes = -(fooled.mT @ bundled).reshape(noise.size, -1)
         rows = np.concatenate([true, noise.ravel()])
-        self._ascend(self.outputs, rows, np.concatenate([missed * summaries, on_fakes]))
+        self._ascend(rows, np.concatenate([missed * summaries, on_fakes]))
         return missed * real - (fooled @ fake).reshape(summaries.shape)
 
-    def _ascend(self, table: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+    def _ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """An Adagrad step on the sum of each row's gradients."""
-        (touched,) = np.nonzero(np.bincount(rows))
-        slots, width = np.empty(len(table), np.intp), self.shape.dimensions
-        slots[touched] = np.arange(len(touched)) * width
-        total = np.zeros((len(touched), width), np.float32)
-        np.add.at(total.ravel(), (slots[rows, None] + np.arange(width)).ravel(), gradients.ravel())
-        moved = table.take(touched, axis=0)
-        moved[:, -1] += np.einsum("rd,rd->r", total, total) / width
-        moved[:, :-1] += total * (self.shape.learning_rate / np.sqrt(moved[:, -1:]))
-        table[touched] = moved
+        slots = np.zeros(len(self.vectors), np.intp)
+        slots[rows] = 1
+        (touched,) = np.nonzero(slots > 0)
+        slots[touched] = np.arange(len(touched))
+        total = np.zeros((len(touched), self.shape.dimensions), np.float32)
+        cells = np.arange(total.size).reshape(total.shape).take(slots.take(rows), axis=0)
+        np.add.at(total.ravel(), cells.ravel(), gradients.ravel())
+        self.squares[touched] += _row_sums(total * total) / self.shape.dimensions
+        total *= self.shape.learning_rate / np.sqrt(self.squares[touched, None])
+        self.vectors[touched] = self.vectors.take(touched, axis=0) + total
+
+
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    """For short rows, a product is several times faster than `sum`."""
+    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
