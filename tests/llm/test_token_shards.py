@@ -4,8 +4,12 @@ import os
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -18,7 +22,13 @@ from tests.llm.texts import (
     prose,
     with_clashing_columns,
 )
-from ticklake.llm.token_shards import ShardLayout, Vocabulary, read_tokens, write_tokens
+from ticklake.llm.token_shards import (
+    ShardLayout,
+    Vocabulary,
+    WordEncoder,
+    read_tokens,
+    write_tokens,
+)
 
 
 def vocabulary(name: str, by_word: bool) -> Vocabulary:
@@ -50,6 +60,22 @@ def test_the_ids_come_back_in_order_as_the_tokenizer_gives_them(spark, tmp_path,
     assert_clashing_columns_kept(stored)
 
 
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_looking_words_up_gives_the_ids_of_encoding_whole_texts(max_bytes):
+    encoder = WordEncoder(Path(vocabulary("word_bpe_49k.json", True).path).read_text(), max_bytes)
+    tricky = st.sampled_from([*"aJ.,!'s~| \n\x1c\x85\u00a0\u030cΣ1", "'ll", "<|endoftext|>"])
+    texts = st.lists(tricky | st.characters(codec="utf-8"), max_size=30).map("".join)
+
+    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
+    @given(st.lists(texts, min_size=1, max_size=4))
+    def check(some: list[str]) -> None:
+        ids, ends = encoder(pa.array(some))
+        whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        assert [own.tolist() for own in np.split(ids, ends[:-1])] == whole
+
+    check()
+
+
 def test_the_files_allow_selective_reads(spark, tmp_path):
     layout = ShardLayout(row_group_bytes=64 << 10, page_bytes=8 << 10)
     table = documents(spark, map(prose, range(1_000)))

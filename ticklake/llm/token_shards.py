@@ -7,6 +7,7 @@ reader can fetch a few documents, or the metadata of all, without touching the o
 """
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -39,13 +40,16 @@ _TEXT_BYTES_AT_ONCE = 4 << 20
 # A word that texts seldom hold, and that vocabularies have a single id for.
 _DIVIDER = "~"
 
+# Cut off as words of their own, these marks leave far fewer distinct words to encode.
+_MARK_AFTER_LETTER = re.compile(rb"[!#$%&*,.:;?](?<=[A-Za-z].)")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A `tokenizers` JSON file on the submitting machine, and the id that ends each document.
 
-    Set `by_word` if the tokenizer drops white space and encodes each word by itself. A word is
-    then encoded once and looked up from there on, which gives the same ids several times faster.
+    Set `by_word` if the tokenizer drops white space and encodes words and punctuation apart. A word
+    is then encoded once and looked up from there on, which gives the same ids several times faster.
     """
 
     path: str
@@ -104,10 +108,11 @@ class WordEncoder(TextEncoder):
         super().__init__(definition)
         self.max_bytes = max_bytes
         self.known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
-        self.divider_ids = self._ids(_DIVIDER).tolist()
+        (self.divider_id,) = self._ids(_DIVIDER)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        spaced = [_MARK_AFTER_LETTER.sub(rb" \g<0>", text.as_py()) for text in texts.cast("binary")]
+        split = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
         coded = split.flatten().dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
@@ -118,7 +123,7 @@ class WordEncoder(TextEncoder):
         found = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(distinct)), found)
         words = distinct.take(new)
-        parts = [self._encode(some) for some in batched(words.to_pylist(), 128)]
+        parts = [self._encode(some) for some in batched(words.to_pylist(), 512)]
         ids = pa.chunked_array(parts, self.known["ids"].type).combine_chunks()
         both = pa.concat_arrays([*self.known["ids"].filter(places.is_valid()).chunks, ids])
         if len(new) and self.known.nbytes < self.max_bytes:
@@ -128,7 +133,7 @@ class WordEncoder(TextEncoder):
     def _encode(self, words: tuple[str, ...]) -> pa.ListArray:
         """One call for all words, with dividers between them; unless they hold one themselves."""
         ids = self._ids(f" {_DIVIDER} ".join(("", *words, "")))
-        (cuts,) = np.nonzero(np.isin(ids, self.divider_ids))
+        (cuts,) = np.nonzero(ids == self.divider_id)
         if len(cuts) != len(words) + 1:
             return pa.array([self._ids(word) for word in words], pa.list_(pa.int32()))
         return pa.ListArray.from_arrays(cuts - np.arange(len(cuts)), np.delete(ids, cuts))
