@@ -50,7 +50,7 @@ def test_targets_are_reshared_until_none_is_above_its_limit(spark):
     assert {row["source"]: row["source_size"] for row in planned} == sizes
     assert {row["source"]: row["target"] for row in planned} == pytest.approx(reshared(sizes))
     for source in N_DOCUMENTS:
-        assert taken[source] == pytest.approx(reshared(sizes)[source], abs=0.04 * sizes[source])
+        assert taken[source] == pytest.approx(reshared(sizes)[source], abs=0.01 * sizes[source])
 
 
 def test_the_mix_holds_the_planned_copies_however_the_rows_are_split(spark):
@@ -59,7 +59,14 @@ def test_the_mix_holds_the_planned_copies_however_the_rows_are_split(spark):
     mixed = Mix().apply(table.repartition(7))
     assert mixed.columns == table.columns
     assert Counter(doc_id for (doc_id,) in tuples(mixed, "doc_id")) == Counter(dict(planned))
-    assert tuples(Mix(seed=1).plan(table), "doc_id", "copies") != planned
+    assert tuples(Mix(seed=100).plan(table), "doc_id", "copies") != planned
+
+
+def test_a_single_seed_takes_the_fraction_as_its_chance(spark):
+    planned = Mix(volume=1.3, n_seeds=1).plan(documents(spark, corpus({"a": 5_000})))
+    assert dict(tuples(planned.groupBy("copies").count())) == pytest.approx(
+        {1: 3_500, 2: 1_500}, abs=100
+    )
 
 
 def test_named_weights_leave_other_sources_out_and_stop_at_the_limit(spark):

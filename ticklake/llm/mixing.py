@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.columns import look_up, spare_name, split_words, whole_text
 from ticklake.llm.corpus import read_table
-from ticklake.sources.storage import materialise
+from ticklake.sources.storage import materialise, scratch
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,10 @@ class Mix:
     is dealt to the sources in turn, in code point order. Documents without a source form one
     source, the last. A source without words has the target 0, and none of it is taken.
 
+    A document is taken as often as the whole part of its source's rate, and once more with the
+    chance of the fraction. That can miss the target of a small source by far, so each source uses
+    the one of `n_seeds` seeds, from `seed` on, that brings it nearest.
+
     A null or empty text has the size 0, and a long one is taken whole or not at all. The draw goes
     by id and text, so repeated rows all count and get equal copies. No documents give no rows.
     Other columns pass through, unless a result has their name.
@@ -35,17 +39,18 @@ class Mix:
     volume: float = 1.5
     max_repeats: float = 2.0
     seed: int = 0
+    n_seeds: int = 16
 
     def plan(self, documents: DataFrame) -> DataFrame:
         """Add each document's `size` and `copies`, and its source's `source_size` and `target`."""
         return look_up(
             documents.withColumn("size", _size()),
             F.struct("source"),
-            self._targets(documents),
+            self._sources(documents),
             lambda source: {
                 "source_size": source["source_size"],
                 "target": source["target"],
-                "copies": self._copies(source),
+                "copies": _copies(source["rate"], source["seed"], _lot()),
             },
         )
 
@@ -55,20 +60,36 @@ class Mix:
         counted = look_up(
             documents,
             F.struct("source"),
-            self._targets(documents),
-            lambda source: {copies: self._copies(source)},
+            self._sources(documents),
+            lambda source: {copies: _copies(source["rate"], source["seed"], _lot())},
         )
         repeated = counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies))))
         return repeated.drop(copies)
 
-    def _targets(self, documents: DataFrame) -> DataFrame:
-        """The source as `key`, its `source_size` and its `target`.
+    def _sources(self, documents: DataFrame) -> DataFrame:
+        """Each source as `key`, with its `source_size`, `target`, `rate` and `seed`."""
+
+        def miss(seed: int) -> Column:
+            own = F.lit(seed).cast("long")
+            taken = F.sum(F.col("size") * _copies(F.col("rate"), own, F.col("lot")))
+            return F.struct(F.abs(taken - F.col("target")).alias("miss"), own.alias("seed"))
+
+        nearest = F.array_min(F.array(*map(miss, range(self.seed, self.seed + self.n_seeds))))
+        sizes = documents.select(F.struct("source"), _size(), _lot()).toDF("key", "size", "lot")
+        with scratch(documents.sparkSession) as folder:
+            sizes = materialise(sizes, folder)
+            targets = materialise(self._targets(sizes), folder)
+            tried = sizes.join(targets, "key").groupBy(targets.columns)
+            return materialise(tried.agg(nearest["seed"].alias("seed")))
+
+    def _targets(self, sizes: DataFrame) -> DataFrame:
+        """Share the volume out among the sources.
 
         Every target is the lesser of its limit and its weight times a common level. Sources reach
         their limits in the order of limit per weight. Taking any first few of them as full gives
         a level that is at most the true one, and taking the right ones gives just that.
         """
-        sources = documents.groupBy("source").agg(F.sum(_size()).alias("source_size"))
+        sources = sizes.groupBy("key.source").agg(F.sum("size").alias("source_size"))
         limit, weight = F.col("source_size") * float(self.max_repeats), F.col("weight")
         everywhere = Window.partitionBy()
         order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
@@ -76,7 +97,7 @@ class Mix:
         open_weight = F.sum(weight).over(everywhere) - F.sum(weight).over(order) + weight
         budget = F.sum("source_size").over(everywhere) * float(self.volume)
         level = F.coalesce(F.max("level").over(everywhere), F.lit(0.0))
-        return materialise(
+        return (
             sources.withColumn("weight", self._weight())
             .withColumn("level", F.when(weight > 0, F.try_divide(budget - full, open_weight)))
             .select(
@@ -84,6 +105,7 @@ class Mix:
                 "source_size",
                 F.least(limit, weight * level).alias("target"),
             )
+            .withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
         )
 
     def _weight(self) -> Column:
@@ -96,11 +118,14 @@ class Mix:
         turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
         return F.lit([float(weight) for weight in self.weights])[turn % len(self.weights)]
 
-    def _copies(self, source: Column) -> Column:
-        """The whole part of the source's rate, and one more with the chance of its fraction."""
-        rate = F.coalesce(F.try_divide(source["target"], source["source_size"]), F.lit(0.0))
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id", "text"), 11) / 2.0**53
-        return F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
+
+def _copies(rate: Column, seed: Column, lot: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, lot), 11) / 2.0**53
+    return F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
+
+
+def _lot() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def _size() -> Column:
