@@ -79,11 +79,13 @@ class LineSpread:
         estimates = lines.groupBy("line").agg(estimate.alias("n_sites"))
         widespread = materialise(estimates.where(F.col("n_sites") >= math.floor(least)), folder)
         is_doubtful = F.col("n_sites") <= math.ceil(most)
+        # Spark would not split a busy line in the join if the join's own key were grouped.
         confirmed = (
-            lines.select("line", "site")
-            .join(widespread.where(is_doubtful), "line", "left_semi")
-            .groupBy("line")
-            .agg(F.count_distinct("site").alias("n_sites"))
+            lines.join(widespread.where(is_doubtful), "line", "left_semi")
+            .select(F.struct("line", "site").alias("sighting"))
+            .distinct()
+            .groupBy("sighting.line")
+            .agg(F.count("sighting.site").alias("n_sites"))
             .where(F.col("n_sites") >= self.min_sites)
         )
         return widespread.where(~is_doubtful).unionByName(confirmed).select("line")

@@ -79,8 +79,10 @@ class Mix:
         with scratch(documents.sparkSession) as folder:
             sizes = materialise(sizes, folder)
             targets = materialise(self._targets(sizes), folder)
-            tried = sizes.join(targets, "key").groupBy(targets.columns)
-            return materialise(tried.agg(nearest["seed"].alias("seed")))
+            # Spark would not split a busy source in the join if the join's own key were grouped.
+            tried = sizes.join(targets, "key").groupBy("key.source", *targets.drop("key").columns)
+            chosen = tried.agg(nearest["seed"].alias("seed"))
+            return materialise(chosen.withColumn("key", F.struct("source")))
 
     def _targets(self, sizes: DataFrame) -> DataFrame:
         """Share the volume out among the sources.
