@@ -60,14 +60,14 @@ class SimHash:
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """Keep one row of each group: that of the least id, and among those of the least hash."""
-        key = spare_name(documents, "_key")
-        copies = self._grouped(documents).where(F.col("key") != F.col("first"))
-        return (
-            documents.withColumn(key, document_key())
-            .dropDuplicates([key])
-            .join(copies.select(F.col("key").alias(key)), key, "left_anti")
-            .drop(key)
-        )
+        name, is_first = spare_name(documents, "_key"), F.col("key") == F.col("first")
+        counted = self._grouped(documents).groupBy("key", "first").count()
+        surplus = materialise(counted.where(~is_first | (F.col("count") > 1)))
+        key, is_listed = F.col("key").alias(name), document_key() == F.col(name)
+        # Unless a row to keep is itself repeated, this is empty and Spark skips its whole branch.
+        repeated = materialise(surplus.where(is_first).select(key))
+        one_of_each = documents.join(repeated, is_listed).dropDuplicates([name]).drop(name)
+        return documents.join(surplus.select(key), is_listed, "left_anti").union(one_of_each)
 
     def link(self, fingerprints: DataFrame) -> DataFrame:
         """Give each `fingerprint` a `root` that is the same throughout its group."""
