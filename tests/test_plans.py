@@ -29,6 +29,7 @@ SINGLE_PLANS = [
 
 # Queries that carry totals from block to block of a series, and how many kinds of block they cut.
 BLOCK_SHUFFLES = {
+    quality.delivery_lateness: 1,
     quality.missing_minute_gaps: 1,
     market.compound_returns: 1,
     market.daily_market_share: 1,

@@ -16,7 +16,13 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     counted first, and the counts are then ranked in narrow bands of magnitude.
     """
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("n_rows"))
-    ranks = {"last_rank": running_sum("n_rows"), "group_rows": running_sum("n_rows").overall()}
+    return rank_counts(counts, keys, value)
+
+
+def rank_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Like `ranked_values`, for values that are already counted. A null one takes up no rank."""
+    n_ranked = running_sum(F.when(F.isnotnull(value), F.col("n_rows")))
+    ranks = {"last_rank": n_ranked, "group_rows": n_ranked.overall()}
     return accumulate(counts, ranks, keys, order=[value], block=magnitude_band(value))
 
 

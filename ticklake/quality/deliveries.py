@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.numbers import varies
 from ticklake.functions.text import normalise_ticker
 from ticklake.functions.times import MINUTE, slot, utc_date
-from ticklake.operators.medians import median_of_ranked, ranked_values
+from ticklake.operators.medians import median_of_ranked, rank_counts
 from ticklake.operators.records import BAR_KEY, SNAPSHOT_KEY, with_parsed_time
 from ticklake.sources.datasets import Inputs, read_dataset
 
@@ -36,21 +36,30 @@ def lateness(ticks: DataFrame) -> DataFrame:
 
     `days_late` is negative for bars filed early, and null, like the delays, for unreadable times.
     """
-    keys = ["business_date", "days_late"]
-    delays = with_parsed_time(ticks).withColumns(
-        {
-            "days_late": F.datediff("business_date", utc_date("timestamp")),
-            "delay": F.unix_seconds("snapshot_at") - F.unix_seconds("timestamp"),
-        }
+    days_late = F.datediff("business_date", utc_date("timestamp")).alias("days_late")
+    delays = with_parsed_time(ticks).select(
+        F.struct("business_date", days_late).alias("filing"),
+        (F.unix_seconds("snapshot_at") - F.unix_seconds("timestamp")).alias("delay"),
+        "asset_ticker",
     )
-    counts = delays.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"), F.count_distinct("asset_ticker").alias("n_assets")
+    # One scan gives a row per delay and a row per asset. The assets add up under the null delay.
+    counts = (
+        delays.groupingSets([["filing", "delay"], ["filing", "asset_ticker"]], *delays.columns)
+        .agg((F.count("*") * F.grouping("asset_ticker")).alias("n_rows"))
+        .groupBy("filing", "delay")
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("asset_ticker").alias("n_assets"))
     )
-    ranked = ranked_values(delays, keys, "delay")
-    waits = ranked.groupBy(*keys).agg(
-        median_of_ranked("delay").alias("median_delay_s"), F.max("delay").alias("max_delay_s")
+    figures = {
+        "n_rows": F.sum("n_rows"),
+        "n_assets": F.sum("n_assets"),
+        "median_delay_s": median_of_ranked("delay"),
+        "max_delay_s": F.max("delay"),
+    }
+    return (
+        rank_counts(counts, ["filing"], "delay")
+        .groupBy("filing.business_date", "filing.days_late")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
-    return counts.join(waits, keys, "left")
 
 
 def audit_tickers(ticker_list: DataFrame, ticks: DataFrame) -> DataFrame:
