@@ -1,18 +1,21 @@
 """Mix sources to target weights, by repeating and sampling their documents.
 
-Only one row per source is ever gathered. Each document then decides alone how often it is taken,
-so a source of any size stays spread over the tasks that read it.
+The targets are worked out on one row per source, and no task gets all of those: every host of a
+crawl may be a source. Each document then decides alone how often it is taken, so a source of any
+size stays spread over the tasks that read it.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.numbers import magnitude_band
 from ticklake.llm.columns import look_up, spare_name, split_words, whole_text
 from ticklake.llm.corpus import read_table
-from ticklake.sources.storage import materialise, scratch
+from ticklake.operators.running import accumulate, running_count, running_sum
+from ticklake.sources.storage import WorkFolder, materialise, scratch
 
 
 @dataclass(frozen=True)
@@ -78,47 +81,62 @@ class Mix:
         sizes = documents.select(F.struct("source"), _size(), _lot()).toDF("key", "size", "lot")
         with scratch(documents.sparkSession) as folder:
             sizes = materialise(sizes, folder)
-            targets = materialise(self._targets(sizes), folder)
+            targets = materialise(self._targets(sizes, folder), folder)
             # Spark would not split a busy source in the join if the join's own key were grouped.
             tried = sizes.join(targets, "key").groupBy("key.source", *targets.drop("key").columns)
             chosen = tried.agg(nearest["seed"].alias("seed"))
             return materialise(chosen.withColumn("key", F.struct("source")))
 
-    def _targets(self, sizes: DataFrame) -> DataFrame:
-        """Share the volume out among the sources.
-
-        Every target is the lesser of its limit and its weight times a common level. Sources reach
-        their limits in the order of limit per weight. Taking any first few of them as full gives
-        a level that is at most the true one, and taking the right ones gives just that.
-        """
+    def _targets(self, sizes: DataFrame, folder: WorkFolder) -> DataFrame:
+        """Give each source the lesser of its limit and its weight times a common level."""
         sources = sizes.groupBy("key.source").agg(F.sum("size").alias("source_size"))
-        limit, weight = F.col("source_size") * float(self.max_repeats), F.col("weight")
-        everywhere = Window.partitionBy()
-        order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-        full = F.sum(limit).over(order) - limit
-        open_weight = F.sum(weight).over(everywhere) - F.sum(weight).over(order) + weight
-        budget = F.sum("source_size").over(everywhere) * float(self.volume)
-        level = F.coalesce(F.max("level").over(everywhere), F.lit(0.0))
-        return (
-            sources.withColumn("weight", self._weight())
-            .withColumn("level", F.when(weight > 0, F.try_divide(budget - full, open_weight)))
-            .select(
-                F.struct("source").alias("key"),
-                "source_size",
-                F.least(limit, weight * level).alias("target"),
-            )
-            .withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
-        )
-
-    def _weight(self) -> Column:
+        limit = F.col("source_size") * float(self.max_repeats)
+        sources = materialise(self._weighted(sources, folder).withColumn("limit", limit), folder)
+        (corpus_size,) = sources.agg(F.zeroifnull(F.sum("source_size"))).first()
+        level = _common_level(sources, budget=corpus_size * float(self.volume))
+        return sources.select(
+            F.struct("source").alias("key"),
+            "source_size",
+            F.least("limit", F.col("weight") * level).alias("target"),
+        ).withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
+
+    def _weighted(self, sources: DataFrame, folder: WorkFolder) -> DataFrame:
+        """Add each source's `weight`."""
         if isinstance(self.weights, Mapping):
             named = (
                 F.when(F.col("source").eqNullSafe(source), float(weight))
                 for source, weight in self.weights.items()
             )
-            return F.coalesce(*named, F.lit(0.0))
-        turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-        return F.lit([float(weight) for weight in self.weights])[turn % len(self.weights)]
+            return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+        order = F.col("source").asc_nulls_last()
+        ranges = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
+        ranked = accumulate(
+            materialise(ranges, folder), {"rank": running_count()}, (), [order], F.col("range")
+        )
+        weights = F.lit([float(weight) for weight in self.weights])
+        weight = weights[(F.col("rank") - 1) % len(self.weights)]
+        return ranked.select(*sources.columns, weight.alias("weight"))
+
+
+def _common_level(sources: DataFrame, budget: float) -> float:
+    """The share per `weight` at which the sources, none above its `limit`, fill the budget.
+
+    Sources reach their limits in the order of limit per weight. Taking any first few of them as
+    full gives a level that is at most the true one, and taking the right ones gives just that.
+    """
+    tiers = (
+        sources.where(F.col("weight") > 0)
+        .groupBy((F.col("limit") / F.col("weight")).alias("full_at"))
+        .agg(F.sum("limit").alias("limit"), F.sum("weight").alias("weight"))
+    )
+    sums = {
+        "full_size": running_sum("limit").before(),
+        "full_weight": running_sum("weight").before(),
+        "all_weight": running_sum("weight").overall(),
+    }
+    tiers = accumulate(tiers, sums, (), ["full_at"], magnitude_band("full_at")).fillna(0)
+    level = F.try_divide(budget - F.col("full_size"), F.col("all_weight") - F.col("full_weight"))
+    return tiers.agg(F.max(level)).first()[0] or 0.0
 
 
 def _copies(rate: Column, seed: Column, lot: Column) -> Column:
