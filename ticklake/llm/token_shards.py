@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from tokenizers import Tokenizer
 
-from ticklake.llm.columns import whole_text
+from ticklake.llm.columns import spare_name, whole_text
 from ticklake.llm.corpus import read_table
 from ticklake.llm.tasks import once_per_worker, text_slices
 from ticklake.sources.storage import workspace
@@ -168,8 +168,7 @@ def write_tokens(
             n_before += offsets[-1]
 
     # Texts are shuffled before they are encoded, so finding the ranges runs no tokenizer.
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    rows = documents.drop(*_ENCODED.names).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = _in_store_order(documents.drop(*_ENCODED.names))
     metadata = F.struct("*").dropFields("text").alias("metadata")
     rows = rows.select(metadata, whole_text().alias("text"))
     encoded = rows.mapInArrow(encode_shard, StructType([rows.schema["metadata"], *_ENCODED]))
@@ -179,6 +178,14 @@ def write_tokens(
     _shard_index(stored).write.parquet(f"{uri}/shards")
 
 
+def _in_store_order(documents: DataFrame) -> DataFrame:
+    """Sort documents into shards. The task that read a row splits a long run of its repeats."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    salt = spare_name(documents, "_salt")
+    salted = documents.withColumn(salt, F.spark_partition_id())
+    return salted.repartitionByRange(*order, salt).drop(salt).sortWithinPartitions(*order)
+
+
 def _shard_index(tokens: DataFrame) -> DataFrame:
     shards = tokens.groupBy("shard").agg(
         F.min("doc_id").alias("first_doc_id"),
