@@ -1,11 +1,17 @@
-"""One source or host with half of all rows must be shared out, even if nothing is broadcast."""
+"""A source, host or row that is half of all must be shared out, even if nothing is broadcast."""
+
+from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import tuples
+from tests.llm.test_mixing import reshared
 from tests.test_skew import largest_share
 from ticklake.llm.mixing import Mix
+from ticklake.llm.token_shards import tokenized
 from ticklake.llm.url_filter import UrlFilter
 
 # With these, a small table is treated as a large one would be.
@@ -37,5 +43,22 @@ def test_a_busy_source_is_split(lopsided):
     assert largest_share(Mix().apply(lopsided)) < 1 / 5
 
 
+def test_sources_that_lie_in_many_tasks_get_the_same_targets(lopsided):
+    n_words = (F.crc32("source") % 500).cast("int")
+    planned = Mix().plan(lopsided.withColumn("text", F.repeat(F.lit("a "), n_words)))
+    sources = tuples(planned.select("source", "source_size", "target").distinct())
+    wanted = reshared({source: size for source, size, _ in sources})
+    assert {source: target for source, _, target in sources} == pytest.approx(wanted)
+
+
+def test_the_repeats_of_one_row_fill_several_shards(lopsided):
+    doc_id = F.when(F.col("doc_id") % 2 == 0, 10_000).otherwise(F.col("doc_id"))
+    stored = tokenized(lopsided.select(doc_id.alias("doc_id"), F.hex(doc_id).alias("text")))
+    starts, lengths, ids, shards = zip(*tuples(stored, "start", "n_tokens", "doc_id", "shard"))
+    assert list(ids) == sorted([*range(1, 20_000, 2), *[10_000] * 10_000])
+    assert list(starts) == list(accumulate(lengths[:-1], initial=0))
+    assert max(Counter(shards).values()) < len(ids) / 5
+
+
 def test_a_busy_host_is_split(lopsided):
     assert largest_share(UrlFilter().judge(lopsided, lopsided)) < 1 / 5
