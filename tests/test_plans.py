@@ -7,7 +7,7 @@ import pytest
 from tests.builders import DAY_1, at, bar, deliver_file, record, silver
 from ticklake import market, plans, quality
 from ticklake.operators.metrics import summarise_days
-from ticklake.operators.records import refine
+from ticklake.operators.records import drop_corrected, refine
 
 # Queries whose whole work is the plan that they return.
 SINGLE_PLANS = [
@@ -73,6 +73,12 @@ def test_silver_combines_copies_before_its_only_shuffle(lake, tmp_path, reproduc
     assert "UrlCodec" not in plan
 
 
+def test_corrected_bars_are_dropped_before_their_only_shuffle(lake, tmp_path):
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(0))])
+    _, before_shuffle = plan_of(drop_corrected(lake.bronze.read_deliveries())).split("Exchange")
+    assert re.search("WindowGroupLimit.*Partial", before_shuffle)
+
+
 def test_gold_reads_four_columns_and_sums_before_its_only_shuffle(spark, lake):
     lake.silver.overwrite(silver(spark, [bar("AAA", at(0))]))
     gold = summarise_days(lake.silver.read([DAY_1]))

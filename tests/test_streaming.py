@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
 from tests.builders import (
@@ -29,6 +30,7 @@ from ticklake.plans.compaction import compact_silver
 from ticklake.plans.refresh import refresh_silver
 from ticklake.schemas import BRONZE_COLUMNS
 from ticklake.sources.lake import Lake, Survivor
+from ticklake.sources.storage import WorkFolder
 from ticklake.streaming.alerts import JumpAlerts
 from ticklake.streaming.follower import SilverFollower
 from ticklake.streaming.layers import (
@@ -232,6 +234,47 @@ def test_corrections_replace_their_bars_and_new_bars_are_only_appended(lake, fol
     assert appended_to.items() < data_files(tmp_path / "silver", DAY_2).items()
 
 
+def test_a_new_date_is_written_once_and_needs_no_compaction(spark, folder, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    lake = Lake.under(session, str(tmp_path))
+    deliver_file(tmp_path, DAY_1, [record("AAA", at(minute)) for minute in range(1_440)])
+    writes, start_write = [], DataFrameWriter.__init__
+
+    def note_write(writer, rows):
+        writes.append(rows)
+        start_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_write)
+    SilverCorrector(lake).drain(lake.bronze.stream_deliveries(), folder / "checkpoint")
+    assert len(writes) == 1
+    assert compact_silver(lake).days == []
+    assert lake.silver.read().count() == 1_440
+
+
+def test_a_stop_between_two_new_dates_loses_and_doubles_nothing(
+    lake, folder, tmp_path, monkeypatch
+):
+    corrector, stream = SilverCorrector(lake), lake.bronze.stream_deliveries()
+    for day in (DAY_1, DAY_2):
+        deliver_file(tmp_path, day, [record("AAA", at(0)), record(None, "junk")])
+    hand_over = WorkFolder.hand_over
+
+    def stop_after_one(*arguments):
+        hand_over(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(WorkFolder, "hand_over", stop_after_one)
+        corrector.drain(stream, folder / "checkpoint")
+    assert lake.silver.days() == [DAY_1]
+
+    corrector.drain(stream, folder / "checkpoint")
+    expected = [(day, asset) for day in ("07", "08") for asset in ("AAA", None)]
+    assert tuples(corrector.result(), "day", "asset") == expected
+    assert not list((tmp_path / "silver" / "_incoming").iterdir())
+
+
 @pytest.mark.parametrize("kind", [HourlyCandles, SlidingVwap, JumpAlerts])
 def test_a_batch_of_one_minute_leaves_other_hours_alone(spark, lake, folder, tmp_path, kind):
     job = kind(lake.silver, folder / "state") if kind is SlidingVwap else kind(folder / "state")

@@ -72,13 +72,15 @@ def business_date() -> Column:
 
 def path_in_table(path: ColumnOrName) -> Column:
     """An absolute path from its `year=` folder on, whatever the folders above are called."""
-    return F.concat(F.lit("year="), F.substring_index(path, "/year=", -1))
+    return F.concat(F.lit("year="), _from_year_on(path))
 
 
 def day_parts_of_path(path: ColumnOrName) -> dict[str, Column]:
     """The `year`, `month` and `day` of the day folder that a file lies in."""
-    rooted = F.concat(F.lit("/"), path)
-    return {
-        part: F.substring_index(rooted, f"/{part}=", -1).substr(1, width)
-        for part, width in (("year", 4), ("month", 2), ("day", 2))
-    }
+    # Spark works this out for every row, so all parts share one search of the path.
+    folder = _from_year_on(path).substr(1, len("yyyy/month=MM/day=dd"))
+    return {"year": folder.substr(1, 4), "month": folder.substr(12, 2), "day": folder.substr(19, 2)}
+
+
+def _from_year_on(path: ColumnOrName) -> Column:
+    return F.substring_index(F.concat(F.lit("/"), path), "/year=", -1)

@@ -18,6 +18,10 @@ MICROS_PER_SECOND = 1_000_000
 # yyyy-MM-dd HH:mm:ss, the only layout that bronze timestamps may have.
 _BAR_TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# yyyyMMddTHHmmss, with which a snapshot's name begins, and the start and width of its fields.
+_SNAPSHOT_LAYOUT = r"\A(?!0000)\d{8}T\d{4}[0-5]\d"
+_SNAPSHOT_FIELDS = ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))
+
 
 def parse_moment(argument: datetime | str | None) -> datetime:
     """Check a job's moment, which is in UTC unless it says. Raises `ValueError` if it is none."""
@@ -31,11 +35,14 @@ def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
+def _in_utc(wall_clock: Column) -> Column:
+    return F.timestamp_seconds((wall_clock - _epoch()).cast("bigint"))
+
+
 def parse_bar_time(text: ColumnOrName) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss` as a UTC instant; other layouts and impossible times are null."""
     text = as_column(text)
-    wall_clock = F.when(text.rlike(_BAR_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
-    return F.timestamp_seconds((wall_clock - _epoch()).cast("bigint"))
+    return _in_utc(F.when(text.rlike(_BAR_TIME_LAYOUT), text.try_cast("timestamp_ntz")))
 
 
 def format_bar_time(time: ColumnOrName) -> Column:
@@ -45,13 +52,15 @@ def format_bar_time(time: ColumnOrName) -> Column:
 
 def snapshot_name(taken_at: ColumnOrName) -> Column:
     """The name of the snapshot taken at an instant, such as `20260316T100000`."""
-    return F.translate(format_bar_time(taken_at), " -:", "T")
+    digits = F.replace(F.replace(format_bar_time(taken_at), F.lit("-")), F.lit(":"))
+    return F.replace(digits, F.lit(" "), F.lit("T"))
 
 
 def snapshot_time(name: ColumnOrName) -> Column:
     """The instant with which a snapshot's name begins, or null if it is named otherwise."""
-    compact = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d).*"
-    return parse_bar_time(F.regexp_replace(name, compact, "$1-$2-$3 $4:$5:$6"))
+    name = as_column(name)
+    fields = (name.substr(start, width).cast("int") for start, width in _SNAPSHOT_FIELDS)
+    return _in_utc(F.when(name.rlike(_SNAPSHOT_LAYOUT), F.try_make_timestamp_ntz(*fields)))
 
 
 def slot(time: ColumnOrName, seconds: int | Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.operators.partitioning import group_by_hash
@@ -43,6 +43,17 @@ def keep_one(
     return survivors.select("_survivor.*", *keys, *counts).select(*rows.columns, *counts)
 
 
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep each key's first row in an order that leaves no ties, null keys being equal.
+
+    Spark cuts a key to its first row before the shuffle too. That is quicker than `keep_one`, which
+    packs every row into a struct. The leading hash spares the sort most comparisons of the keys.
+    """
+    copies = Window.partitionBy("_hash", *keys).orderBy(*order)
+    ranked = rows.withColumn("_hash", F.hash(*keys)).withColumn("_n", F.row_number().over(copies))
+    return ranked.where(F.col("_n") == 1).select(*rows.columns)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key, null being a value like any other, is not among `others`."""
     taken = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))

@@ -14,7 +14,7 @@ from ticklake.functions.times import (
     utc_date,
     utc_hour,
 )
-from ticklake.operators.dedup import Preference, keep_one, latest, lowest
+from ticklake.operators.dedup import Preference, keep_first, keep_one, latest, lowest
 from ticklake.schemas import (
     BRONZE_COLUMNS,
     DAY_COLUMNS,
@@ -105,5 +105,6 @@ def refine(records: DataFrame, reproducible: bool = True) -> DataFrame:
 
 def drop_corrected(ticks: DataFrame) -> DataFrame:
     """`drop_copies` for records by `business_date` and `snapshot_at`: the latest snapshot wins."""
-    records = stamp_day(ticks).select(*BRONZE_COLUMNS, *DAY_COLUMNS, "snapshot_at")
-    return keep_one(records, [*BAR_KEY, *DAY_COLUMNS], latest_correction()).drop("snapshot_at")
+    records = ticks.select(*BRONZE_COLUMNS, *SNAPSHOT_KEY)
+    order = [F.desc_nulls_first("snapshot_at"), *map(F.asc_nulls_last, TIE_BREAKERS)]
+    return stamp_day(keep_first(records, [*BAR_KEY, "business_date"], order)).drop(*SNAPSHOT_KEY)

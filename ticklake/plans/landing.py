@@ -13,6 +13,7 @@ from ticklake.schemas import BRONZE_COLUMNS
 from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.lake import Lake
 from ticklake.sources.storage import materialise
+from ticklake.sources.tables import unshuffled, well_sized
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,8 @@ def final_attempts(feed: DataFrame) -> DataFrame:
 
 def land_records(lake: Lake, records: DataFrame) -> int:
     """Land bronze records by `business_date` and `snapshot_at`, and return their number."""
-    n_records = lake.bronze.land(stamp_snapshot(records))
+    # Stamped after the shuffle, by all tasks: only a few may have read the records.
+    n_records = lake.bronze.land(stamp_snapshot(well_sized(records, SNAPSHOT_KEY)), unshuffled)
     log.info("bronze: landed %d records", n_records)
     return n_records
 

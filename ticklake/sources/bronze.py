@@ -26,7 +26,7 @@ from ticklake.schemas import (
 from ticklake.sources.arrow_files import arrow_files
 from ticklake.sources.day_folders import FILE_TIME, FILE_URI, DayFolders, day_of_path, no_rows
 from ticklake.sources.storage import Location
-from ticklake.sources.tables import PartitionedTable
+from ticklake.sources.tables import Layout, PartitionedTable
 
 # Where a record came from: its file from the `year=` folder on, business date and snapshot name.
 ORIGIN = f"file_path string, {DAY_PARTS}, snapshot string"
@@ -54,12 +54,12 @@ class Bronze(PartitionedTable, DayFolders):
         snapshots = filter(re.compile(r"\.json\Z|/snapshot=").search, self.entries(among))
         return sorted(set(map(day_of_path, snapshots)))
 
-    def land(self, records: DataFrame) -> int:
+    def land(self, records: DataFrame, layout: Layout | None = None) -> int:
         """Store records under their `year`, `month`, `day` and `snapshot`; return their number.
 
         Landing a name again replaces that snapshot whole, and leaves the day's others alone.
         """
-        return self.overwrite(records)
+        return self.overwrite(records, layout)
 
     def store_files(self, files: DataFrame) -> int:
         """Store each `body` unchanged at its `file_path`, and return the number of files.
@@ -126,8 +126,10 @@ class Bronze(PartitionedTable, DayFolders):
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
+    path = path_in_table(FILE_URI)
     # In a URI a plus sign stands for itself, whereas `url_decode` would make it a space.
-    file_path = F.url_decode(F.replace(path_in_table(FILE_URI), F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    file_path = F.when(path.contains("%"), decoded).otherwise(path)
     snapshot = F.regexp_extract(file_path, r"/snapshot[_=]([^/]*)(?:\.json\z|/)", 1)
     origin = {"file_path": file_path, **day_parts_of_path(FILE_URI), "snapshot": snapshot}
     return rows.withColumns(origin)

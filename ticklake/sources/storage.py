@@ -86,6 +86,15 @@ class Location:
 class WorkFolder(Location):
     """A folder that this run made with `Location.new_folder`: the only kind it may remove."""
 
+    def hand_over(self, part: str, root: Location) -> None:
+        """Move a part of this folder to the same place below `root`, which must still be free."""
+        source, target = self / part, root / part
+        if target.exists():
+            raise FileExistsError(target.uri)
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(source._path, target._path):
+            raise OSError(f"could not move {source.uri} to {target.uri}")
+
     def discard(self) -> None:
         self._files.delete(self._path, True)
 

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from posixpath import dirname
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticklake.functions.dates import day_parts_of_path, path_in_table
+from ticklake.functions.dates import day_folder, day_parts_of_path, path_in_table
 from ticklake.schemas import DAY_COLUMNS, HOUR_COLUMNS
 from ticklake.sources.day_folders import FILE_URI, DayFolders, no_rows, paths_in_table
 from ticklake.sources.storage import Location
@@ -236,6 +237,24 @@ class DayTable(ParquetTable, DayFolders):
         origin = {"file_path": path_in_table(FILE_URI), **day_parts_of_path(FILE_URI)}
         return rows.withColumns(origin)
 
+    @contextmanager
+    def adding_new_days(self, rows: DataFrame) -> Iterator["DayTable"]:
+        """Add the rows of the dates that the table lacks, and lend the block a table of the rest.
+
+        The rows are computed and written once, beside the table; new dates are then moved in.
+        """
+        self.recover()
+        folder = (self.root / "_incoming").new_folder("rows")
+        try:
+            incoming = DayTable(folder, self.schema, self.sort_by)
+            incoming.append(rows)
+            days = incoming.days()
+            for day in sorted(set(days).difference(self.days(days))):
+                folder.hand_over(day_folder(day), self.root)
+            yield incoming
+        finally:
+            folder.discard()
+
     def as_stored(self, days: Collection[date]) -> "DayTable":
         """This table with every column that these dates' files hold, in its schema or not."""
         reader = self.root.spark.read.options(basePath=self.root.uri, mergeSchema=True)

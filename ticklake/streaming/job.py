@@ -20,6 +20,8 @@ class StreamJob(ABC):
 
     input_columns: tuple[str, ...]
     output_mode = "append"
+    # Whether `store` reads its batch more than once, so that it has to be cached.
+    rereads_batch = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the input stream."""
@@ -57,7 +59,9 @@ class StreamJob(ABC):
         # A backlog may write a small file for each of many hours, which Spark would leave to one
         # task. The batch has a session of its own, so this changes nothing for other jobs.
         batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
-        condensed = self.condense(batch).persist()
+        condensed = self.condense(batch)
+        if self.rereads_batch:
+            condensed.persist()
         try:
             self.store(condensed, f"{query_id}-{number}")
         finally:

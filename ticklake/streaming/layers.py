@@ -10,7 +10,7 @@ from ticklake.functions.text import is_blank, json_records
 from ticklake.operators.dedup import without_keys
 from ticklake.operators.metrics import TOTALS, merged_totals, metrics, totals
 from ticklake.operators.records import as_silver, drop_copies, drop_corrected
-from ticklake.plans.compaction import compact_silver
+from ticklake.plans.compaction import TARGET_FILE_BYTES, compact_silver
 from ticklake.plans.landing import land_records
 from ticklake.plans.refresh import rebuild, run_over
 from ticklake.schemas import BRONZE, BRONZE_COLUMNS, DAY_COLUMNS, DAY_PARTS, SILVER, SILVER_COLUMNS
@@ -27,6 +27,9 @@ _RECORDS = f"{BRONZE}, file_path string, {DAY_PARTS}, batch string"
 _BAD_LINES = "file_path string, line string, batch string"
 _LEDGER = "file_path string, business_date date, n_records bigint, n_bad_lines bigint, batch string"
 
+# Bars take up to twice as much room in a shuffle as in a Parquet file.
+_SHUFFLED_BYTES_PER_FILE = 2 * TARGET_FILE_BYTES
+
 
 class SnapshotLoader(StreamJob):
     """Loads `Bronze.stream_lines` into tables of records and of bad lines, and keeps a ledger.
@@ -101,6 +104,7 @@ class SilverCorrector(StreamJob):
     """
 
     input_columns = (*BRONZE_COLUMNS, "business_date", "snapshot_at")
+    rereads_batch = False
 
     def __init__(self, lake: Lake) -> None:
         self.bronze = lake.bronze
@@ -113,10 +117,17 @@ class SilverCorrector(StreamJob):
         return as_silver(records).select(*SILVER_COLUMNS, junk.alias("time_json"))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.silver.recover()
-        stored = self.silver.read(days_of(batch)).where(within_times_of(batch))
-        with scratch(batch.sparkSession) as folder:
-            news = materialise(without_keys(batch, stored, batch.columns), folder)
+        # The next compaction would rewrite smaller files. Only the batch's own session changes.
+        settings = batch.sparkSession.conf
+        settings.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLED_BYTES_PER_FILE)
+        with self.silver.adding_new_days(batch) as late:
+            if days := late.days():
+                self._merge(late.read(days), days)
+
+    def _merge(self, bars: DataFrame, days: list[date]) -> None:
+        stored = self.silver.read(days).where(within_times_of(bars))
+        with scratch(bars.sparkSession) as folder:
+            news = materialise(without_keys(bars, stored, bars.columns), folder)
             key = ("asset", "timestamp", *DAY_COLUMNS)
             rivals = [news[name].eqNullSafe(stored[name]) for name in key]
             rivals.append(stored["time_json"].isNull() | (news["time_json"] == stored["time_json"]))
