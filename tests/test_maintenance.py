@@ -1,5 +1,6 @@
 """Catching up, compacting and correcting a lake that already holds data."""
 
+import gzip
 from dataclasses import replace
 
 import pytest
@@ -214,3 +215,28 @@ def test_a_stopped_purge_is_finished_and_no_rerun_undoes_it(spark, lake, tmp_pat
     assert tuples(lake.bronze.read(), "day", "snapshot") == [("07", "a")] * 4 + [("09", "a")]
     rebuild(lake, DAY_1, DAY_3)
     assert tuples(layer_counts(lake)) == [(DAY_1, 3, 3, 3), (DAY_3, 1, 1, 1)]
+
+
+def test_a_purge_does_not_shuffle_the_rows_that_stay(spark, lake, tmp_path, monkeypatch):
+    for day in (DAY_1, DAY_2):
+        deliver_file(tmp_path, day, [record("AAA", at(0)), record("GONE", at(0))])
+    rebuild(lake, DAY_1, DAY_2)
+    monkeypatch.setattr("ticklake.sources.tables.well_sized", lambda *_: pytest.fail("shuffled"))
+    purge_unlisted(lake, frame(spark, "ticker string", [("AAA",)]))
+    assert tuples(layer_counts(lake)) == [(DAY_1, 1, 1, 1), (DAY_2, 1, 1, 1)]
+
+
+def test_a_compressed_bronze_stays_so_when_purged(spark, lake, tmp_path):
+    records = [record(ticker, at(minute)) for ticker in ("AAA", "GONE") for minute in range(50)]
+    land_records(lake, ticks(spark, delivered(DAY_1, records[:50])))
+    (plain,) = (tmp_path / "bronze").rglob("part-*")
+    lake.bronze.compress()
+    land_records(lake, ticks(spark, delivered(DAY_1, records, hours_late=1)))
+
+    reopened, tickers = lake.under(spark, str(tmp_path)), frame(spark, "ticker string", [("AAA",)])
+    assert purge_unlisted(reopened, tickers)["bronze"] == [DAY_1]
+    (rewritten,) = set((tmp_path / "bronze").rglob("part-*")) - {plain}
+    assert rewritten.stat().st_size < plain.stat().st_size / 4
+    lines = gzip.decompress(rewritten.read_bytes()).splitlines()
+    assert sorted(lines) == sorted(plain.read_bytes().splitlines())
+    assert tuples(lake.bronze.read(), "asset_ticker") == [("AAA",)] * 100

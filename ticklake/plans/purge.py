@@ -53,9 +53,14 @@ def _purge(
         changed = sorted(set(map(day_of_path, partitions)))
         if changed:
             whole = table if is_bronze else table.as_stored(changed)
-            affected = whole.read(changed).join(doomed, places, "left_semi")
-            kept = affected.join(doomed, [asset, *places], "left_anti")
-            whole.rewrite(lambda: kept, replacing=partitions)
+            # Apart, snapshots and spellings can be broadcast long after their pairs no longer can.
+            affected = whole.read(changed)
+            if is_bronze:
+                snapshots = materialise(doomed.select(*places).distinct(), folder)
+                affected = affected.join(snapshots, places, "left_semi")
+            spellings = materialise(doomed.select(asset).distinct(), folder)
+            kept = affected.join(spellings, asset, "left_anti")
+            whole.rewrite(lambda: kept, replacing=partitions, in_stored_order=True)
     return changed
 
 
@@ -63,6 +68,7 @@ def unlisted_asset_purge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Delete the assets that `ticker_list` lacks from a whole lake, and count what went."""
     lake = lake_of_bars(spark, inputs)
     run_over(lake.silver.days(), refresh_gold, lake)
+    lake.bronze.compress()
     land_records(lake, read_dataset(spark, inputs, "bronze_ticks"))
     tickers = read_dataset(spark, inputs, "ticker_list")
     counts = counts_around(lake, lambda: purge_unlisted(lake, tickers), normalise_ticker("asset"))

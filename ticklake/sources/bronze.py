@@ -42,7 +42,7 @@ class Bronze(PartitionedTable, DayFolders):
     folder supersedes the file of its name, which stays in place but is no longer read.
     """
 
-    data_files = "*.json"
+    data_files = "{*.json,part-*.json.gz}"
     file_format = "json"
 
     def __init__(self, root: Location) -> None:
@@ -61,6 +61,13 @@ class Bronze(PartitionedTable, DayFolders):
         """
         return self.overwrite(records, layout)
 
+    def compress(self) -> None:
+        """Let every job gzip the snapshots that it lands or rewrites here from now on.
+
+        JSON repeats the field names in each record. Stored files stay, and both kinds read alike.
+        """
+        self._compression.write_text("gzip")
+
     def store_files(self, files: DataFrame) -> int:
         """Store each `body` unchanged at its `file_path`, and return the number of files.
 
@@ -116,6 +123,14 @@ class Bronze(PartitionedTable, DayFolders):
         lines = self._stream_reader().options(**options).text(self.root.uri)
         return self._current(lines).withColumnRenamed("value", "line")
 
+    @property
+    def _compression(self) -> Location:
+        return self.root / "_compression"
+
+    def _write_options(self) -> dict[str, str]:
+        codec = self._compression.read_text()
+        return {"compression": codec, "zlib.compress.level": "BEST_SPEED"} if codec else {}
+
     def _current(self, rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """The rows with their origin, without those of the files that are superseded by now."""
         entries = self.entries(days)

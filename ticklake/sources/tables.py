@@ -36,6 +36,14 @@ def well_sized(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def _is_gathered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether stored rows, written as they are read, make only few files per partition or task."""
+    files = rows.select(F.spark_partition_id().alias(TASK), *partition_by).distinct()
+    counts = files.agg(F.count("*"), F.count_distinct(TASK), F.count_distinct(*partition_by))
+    n_files, n_tasks, n_partitions = counts.first()
+    return n_files <= 3 * (n_tasks + n_partitions)
+
+
 def write_counted(
     rows: DataFrame,
     root: Location,
@@ -43,13 +51,14 @@ def write_counted(
     mode: str,
     partition_by: Sequence[str],
     sort_by: Sequence[str] = (),
+    **options: str,
 ) -> int:
     """Write rows and count them in the same pass. Overwriting spares partitions without rows."""
     written = Observation()
     rows = rows.observe(written, F.count("*").alias("n_rows"))
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.options(partitionOverwriteMode="dynamic", **options)
     writer.save(root.uri, file_format, mode, list(partition_by))
     return written.get["n_rows"]
 
@@ -60,6 +69,7 @@ class _Rewrite(NamedTuple):
     label: str | None
     emptied: list[str]
     n_tasks: int | None
+    gathered: bool = False
 
 
 class PartitionedTable:
@@ -111,6 +121,7 @@ class PartitionedTable:
         label: str | None = None,
         replacing: Collection[str] = (),
         n_tasks: int | None = None,
+        in_stored_order: bool = False,
     ) -> None:
         """Replace partitions with rows that `build` derives from this same table.
 
@@ -120,6 +131,7 @@ class PartitionedTable:
 
         A rewrite that repeats the last `label` does nothing. Those partitions of `replacing` that
         get no row are emptied. With `n_tasks`, each row names the task that writes it as `TASK`.
+        Rows `in_stored_order`, such as a filter leaves, are shuffled only if they prove scattered.
         """
         self.recover()
         if label and label == self._last_label.read_text():
@@ -129,7 +141,8 @@ class PartitionedTable:
         rows.write.parquet((staged / "rows").uri)
         rows = rows.sparkSession.read.schema(rows.schema).parquet((staged / "rows").uri)
         emptied = set(replacing) - self.partitions_of(rows) if replacing else ()
-        plan = _Rewrite(label, sorted(emptied), n_tasks)
+        gathered = in_stored_order and _is_gathered(rows, self.partition_by)
+        plan = _Rewrite(label, sorted(emptied), n_tasks, gathered)
         (staged / "plan").write_text(json.dumps(plan._asdict()))
         (staged / "complete").write_text()
         self._finish(staged, rows, plan)
@@ -161,7 +174,7 @@ class PartitionedTable:
     def _publish(self, rows: DataFrame, plan: _Rewrite) -> None:
         if plan.n_tasks:
             rows = rows.repartitionById(plan.n_tasks, TASK).drop(TASK)
-        self._write(rows, "overwrite", unshuffled if plan.n_tasks else None)
+        self._write(rows, "overwrite", unshuffled if plan.n_tasks or plan.gathered else None)
         for partition in plan.emptied:
             nothing = no_rows(self.root.spark, self.schema).drop(*self.partition_by)
             nothing.write.save((self.root / partition).uri, self.file_format, "overwrite")
@@ -170,10 +183,14 @@ class PartitionedTable:
         if mode == "overwrite" and not self.partition_by:
             raise ValueError(f"{self.root.uri} has no partitions to replace")
         rows = layout(rows) if layout else well_sized(rows, self.partition_by)
+        options = self._write_options()
         return write_counted(
-            rows, self.root, self.file_format, mode, self.partition_by, self.sort_by
+            rows, self.root, self.file_format, mode, self.partition_by, self.sort_by, **options
         )
 
+    def _write_options(self) -> dict[str, str]:
+        return {}
+
 
 class ParquetTable(PartitionedTable):
     """A table of Parquet files.
