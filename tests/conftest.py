@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ticklake.session import build_session
 from ticklake.sources.lake import Lake
@@ -59,3 +59,16 @@ def folder(spark: SparkSession, tmp_path: Path) -> Location:
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     """An empty lake whose layers lie directly in `tmp_path`."""
     return Lake.under(spark, str(tmp_path))
+
+
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """The rows of each write that the test has started so far."""
+    started, start_write = [], DataFrameWriter.__init__
+
+    def note_write(writer: DataFrameWriter, rows: DataFrame) -> None:
+        started.append(rows)
+        start_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_write)
+    return started

@@ -132,6 +132,25 @@ def test_compaction_neither_outdates_a_date_nor_hides_a_late_snapshot(lake, tmp_
     assert catch_up(lake, DAY_1, DAY_2).days == [DAY_2]
 
 
+def test_a_compaction_with_nothing_to_merge_writes_nothing(lake, three_days, writes):
+    rebuild(lake, DAY_1, DAY_3)
+    writes.clear()
+    assert compact_silver(lake).days == []
+    assert not writes
+
+
+def test_compaction_renews_receipts_without_reading_the_listings_again(lake, three_days, writes):
+    stage = silver_stage(lake)
+    replace(stage, derive=lambda days: stage.derive(days).repartition(4)).build([DAY_2])
+    catch_up(lake, DAY_1, DAY_3)
+    writes.clear()
+
+    assert compact_silver(lake).days == [DAY_2]
+    read = [path for rows in writes if "fingerprint" in rows.columns for path in rows.inputFiles()]
+    assert read and all("/_receipts/" in path for path in read)
+    assert catch_up(lake, DAY_1, DAY_3) == NOTHING_TO_DO
+
+
 def test_gold_is_not_built_from_a_half_compacted_date(spark, lake, tmp_path, monkeypatch):
     lake.silver.overwrite(silver(spark, series("AAA", range(1, 9))).repartition(4), unshuffled)
 

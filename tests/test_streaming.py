@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.builders import (
     DAY_1,
     DAY_2,
+    NAN,
     at,
     bar,
     data_files,
@@ -139,6 +140,26 @@ def test_gold_rounds_the_totals_and_not_the_batches(spark, lake, folder):
     ]
 
 
+def test_the_totals_of_new_dates_are_written_once_and_not_shuffled_into_gold(
+    spark, lake, folder, tmp_path, writes
+):
+    lake.silver.append(silver(spark, [bar(asset, at(days=n)) for asset in "ABC" for n in (0, 1)]))
+    GoldUpdater(lake).drain(lake.silver.stream(), folder / "checkpoint")
+
+    assert sum("price_sum" in rows.columns for rows in writes) == 1
+    (gold,) = (rows for rows in writes if "avg_daily_price" in rows.columns)
+    assert "Exchange" not in gold._jdf.queryExecution().executedPlan().toString()
+    assert [len(data_files(tmp_path / "gold", day)) for day in (DAY_1, DAY_2)] == [1, 1]
+
+
+def test_a_repeated_batch_of_odd_bars_counts_once_in_new_and_continued_dates(spark, lake, folder):
+    odd = [bar(None, None, None, None), bar("", at(0), NAN), *[bar("AAA", at(0))] * 2]
+    updater = GoldUpdater(lake)
+    for bars in (odd, [*odd, bar(None, at(days=1))]):
+        drain_twice(updater, deliver(updater, folder, silver(spark, bars)), folder)
+        assert_same(updater.result(), summarise_days(lake.silver.read()))
+
+
 def test_a_corrected_bar_leaves_no_trace_in_its_candle(spark, folder):
     bars = [record("AAA", at(0), 99.0), record("AAA", at(1), 2.0), record("AAA", at(60), 5.0)]
     correction = delivered(DAY_2, [record("AAA", at(0), 1.0)])
@@ -234,6 +255,19 @@ def test_corrections_replace_their_bars_and_new_bars_are_only_appended(lake, fol
     assert appended_to.items() < data_files(tmp_path / "silver", DAY_2).items()
 
 
+def test_nothing_is_appended_if_every_late_date_is_built_again(lake, folder, tmp_path, monkeypatch):
+    corrector, stream = SilverCorrector(lake), lake.bronze.stream_deliveries()
+    deliver_file(tmp_path, DAY_1, [record(None, at(0))], "20260308T100000")
+    corrector.drain(stream, folder / "checkpoint")
+
+    deliver_file(tmp_path, DAY_1, [record(None, at(0), 1.0), record("A", None)], "20260308T110000")
+    appended = []
+    monkeypatch.setattr(corrector.silver, "append", appended.append)
+    corrector.drain(stream, folder / "checkpoint")
+    assert not appended
+    assert tuples(corrector.result(), "asset", "price") == [("A", 10.0), (None, 1.0)]
+
+
 def test_a_new_date_is_written_once_and_needs_no_compaction(spark, folder, tmp_path, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.dates import business_date
-from ticklake.plans.stages import gold_stage, silver_stage
+from ticklake.plans.stages import file_changes, gold_stage, silver_stage
 from ticklake.schemas import DAY_COLUMNS
 from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import count_files
@@ -36,13 +36,15 @@ def compact(
 ) -> Compaction:
     """Rewrite, in one plan and safe against a stop, the dates with more files than they need."""
     table.recover()
-    files_before = materialise(table.files(days))
+    files_before = table.files(days)
     files_needed = {}
     for day in count_files(files_before).collect():
         needed = max(1, math.ceil(day.n_bytes / target_bytes))
         if needed < day.n_files:
             files_needed[day.business_date] = needed
     if files_needed:
+        # A listing can no longer be read once its files are gone.
+        files_before = materialise(files_before)
         whole = table.as_stored(files_needed)
         whole.rewrite(
             lambda: _dealt_to_tasks(whole.read(files_needed), files_needed),
@@ -56,8 +58,12 @@ def compact_silver(
 ) -> Compaction:
     """Compact a lake's silver. Dates that were up to date stay so, and are not built again."""
     done = compact(lake.silver, days, target_bytes)
-    for stage in (silver_stage(lake), gold_stage(lake)):
-        stage.exchange_files(done.files_before, done.files_after)
+    stages = [stage for stage in (silver_stage(lake), gold_stage(lake)) if stage.has_receipts()]
+    if done.days and stages:
+        replaced = done.files_before.where(F.col("business_date").isin(done.days))
+        changes = file_changes(replaced, lake.silver.files(done.days))
+        for stage in stages:
+            stage.exchange_files(changes)
     return done
 
 

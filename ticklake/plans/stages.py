@@ -1,7 +1,7 @@
 """The two steps between the layers, and the receipts that show which dates they have done."""
 
 import logging
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -63,9 +63,13 @@ class Stage:
         log.info("%s: wrote %d rows for %d date(s)", self.name, n_rows, len(days))
         return n_rows
 
+    def has_receipts(self) -> bool:
+        """Whether any date was ever built or adopted."""
+        return self._receipts.root.exists()
+
     def up_to_date(self, days: Collection[date]) -> set[date]:
         """Those of the dates whose files, if they have any, are as a receipt recorded them."""
-        if not (days and self._receipts.root.exists()):
+        if not (days and self.has_receipts()):
             return set()
         current = _fingerprints(self.source.files(days), self.target.files(days))
         unmatched = current.join(self._receipts.read(), current.columns, "left_anti")
@@ -82,18 +86,18 @@ class Stage:
         receipts = _fingerprints(files_read, files_written)
         self._receipts.append(receipts.join(fresh, "business_date", "left_semi"))
 
-    def exchange_files(self, old_files: DataFrame, new_files: DataFrame) -> None:
-        """Let receipts for the old files hold for new ones with the same rows.
+    def exchange_files(self, changes: Mapping[date, int]) -> None:
+        """Let receipts for old files hold for new ones with the same rows, given `file_changes`.
 
         A fingerprint is the exclusive or of its files' hashes, so files can be swapped in it
         without knowing the others. A receipt that did not match before does not match after.
         """
-        if not self._receipts.root.exists():
+        if not changes:
             return
-        changes = _fingerprints(old_files, new_files).withColumnRenamed("fingerprint", "change")
-        affected = self._receipts.read().join(changes.where(F.col("change") != 0), "business_date")
-        renewed = F.col("fingerprint").bitwiseXOR(F.col("change"))
-        self._receipts.append(affected.withColumn("fingerprint", renewed))
+        by_date = F.create_map(*(F.lit(part) for change in changes.items() for part in change))
+        affected = self._receipts.read().where(F.col("business_date").isin(list(changes)))
+        renewed = F.col("fingerprint").bitwiseXOR(by_date[F.col("business_date")])
+        self._receipts.append(affected.withColumn("fingerprint", renewed), unshuffled)
 
     @property
     def _receipts(self) -> ParquetTable:
@@ -120,6 +124,11 @@ def gold_stage(lake: Lake) -> Stage:
     return Stage("gold", silver, lake.gold, lambda days: summarise_days(silver.read(days)))
 
 
+def file_changes(old_files: DataFrame, new_files: DataFrame) -> dict[date, int]:
+    """By what each date's fingerprints change when the new files take the place of the old."""
+    return dict(_fingerprints(old_files, new_files).collect())
+
+
 def _fingerprints(files_read: DataFrame, files_written: DataFrame) -> DataFrame:
     identity = F.xxhash64("file_path", "n_bytes", "modified_at")
     files = files_read.unionByName(files_written)

@@ -18,7 +18,7 @@ from ticklake.functions.dates import day_parts_of_path
 from ticklake.schemas import DAY_PARTS
 from ticklake.sources.day_folders import day_of_path
 from ticklake.sources.storage import Location
-from ticklake.sources.tables import DayTable, ParquetTable
+from ticklake.sources.tables import DayTable, ParquetTable, unshuffled
 from ticklake.streaming.job import StreamJob
 
 # Which batch first added to a partition of the sums from the files around a witness.
@@ -67,7 +67,7 @@ class SilverFollower(StreamJob):
         if witnesses:
             rows = [
                 {"file_path": path, "partition": partition, "batch": label}
-                for (_, partition), path in witnesses.items()
+                for (_, partition), path in sorted(witnesses.items())
             ]
             table = self.silver.root.spark.createDataFrame(pa.Table.from_pylist(rows))
-            self._witnesses.append(table.withColumns(day_parts_of_path("file_path")))
+            self._witnesses.append(table.withColumns(day_parts_of_path("file_path")), unshuffled)

@@ -18,7 +18,7 @@ from ticklake.sources.datasets import Inputs, read_dataset
 from ticklake.sources.day_folders import day_of_path, days_of
 from ticklake.sources.lake import SILVER_ORDER, Lake, Survivor
 from ticklake.sources.storage import Location, materialise, scratch, workspace
-from ticklake.sources.tables import DayTable, ParquetTable
+from ticklake.sources.tables import DayTable, ParquetTable, unshuffled
 from ticklake.streaming.follower import SilverFollower
 from ticklake.streaming.job import StreamJob, within_times_of
 from ticklake.streaming.replay import deliveries, replay_silver
@@ -132,7 +132,8 @@ class SilverCorrector(StreamJob):
             rivals = [news[name].eqNullSafe(stored[name]) for name in key]
             rivals.append(stored["time_json"].isNull() | (news["time_json"] == stored["time_json"]))
             disputed = days_of(news.join(stored, rivals, "left_semi"))
-            self.silver.append(news.where(~business_date().isin(disputed)))
+            if disputed != days:
+                self.silver.append(news.where(~business_date().isin(disputed)))
         if disputed:
             self.silver.rewrite(lambda: self.condense(self.bronze.read_deliveries(disputed)))
 
@@ -158,13 +159,20 @@ class GoldUpdater(SilverFollower):
 
     def add(self, batch: DataFrame, partitions: set[str], anew: list[date], label: str) -> None:
         days = set(map(day_of_path, partitions))
+        continued = days.difference(anew)
 
         def merge() -> DataFrame:
-            rows = self.sums.read(days.difference(anew)).unionByName(batch.drop("file_path"))
+            rows = self.sums.read(continued).unionByName(batch.drop("file_path"))
             return rows.groupBy("asset", *DAY_COLUMNS).agg(*merged_totals())
 
-        self.sums.rewrite(merge, label)
-        self.gold.overwrite(self.sums.read(days).select("asset", *metrics(), *DAY_COLUMNS))
+        if continued:
+            self.sums.rewrite(merge, label)
+        else:
+            # After a stop, the batch alone gives these totals again, so they need no staged copy.
+            self.sums.overwrite(merge())
+        # The files of the totals are already gathered by date and sized.
+        figures = self.sums.read(days).select("asset", *metrics(), *DAY_COLUMNS)
+        self.gold.overwrite(figures, unshuffled)
 
     def result(self) -> DataFrame:
         return self.gold.read()
