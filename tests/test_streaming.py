@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.builders import (
     DAY_1,
     DAY_2,
+    INFINITY,
     NAN,
     at,
     bar,
@@ -194,6 +195,39 @@ def test_an_older_bar_never_replaces_the_latest_price(spark, folder):
     ]
 
 
+@pytest.mark.parametrize("winners_first", [True, False])
+def test_ties_and_odd_bars_give_the_same_latest_prices_in_any_order(spark, folder, winners_first):
+    winners = [
+        *delivered(DAY_1, [fetched("", at(0)), fetched("CLOSE", at(0), 11.0)] * 2),
+        *delivered(DAY_1, [fetched("RETRY", at(0), 1.0, attempt=2)]),
+        *delivered(DAY_2, [fetched("SNAPSHOT", at(0), 2.0)]),
+    ]
+    losers = [
+        *(fetched(ticker, at(0)) for ticker in ("", "CLOSE", "RETRY", None)),
+        *(fetched("CLOSE", at(1), close) for close in (None, NAN, INFINITY, 0.0)),
+        fetched("SNAPSHOT", at(0), attempt=2),
+        fetched("TIMELESS", None),
+    ]
+    batches = [feed(spark, winners), feed(spark, delivered(DAY_1, losers))]
+    prices = run(LatestPrices(folder / "prices"), folder, *batches[:: 1 if winners_first else -1])
+    assert prices == [
+        ("", at(0), 10.0, at(days=1, hours=10)),
+        ("CLOSE", at(0), 11.0, at(days=1, hours=10)),
+        ("RETRY", at(0), 1.0, at(days=1, hours=10)),
+        ("SNAPSHOT", at(0), 2.0, at(days=2, hours=10)),
+    ]
+
+
+def test_latest_prices_read_a_batch_once_and_keep_no_second_copy(spark, folder, tmp_path):
+    job = LatestPrices(folder / "prices")
+    for minute in (0, 1):
+        bars = feed(spark, delivered(DAY_1, [fetched(ticker, at(minute)) for ticker in "ABC"]))
+        query = job.start(deliver(job, folder, bars), folder / "checkpoint")
+        query.awaitTermination()
+        assert [progress.numInputRows for progress in query.recentProgress] == [3]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_a_late_bar_unites_two_sessions_over_midnight(spark, folder):
     too_late = at(8, microseconds=1)
     first = [fetched("AAA", time) for time in (at(-7), at(-7), at(3), too_late)]

Merge latest prices without a state store

Symptom: stream_latest_price spent most of its CPU on keeping a second copy of its table, not on reading bars.
Evidence: On 287,126 bars it took 362 CPU seconds a GB. The stages that load and save Spark's state store ran twice per batch, since the upsert missed the cached batch, and took 3.1 of 5.8 JVM seconds.
Fix: Reduce each batch to its newest bar per asset, and upsert those that beat the stored row. The table now keeps the attempt to break ties. A running stream needs a new checkpoint once; its table can stay.
Effect: at 1 GB of input CPU 438 -> 171 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 1 -> 2 s, peak JVM execution memory of a task 101 -> 42 MB; at 6 GB of input CPU 508 -> 217 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.71 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 450 -> 164 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 42 MB.

@@ -1,8 +1,8 @@
 """What all streaming jobs have in common.
 
-No job has a watermark, because no bar may be lost for being late. Spark's state store therefore
-holds only what stays small: a row per asset. State that grows with time lies in partitioned
-tables, of which a batch reads and writes just the hours or dates that it touches.
+No job has a watermark, because no bar may be lost for being late. State therefore lies in
+partitioned tables rather than in Spark's state store, and a batch reads and writes just the hours,
+dates or shards that it touches.
 """
 
 from abc import ABC, abstractmethod

@@ -16,42 +16,56 @@ from ticklake.sources.tables import DayTable, ParquetTable
 from ticklake.streaming.job import StreamJob
 from ticklake.streaming.replay import replay
 
-_LATEST = "asset string, bar_time timestamp, price double, snapshot_at timestamp, shard int"
+_LATEST = """asset string, bar_time timestamp, price double, snapshot_at timestamp, attempt int,
+    shard int"""
 _SESSIONS = f"asset string, first_at timestamp, last_at timestamp, n_rows bigint, {DAY_PARTS}"
 
+# Of two bars of an asset, the newer is the one that is higher by these columns in turn.
+_RECENCY = ("bar_time", "snapshot_at", "attempt", "price")
+
 
 class LatestPrices(StreamJob):
     """One row per asset with the close of its newest fetched bar; an older bar never wins.
 
-    The table has `shards` partitions by asset, of which a batch rewrites those it touches. Keep
-    that number for the life of the table.
+    The table is its own memory of what was seen, so a repeated batch changes no row. It has
+    `shards` partitions by asset, of which a batch rewrites those it touches. Keep that number for
+    the life of the table.
     """
 
     input_columns = ("ticker", "bar_time", "close_px", "snapshot_at", "attempt")
-    output_mode = "update"
 
     def __init__(self, root: Location, shards: int = 8) -> None:
         self.prices = ParquetTable(root, _LATEST, partition_by=["shard"], sort_by=["asset"])
         self.shards = shards
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        bar = F.struct("bar_time", "snapshot_at", "attempt", F.col("close_px").alias("price"))
+        bars = _timed_bars(stream).withColumnRenamed("close_px", "price")
+        return bars.where(is_positive("price"))
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        # Otherwise every read of the cached batch takes a task per shuffle partition, however few
+        # the assets. Only the batch's own session changes.
+        settings = batch.sparkSession.conf
+        settings.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
         return (
-            _timed_bars(stream)
-            .where(is_positive("close_px"))
-            .groupBy("asset")
-            .agg(F.max(bar).alias("newest"))
-            .select("asset", "newest.bar_time", "newest.price", "newest.snapshot_at")
+            batch.groupBy("asset")
+            .agg(F.max(F.struct(*_RECENCY)).alias("newest"))
+            .select("asset", "newest.*")
             .withColumn("shard", F.pmod(F.xxhash64("asset"), F.lit(self.shards)).cast("int"))
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
         shards = [row.shard for row in batch.select("shard").distinct().collect()]
-        touched = F.col("shard").isin(shards)
-        self.prices.rewrite(lambda: upsert(self.prices.read().where(touched), batch, ["asset"]))
+
+        def merge() -> DataFrame:
+            stored = self.prices.read().where(F.col("shard").isin(shards))
+            outdated = [batch["asset"] == stored["asset"], _recency(batch) <= _recency(stored)]
+            return upsert(stored, batch.join(stored, outdated, "left_anti"), ["asset"])
+
+        self.prices.rewrite(merge)
 
     def result(self) -> DataFrame:
-        return self.prices.read().drop("shard")
+        return self.prices.read().drop("attempt", "shard")
 
 
 class FeedSessions(StreamJob):
@@ -99,6 +113,10 @@ def _timed_bars(feed: DataFrame) -> DataFrame:
     return bars.where(F.isnotnull("asset") & F.isnotnull("bar_time"))
 
 
+def _recency(bars: DataFrame) -> Column:
+    return F.struct(*(bars[name] for name in _RECENCY))
+
+
 def stream_latest_price(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream `feed_bars` into a table of every asset's latest price, and return it."""
     feed = read_dataset(spark, inputs, "feed_bars")
